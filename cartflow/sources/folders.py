@@ -1,0 +1,98 @@
+"""Small questions about folders, on any file system that the cluster can reach.
+
+Only names and small notes pass through here. Rows are always read and written by Spark.
+"""
+
+import re
+from urllib.parse import unquote
+
+from pyspark.sql import SparkSession
+
+_GLOB_CHARACTERS = re.compile(r"([\\{}\[\]*?])")
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    system, location = _resolve(spark, path)
+    return system.exists(location)
+
+
+def matches_anything(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path, which may hold wildcards, names at least one file or folder."""
+    system, location = _resolve(spark, pattern)
+    return bool(system.globStatus(location))
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path names a single file."""
+    system, location = _resolve(spark, path)
+    return system.isFile(location)
+
+
+def create(spark: SparkSession, path: str) -> None:
+    """Make a folder and its parents, unless they exist."""
+    system, location = _resolve(spark, path)
+    system.mkdirs(location)
+
+
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names of a folder's entries; none if it is missing."""
+    system, location = _resolve(spark, path)
+    if not system.exists(location):
+        return []
+    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+
+
+def modified_millis(spark: SparkSession, path: str) -> int:
+    """When a file was last changed, in milliseconds since the epoch."""
+    system, location = _resolve(spark, path)
+    return system.getFileStatus(location).getModificationTime()
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a finished file or folder its final name. Nothing at the target is ever replaced."""
+    system, old = _resolve(spark, source)
+    _, new = _resolve(spark, target)
+    if system.exists(new):
+        raise FileExistsError(target)
+    system.mkdirs(new.getParent())
+    if not system.rename(old, new):
+        raise OSError(f"could not rename {source} to {target}")
+
+
+def write_note(spark: SparkSession, path: str, text: str = "") -> None:
+    """Write a small new file that readers see either whole or not at all."""
+    folder, _, name = path.rpartition("/")
+    draft = f"{folder}/.{name}.draft"
+    system, location = _resolve(spark, draft)
+    stream = system.create(location, True)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    rename(spark, draft, path)
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a file made by :func:`write_note`."""
+    system, location = _resolve(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def literal(path: str) -> str:
+    """The path with its wildcard characters escaped, so that Spark reads just that file."""
+    return _GLOB_CHARACTERS.sub(r"\\\1", path)
+
+
+def from_uri(uri: str) -> str:
+    """The path behind a file URI as Spark reports it, in one spelling."""
+    return unquote(uri).replace(":///", ":/", 1)

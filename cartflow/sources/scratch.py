@@ -1,0 +1,55 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+
+import atexit
+import shutil
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cartflow.session import runs_on_one_machine
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names for checkpoints.
+
+    Only a session on one machine may name none. It gets a temporary folder for its lifetime.
+    """
+    context = spark.sparkContext
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
+    if not folder:
+        if not runs_on_one_machine(spark):
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        folder = _temporary_folder()
+    if not in_use:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def _temporary_folder() -> str:
+    made_here = tempfile.mkdtemp(prefix="cartflow-")
+    atexit.register(shutil.rmtree, made_here, ignore_errors=True)
+    return made_here
+
+
+def workspace(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing else uses."""
+    application = spark.sparkContext.applicationId
+    return f"{shared_folder(spark)}/cartflow-{application}/{purpose}-{uuid.uuid4().hex}"
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """The rows computed once and saved as they are partitioned; for modest summaries."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """The rows computed once and saved as Parquet; for large results that are read in parts."""
+    spark = rows.sparkSession
+    path = workspace(spark, "rows")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
