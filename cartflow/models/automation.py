@@ -5,22 +5,23 @@ starts from medians and is repeated without the sessions that lie far out, so th
 widen it enough to hide in it. A session is automated if it is busier than usual and lies far out.
 """
 
-import json
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartflow.functions.fields import empty_as_null, is_type, non_empty
-from cartflow.functions.measures import money_sum
+from cartflow.functions.measures import count_sum, money_sum
 from cartflow.functions.scoring import segment
 from cartflow.functions.times import floor_time
+from cartflow.models.saved import SavedModel
 from cartflow.operators.carts import score_abandoned
 from cartflow.operators.groups import with_every_group
 from cartflow.operators.joins import lookup
 from cartflow.rules import CART, MINUTE, PURCHASE, SEGMENTS
-from cartflow.sources import folders, recorded
+from cartflow.sources import recorded
 from cartflow.sources.scratch import stored, workspace
 
 AUTOMATED_DISTANCE = 7.0
@@ -36,20 +37,19 @@ _SIGMAS_PER_QUARTILE = 0.6745
 
 def session_traits(events: DataFrame) -> DataFrame:
     """Per session: its events, minutes with an event, categories, and carts and purchases."""
-    minutes = (
-        events.where(non_empty("user_session"))
-        .groupBy(
-            "user_session",
-            floor_time("event_ts", MINUTE).alias("minute"),
-            empty_as_null("category_code").alias("category"),
-        )
-        .agg(F.count("*").alias("events"), F.count_if(is_type(CART, PURCHASE)).alias("shopping"))
+    used = events.where(non_empty("user_session")).withColumns(
+        {"minute": floor_time("event_ts", MINUTE), "category": empty_as_null("category_code")}
+    )
+    sets = [["user_session", "minute"], ["user_session", "category"]]
+    parts = used.groupingSets(sets, "user_session", "minute", "category").agg(
+        F.count("*").alias("events"), F.count_if(is_type(CART, PURCHASE)).alias("shopping")
     )
-    return minutes.groupBy("user_session").agg(
-        F.sum("events").alias("events"),
-        F.count_distinct("minute").alias("active_minutes"),
-        F.count_distinct("category").alias("categories"),
-        F.sum("shopping").alias("shopping_events"),
+    is_minute = F.col("minute").isNotNull()
+    return parts.groupBy("user_session").agg(
+        count_sum("events", is_minute).alias("events"),
+        F.count("minute").alias("active_minutes"),
+        F.count("category").alias("categories"),
+        count_sum("shopping", is_minute).alias("shopping_events"),
     )
 
 
@@ -61,14 +61,14 @@ def _traits() -> list[Column]:
 
 
 @dataclass(frozen=True)
-class OrdinarySessions:
+class OrdinarySessions(SavedModel):
     """The mean and covariance of ordinary sessions' traits."""
 
     mean: list[float]
     covariance: list[list[float]]
 
     @classmethod
-    def fit(cls, sessions: DataFrame) -> "OrdinarySessions":
+    def fit(cls, sessions: DataFrame) -> Self:
         """Fit to saved :func:`session_traits`. Each pass is one aggregation to a few numbers."""
         traits = _traits()
         quartiles = sessions.agg(*[F.percentile_approx(trait, [0.25, 0.5]) for trait in traits])
@@ -86,15 +86,6 @@ class OrdinarySessions:
             model = cls(mean, covariance.tolist())
         return model
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "OrdinarySessions":
-        """The model that was saved at a path."""
-        return cls(**json.loads(folders.read_note(spark, path)))
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Save the model as a new JSON file."""
-        folders.write_note(spark, path, json.dumps(asdict(self)))
-
     def distance(self) -> Column:
         """A session's Mahalanobis distance from the ordinary."""
         whitening = np.linalg.inv(np.linalg.cholesky(self.covariance)).tolist()
@@ -129,7 +120,7 @@ def automated_session_detection(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def segments_without_automation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total each segment's abandoned carts for people, and apart from that for automated sessions."""
+    """Total each segment's abandoned carts separately for people and for automated sessions."""
     carts = score_abandoned(recorded.click_events(spark, data_dir)).withColumn("segment", segment())
     flagged = with_automation_flag(carts, automated_session_detection(spark, data_dir))
     automated = F.col("is_automated")

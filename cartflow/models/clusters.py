@@ -1,26 +1,32 @@
 """Kinds of abandoned cart, learned by k-means from their size, views and value."""
 
-import json
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartflow.models.saved import SavedModel
 from cartflow.schemas import CART_KEY
-from cartflow.sources import folders, recorded
+from cartflow.sources import recorded
 from cartflow.sources.scratch import workspace
 
 TRAITS = ("cart_count", "view_count", "total_cart_value")
 
 
+def _scale(trait: Column) -> Column:
+    """The factor that gives a trait a standard deviation of 1; 0 for a constant one."""
+    return F.when(F.max(trait) > F.min(trait), 1 / F.stddev_pop(trait)).otherwise(0.0)
+
+
 def _points(means: list[float], scales: list[float]) -> list[Column]:
     return [(F.log1p(trait) - mean) * scale for trait, mean, scale in zip(TRAITS, means, scales)]
 
 
 @dataclass(frozen=True)
-class CartClusters:
+class CartClusters(SavedModel):
     """How ln(1 + trait) is centred and scaled, and the cluster centres in that space."""
 
     means: list[float]
@@ -28,11 +34,11 @@ class CartClusters:
     centres: list[list[float]]
 
     @classmethod
-    def fit(cls, carts: DataFrame, kinds: int = 4, seed: int = 0) -> "CartClusters":
+    def fit(cls, carts: DataFrame, kinds: int = 4, seed: int = 0) -> Self:
         """Cluster the carts. Equal ones are counted first, so each pass covers far fewer rows."""
         logs = [F.log1p(trait) for trait in TRAITS]
-        scales = [F.when(F.max(log) > F.min(log), 1 / F.stddev_pop(log)).otherwise(0.0) for log in logs]
-        rows, means, scales = carts.agg(F.count("*"), F.array(*map(F.avg, logs)), F.array(*scales)).first()
+        moments = carts.agg(F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(_scale, logs)))
+        rows, means, scales = moments.first()
         if not rows:
             origin = [0.0] * len(TRAITS)
             return cls(origin, origin, [origin])
@@ -44,15 +50,6 @@ class CartClusters:
         model = KMeans(k=kinds, seed=seed, weightCol="carts", maxIter=100, tol=1e-3).fit(points)
         return cls(means, scales, sorted(centre.tolist() for centre in model.clusterCenters()))
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "CartClusters":
-        """The model that was saved at a path."""
-        return cls(**json.loads(folders.read_note(spark, path)))
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Save the scaling and the centres as a new JSON file."""
-        folders.write_note(spark, path, json.dumps(asdict(self)))
-
     def cluster(self) -> Column:
         """The number of the centre that is nearest to a cart."""
         point = _points(self.means, self.scales)

@@ -1,4 +1,4 @@
-"""A week's forecast of hourly revenue at risk, from the daily and weekly rhythm of earlier weeks."""
+"""A week's forecast of hourly revenue at risk, from earlier weeks' daily and weekly rhythm."""
 
 from datetime import UTC, datetime
 
@@ -19,7 +19,7 @@ def forecast_week(scored: DataFrame, start: datetime, training_weeks: int = 3) -
 
     The forecast is the median of that hour of the day, times the weekday's level. Medians keep a
     sale or an outage from being predicted again. Each weekday was seen only once a week, so its
-    level is pulled towards 1 as if it had also had one ordinary day. Hours without carts count as 0.
+    level is pulled towards 1 as if it had also had one ordinary day. Empty hours count as 0.
     """
     first, week = F.lit(start), WEEK // HOUR
     in_period = (F.col("window_start") >= plus_seconds(first, -training_weeks * WEEK)) & (

@@ -3,9 +3,8 @@
 from datetime import UTC, datetime
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -73,14 +72,16 @@ def train_recovery_model(examples: DataFrame, path: str) -> None:
     # Laplace's prior, one blank case of each outcome, keeps the fit defined for any history.
     smoothed = with_every_group(labelled, "label", [0, 1]).fillna(0.0)
     assembler = VectorAssembler(inputCols=features, outputCol="features")
-    regression = LogisticRegression(regParam=1e-3, tol=1e-5, probabilityCol="chances")
+    # With so few features, Newton steps need far fewer passes over the data than gradient steps.
+    regression = GeneralizedLinearRegression(
+        family="binomial", regParam=1e-3, tol=1e-5, predictionCol="probability"
+    )
     Pipeline(stages=[assembler, regression]).fit(smoothed).save(path)
 
 
 def predict_recovery(examples: DataFrame, path: str) -> DataFrame:
     """The carts with the ``probability`` that the saved model gives them."""
-    predicted = PipelineModel.load(path).transform(examples)
-    return predicted.select(*_SHOWN, vector_to_array("chances")[1].alias("probability"))
+    return PipelineModel.load(path).transform(examples).select(*_SHOWN, "probability")
 
 
 def learned_recovery_propensity(

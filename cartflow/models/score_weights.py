@@ -1,30 +1,31 @@
 """Measured effects in place of hand-picked points: a logistic model of the score's own terms."""
 
-import json
 import math
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartflow.functions.scoring import score_terms, weighted_terms
+from cartflow.models.saved import SavedModel
 from cartflow.operators.groups import small_table
 from cartflow.plans.recovery import recoveries, shopping_windows
-from cartflow.sources import folders, recorded
+from cartflow.sources import recorded
 
 _MAX_NEWTON_STEPS = 200
 
 
 @dataclass(frozen=True)
-class ScoreWeights:
+class ScoreWeights(SavedModel):
     """The log-odds that each term adds, and the number of training carts for which it held."""
 
     weights: dict[str, float]
     carts: dict[str, int]
 
     @classmethod
-    def fit(cls, examples: DataFrame) -> "ScoreWeights":
+    def fit(cls, examples: DataFrame) -> Self:
         """Minimise the log loss of ``recovered`` plus half the sum of the squared weights.
 
         The terms can hold in only 18 combinations. One aggregation counts the carts of each, and
@@ -38,15 +39,6 @@ class ScoreWeights:
         weights = _ridge_logistic(design, carts, recovered)
         return cls(dict(zip(terms, weights.tolist())), dict(zip(terms, map(int, carts @ design))))
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "ScoreWeights":
-        """The model that was saved at a path."""
-        return cls(**json.loads(folders.read_note(spark, path)))
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Save the model as a new JSON file."""
-        folders.write_note(spark, path, json.dumps(asdict(self)))
-
     def probability(self) -> Column:
         """The chance that a scored cart is recovered; never null."""
         return 1 / (1 + F.exp(-weighted_terms(score_terms(), self.weights)))

@@ -16,7 +16,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     The roots themselves aren't listed.
     """
-    ends = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
+    ends = links.select(F.greatest(*links.columns), F.least(*links.columns)).toDF("high", "low")
     edges = stored(ends.where(F.col("high") != F.col("low")).distinct())
     while not _is_forest_of_stars(edges):
         edges = stored(_small_star(_large_star(edges)))

@@ -10,50 +10,54 @@ chain.
 import math
 from dataclasses import dataclass
 from functools import reduce
+from typing import Self
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartflow.operators.joins import Salting, lookup
 from cartflow.session import overridden, shuffle_partitions
-from cartflow.sources.scratch import checkpointed, stored
+from cartflow.sources.scratch import checkpointed, saved_and_measured, stored
 
 _STEPS_PER_SWEEP = 12
 _STEPS = [f"step_{number}" for number in range(_STEPS_PER_SWEEP + 1)]
 _MAX_SWEEPS = 500
 _STALLED_ABOVE = 0.4
+_DIED_OUT = 1e-100
 _SHORT_EQUATION_TERMS = 4
 _TERMS_PER_TASK = 50_000
 
 
-def solve_fixed_point(terms: DataFrame, tolerance: float = 1e-10) -> DataFrame:
-    """The ``value`` of each ``node`` for which every equation holds to within the tolerance.
+def solve_fixed_point(terms: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """The ``value`` of each ``node``, with an estimated error of at most the tolerance.
 
     A row of ``terms`` adds ``weight`` times the value of ``source`` to the value of ``node``, or
     just ``weight`` if ``source`` is null. Weights aren't negative, and repeated substitution must
     converge. A node that no constant reaches has the value 0 and may be left out.
     """
-    terms = stored(terms.select("node", "source", "weight"))
-    state = _start(terms)
-    matrix = _Matrix.of(terms)
+    matrix = _Matrix.of(terms.select("node", "source", "weight"))
+    state = _start(matrix.terms)
+    # How far a residual can move the values. Where walks circle for long, a tiny one still matters.
+    leverage = 1.0
     try:
         for _ in range(_MAX_SWEEPS):
             steps = matrix.sweep(state)
-            products, largest = _measure(steps)
-            if largest <= tolerance:
+            products = _inner_products(steps)
+            if products[-1, -1] < _DIED_OUT:
                 return _advanced(steps, _plain_mix()).select("node", "value")
             mix, left = _best_mix(products)
-            if left <= tolerance:
+            taken = _taken_in(mix)
+            leverage = max(leverage, math.sqrt(abs(taken @ products @ taken) / products[0, 0]))
+            if left * leverage <= tolerance:
                 return _advanced(steps, mix).select("node", "value")
             if left <= _STALLED_ABOVE * math.sqrt(products[0, 0]):
                 state = _advanced(steps, mix)
                 continue
             state = _advanced(steps, _plain_mix())
-            terms = stored(_shortened(_with_constants(terms, state)))
-            state = _start(terms, state.select("node", "value"))
             matrix.release()
-            matrix = _Matrix.of(terms)
+            matrix = _Matrix.of(_shortened(_with_constants(matrix.terms, state)))
+            state = _start(matrix.terms, state.select("node", "value"))
     finally:
         matrix.release()
     raise ArithmeticError(f"the equations did not converge in {_MAX_SWEEPS} sweeps")
@@ -61,18 +65,20 @@ def solve_fixed_point(terms: DataFrame, tolerance: float = 1e-10) -> DataFrame:
 
 @dataclass(frozen=True, eq=False)
 class _Matrix:
-    """The non-constant terms, partitioned once so that only the vectors move."""
+    """The saved terms, with the non-constant ones partitioned once so that only vectors move."""
 
+    terms: DataFrame
     entries: DataFrame
     salting: Salting
     settings: dict[str, str]
 
     @classmethod
-    def of(cls, terms: DataFrame) -> "_Matrix":
+    def of(cls, terms: DataFrame) -> Self:
         spark = terms.sparkSession
+        terms, count = saved_and_measured(terms, F.count("*"))
         entries = terms.where(F.col("source").isNotNull())
         salting = Salting.for_keys(entries, ["source"])
-        tasks = min(shuffle_partitions(spark), 2 + terms.count() // _TERMS_PER_TASK)
+        tasks = min(shuffle_partitions(spark), 2 + count // _TERMS_PER_TASK)
         # Adaptive planning would run every step as a job of its own and forget the partitioning.
         settings = {
             "spark.sql.adaptive.enabled": "false",
@@ -80,7 +86,7 @@ class _Matrix:
         }
         with overridden(spark, settings):
             entries = salting.spread(entries).repartition(tasks, *salting.join_key).persist()
-        return cls(entries, salting, settings)
+        return cls(terms, entries, salting, settings)
 
     def release(self) -> None:
         self.entries.unpersist()
@@ -113,14 +119,14 @@ def _start(terms: DataFrame, values: DataFrame | None = None) -> DataFrame:
     return state if values is None else state.union(values.withColumn("residual", F.lit(0.0)))
 
 
-def _measure(steps: DataFrame) -> tuple[np.ndarray, float]:
-    """The inner products of a sweep's residuals, and the largest entry of the last one."""
+def _inner_products(steps: DataFrame) -> np.ndarray:
+    """The inner products of a sweep's residuals."""
     upper = np.triu_indices(len(_STEPS))
     sums = [f"sum({_STEPS[row]} * {_STEPS[other]})" for row, other in zip(*upper)]
-    largest, *totals = steps.selectExpr(f"max(abs({_STEPS[-1]}))", *sums).first()
+    totals = [total or 0.0 for total in steps.selectExpr(*sums).first()]
     products = np.zeros((len(_STEPS), len(_STEPS)))
-    products[upper] = products.T[upper] = [total or 0.0 for total in totals]
-    return products, largest or 0.0
+    products[upper] = products.T[upper] = totals
+    return products
 
 
 def _plain_mix() -> np.ndarray:
@@ -136,14 +142,19 @@ def _best_mix(products: np.ndarray) -> tuple[np.ndarray, float]:
     return shares / shares.sum(), abs(shares.sum()) ** -0.5
 
 
+def _taken_in(mix: np.ndarray) -> np.ndarray:
+    """How much of each residual a mix adds to the values. Iterate n has taken in the first n."""
+    return 1 - mix.cumsum()
+
+
 def _advanced(steps: DataFrame, mix: np.ndarray) -> DataFrame:
-    """The state at a mix of the sweep's iterates. Iterate n has taken in the first n residuals."""
+    """The state at a mix of the sweep's iterates."""
 
-    def combination(shares: np.ndarray) -> Column:
-        return sum(F.col(step) * float(share) for step, share in zip(_STEPS, shares))
+    def combination(shares: np.ndarray) -> str:
+        return " + ".join(f"{step} * {share:.17e}D" for step, share in zip(_STEPS, shares))
 
-    value = F.col("value") + combination(1 - mix.cumsum())
-    return steps.select("node", value.alias("value"), combination(mix).alias("residual"))
+    value = f"value + {combination(_taken_in(mix))} AS value"
+    return steps.selectExpr("node", value, f"{combination(mix)} AS residual")
 
 
 def _with_constants(terms: DataFrame, state: DataFrame) -> DataFrame:

@@ -9,7 +9,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:
+def small_table(
+    spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str
+) -> DataFrame:
     """A few rows as a table. They travel as Arrow, so no Python process has to serve them."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)

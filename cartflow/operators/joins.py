@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from cartflow.session import shuffle_partitions
-from cartflow.sources.scratch import checkpointed
+from cartflow.sources.scratch import checkpointed, saved_and_measured
 
 BROADCAST_BYTES_SETTING = "spark.cartflow.broadcastBytes"
 HOT_KEY_ROWS_SETTING = "spark.cartflow.hotKeyRows"
@@ -17,6 +17,8 @@ _DEFAULTS = {BROADCAST_BYTES_SETTING: 32 << 20, HOT_KEY_ROWS_SETTING: 100_000}
 
 # A key beyond the most frequent thousand holds under a thousandth of the rows and needs no salt.
 _MAX_SALTED_KEYS = 1000
+# Frequent keys are found in a sample that has about this many rows of a key at the limit.
+_SAMPLED_ROWS_AT_LIMIT = 1000
 _SALT = "_salt"
 
 
@@ -24,7 +26,7 @@ def _setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
 
 
-def join_on(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+def join_on(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which nulls match each other, with the key's columns given once."""
     other = {name: f"_right_{name}" for name in key}
     matches = [F.col(name).eqNullSafe(F.col(other[name])) for name in key]
@@ -43,8 +45,8 @@ def lookup(facts: DataFrame, table: DataFrame, key: Sequence[str], how: str = "l
     """
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"a lookup can't be a {how} join")
-    table = checkpointed(table)
-    if _size_in_bytes(table) <= _setting(table, BROADCAST_BYTES_SETTING):
+    table, size = saved_and_measured(table, _size_in_bytes(table.schema), checkpointed)
+    if size <= _setting(table, BROADCAST_BYTES_SETTING):
         return join_on(facts, F.broadcast(table), key, how)
     salting = Salting.for_keys(facts, key)
     # The table has proved too large to broadcast, whatever the optimizer estimates.
@@ -52,15 +54,15 @@ def lookup(facts: DataFrame, table: DataFrame, key: Sequence[str], how: str = "l
     return join_on(salting.spread(facts), copies, salting.join_key, how).drop(_SALT)
 
 
-def _size_in_bytes(rows: DataFrame) -> int:
-    size = F.lit(8 * (len(rows.columns) + 1)).cast("long")
-    for field in rows.schema:
+def _size_in_bytes(schema: StructType) -> Column:
+    size = F.lit(8 * (len(schema) + 1)).cast("long")
+    for field in schema:
         if isinstance(field.dataType, StringType | BinaryType):
             size += F.coalesce(F.octet_length(field.name), F.lit(0))
         elif isinstance(field.dataType, ArrayType | MapType | StructType):
             # An eight-byte element takes at least two characters as JSON.
             size += F.coalesce(4 * F.octet_length(F.to_json(field.name)), F.lit(0))
-    return rows.agg(F.sum(size)).first()[0] or 0
+    return F.coalesce(F.sum(size), F.lit(0))
 
 
 @dataclass(frozen=True, eq=False)
@@ -72,9 +74,14 @@ class Salting:
 
     @classmethod
     def for_keys(cls, facts: DataFrame, key: Sequence[str]) -> "Salting":
-        """Count the facts per key, and split the keys that have too many for one task."""
+        """Split the keys that have too many facts for one task.
+
+        They are found in a sample. That only decides where rows go, never which rows match.
+        """
         limit, digest = _setting(facts, HOT_KEY_ROWS_SETTING), F.xxhash64(*key)
-        counts = facts.groupBy(digest.alias("digest")).agg(F.count("*").alias("rows"))
+        share = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
+        sample = facts.select(digest.alias("digest")).sample(share, seed=0)
+        counts = sample.groupBy("digest").agg(F.ceil(F.count("*") / share).alias("rows"))
         hot = counts.where(F.col("rows") > limit).orderBy(F.desc("rows")).take(_MAX_SALTED_KEYS)
         if not hot:
             return cls(key, None)

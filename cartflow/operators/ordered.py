@@ -16,6 +16,9 @@ from cartflow.rules import MINUTE
 # The stretch of one key's history that a task handles at a time. A year has 52,560 of them.
 SLICE_SECONDS = 10 * MINUTE
 
+# The frame of all rows that come before the current one.
+EARLIER_ROWS = (Window.unboundedPreceding, -1)
+
 _BLOCKS_PER_E_FOLD = 512
 
 
@@ -36,21 +39,20 @@ def with_preceding(
     block: Column,
     key: Sequence[str] = (),
 ) -> DataFrame:
-    """Add ``name``: ``combine`` of the measure over all earlier rows of the key; null for the first.
+    """Add ``name``: ``combine`` of the measure over the key's earlier rows; null for the first.
 
     ``combine`` is ``F.sum``, ``F.min`` or ``F.max``. ``order`` must be unique within a key, and
     ``block`` must never fall as it rises. The rows are read twice.
     """
-    earlier = (Window.unboundedPreceding, -1)
     placed = rows.withColumns({"_block": block, "_order": column(order), "_is_row": F.lit(True)})
     totals = placed.groupBy(*key, "_block").agg(combine(measure).alias(measure))
-    across = Window.partitionBy(*key).orderBy("_block").rowsBetween(*earlier)
+    across = Window.partitionBy(*key).orderBy("_block").rowsBetween(*EARLIER_ROWS)
     # One extra row at the head of each block stands for all blocks before it.
     heads = totals.withColumns({measure: combine(measure).over(across), "_is_row": F.lit(False)})
-    inside = Window.partitionBy(*key, "_block").orderBy("_is_row", "_order").rowsBetween(*earlier)
+    inside = Window.partitionBy(*key, "_block").orderBy("_is_row", "_order")
     return (
         placed.unionByName(heads, allowMissingColumns=True)
-        .withColumn(name, combine(measure).over(inside))
+        .withColumn(name, combine(measure).over(inside.rowsBetween(*EARLIER_ROWS)))
         .where("_is_row")
         .select(*rows.columns, name)
     )
@@ -90,8 +92,9 @@ def successive_pairs(events: DataFrame, key: str, tie_breakers: Sequence[str]) -
         {"next": F.lead("this").over(inside), "opening": F.first("this").over(inside)}
     )
     across = Window.partitionBy(key).orderBy("slice")
-    closing = paired.where(F.col("next").isNull()).withColumn("next", F.lead("opening").over(across))
-    return paired.where(F.col("next").isNotNull()).unionByName(closing).select(key, "this", "next")
+    is_last = F.col("next").isNull()
+    closing = paired.where(is_last).withColumn("next", F.lead("opening").over(across))
+    return paired.where(~is_last).unionByName(closing).select(key, "this", "next")
 
 
 def top_per_group(

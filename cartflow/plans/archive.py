@@ -113,13 +113,14 @@ def rescore(scored: DataFrame, output: str, rules: ScoringRules = SCORING) -> Da
     """Write every cart with a ``new_score`` to ``<output>/rescored``, and count how they move."""
     new_score = propensity_score(rules)
     rescored = replace_table(scored.withColumn("new_score", new_score), output, "rescored")
+    changed = ~F.col("new_score").eqNullSafe(F.col("propensity_score"))
     return rescored.groupBy(
         segment(otherwise="none").alias("old_segment"),
         "new_score",
         segment("new_score", otherwise="none").alias("new_segment"),
     ).agg(
         F.count("*").alias("carts"),
-        F.count_if(~F.col("new_score").eqNullSafe(F.col("propensity_score"))).alias("changed_carts"),
+        F.count_if(changed).alias("changed_carts"),
         money_sum().alias("cart_value"),
     )
 

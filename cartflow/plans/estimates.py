@@ -17,8 +17,8 @@ from cartflow.sources.scratch import workspace
 PERCENTILES = (10, 25, 50, 75, 90, 99)
 DAILY_SUMMARY = "cart_day date, carts bigint, users binary"
 
-# A theta sketch of 2**14 entries takes 128 KiB, is exact up to that many users and beyond them has a
-# standard error of 0.8%. Unlike a HyperLogLog sketch, its estimate doesn't depend on row order.
+# A theta sketch of 2**14 entries takes 128 KiB, is exact up to that many users and beyond them has
+# a standard error of 0.8%. Unlike a HyperLogLog sketch, its estimate doesn't depend on row order.
 _SKETCH_BITS = 14
 
 _SAMPLE_LANES = 64

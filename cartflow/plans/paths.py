@@ -52,7 +52,7 @@ def _state(step: Column) -> Column:
 
 
 def purchase_chances(events: DataFrame) -> DataFrame:
-    """Per product and event type: the chance that a walk along the observed moves ends in a purchase.
+    """Per product and event type: the chance that a walk along observed moves ends in a purchase.
 
     Each session counts up to its first purchase. The chances are the absorption probabilities of
     the Markov chain that those moves form.
@@ -78,9 +78,10 @@ def purchase_chances(events: DataFrame) -> DataFrame:
     states = moves.groupBy("node").agg(F.sum("made").alias("moves"))
     terms = lookup(moves.where(F.col("not_failed") > 0), states, ["node"], "inner")
     chances = solve_fixed_point(terms.withColumn("weight", F.col("not_failed") / F.col("moves")))
+    event_type = F.element_at(F.lit(list(_STEPS)), F.substring("node", 1, 1).cast("int"))
     return states.join(chances, "node", "left").select(
         F.substr("node", F.lit(2)).alias("product_id"),
-        F.element_at(F.lit(list(_STEPS)), F.substring("node", 1, 1).cast("int")).alias("event_type"),
+        event_type.alias("event_type"),
         "moves",
         F.least(F.greatest("value", F.lit(0.0)), F.lit(1.0)).alias("purchase_probability"),
     )

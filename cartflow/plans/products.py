@@ -5,13 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartflow.functions.fields import empty_as_null, exact_price, is_type, non_empty, or_unknown
+from cartflow.functions.fields import (
+    MONEY,
+    empty_as_null,
+    exact_price,
+    is_type,
+    non_empty,
+    or_unknown,
+)
 from cartflow.functions.measures import money_sum
 from cartflow.functions.times import floor_time, plus_seconds
 from cartflow.operators.carts import with_window_start
 from cartflow.operators.events import computed_once
 from cartflow.operators.joins import lookup
-from cartflow.operators.ordered import top_per_group
+from cartflow.operators.ordered import EARLIER_ROWS, top_per_group
 from cartflow.operators.overlap import overlapping_items
 from cartflow.rules import CART, DAY, PURCHASE, WINDOWING
 from cartflow.schemas import CART_KEY
@@ -20,7 +27,7 @@ from cartflow.sources.scratch import checkpointed, stored
 
 
 def cart_additions(events: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
-    """Every cart event with its cart's key, its exact ``price`` and whether it was ``abandoned``."""
+    """Every cart event with its cart's key, exact ``price`` and whether it was ``abandoned``."""
     placed = with_window_start(events)
     bought = placed.where(is_type(PURCHASE)).select(*CART_KEY, F.lit(False).alias("abandoned"))
     added = placed.where(is_type(CART)).select(*CART_KEY, *columns, exact_price().alias("price"))
@@ -86,50 +93,57 @@ def price_drops(events: DataFrame, percent_off: int = 10, within_days: int = 3)
     Carts never meet a product's events one by one. Each first finds the window of its drop in daily
     lists of window lows, of at most 288 entries, and then meets only that window's new lows.
     """
-    placed = with_window_start(events)
-    priced = computed_once(placed.where(non_empty("product_id")), "price", exact_price())
-    new_lows = stored(_new_lows(priced.where(F.col("price") > 0)))
-    left_behind = (
+    # The dearest price, in whole cents, that still counts as a drop.
+    limit = (F.floor(F.min("price") * (100 - percent_off)) / 100).cast(MONEY)
+    left_behind = stored(
         cart_additions(events, ["product_id"])
         .where(F.col("abandoned") & non_empty("product_id") & (F.col("price") > 0))
         .groupBy(*CART_KEY, "product_id")
-        .agg(F.min("price").alias("cart_price"))
+        .agg(F.min("price").cast("double").alias("cart_price"), limit.alias("limit"))
+    )
+    limits = left_behind.groupBy("product_id").agg(F.max("limit").alias("limit"))
+    seen = computed_once(events.select("product_id", "event_ts", "price"), "price", exact_price())
+    cheap = lookup(seen.where(F.col("price") > 0), limits, ["product_id"], "inner")
+    new_lows = stored(_new_lows(cheap.where(_is_drop())))
+    located = checkpointed(_windows_of_drops(left_behind, _daily_lows(new_lows), within_days))
+    # New lows fall as time goes on, so the earliest that is a drop is also the dearest.
+    return (
+        lookup(located, new_lows, ["product_id", "seen_in"], "inner")
+        .where(_is_drop())
+        .groupBy(*CART_KEY, "product_id", "cart_price")
+        .agg(
+            F.min("event_ts").alias("dropped_at"),
+            F.max("price").cast("double").alias("new_price"),
+        )
     )
 
-    def is_drop(price: Column) -> Column:
-        return price * 100 <= F.col("cart_price") * (100 - percent_off)
 
+def _is_drop(price: str = "price") -> Column:
+    return F.col(price) <= F.col("limit")
+
+
+def _windows_of_drops(left_behind: DataFrame, daily_lows: DataFrame, within_days: int) -> DataFrame:
+    """The abandoned products that drop in time, each with the first such window as ``seen_in``."""
     first = plus_seconds("window_start", WINDOWING.seconds)
     last = plus_seconds("window_start", within_days * DAY)
-    days = F.explode(F.sequence(F.to_date(first), F.to_date(last)))
-    matching = F.filter("lows", lambda low: low.seen_in.between(first, last) & is_drop(low.price))
-    located = checkpointed(
-        lookup(left_behind.withColumn("day", days), _daily_lows(new_lows), ["product_id", "day"], "inner")
-        .where(is_drop(F.col("lowest")))
-        .groupBy(*left_behind.columns)
-        .agg(F.min(F.array_min(matching["seen_in"])).alias("seen_in"))
-        .where(F.col("seen_in").isNotNull())
-    )
-    # New lows fall as time goes on, so the earliest that is a drop is also the dearest.
+    days = left_behind.withColumn("day", F.explode(F.sequence(F.to_date(first), F.to_date(last))))
     return (
-        lookup(located, new_lows, ["product_id", "seen_in"], "inner")
-        .where(is_drop(F.col("price")))
-        .groupBy(*CART_KEY, "product_id", F.col("cart_price").cast("double").alias("cart_price"))
-        .agg(F.min("event_ts").alias("dropped_at"), F.max("price").cast("double").alias("new_price"))
+        lookup(days, daily_lows, ["product_id", "day"], "inner")
+        .where(_is_drop("lowest"))
+        .select(*left_behind.columns, F.inline("lows"))
+        .where(F.col("seen_in").between(first, last) & _is_drop())
+        .groupBy(*left_behind.columns)
+        .agg(F.min("seen_in").alias("seen_in"))
     )
 
 
 def _new_lows(priced: DataFrame) -> DataFrame:
     """The instants at which a product is cheaper than ever before in the same window."""
     instants = priced.groupBy("product_id", "event_ts").agg(F.min("price").alias("price"))
-    earlier = (
-        Window.partitionBy("product_id", "seen_in")
-        .orderBy("event_ts")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    in_order = Window.partitionBy("product_id", "seen_in").orderBy("event_ts")
     return (
         instants.withColumn("seen_in", floor_time("event_ts", WINDOWING.seconds))
-        .withColumn("to_beat", F.min("price").over(earlier))
+        .withColumn("to_beat", F.min("price").over(in_order.rowsBetween(*EARLIER_ROWS)))
         .where(F.col("to_beat").isNull() | (F.col("price") < F.col("to_beat")))
         .drop("to_beat")
     )
@@ -147,9 +161,10 @@ def product_pairs(clicks: DataFrame) -> DataFrame:
     """Products that two or more sessions carted together, with their lift and abandoned baskets."""
     carted = is_type(CART) & non_empty("product_id")
     # A row without an item stands for all of the session's purchases.
+    item = F.when(carted, F.col("product_id"))
     entries = stored(
         clicks.where(non_empty("user_session") & (carted | is_type(PURCHASE)))
-        .select(F.col("user_session").alias("group"), F.when(carted, F.col("product_id")).alias("item"))
+        .select(F.col("user_session").alias("group"), item.alias("item"))
         .distinct()
     )
     baskets = entries.groupBy("group").agg(

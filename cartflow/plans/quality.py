@@ -46,7 +46,8 @@ def profile_fields(clicks: DataFrame) -> DataFrame:
 
 def inventory(files: DataFrame, snapshot_files: int = SNAPSHOT_FILES) -> DataFrame:
     """Per export file: its status, rows and size, and whether the report's snapshot takes it."""
-    listing = files.select("file_name", F.octet_length("file_text").cast("long").alias("size_bytes"))
+    size = F.octet_length("file_text").cast("long")
+    listing = files.select("file_name", size.alias("size_bytes"))
     newest = newest_files(files, snapshot_files).select("file_name", F.lit(True).alias("taken"))
     without_header = F.when(F.col("size_bytes").isNull(), "unreadable").otherwise("empty")
     return (
@@ -115,4 +116,5 @@ def export_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_scored_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the archive against what the scorer guarantees, and quarantine the rows that fail."""
-    return validate_archive(recorded.scored_archive(spark, data_dir), workspace(spark, "validation"))
+    archive = recorded.scored_archive(spark, data_dir)
+    return validate_archive(archive, workspace(spark, "validation"))

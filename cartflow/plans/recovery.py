@@ -10,6 +10,7 @@ from cartflow.functions.scoring import segment
 from cartflow.functions.times import plus_seconds, seconds_between
 from cartflow.operators.carts import cart_features, is_abandoned, with_score
 from cartflow.operators.joins import lookup
+from cartflow.operators.ordered import EARLIER_ROWS
 from cartflow.rules import DAY, HOUR, PURCHASE
 from cartflow.schemas import CART_KEY
 from cartflow.sources import recorded
@@ -44,11 +45,7 @@ def recoveries(windows: DataFrame, within_seconds: int = RECOVERY_SECONDS) -> Da
     timeline = windows.groupBy(*USER_WINDOW).agg(
         F.min("first_purchase_at").alias("bought_at"), F.bool_or(is_abandoned()).alias("abandons")
     )
-    later = (
-        Window.partitionBy("user_id")
-        .orderBy(F.desc("window_start"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    later = Window.partitionBy("user_id").orderBy(F.desc("window_start")).rowsBetween(*EARLIER_ROWS)
     followed = (
         timeline.withColumn("next_purchase_at", F.min("bought_at").over(later))
         .where(F.col("abandons") & F.col("next_purchase_at").isNotNull())
@@ -75,7 +72,7 @@ def link_to_purchases(events: DataFrame) -> DataFrame:
 
 
 def calibration(carts: DataFrame) -> DataFrame:
-    """Per score: the recovery rate, the precision and recall of a cut there, and the overall AUC."""
+    """Per score: its recovery rate, the precision and recall of a cut there, and the AUC."""
     scores = carts.groupBy("propensity_score").agg(
         F.count("*").alias("carts"), F.count_if("recovered").alias("recovered_carts")
     )

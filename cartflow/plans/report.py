@@ -1,6 +1,7 @@
 """The business report over scored carts: headline figures and the table behind each chart."""
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,15 +13,19 @@ from cartflow.operators.groups import with_every_group
 from cartflow.operators.joins import lookup
 from cartflow.operators.ordered import magnitude, with_preceding
 from cartflow.rules import SEGMENTS, VIP, Segments, VipRule
+from cartflow.session import side_by_side
 from cartflow.sources import recorded
 from cartflow.sources.exports import SNAPSHOT_FILES, newest_files, read_exports
 from cartflow.sources.outputs import replace_table
 from cartflow.sources.replay import restore_export_files
-from cartflow.sources.scratch import stored, workspace
+from cartflow.sources.scratch import workspace
 
 # The moment as of which a recorded export folder is reported on, unless the caller gives another.
 RECORDING_CLOSED_AT = datetime(2025, 3, 3, 3, tzinfo=UTC)
 
+# Beyond this a number is no amount of money, and its cents no longer fit a decimal.
+_LARGEST_VALUE = 1e28
+
 
 def _latency(now: datetime | None) -> Column:
     age = seconds_between(F.max("processed_at"), F.lit(now) if now else F.current_timestamp())
@@ -99,16 +104,22 @@ def ranked_vips(scored: DataFrame, rule: VipRule = VIP) -> DataFrame:
     return ranked.select("value_rank", *shown).orderBy("value_rank", *shown)
 
 
+def _cents(value: Column) -> Column:
+    return (value.cast("decimal(30,2)") * 100).cast("decimal(30,0)")
+
+
 def value_histogram(scored: DataFrame, bins: int = 50) -> DataFrame:
     """Carts per bin of equal width between the least and greatest value; empty bins are left out.
 
     Bins are worked out in whole cents, so a value on an edge always goes to the upper bin. Only the
     last bin includes its upper edge.
     """
-    values = scored.groupBy("total_cart_value").agg(F.count("*").alias("carts"))
-    cents = (F.col("total_cart_value").try_cast("decimal(30,2)") * 100).cast("decimal(30,0)")
-    values = values.select(cents.alias("cents"), "carts").where(F.col("cents").isNotNull())
-    extent = values.agg(F.struct(F.min("cents").alias("low"), F.max("cents").alias("high")))
+    value = F.col("total_cart_value")
+    valued = scored.where(F.abs(value) < _LARGEST_VALUE)
+    counted = valued.groupBy(value).agg(F.count("*").alias("carts"))
+    values = counted.select(_cents(value).alias("cents"), "carts")
+    ends = F.struct(_cents(F.min(value)).alias("low"), _cents(F.max(value)).alias("high"))
+    extent = valued.agg(ends)
     low, span = F.col("extent.low"), F.col("extent.high") - F.col("extent.low")
     below = F.call_function("div", (F.col("cents") - low) * bins, span)
     number = F.when(span == 0, 1).otherwise(F.least(below + 1, F.lit(bins))).cast("int")
@@ -124,18 +135,6 @@ def value_histogram(scored: DataFrame, bins: int = 50) -> DataFrame:
     )
 
 
-def report_tables(scored: DataFrame, now: datetime | None = None) -> dict[str, DataFrame]:
-    """Every table of the report, by name."""
-    return {
-        "segment_distribution": segment_shares(scored),
-        "engagement_points": scatter_points(scored),
-        "throughput": rows_by_second(scored),
-        "vip_ranking": ranked_vips(scored),
-        "value_histogram": value_histogram(scored),
-        "headline": headline(scored, now),
-    }
-
-
 def refresh_report(
     spark: SparkSession,
     export_folder: str,
@@ -145,11 +144,23 @@ def refresh_report(
 ) -> dict[str, DataFrame]:
     """Replace the report tables in ``output`` from the newest export files, or from all for None.
 
-    The files are read once into a snapshot, so the tables agree even while the scorer adds more.
+    The files are read once into ``<output>/snapshot``, so the tables agree with each other even
+    while the scorer adds more.
     """
-    snapshot = stored(read_exports(spark, export_folder, file_count).drop("file_name"))
-    tables = report_tables(snapshot, now)
-    return {name: replace_table(rows, output, name) for name, rows in tables.items()}
+    snapshot = replace_table(read_exports(spark, export_folder, file_count), output, "snapshot")
+    tables = {
+        "headline": partial(headline, now=now),
+        "segment_distribution": segment_shares,
+        "engagement_points": scatter_points,
+        "throughput": rows_by_second,
+        "vip_ranking": ranked_vips,
+        "value_histogram": value_histogram,
+    }
+
+    def write(name: str) -> DataFrame:
+        return replace_table(tables[name](snapshot), output, name)
+
+    return dict(zip(tables, side_by_side(spark, write, tables)))
 
 
 def report_refresh(

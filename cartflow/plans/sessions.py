@@ -8,7 +8,7 @@ from cartflow.functions.measures import count_sum
 from cartflow.functions.times import floor_time
 from cartflow.operators.carts import cart_features, is_abandoned
 from cartflow.operators.joins import lookup
-from cartflow.operators.ordered import SLICE_SECONDS, with_trailing
+from cartflow.operators.ordered import EARLIER_ROWS, SLICE_SECONDS, with_trailing
 from cartflow.rules import CART, DAY, HOUR, PURCHASE, REMOVAL, VIEW
 from cartflow.sources import recorded
 from cartflow.sources.scratch import checkpointed
@@ -21,7 +21,7 @@ def _time_of(event_type: str) -> Column:
 
 
 def session_outcomes(events: DataFrame) -> DataFrame:
-    """Per session with a cart: how it ended, and how often the window rule flagged it on the way."""
+    """Per session with a cart: how it ended, and how often the window rule flagged it."""
     latest = [
         F.max(_time_of(CART)).alias("last_cart"),
         F.max(_time_of(PURCHASE)).alias("last_purchase"),
@@ -78,7 +78,7 @@ def left_in_carts(events: DataFrame) -> DataFrame:
 
 def _joined_up(stretches: DataFrame, key: list[str], order: str) -> DataFrame:
     """Combine each key's consecutive stretches of history into one."""
-    later = Window.partitionBy(*key).orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy(*key).orderBy(F.desc(order)).rowsBetween(*EARLIER_ROWS)
     to_the_end = F.col("best_tail") + F.coalesce(F.sum("change").over(later), F.lit(0))
     return (
         stretches.withColumn("best_tail", to_the_end)
@@ -182,5 +182,5 @@ def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def abandonment_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag hours whose abandonment rate jumps above the previous week's, as when checkout breaks."""
+    """Flag hours whose abandonment rate jumps above the past week's, as when checkout breaks."""
     return hourly_spikes(recorded.click_events(spark, data_dir))

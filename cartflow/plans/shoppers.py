@@ -92,7 +92,7 @@ def user_profiles(events: DataFrame) -> DataFrame:
 def reminder_list(events: DataFrame) -> DataFrame:
     """Users whose latest abandoned cart is hot and who haven't bought since, with its products."""
     bought = F.col("purchase_count") > 0
-    # The least of these is the latest cart, then the best scored, then the one of the first session.
+    # The least of these is the latest cart, then the best scored, then that of the first session.
     precedence = F.struct(
         (-F.unix_micros("window_start")).alias("age"),
         (-F.col("propensity_score")).alias("shortfall"),
@@ -139,12 +139,13 @@ def identity_groups(clicks: DataFrame) -> DataFrame:
     links = lookup(linking, sessions.where(F.col("users") > 1), ["user_session"], "inner")
     roots = connected_components(links.select("user_id", "first_user")).toDF("user_id", "root")
     carts = detect_abandoned(timed_events(named)).select("user_id", F.lit(True).alias("is_cart"))
+    group_id = F.coalesce(F.min("root"), "user_id").alias("group_id")
     users = stored(
         logins.select("user_id")
         .unionByName(roots, allowMissingColumns=True)
         .unionByName(carts, allowMissingColumns=True)
         .groupBy("user_id")
-        .agg(F.coalesce(F.min("root"), "user_id").alias("group_id"), F.count("is_cart").alias("carts"))
+        .agg(group_id, F.count("is_cart").alias("carts"))
     )
     groups = users.groupBy("group_id").agg(
         F.count("*").alias("size"), F.sum("carts").alias("group_carts")
@@ -173,5 +174,5 @@ def retargeting_audience(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shopper_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join accounts that share sessions, so that a household's abandoned carts are seen together."""
+    """Join accounts that share sessions, to see a household's abandoned carts together."""
     return identity_groups(recorded.click_log(spark, data_dir))

@@ -4,7 +4,8 @@ WITH cells AS (
             'user_session', 'price']) AS field_name,
         unnest([event_time, event_type, product_id, category_code, user_id, user_session, price])
             AS text,
-        unnest([event_ts IS NULL, event_type NOT IN ('view', 'cart', 'remove_from_cart', 'purchase'),
+        unnest([event_ts IS NULL,
+            event_type NOT IN ('view', 'cart', 'remove_from_cart', 'purchase'),
             false, false, false, false, float_price IS NULL]) AS is_invalid,
         origin
     FROM typed_clicks

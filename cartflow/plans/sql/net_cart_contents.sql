@@ -2,8 +2,8 @@ WITH items AS (
     SELECT
         user_session,
         product_id,
-        list(CASE WHEN event_type = 'cart' THEN 1 ELSE -1 END ORDER BY event_ts, event_type <> 'cart')
-            AS changes,
+        list(CASE WHEN event_type = 'cart' THEN 1 ELSE -1 END
+            ORDER BY event_ts, event_type <> 'cart') AS changes,
         max(event_ts) FILTER (event_type = 'cart') AS last_cart_at,
         first(exact_price ORDER BY event_ts DESC, exact_price DESC NULLS LAST)
             FILTER (event_type = 'cart') AS price

@@ -1,5 +1,6 @@
 WITH left_behind AS (
-    SELECT window_start, window_end, user_id, user_session, product_id, min(exact_price) AS cart_price
+    SELECT window_start, window_end, user_id, user_session, product_id,
+        min(exact_price) AS cart_price
     FROM cart_additions
     WHERE is_abandoned AND product_id <> '' AND exact_price > 0
     GROUP BY ALL

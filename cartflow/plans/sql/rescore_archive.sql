@@ -2,9 +2,11 @@ WITH carts AS (
     SELECT
         *,
         least(99, 40
-            + CASE WHEN total_cart_value >= 1000 THEN 35 WHEN total_cart_value >= 500 THEN 15 ELSE 0 END
+            + CASE WHEN total_cart_value >= 1000 THEN 35
+                WHEN total_cart_value >= 500 THEN 15 ELSE 0 END
             + CASE WHEN cart_count > 1 THEN 15 ELSE 0 END
-            + CASE WHEN view_count > 20 THEN -10 WHEN view_count >= 5 THEN 10 ELSE 0 END) AS new_score
+            + CASE WHEN view_count > 20 THEN -10 WHEN view_count >= 5 THEN 10 ELSE 0 END
+        ) AS new_score
     FROM archived_carts
 )
 SELECT

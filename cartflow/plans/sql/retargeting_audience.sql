@@ -21,5 +21,6 @@ FROM latest
 WHERE propensity_score > 75 AND NOT EXISTS (
     SELECT 1
     FROM history_events AS later
-    WHERE later.user_id = latest.user_id AND event_type = 'purchase' AND event_ts >= latest.window_end
+    WHERE later.user_id = latest.user_id AND event_type = 'purchase'
+        AND event_ts >= latest.window_end
 )

@@ -9,7 +9,8 @@ FROM rule_sets, LATERAL (
                 + CASE WHEN cart_count > 1 THEN multi_cart_points ELSE 0 END
                 + CASE WHEN view_count > views_high THEN excess_points
                     WHEN view_count >= views_low THEN engaged_points ELSE 0 END AS total,
-            CASE WHEN total > score_cap THEN score_cap ELSE greatest(total, score_floor) END AS score,
+            CASE WHEN total > score_cap THEN score_cap ELSE greatest(total, score_floor) END
+                AS score,
             total > score_cap AS is_capped,
             total <= score_cap AND total < score_floor AS is_floored
         FROM history_carts

@@ -1,8 +1,8 @@
 WITH ranked AS (
     SELECT
         recovered,
-        rank() OVER (ORDER BY propensity_score) + (count(*) OVER (PARTITION BY propensity_score) - 1) / 2
-            AS mid_rank
+        rank() OVER (ORDER BY propensity_score)
+            + (count(*) OVER (PARTITION BY propensity_score) - 1) / 2 AS mid_rank
     FROM cart_recovery
 ),
 rank_sum AS (

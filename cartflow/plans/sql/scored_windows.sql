@@ -34,7 +34,8 @@ SELECT
     cart_count > 0 AND purchase_count = 0 AS is_abandoned,
     round(raw_value, 2) AS total_cart_value,
     40 + CASE WHEN cart_count > 1 THEN 15 ELSE 0 END
-        + CASE WHEN view_count > 20 THEN -10 WHEN view_count >= 5 THEN 10 ELSE 0 END AS count_points,
+        + CASE WHEN view_count > 20 THEN -10 WHEN view_count >= 5 THEN 10 ELSE 0 END
+        AS count_points,
     least(99, count_points
         + CASE WHEN raw_value >= 1000 THEN 35 WHEN raw_value >= 500 THEN 15 ELSE 0 END)
         AS propensity_score,

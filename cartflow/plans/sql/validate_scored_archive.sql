@@ -12,7 +12,8 @@ failures AS (
             count(*) FILTER (cart_count IS NULL OR cart_count < 1),
             count(*) FILTER (view_count IS NULL OR view_count < 0),
             count(*) FILTER (propensity_score IS NULL OR propensity_score NOT BETWEEN 5 AND 99),
-            count(*) FILTER (processed_at IS NULL OR processed_at < window_start + INTERVAL 5 MINUTE),
+            count(*) FILTER (processed_at IS NULL
+                OR processed_at < window_start + INTERVAL 5 MINUTE),
             count(*) FILTER (copies > 1)
         ]) AS failed_rows
     FROM carts

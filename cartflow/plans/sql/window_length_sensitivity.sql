@@ -7,7 +7,8 @@ carts AS (
         count(*) FILTER (event_type = 'purchase') = 0 AS is_abandoned,
         sum(exact_price) FILTER (event_type = 'cart') AS value
     FROM events
-    GROUP BY window_minutes, time_bucket(to_minutes(window_minutes), event_ts), user_id, user_session
+    GROUP BY window_minutes, time_bucket(to_minutes(window_minutes), event_ts), user_id,
+        user_session
     HAVING count(*) FILTER (event_type = 'cart') > 0
 )
 SELECT

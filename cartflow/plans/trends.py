@@ -53,7 +53,7 @@ def hourly_revenue(scored: DataFrame) -> DataFrame:
 
 
 def revenue_trend(scored: DataFrame) -> DataFrame:
-    """Every hour of the days that have carts, with its trailing day, prior week and running total."""
+    """Every hour of the days with carts, with its trailing day, prior week and running total."""
     revenue = "revenue_at_risk"
     figures = F.struct("hour_start", F.struct("carts", revenue))
     days = (

@@ -28,19 +28,20 @@ _RULE_SETS_PER_PASS = 50
 def compare_rule_sets(events: DataFrame, rule_sets: DataFrame) -> DataFrame:
     """The business figures of the same abandoned carts under every row of ``rule_sets``.
 
-    Carts that no rule can tell apart are counted together first. Each rule set then becomes a column
-    expression over those counts, so the clicks are read once however many sets there are.
+    Carts that no rule can tell apart are counted together first. Each rule set then becomes a
+    column expression over those counts, so the clicks are read once however many sets there are.
     """
+    size = F.least("cart_count", F.lit(2)).alias("cart_count")
     kinds = checkpointed(
         cart_features(events)
         .where(is_abandoned())
-        .groupBy("total_cart_value", "view_count", F.least("cart_count", F.lit(2)).alias("cart_count"))
+        .groupBy("total_cart_value", "view_count", size)
         .agg(F.count("*").alias("carts"))
     )
-    names = [field.name for field in fields(ScoringRules)]
+    listed = rule_sets.select("rule_id", *[field.name for field in fields(ScoringRules)])
     scored = [
         _scored_under(kinds, {row.rule_id: ScoringRules(*row[1:]) for row in rows})
-        for rows in batched(rule_sets.select("rule_id", *names).toLocalIterator(), _RULE_SETS_PER_PASS)
+        for rows in batched(listed.toLocalIterator(), _RULE_SETS_PER_PASS)
     ]
     # Without carts a rule set still gets its row, and without rule sets the columns stay the same.
     placeholders = rule_sets.select("rule_id").unionByName(

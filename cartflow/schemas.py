@@ -18,7 +18,7 @@ def layout(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 
 
-# The text fields of a click: all that the shop sends, those the scorer declares, and the detector's.
+# The text fields of a click: all that the shop sends, the scorer's and the detector's.
 CLICK_FIELDS = (
     "event_time",
     "event_type",

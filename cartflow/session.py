@@ -1,29 +1,32 @@
 """Spark sessions and the settings that the jobs rely on."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Keeps the state of streams off the heap, so that it can outgrow memory.
-ROCKSDB_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-}
+from cartflow.sources import folders
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+_STREAMING = "org.apache.spark.sql.execution.streaming"
 
 # These only take effect before the session starts.
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-# These give way to whatever the cluster or the caller has chosen.
+# RocksDB keeps the state of streams off the heap, so that it can outgrow memory.
 _PREFERRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    **ROCKSDB_STATE,
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
@@ -34,6 +37,15 @@ _TASK_COUNT_SETTINGS = (
     "spark.sql.sources.parallelPartitionDiscovery.parallelism",
 )
 
+# A local disk opens files cheaply and renames them in one step, and Hadoop checksums them already.
+_LOCAL_DISK_SETTINGS = {
+    "spark.sql.files.openCostInBytes": str(256 << 10),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -56,7 +68,9 @@ def configure(spark: SparkSession) -> SparkSession:
     preferred = dict(_PREFERRED_SETTINGS)
     if runs_on_one_machine(spark):
         cores = str(spark.sparkContext.defaultParallelism)
-        preferred.update(dict.fromkeys(_TASK_COUNT_SETTINGS, cores))
+        preferred |= dict.fromkeys(_TASK_COUNT_SETTINGS, cores)
+        if folders.mounted_path(spark, spark.conf.get(SHARED_FOLDER_SETTING, None) or "."):
+            preferred |= _LOCAL_DISK_SETTINGS
     for name, value in preferred.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
@@ -64,8 +78,8 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
-    """Whether all executors share this machine's disk."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether all tasks run inside this session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -73,6 +87,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def side_by_side[Item, Result](
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Run an action on all items at once, so that independent jobs don't wait for each other."""
+    with ThreadPoolExecutor() as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        return [run.result() for run in runs]
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings for the length of a block."""

@@ -91,8 +91,8 @@ def within_caps(click_records: DataFrame, caps: Sequence[int]) -> dict[int, Colu
     )
     for block in boundaries.collect():
         in_file = F.col("file_name") == block.file_name
-        in_block = in_file & F.col("line_no").between(block.start, block.start + _LINES_PER_BLOCK - 1)
-        numbers = click_records.where(in_block).select("line_no").orderBy("line_no")
+        in_block = F.col("line_no").between(block.start, block.start + _LINES_PER_BLOCK - 1)
+        numbers = click_records.where(in_file & in_block).select("line_no").orderBy("line_no")
         (last_line,) = numbers.limit(block.wanted).agg(F.max("line_no")).first()
         earlier_file = F.col("file_name") < block.file_name
         admitted[block.cap] = earlier_file | (in_file & (F.col("line_no") <= last_line))

@@ -5,6 +5,7 @@ decides whether it can be trusted; the second turns the trusted files' records i
 """
 
 from datetime import UTC, datetime
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,11 @@ def read_exports(spark: SparkSession, folder: str, newest: int | None = None) ->
     return parse_exports(read_lines(spark, paths, skip_unreadable=True))
 
 
+def union_exports(first: DataFrame, *others: DataFrame) -> DataFrame:
+    """The rows of several exports, repeats kept. Columns match by name; a missing one is null."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), others, first)
+
+
 def newest_files(listing: DataFrame, count: int = SNAPSHOT_FILES) -> DataFrame:
     """The ``file_name`` and ``modified_at`` of the newest files; ties go to the smaller name."""
     files = listing.select("file_name", "modified_at")
@@ -49,7 +55,8 @@ def newest_paths(spark: SparkSession, folder: str, count: int) -> list[str]:
         F.col("_metadata.file_path").alias("file_name"),
         F.unix_millis("modificationTime").alias("modified_at"),
     )
-    newest = {folders.from_uri(uri): millis for uri, millis in newest_files(listing, count).collect()}
+    leading = newest_files(listing, count).collect()
+    newest = {folders.from_uri(uri): millis for uri, millis in leading}
     # Files without a byte give no row above, so those recent enough to matter are looked up here.
     if newest and len(newest) == count:
         since = datetime.fromtimestamp(min(newest.values()) // 1000 - 1, UTC)

@@ -34,6 +34,19 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The path as the operating system knows it; None if only a storage client can reach it."""
+    system, location = _resolve(spark, path)
+    uri = system.makeQualified(location).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def create(spark: SparkSession, path: str) -> None:
     """Make a folder and its parents, unless they exist."""
     system, location = _resolve(spark, path)

@@ -50,7 +50,7 @@ def read_lines(spark: SparkSession, paths: list[str], skip_unreadable: bool = Fa
 
 
 def stream_lines(spark: SparkSession, folder: str, skip_unreadable: bool = False) -> DataFrame:
-    """The lines of files as they arrive. Each batch holds whole files and needs :func:`numbered`."""
+    """The lines of files as they arrive. A batch holds whole files and needs :func:`numbered`."""
     options = _TEXT_OPTIONS | (_SKIP_UNREADABLE if skip_unreadable else {})
     return _with_origin(spark.readStream.options(maxFileAge=ANY_FILE_AGE, **options).text(folder))
 

@@ -1,14 +1,17 @@
 """Putting a recording back into the form that the jobs meet in production: files that arrive."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import date
+from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartflow.session import shuffle_partitions
 from cartflow.sources import folders
 from cartflow.sources.scratch import workspace
+from cartflow.sources.topic import MESSAGE_FILE_OPTIONS
 
 _LINES_PER_PIECE = 200_000
 _DELIVERY = "delivery"
@@ -21,14 +24,31 @@ def stored_name(file_name: str = "file_name") -> Column:
 
 def stored_name_in(path: str = "file_name") -> Column:
     """The :func:`stored_name` of the recorded file that was restored at a path."""
-    return F.regexp_extract(path, "/file=([0-9a-f]+)/[^/]+$", 1)
+    return F.regexp_extract(path, "/file=([0-9a-f]+)(/[^/]+)?$", 1)
 
 
 def restore_export_files(files: DataFrame, folder: str) -> None:
-    """Write recorded export files to a new folder. One that couldn't be opened comes back empty."""
-    texts = files.select(stored_name().alias("file"), "file_text")
-    spread = texts.repartition(shuffle_partitions(files.sparkSession), "file")
-    spread.write.partitionBy("file").text(folder)
+    """Write recorded export files to a new folder. One that couldn't be opened comes back empty.
+
+    Spark's writer makes and commits a subfolder for each file, which costs far more than its few
+    rows. So where the folder is mounted, the tasks write their files directly.
+    """
+    spark = files.sparkSession
+    texts = files.select(stored_name().alias("file"), "file_text").fillna("")
+    spread = texts.repartition(shuffle_partitions(spark), "file")
+    mounted = folders.mounted_path(spark, folder)
+    if mounted is None:
+        spread.write.partitionBy("file").text(folder)
+        return
+
+    def write_files(rows: Iterable[Row]) -> None:
+        draft = Path(mounted, f".attempt-{TaskContext.get().taskAttemptId()}")
+        for name, text in rows:
+            draft.write_bytes(text.encode())
+            draft.replace(Path(mounted, f"file={name}"))
+
+    folders.create(spark, folder)
+    spread.foreachPartition(write_files)
 
 
 def restore_click_files(lines: DataFrame, folder: str, delivery: Column | None = None) -> None:
@@ -75,7 +95,8 @@ def deliver(rows: DataFrame, delivery: Column, folder: str) -> Iterator[str]:
     """Let rows arrive in a Parquet folder, one value of ``delivery`` at a time."""
     spark = rows.sparkSession
     staged = workspace(spark, "deliveries")
-    rows.withColumn(_DELIVERY, delivery).write.partitionBy(_DELIVERY).parquet(staged)
+    writer = rows.withColumn(_DELIVERY, delivery).write.options(**MESSAGE_FILE_OPTIONS)
+    writer.partitionBy(_DELIVERY).parquet(staged)
     folders.create(spark, folder)
     return hand_over(spark, staged, folder)
 

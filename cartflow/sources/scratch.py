@@ -4,12 +4,12 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from cartflow.session import runs_on_one_machine
-
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+from cartflow.session import SHARED_FOLDER_SETTING, runs_on_one_machine
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -53,3 +53,12 @@ def stored(rows: DataFrame) -> DataFrame:
     path = workspace(spark, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def saved_and_measured(
+    rows: DataFrame, measure: Column, save: Callable[[DataFrame], DataFrame] = stored
+) -> tuple[DataFrame, Any]:
+    """The saved rows, and an aggregate of them that is worked out in the same pass."""
+    observation = Observation()
+    saved = save(rows.observe(observation, measure.alias("measure")))
+    return saved, observation.get["measure"]

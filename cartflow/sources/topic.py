@@ -28,6 +28,9 @@ _PRODUCER_OPTIONS = {
 _DELIVERY_PREFIX = "delivery-"
 _OFFSETS_PER_DELIVERY = 1 << 33
 
+# Decoding is slow for its size, so message files get short row groups that many tasks can share.
+MESSAGE_FILE_OPTIONS = {"compression": "zstd", "parquet.block.row.count.limit": "10000"}
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -53,6 +56,9 @@ class KafkaTopic:
         }
         return {name: str(value) for name, value in options.items() if value is not None}
 
+    def create(self, spark: SparkSession) -> None:
+        """Nothing to do: Kafka topics are made by the broker or its administrators."""
+
     def publish(self, payloads: DataFrame, label: str | None = None) -> None:
         """Send keyless messages and wait for the broker to take them all.
 
@@ -91,9 +97,17 @@ def from_kafka(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A folder that stands in for a topic, with one publisher at a time."""
+    """A folder that stands in for a topic, with one publisher at a time.
+
+    With ``partitions``, its messages are dealt out to that many tasks whatever its files are like.
+    """
 
     path: str
+    partitions: int | None = None
+
+    def create(self, spark: SparkSession) -> None:
+        """Make the folder, so that streams can start before the first delivery."""
+        folders.create(spark, self.path)
 
     def publish(self, payloads: DataFrame, label: str | None = None) -> None:
         """Add one compressed delivery, which readers see whole or not at all.
@@ -117,12 +131,13 @@ class FolderTopic:
             "payload",
         )
         hidden = f"{self.path}/_incoming-{uuid.uuid4().hex}"
-        messages.write.parquet(hidden, compression="zstd")
+        messages.write.options(**MESSAGE_FILE_OPTIONS).parquet(hidden)
         folders.rename(spark, hidden, f"{self.path}/{_DELIVERY_PREFIX}{len(earlier):08d}-{label}")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every message in the folder."""
-        return spark.read.schema(MESSAGE).parquet(self.path, recursiveFileLookup=True)
+        reader = spark.read.schema(MESSAGE)
+        return self._dealt_out(reader.parquet(self.path, recursiveFileLookup=True))
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream; all that are there at the start form its first batch."""
@@ -132,12 +147,17 @@ class FolderTopic:
             folder, slash, name = path.rpartition("/")
             path = f"{folders.literal(folder)}{slash}{{{name}}}"
         reader = spark.readStream.schema(MESSAGE).option("maxFileAge", ANY_FILE_AGE)
-        return reader.parquet(path, recursiveFileLookup=True)
+        return self._dealt_out(reader.parquet(path, recursiveFileLookup=True))
 
     def backlog(self, spark: SparkSession, source: SourceProgress, messages_read: int) -> int:
         """How many messages the folder holds beyond those read; only file footers are opened."""
         return self.read(spark).count() - messages_read
 
+    def _dealt_out(self, messages: DataFrame) -> DataFrame:
+        if self.partitions is None:
+            return messages
+        return messages.repartition(self.partitions, "shard", "msg_offset")
+
 
 Topic = KafkaTopic | FolderTopic
 

@@ -1,50 +1,32 @@
-"""Live alerts for abandoned VIP carts, with a pause per user so that nobody is pestered."""
+"""Live alerts for abandoned VIP carts, with a pause per user so that nobody is pestered.
 
-import sys
-from collections.abc import Iterator
-from operator import attrgetter
+One stream picks each user's best cart of each closed window, and a second one decides which of
+those raise an alert. Spark doesn't allow grouped state behind an aggregation in a single stream.
+"""
 
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Row, SparkSession
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
-from pyspark.sql.streaming.stateful_processor import TimerValues
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cartflow.functions.fields import non_empty
 from cartflow.functions.scoring import is_vip
 from cartflow.rules import HOUR
-from cartflow.session import ROCKSDB_STATE, overridden
+from cartflow.sources import recorded
+from cartflow.sources.lines import ANY_FILE_AGE
 from cartflow.sources.outputs import read_table
+from cartflow.sources.scratch import workspace
 from cartflow.sources.topic import Topic
-from cartflow.streaming.runner import Trigger, append_table, run_on_recording
+from cartflow.streaming.runner import AVAILABLE_NOW, Trigger, append_table, wait_for
 from cartflow.streaming.scorer import SCORER_TRIGGER, scored_windows
 
-# The throttle travels with the query, so executors needn't have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_DETAILS = "user_session string, total_cart_value double, propensity_score int, alert_no int"
-_THROTTLED = f"user_id string, start_second bigint, {_DETAILS}"
-ALERTS = f"user_id string, window_start timestamp, {_DETAILS}"
-
-
-class Throttle(StatefulProcessor):
-    """Numbers a user's alerts, and suppresses candidates that come too soon after the last one."""
-
-    def __init__(self, pause_seconds: int) -> None:
-        self._pause_seconds = pause_seconds
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        """Open the state: the time and number of the user's last alert."""
-        self._last_alert = handle.getValueState("last_alert", "start_second bigint, alert_no int")
-
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timers: TimerValues) -> Iterator[Row]:
-        """Decide on one batch's candidates of a user, of which each window has at most one."""
-        last_start, alert_no = self._last_alert.get() or (None, 0)
-        for candidate in sorted(rows, key=attrgetter("start_second")):
-            if last_start is None or candidate.start_second - last_start >= self._pause_seconds:
-                last_start, alert_no = candidate.start_second, alert_no + 1
-                yield Row(**candidate.asDict(), alert_no=alert_no)
-        self._last_alert.update((last_start, alert_no))
+_CART = "user_session string, total_cart_value double, propensity_score int"
+_CANDIDATES = f"user_id string, start_second bigint, {_CART}"
+_LAST_ALERT = "start_second bigint, alert_no int"
+ALERTS = f"user_id string, window_start timestamp, {_CART}, alert_no int"
 
 
 def best_vip_per_window(scored: DataFrame) -> DataFrame:
@@ -64,6 +46,32 @@ def best_vip_per_window(scored: DataFrame) -> DataFrame:
     )
 
 
+def throttled(candidates: DataFrame, pause_seconds: int) -> DataFrame:
+    """The candidates that come at least the pause after their user's last alert, numbered.
+
+    Windows close in order, so a decision never has to be revised.
+    """
+
+    def decide(
+        user: tuple, parts: Iterable[pd.DataFrame], last_alert: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        last_start, count = last_alert.getOption or (None, 0)
+        carts = pd.concat(parts).sort_values("start_second")
+        raised = []
+        for position, start in enumerate(carts["start_second"].tolist()):
+            if last_start is None or start - last_start >= pause_seconds:
+                last_start = start
+                raised.append(position)
+        last_alert.update((last_start, count + len(raised)))
+        yield carts.iloc[raised].assign(alert_no=range(count + 1, count + len(raised) + 1))
+
+    alerts = candidates.groupBy("user_id").applyInPandasWithState(
+        decide, f"{_CANDIDATES}, alert_no int", _LAST_ALERT, "append", GroupStateTimeout.NoTimeout
+    )
+    dated = alerts.withColumn("start_second", F.timestamp_seconds("start_second"))
+    return dated.withColumnRenamed("start_second", "window_start")
+
+
 def start_vip_alerts(
     spark: SparkSession,
     topic: Topic,
@@ -71,19 +79,20 @@ def start_vip_alerts(
     checkpoint: str,
     trigger: Trigger = SCORER_TRIGGER,
     pause_seconds: int = HOUR,
-) -> StreamingQuery:
-    """Append each alert once. Windows close in order, so a decision never has to be revised."""
-    alerts = (
-        best_vip_per_window(scored_windows(spark, topic))
-        .groupBy("user_id")
-        .transformWithState(Throttle(pause_seconds), _THROTTLED, "Append", "None")
-        .withColumn("start_second", F.timestamp_seconds("start_second"))
-        .withColumnRenamed("start_second", "window_start")
-    )
-    with overridden(spark, ROCKSDB_STATE):
-        return append_table(alerts, output, checkpoint, trigger)
+) -> list[StreamingQuery]:
+    """Append each alert once to ``<output>/alerts``, by way of ``<output>/candidates``."""
+    best = best_vip_per_window(scored_windows(spark, topic))
+    picking = append_table(best, f"{output}/candidates", f"{checkpoint}/candidates", trigger)
+    if trigger == AVAILABLE_NOW:
+        wait_for(picking)
+    reader = spark.readStream.schema(_CANDIDATES).option("maxFileAge", ANY_FILE_AGE)
+    alerts = throttled(reader.parquet(f"{output}/candidates"), pause_seconds)
+    return [picking, append_table(alerts, f"{output}/alerts", f"{checkpoint}/alerts", trigger)]
 
 
 def stream_vip_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise alerts for the backlog's VIP carts, at most one per user and hour."""
-    return read_table(spark, run_on_recording(start_vip_alerts, spark, data_dir), ALERTS)
+    folder = workspace(spark, "vip-alerts")
+    topic = recorded.topic(spark, data_dir)
+    wait_for(*start_vip_alerts(spark, topic, folder, f"{folder}/checkpoint", AVAILABLE_NOW))
+    return read_table(spark, f"{folder}/alerts", ALERTS)

@@ -55,7 +55,8 @@ def start_guarded_detector(
     """The detector, shielded from device clocks that run ahead of the broker's.
 
     One event from the future would close every open window and make all real traffic late. Such
-    messages go to ``<output>/quarantine`` before the clock sees them; carts go to ``<output>/carts``.
+    messages go to ``<output>/quarantine`` before the clock sees them, and the abandoned carts to
+    ``<output>/carts``.
     """
     events = message_events(topic.stream(spark), DETECTOR_FIELDS)
     ahead = F.col("event_ts") > plus_seconds("appended_at", max_lead_seconds)

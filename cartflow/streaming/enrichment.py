@@ -17,7 +17,13 @@ from cartflow.sources import recorded
 from cartflow.sources.outputs import append_batch, read_table
 from cartflow.sources.scratch import stored, workspace
 from cartflow.sources.topic import Topic
-from cartflow.streaming.runner import Trigger, append_table, for_each_batch, run_on_recording
+from cartflow.streaming.runner import (
+    Trigger,
+    append_table,
+    for_each_batch,
+    run_on_recording,
+    staged,
+)
 from cartflow.streaming.scorer import SCORER_TRIGGER, scored_windows
 
 ENRICHED = (
@@ -71,8 +77,9 @@ def start_history_enrichment(
 ) -> StreamingQuery:
     """Append each scored cart once, with its user's row of a saved :func:`purchase_history`."""
 
-    def enrich(carts: DataFrame, batch_id: int) -> None:
-        if not carts.isEmpty():
+    def enrich(batch: DataFrame, batch_id: int) -> None:
+        carts, count = staged(batch, F.count("*"), checkpoint)
+        if count:
             append_batch(with_history(carts, history), output, batch_id)
 
     carts = scored_windows(spark, topic).select(*CART_KEY, "total_cart_value", "propensity_score")
@@ -87,7 +94,7 @@ def start_model_scorer(
     model: str,
     trigger: Trigger = SCORER_TRIGGER,
 ) -> StreamingQuery:
-    """Append each scored cart once, with the probability given by the weights saved at ``model``."""
+    """Append each scored cart once, with its probability under the weights saved at ``model``."""
     probability = ScoreWeights.load(spark, model).probability().alias("probability")
     carts = scored_windows(spark, topic).select(*CART_KEY, "propensity_score", probability)
     return append_table(carts, output, checkpoint, trigger)

@@ -18,7 +18,7 @@ from cartflow.sources.outputs import append_batch, read_csv, read_table
 from cartflow.sources.replay import hand_over, restore_click_files
 from cartflow.sources.scratch import workspace
 from cartflow.sources.topic import DEFAULT_TOPIC, FolderTopic, Topic
-from cartflow.streaming.runner import AVAILABLE_NOW, Trigger, for_each_batch, wait_for
+from cartflow.streaming.runner import AVAILABLE_NOW, Trigger, batch_name, for_each_batch, wait_for
 from cartflow.streaming.scorer import SCORER_TRIGGER, start_scorer
 
 REFRESH_TRIGGER = "2 seconds"
@@ -45,8 +45,8 @@ def start_ingest(
     """Publish the records of every click file that is moved into a folder."""
 
     def publish(lines: DataFrame, batch_id: int) -> None:
-        stream_id = lines.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        topic.publish(as_payloads(click_files.records(numbered(lines))), f"{stream_id}-{batch_id}")
+        payloads = as_payloads(click_files.records(numbered(lines)))
+        topic.publish(payloads, batch_name(lines, batch_id))
 
     return for_each_batch(stream_lines(spark, input_folder), publish, checkpoint, trigger)
 
@@ -62,8 +62,8 @@ def start_report(
     """Refresh the report whenever export files arrive, and log its headline to ``refresh_log``."""
 
     def refresh(arrivals: DataFrame, batch_id: int) -> None:
-        headline = refresh_report(arrivals.sparkSession, export_folder, output, file_count)["headline"]
-        stamped = headline.withColumn("refreshed_at", F.current_timestamp())
+        tables = refresh_report(arrivals.sparkSession, export_folder, output, file_count)
+        stamped = tables["headline"].withColumn("refreshed_at", F.current_timestamp())
         append_batch(stamped, f"{output}/refresh_log", batch_id)
 
     files = spark.readStream.format("binaryFile").schema(_FILE_LISTING).load(export_folder)
@@ -82,32 +82,45 @@ class LiveFlow:
 
     def start(self) -> list[StreamingQuery]:
         """Start the ingest, the scorer and the report, each on its own trigger."""
-        return [self._ingest(None), self._scorer(SCORER_TRIGGER), self._report(REFRESH_TRIGGER)]
-
-    def drain(self) -> None:
-        """With the streams stopped, let each in turn finish what has arrived."""
-        for start in (self._ingest, self._scorer, self._report):
-            wait_for(start(AVAILABLE_NOW))
+        spark = self.spark
+        self.topic.create(spark)
+        return [
+            start_ingest(spark, self.input_folder, self.topic, self._checkpoint("ingest")),
+            self._scorer(SCORER_TRIGGER),
+            start_report(
+                spark,
+                self._exports,
+                f"{self.folder}/report",
+                self._checkpoint("report"),
+                file_count=self.file_count,
+            ),
+        ]
+
+    def finish(self, streams: list[StreamingQuery]) -> None:
+        """Stop the streams in order, each once it has dealt with all that has arrived."""
+        publisher, scorer, report = streams
+        publisher.processAllAvailable()
+        publisher.stop()
+        scorer.stop()
+        wait_for(scorer, self._scorer(AVAILABLE_NOW))
+        report.processAllAvailable()
+        report.stop()
 
     def refreshes(self) -> DataFrame:
         """The headline figures as of each refresh of the report."""
         log = read_table(self.spark, f"{self.folder}/report/refresh_log", REFRESH_LOG)
         return log.withColumnRenamed("batch", "refresh_no")
 
+    @property
+    def _exports(self) -> str:
+        return f"{self.folder}/exports"
+
     def _checkpoint(self, job: str) -> str:
         return f"{self.folder}/checkpoints/{job}"
 
-    def _ingest(self, trigger: Trigger) -> StreamingQuery:
-        return start_ingest(self.spark, self.input_folder, self.topic, self._checkpoint("ingest"), trigger)
-
     def _scorer(self, trigger: Trigger) -> StreamingQuery:
-        exports = f"{self.folder}/exports"
-        return start_scorer(self.spark, self.topic, exports, self._checkpoint("scorer"), trigger)
-
-    def _report(self, trigger: Trigger) -> StreamingQuery:
-        exports, report = f"{self.folder}/exports", f"{self.folder}/report"
-        checkpoint = self._checkpoint("report")
-        return start_report(self.spark, exports, report, checkpoint, trigger, self.file_count)
+        checkpoint = self._checkpoint("scorer")
+        return start_scorer(self.spark, self.topic, self._exports, checkpoint, trigger)
 
 
 def clicks_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +130,7 @@ def clicks_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_flow(spark, f"{folder}/clicks", FolderTopic(f"{folder}/{DEFAULT_TOPIC}"), folder)
 
 
-def live_scoring_with_report(spark: SparkSession, data_dir: str, waves: int = 2) -> DataFrame:
+def live_scoring_with_report(spark: SparkSession, data_dir: str, waves: int = 3) -> DataFrame:
     """Run ingest, scorer and report side by side while the clicks arrive in waves, in time order.
 
     The result has one row per refresh of the report; the last covers everything that was exported.
@@ -128,17 +141,15 @@ def live_scoring_with_report(spark: SparkSession, data_dir: str, waves: int = 2)
     lines = click_files.with_fields(click_files.with_headers(recorded.click_lines(spark, data_dir)))
     restore_click_files(lines, f"{folder}/waves", _wave(lines, waves))
     folders.create(spark, flow.input_folder)
-    folders.create(spark, topic.path)
     streams = publisher, scorer, _ = flow.start()
     try:
         for _ in hand_over(spark, f"{folder}/waves", flow.input_folder):
             publisher.processAllAvailable()
             _wait_until_read(scorer, topic.read(spark).count())
+        flow.finish(streams)
     finally:
         for stream in streams:
             stream.stop()
-    wait_for(*streams)
-    flow.drain()
     return flow.refreshes()
 
 

@@ -39,13 +39,14 @@ class HealthLog:
     """Appends a running scorer's progress to a table, and carries on after a restart.
 
     ``open_windows`` counts the window, user and session groups in state. ``backlog_messages`` is
-    what the topic held beyond the batch when it was logged. ``output_age_seconds`` runs from the last
-    batch that exported a cart to the end of this one, and is null before the first.
+    what the topic held beyond the batch when it was logged. ``output_age_seconds`` runs from the
+    last batch that exported a cart to the end of this one, and is null before the first.
     """
 
     def __init__(self, spark: SparkSession, topic: Topic, path: str) -> None:
         self._spark, self._topic, self._path = spark, topic, path
-        last_export = F.max(F.when(F.col("exported_carts") > 0, F.col("finished_at").cast("double")))
+        finished = F.col("finished_at").cast("double")
+        last_export = F.max(F.when(F.col("exported_carts") > 0, finished))
         logged = self.read().agg(F.max("batch_id"), F.max("messages_read"), last_export).first()
         self._last_batch = -1 if logged[0] is None else logged[0]
         self._messages_read = logged[1] or 0

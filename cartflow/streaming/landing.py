@@ -41,8 +41,8 @@ def start_landing(
 ) -> StreamingQuery:
     """Append good messages to the event table, by event day, and all others to the quarantine.
 
-    Both are branches of ``output`` under one commit log, so a batch reaches both or neither, and the
-    topic is read and decoded once.
+    Both are branches of ``output`` under one commit log, so a batch reaches both or neither, and
+    the topic is read and decoded once.
     """
     is_ok = F.col("status") == "ok"
     routed = typed_messages(topic.stream(spark)).withColumns(

@@ -30,7 +30,7 @@ class ScorerDrill:
         self.topic = FolderTopic(f"{folder}/topic")
         self.export = f"{folder}/export"
         self._checkpoint = f"{folder}/checkpoint"
-        folders.create(spark, self.topic.path)
+        self.topic.create(spark)
         folders.create(spark, self.export)
 
     def run(self) -> None:
@@ -43,7 +43,7 @@ class ScorerDrill:
             self.run()
 
     def crash_last_batch(self, export_committed: bool = False) -> None:
-        """Leave things as a crash in the last batch would: files written, batch not recorded as done.
+        """Leave things as a crash in the last batch would: its files written but not recorded.
 
         Spark records a batch by renaming a draft, first in the export's log and then in the
         checkpoint's. Turning the entries back into drafts gives the state just before either.

@@ -2,13 +2,14 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cartflow.sources import recorded
 from cartflow.sources.outputs import CSV_DIALECT, read_table, replace_table
-from cartflow.sources.scratch import workspace
+from cartflow.sources.scratch import saved_and_measured, workspace
 
 # A trigger is an interval such as "5 seconds", None for one batch right after another, or this:
 # work off what is there and stop.
@@ -46,21 +47,23 @@ def for_each_batch(
     trigger: Trigger,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Hand each batch and its number to ``handle``, which must tolerate getting the last again.
+    """Hand each batch and its number to ``handle``, which must tolerate getting the last again."""
+    writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle)
+    return _start(writer, checkpoint, trigger)
 
-    The batch is computed once and in full beforehand. So ``handle`` may read it often or not at all,
-    and the stream's state is still committed exactly once.
-    """
 
-    def handle_computed(batch: DataFrame, batch_id: int) -> None:
-        batch.persist().count()
-        try:
-            handle(batch, batch_id)
-        finally:
-            batch.unpersist()
+def batch_name(batch: DataFrame, batch_id: int) -> str:
+    """A name that the running batch shares with its replays, and with no other stream's batch."""
+    stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{stream_id}-{batch_id}"
 
-    writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle_computed)
-    return _start(writer, checkpoint, trigger)
+
+def staged(batch: DataFrame, measure: Column, checkpoint: str) -> tuple[DataFrame, Any]:
+    """A batch saved beside its checkpoint in place of the last one, and an aggregate of it.
+
+    Every read of the batch itself would decode its messages, and commit its state, once more.
+    """
+    return saved_and_measured(batch, measure, lambda rows: replace_table(rows, checkpoint, "batch"))
 
 
 def wait_for(*queries: StreamingQuery) -> None:
@@ -78,7 +81,7 @@ def wait_for(*queries: StreamingQuery) -> None:
 class CarriedRows:
     """Rows that each batch of a stream leaves for the next, kept beside its checkpoint.
 
-    Batches write to two slots in turn, so a batch that is replayed still finds what it started from.
+    Batches write to two slots in turn, so a replayed batch still finds what it started from.
     """
 
     checkpoint: str
@@ -86,7 +89,8 @@ class CarriedRows:
 
     def left_for(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """What the batch before this one saved; nothing for the first."""
-        return read_table(spark, f"{self.checkpoint}/carried/slot-{(batch_id + 1) % 2}", self.schema)
+        slot = (batch_id + 1) % 2
+        return read_table(spark, f"{self.checkpoint}/carried/slot-{slot}", self.schema)
 
     def save(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Save rows for the next batch, and return the saved table."""

@@ -84,7 +84,11 @@ def score_distinct_events(events: DataFrame, rules: ScoringRules = SCORING) -> D
 
 
 def start_deduplicating_scorer(
-    spark: SparkSession, topic: Topic, output: str, checkpoint: str, trigger: Trigger = SCORER_TRIGGER
+    spark: SparkSession,
+    topic: Topic,
+    output: str,
+    checkpoint: str,
+    trigger: Trigger = SCORER_TRIGGER,
 ) -> StreamingQuery:
     """The scorer, unaffected by messages that a producer sent again."""
     scored = score_distinct_events(message_events(topic.stream(spark), DETECTOR_FIELDS))
@@ -130,4 +134,5 @@ def stream_dedup_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_rolling_revenue_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the last hour's revenue at risk for every quarter hour of the topic's backlog."""
-    return read_table(spark, run_on_recording(start_rolling_revenue, spark, data_dir), ROLLING_REVENUE)
+    output = run_on_recording(start_rolling_revenue, spark, data_dir)
+    return read_table(spark, output, ROLLING_REVENUE)

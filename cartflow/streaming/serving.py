@@ -19,7 +19,15 @@ from cartflow.sources.partitioned import PartitionedTable
 from cartflow.sources.replay import deliver_in_halves
 from cartflow.sources.scratch import workspace
 from cartflow.sources.topic import FolderTopic, Topic
-from cartflow.streaming.runner import AVAILABLE_NOW, CarriedRows, Trigger, for_each_batch, wait_for
+from cartflow.streaming.runner import (
+    AVAILABLE_NOW,
+    CarriedRows,
+    Trigger,
+    batch_name,
+    for_each_batch,
+    staged,
+    wait_for,
+)
 
 TOTALS = (
     "segment string, carts bigint, cart_value double, vip_carts bigint, vip_value double, "
@@ -35,7 +43,7 @@ _PAIR = ("user_id", "product_id")
 
 
 def keep_totals(lines: DataFrame, output: str, checkpoint: str, trigger: Trigger) -> StreamingQuery:
-    """Keep ``<output>/totals`` current from a stream of export lines, by adding each batch to it."""
+    """Keep ``<output>/totals`` current by adding each batch of a stream of export lines."""
     carried = CarriedRows(checkpoint, TOTALS)
 
     def add(batch: DataFrame, batch_id: int) -> None:
@@ -84,12 +92,13 @@ def open_cart_table(
 
 
 def open_cart_changes(events: DataFrame) -> DataFrame:
-    """Per user and product: its latest cart, to ``upsert`` if nothing closed it, else to ``delete``.
+    """Per user and product: its latest cart, to ``upsert`` if still open, else to ``delete``.
 
     Both sides are maxima, so order and repeats don't matter. On a stream they are kept for good,
     which is what stops an old cart that comes late from reopening a pair.
     """
-    cart = F.struct(F.col("event_ts").alias("carted_at"), exact_price().cast("double").alias("price"))
+    price = exact_price().cast("double")
+    cart = F.struct(F.col("event_ts").alias("carted_at"), price.alias("price"))
     pairs = (
         events.where(is_type(CART, REMOVAL, PURCHASE) & non_empty(*_PAIR))
         .groupBy(*_PAIR)
@@ -113,16 +122,18 @@ def start_open_carts(
 ) -> StreamingQuery:
     """Apply each batch to the table of carted but unbought products as upserts and deletes."""
 
-    def apply(changes: DataFrame, batch_id: int) -> None:
-        table = open_cart_table(changes.sparkSession, output, buckets)
-        table.apply_changes(f"batch-{batch_id}", changes, _PAIR)
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        changes, count = staged(batch, F.count("*"), checkpoint)
+        if count:
+            table = open_cart_table(batch.sparkSession, output, buckets)
+            table.apply_changes(batch_name(batch, batch_id), changes, _PAIR)
 
     changes = open_cart_changes(message_events(topic.stream(spark), DETECTOR_FIELDS))
     return for_each_batch(changes, apply, checkpoint, trigger, output_mode="update")
 
 
 def stream_live_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the export files per segment as they arrive in two deliveries, with a restart between."""
+    """Total the export files per segment over two deliveries, with a restart in between."""
     folder = workspace(spark, "live-totals")
     files = recorded.export_files(spark, data_dir)
     for _ in deliver_in_halves(files, "modified_at", f"{folder}/arrivals"):
@@ -133,7 +144,7 @@ def stream_live_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_open_cart_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the table of carted but unbought products from two deliveries, with a restart between."""
+    """Keep the table of carted but unbought products over two deliveries and a restart."""
     folder = workspace(spark, "open-carts")
     topic = FolderTopic(f"{folder}/topic")
     for _ in deliver_in_halves(recorded.topic_messages(spark, data_dir), "appended_at", topic.path):

@@ -11,7 +11,8 @@ carts AS (
         time_bucket(INTERVAL 5 MINUTE, event_ts) AS window_start,
         count(*) FILTER (event_type = 'cart') AS cart_count,
         count(*) FILTER (event_type = 'view') AS view_count,
-        sum(CASE WHEN event_type = 'cart' THEN try_cast(price AS FLOAT)::DOUBLE ELSE 0 END) AS value,
+        sum(CASE WHEN event_type = 'cart' THEN try_cast(price AS FLOAT)::DOUBLE ELSE 0 END)
+            AS value,
         round(value, 2) AS cents,
         least(99, 40
             + CASE WHEN value >= 1000 THEN 35 WHEN value >= 500 THEN 15 ELSE 0 END

@@ -1,8 +1,8 @@
 """Carted products that their user doesn't buy in time, whatever the window or session.
 
-A stream-stream join would pair every cart of a user and product with every purchase in reach, all in
-one task. Here purchases shrink to two instants per user, product and period, and each cart looks up
-one such row. Waiting carts are plain rows, so they spread over the cluster however many share a key.
+A stream-stream join would pair every cart of a user and product with every purchase in reach, all
+in one task. Here purchases shrink to two instants per user, product and period, and each cart looks
+up one such row. Waiting carts are plain rows, which spread over the cluster whatever their keys.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,12 +12,13 @@ from pyspark.sql.streaming import StreamingQuery
 from cartflow.functions.fields import MONEY, exact_price, is_type, non_empty
 from cartflow.functions.times import MICROS
 from cartflow.operators.events import message_events
+from cartflow.operators.groups import small_table
 from cartflow.operators.joins import lookup
 from cartflow.rules import CART, MINUTE, PURCHASE, WINDOWING
 from cartflow.schemas import DETECTOR_FIELDS
 from cartflow.sources.outputs import append_batch, read_table
 from cartflow.sources.topic import Topic
-from cartflow.streaming.runner import CarriedRows, Trigger, for_each_batch, run_on_recording
+from cartflow.streaming.runner import CarriedRows, Trigger, for_each_batch, run_on_recording, staged
 
 TIMEOUT_SECONDS = 30 * MINUTE
 
@@ -38,26 +39,27 @@ _PAIR = ("user_id", "product_id")
 class CartTimeouts:
     """Takes each batch of events, appends the carts that time out, and carries on the rest."""
 
-    def __init__(self, output: str, checkpoint: str, timeout_seconds: int = TIMEOUT_SECONDS) -> None:
+    def __init__(
+        self, output: str, checkpoint: str, timeout_seconds: int = TIMEOUT_SECONDS
+    ) -> None:
         self.carried = CarriedRows(checkpoint, _OPEN_EVENTS)
         self._output = output
         self._timeout = timeout_seconds * MICROS
         self._patience = self._timeout + WINDOWING.lateness_seconds * MICROS
 
     def __call__(self, events: DataFrame, batch_id: int) -> None:
-        earlier = self.carried.left_for(events.sparkSession, batch_id)
-        known = earlier.unionByName(self._arrivals(events, _clock(earlier))).persist()
-        try:
-            clock = _clock(known)
-            purchases = self._outermost(known.where(is_type(PURCHASE)))
-            unmatched = self._unmatched(known.where(is_type(CART)), purchases)
-            expired = self._has_expired(F.col("at"), clock)
-            append_batch(_as_timed_out(unmatched.where(expired)), self._output, batch_id)
-            still_open = unmatched.unionByName(purchases, allowMissingColumns=True).where(~expired)
-            latest = known.agg(F.max("at").alias("at"))
-            self.carried.save(still_open.unionByName(latest, allowMissingColumns=True), batch_id)
-        finally:
-            known.unpersist()
+        spark = events.sparkSession
+        earlier = self.carried.left_for(spark, batch_id)
+        (earlier_clock,) = earlier.agg(F.max("at")).first()
+        together = earlier.unionByName(self._arrivals(events, earlier_clock))
+        known, clock = staged(together, F.max("at"), self.carried.checkpoint)
+        purchases = self._outermost(known.where(is_type(PURCHASE)))
+        unmatched = self._unmatched(known.where(is_type(CART)), purchases)
+        expired = self._has_expired(F.col("at"), clock)
+        append_batch(_as_timed_out(unmatched.where(expired)), self._output, batch_id)
+        still_open = unmatched.unionByName(purchases, allowMissingColumns=True).where(~expired)
+        latest = small_table(spark, [(clock,)], "at bigint")
+        self.carried.save(still_open.unionByName(latest, allowMissingColumns=True), batch_id)
 
     def _has_expired(self, at: Column, clock: int | None) -> Column:
         return F.lit(False) if clock is None else at < clock - self._patience
@@ -66,10 +68,11 @@ class CartTimeouts:
         return F.col("at") - F.pmod("at", F.lit(self._timeout))
 
     def _arrivals(self, events: DataFrame, clock: int | None) -> DataFrame:
-        """The batch as carried rows. An event that is of no use, or too late, only tells the time."""
+        """The batch as carried rows. An unused or too late event only tells the time."""
         at = F.unix_micros("event_ts")
         counts = is_type(CART, PURCHASE) & non_empty(*_PAIR) & ~self._has_expired(at, clock)
-        details = F.struct("event_type", *_PAIR, "shard", "msg_offset", exact_price().alias("price"))
+        price = exact_price().alias("price")
+        details = F.struct("event_type", *_PAIR, "shard", "msg_offset", price)
         return events.select(at.alias("at"), F.when(counts, details).alias("details")).select(
             "at", "details.*"
         )
@@ -94,10 +97,6 @@ class CartTimeouts:
         return looked_up.where(~matched.eqNullSafe(True)).select(*carts.columns)
 
 
-def _clock(rows: DataFrame) -> int | None:
-    return rows.agg(F.max("at")).first()[0]
-
-
 def _as_timed_out(carts: DataFrame) -> DataFrame:
     cart_at = F.timestamp_micros("at").alias("cart_at")
     return carts.select("shard", "msg_offset", *_PAIR, cart_at, F.col("price").cast("double"))
@@ -113,8 +112,8 @@ def start_cart_timeouts(
 ) -> StreamingQuery:
     """Append each cart event once its time, and the wait for late purchases, has run out."""
     events = message_events(topic.stream(spark), DETECTOR_FIELDS)
-    needed = events.select("event_ts", "event_type", *_PAIR, "shard", "msg_offset", "price")
-    return for_each_batch(needed, CartTimeouts(output, checkpoint, timeout_seconds), checkpoint, trigger)
+    timeouts = CartTimeouts(output, checkpoint, timeout_seconds)
+    return for_each_batch(events, timeouts, checkpoint, trigger)
 
 
 def stream_cart_timeout(spark: SparkSession, data_dir: str) -> DataFrame:
