@@ -9,7 +9,7 @@ chain.
 
 import math
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import Self
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartflow.operators.joins import Salting, lookup
-from cartflow.session import overridden, shuffle_partitions
+from cartflow.session import session_with, shuffle_partitions
 from cartflow.sources.scratch import checkpointed, saved_and_measured, stored
 
 _STEPS_PER_SWEEP = 12
@@ -36,8 +36,20 @@ def solve_fixed_point(terms: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     just ``weight`` if ``source`` is null. Weights aren't negative, and repeated substitution must
     converge. A node that no constant reaches has the value 0 and may be left out.
     """
-    matrix = _Matrix.of(terms.select("node", "source", "weight"))
-    state = _start(matrix.terms)
+    spark = terms.sparkSession
+    # Adaptive planning would run every step as a job of its own and forget the partitioning.
+    solver = session_with(spark, {"spark.sql.adaptive.enabled": "false"})
+    terms, count = saved_and_measured(
+        terms.select("node", "source", "weight"), F.count("*"), partial(stored, read_by=solver)
+    )
+    tasks = min(shuffle_partitions(spark), 2 + count // _TERMS_PER_TASK)
+    solver.conf.set("spark.sql.shuffle.partitions", tasks)
+    return stored(_converged(terms, tolerance).select("node", "value"), read_by=spark)
+
+
+def _converged(terms: DataFrame, tolerance: float) -> DataFrame:
+    matrix = _Matrix.of(terms)
+    state = _start(terms)
     # How far a residual can move the values. Where walks circle for long, a tiny one still matters.
     leverage = 1.0
     try:
@@ -45,19 +57,20 @@ def solve_fixed_point(terms: DataFrame, tolerance: float = 1e-9) -> DataFrame:
             steps = matrix.sweep(state)
             products = _inner_products(steps)
             if products[-1, -1] < _DIED_OUT:
-                return _advanced(steps, _plain_mix()).select("node", "value")
+                return _advanced(steps, _plain_mix())
             mix, left = _best_mix(products)
             taken = _taken_in(mix)
             leverage = max(leverage, math.sqrt(abs(taken @ products @ taken) / products[0, 0]))
             if left * leverage <= tolerance:
-                return _advanced(steps, mix).select("node", "value")
+                return _advanced(steps, mix)
             if left <= _STALLED_ABOVE * math.sqrt(products[0, 0]):
                 state = _advanced(steps, mix)
                 continue
             state = _advanced(steps, _plain_mix())
+            terms = stored(_shortened(_with_constants(terms, state)))
             matrix.release()
-            matrix = _Matrix.of(_shortened(_with_constants(matrix.terms, state)))
-            state = _start(matrix.terms, state.select("node", "value"))
+            matrix = _Matrix.of(terms)
+            state = _start(terms, state.select("node", "value"))
     finally:
         matrix.release()
     raise ArithmeticError(f"the equations did not converge in {_MAX_SWEEPS} sweeps")
@@ -65,46 +78,33 @@ def solve_fixed_point(terms: DataFrame, tolerance: float = 1e-9) -> DataFrame:
 
 @dataclass(frozen=True, eq=False)
 class _Matrix:
-    """The saved terms, with the non-constant ones partitioned once so that only vectors move."""
+    """The non-constant terms, partitioned once so that only vectors move."""
 
-    terms: DataFrame
     entries: DataFrame
     salting: Salting
-    settings: dict[str, str]
 
     @classmethod
     def of(cls, terms: DataFrame) -> Self:
-        spark = terms.sparkSession
-        terms, count = saved_and_measured(terms, F.count("*"))
         entries = terms.where(F.col("source").isNotNull())
         salting = Salting.for_keys(entries, ["source"])
-        tasks = min(shuffle_partitions(spark), 2 + count // _TERMS_PER_TASK)
-        # Adaptive planning would run every step as a job of its own and forget the partitioning.
-        settings = {
-            "spark.sql.adaptive.enabled": "false",
-            "spark.sql.shuffle.partitions": str(tasks),
-        }
-        with overridden(spark, settings):
-            entries = salting.spread(entries).repartition(tasks, *salting.join_key).persist()
-        return cls(terms, entries, salting, settings)
+        return cls(salting.spread(entries).repartition(*salting.join_key).persist(), salting)
 
     def release(self) -> None:
         self.entries.unpersist()
 
     def sweep(self, state: DataFrame) -> DataFrame:
         """Each node's value so far, and its residual after 0, 1, 2... more multiplications."""
-        with overridden(state.sparkSession, self.settings):
-            vectors = [state.select("node", F.col("residual").alias("amount"))]
-            for _ in range(_STEPS_PER_SWEEP):
-                # Only the plan is cut here; the sweep's one checkpoint below covers all its steps.
-                vectors.append(self._times(vectors[-1]).checkpoint(eager=False))
-            vectors.append(state.select("node", F.col("value").alias("amount")))
-            tagged = [vector.withColumn("step", F.lit(at)) for at, vector in enumerate(vectors)]
-            columns = [
-                F.expr(f"sum(if(step = {at}, amount, 0D)) AS {name}")
-                for at, name in enumerate([*_STEPS, "value"])
-            ]
-            return checkpointed(reduce(DataFrame.union, tagged).groupBy("node").agg(*columns))
+        vectors = [state.select("node", F.col("residual").alias("amount"))]
+        for _ in range(_STEPS_PER_SWEEP):
+            # Only the plan is cut here; the sweep's one checkpoint below covers all its steps.
+            vectors.append(self._times(vectors[-1]).checkpoint(eager=False))
+        vectors.append(state.select("node", F.col("value").alias("amount")))
+        tagged = [vector.selectExpr("*", f"{at} AS step") for at, vector in enumerate(vectors)]
+        columns = [
+            F.expr(f"sum(if(step = {at}, amount, 0D)) AS {name}")
+            for at, name in enumerate([*_STEPS, "value"])
+        ]
+        return checkpointed(reduce(DataFrame.union, tagged).groupBy("node").agg(*columns))
 
     def _times(self, vector: DataFrame) -> DataFrame:
         sources = self.salting.copied(vector.toDF("source", "amount")).hint("shuffle_hash")

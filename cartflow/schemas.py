@@ -44,6 +44,12 @@ DETECTOR_FIELDS = tuple(field for field in EVENT_FIELDS if field != "category_co
 CART_KEY = ("window_start", "user_id", "user_session")
 CART_MEASURES = ("cart_count", "view_count", "total_cart_value", "propensity_score")
 
+CLICK = layout(**dict.fromkeys(CLICK_FIELDS, StringType()))
+
+LINE = layout(file_name=StringType(), line_no=LongType(), line_text=StringType())
+
+WHOLE_FILE = layout(file_name=StringType(), modified_at=TimestampType(), file_text=StringType())
+
 MESSAGE = layout(
     shard=LongType(),
     msg_offset=LongType(),

@@ -1,8 +1,7 @@
 """Spark sessions and the settings that the jobs rely on."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -78,8 +77,8 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
-    """Whether all tasks run inside this session's own process."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
+    """Whether all tasks run on the machine that started the session."""
+    return spark.sparkContext.master.partition("[")[0] in ("local", "local-cluster")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -96,17 +95,10 @@ def side_by_side[Item, Result](
         return [run.result() for run in runs]
 
 
-@contextmanager
-def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like this one but for some settings. Jobs in the first one are not affected."""
+    other = spark.newSession()
+    changed_since_start = spark.conf.getAll.items() - other.conf.getAll.items()
+    for name, value in (dict(changed_since_start) | settings).items():
+        other.conf.set(name, value)
+    return other

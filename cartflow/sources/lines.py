@@ -7,7 +7,7 @@ without counting each other's lines.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LINES = "file_name string, line_no bigint, line_text string"
+from cartflow.schemas import LINE
 
 # By default a file stream ignores a file that is a week older than the newest it has seen.
 ANY_FILE_AGE = "36500d"
@@ -44,7 +44,7 @@ def numbered(lines: DataFrame) -> DataFrame:
 def read_lines(spark: SparkSession, paths: list[str], skip_unreadable: bool = False) -> DataFrame:
     """The lines of the files at or below the paths; ``file_name`` is each file's URI."""
     if not paths:
-        return spark.createDataFrame([], LINES).limit(0)
+        return spark.createDataFrame([], LINE).limit(0)
     options = _TEXT_OPTIONS | (_SKIP_UNREADABLE if skip_unreadable else {})
     return numbered(_with_origin(spark.read.options(**options).text(paths)))
 

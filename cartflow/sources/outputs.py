@@ -14,19 +14,20 @@ from pyspark.sql.types import StructType
 from cartflow.sources import folders
 
 # Standard CSV: a header, inner quotes doubled, and nothing trimmed.
-CSV_DIALECT = {
+_CSV_DIALECT = {
     "header": "true",
     "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+CSV_WRITER_OPTIONS = _CSV_DIALECT | {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 def replace_csv(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write the rows as the CSV export ``name`` and return that export."""
     path = f"{folder}/{name}"
-    rows.write.mode("overwrite").options(**CSV_DIALECT).csv(path)
+    rows.write.mode("overwrite").options(**CSV_WRITER_OPTIONS).csv(path)
     return read_csv(rows.sparkSession, path, rows.schema)
 
 
@@ -37,7 +38,7 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: StructType) ->
     ``exports.read_exports``.
     """
     # A blank cell is null whatever the marker; one that never occurs keeps "" an empty string.
-    reader = spark.read.options(**CSV_DIALECT, nullValue=uuid.uuid4().hex, multiLine=True)
+    reader = spark.read.options(**_CSV_DIALECT, nullValue=uuid.uuid4().hex, multiLine=True)
     return reader.schema(schema).csv(path)
 
 

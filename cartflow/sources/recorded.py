@@ -1,9 +1,11 @@
 """A shop's recorded data: a folder with one Parquet table, ``<name>.parquet``, per reader below."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cartflow.functions.fields import finite
 from cartflow.operators.events import timed_events
+from cartflow.schemas import CLICK, LINE, SCORED_EXPORT, WHOLE_FILE
 from cartflow.session import configure
 from cartflow.sources import folders
 from cartflow.sources.topic import FolderTopic
@@ -16,13 +18,13 @@ def _path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return configure(spark).read.parquet(_path(data_dir, name))
+def _read(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
+    return configure(spark).read.schema(schema).parquet(_path(data_dir, name))
 
 
 def click_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Past clicks, every field as the text it arrived in."""
-    return _read(spark, data_dir, "click_log")
+    return _read(spark, data_dir, "click_log", CLICK)
 
 
 def click_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,20 +46,20 @@ def topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def click_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """CSV click files awaiting ingest: ``file_name``, ``line_no`` and ``line_text``."""
-    return _read(spark, data_dir, "click_lines")
+    return _read(spark, data_dir, "click_lines", LINE)
 
 
 def scored_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored carts kept from earlier exports. A value that isn't finite counts as null."""
-    archive = _read(spark, data_dir, "scored_archive")
+    archive = _read(spark, data_dir, "scored_archive", SCORED_EXPORT)
     return archive.withColumn("total_cart_value", finite("total_cart_value"))
 
 
 def export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scorer's export folder: ``file_name``, ``modified_at`` and ``file_text``."""
-    return _read(spark, data_dir, "export_files")
+    return _read(spark, data_dir, "export_files", WHOLE_FILE)
 
 
 def rule_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate scoring rules: ``rule_id`` and the fields of ``ScoringRules``."""
-    return _read(spark, data_dir, "rule_sets")
+    return spark.read.parquet(_path(data_dir, "rule_sets"))

@@ -47,9 +47,9 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, read_by: SparkSession | None = None) -> DataFrame:
     """The rows computed once and saved as Parquet; for large results that are read in parts."""
-    spark = rows.sparkSession
+    spark = read_by or rows.sparkSession
     path = workspace(spark, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

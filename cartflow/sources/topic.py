@@ -5,7 +5,9 @@ Both take a binary ``payload`` column and give back rows in the layout of ``sche
 
 import json
 import uuid
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,27 +36,22 @@ MESSAGE_FILE_OPTIONS = {"compression": "zstd", "parquet.block.row.count.limit":
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. The session needs Spark's Kafka connector on its class path."""
+    """A Kafka topic. The session needs Spark's Kafka connector on its class path.
+
+    ``options`` go to that connector, such as ``maxOffsetsPerTrigger`` or ``minPartitions``.
+    """
 
     servers: str
     name: str = DEFAULT_TOPIC
-    max_messages_per_batch: int | None = None
-    min_partitions: int | None = None
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def producer_options(self) -> dict[str, str]:
         """The options of the Kafka sink."""
-        return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **_PRODUCER_OPTIONS}
+        return self._with_defaults({"topic": self.name, **_PRODUCER_OPTIONS})
 
     def consumer_options(self) -> dict[str, str]:
         """The options of the Kafka source."""
-        options = {
-            "kafka.bootstrap.servers": self.servers,
-            "subscribe": self.name,
-            "startingOffsets": "earliest",
-            "maxOffsetsPerTrigger": self.max_messages_per_batch,
-            "minPartitions": self.min_partitions,
-        }
-        return {name: str(value) for name, value in options.items() if value is not None}
+        return self._with_defaults({"subscribe": self.name, "startingOffsets": "earliest"})
 
     def create(self, spark: SparkSession) -> None:
         """Nothing to do: Kafka topics are made by the broker or its administrators."""
@@ -84,6 +81,9 @@ class KafkaTopic:
             for shard, offset in latest[self.name].items()
         )
 
+    def _with_defaults(self, defaults: Mapping[str, str]) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.servers, **defaults, **self.options}
+
 
 def from_kafka(records: DataFrame) -> DataFrame:
     """Kafka's records in the layout of a message."""
@@ -163,8 +163,9 @@ Topic = KafkaTopic | FolderTopic
 
 
 def open_topic(location: str) -> Topic:
-    """The topic at ``kafka://host:port[,host:port][/name]``, or in the folder of that path."""
-    if not location.startswith("kafka://"):
+    """The topic at ``kafka://host:port[,host:port][/name][?option=value]``, or in that folder."""
+    address = urlsplit(location)
+    if address.scheme != "kafka":
         return FolderTopic(location.rstrip("/"))
-    servers, _, name = location.removeprefix("kafka://").partition("/")
-    return KafkaTopic(servers, name or DEFAULT_TOPIC)
+    name = address.path.strip("/") or DEFAULT_TOPIC
+    return KafkaTopic(address.netloc, name, dict(parse_qsl(address.query)))

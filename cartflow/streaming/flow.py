@@ -18,8 +18,15 @@ from cartflow.sources.outputs import append_batch, read_csv, read_table
 from cartflow.sources.replay import hand_over, restore_click_files
 from cartflow.sources.scratch import workspace
 from cartflow.sources.topic import DEFAULT_TOPIC, FolderTopic, Topic
-from cartflow.streaming.runner import AVAILABLE_NOW, Trigger, batch_name, for_each_batch, wait_for
-from cartflow.streaming.scorer import SCORER_TRIGGER, start_scorer
+from cartflow.streaming.runner import (
+    AVAILABLE_NOW,
+    Trigger,
+    batch_name,
+    catch_up,
+    for_each_batch,
+    wait_for,
+)
+from cartflow.streaming.scorer import start_scorer
 
 REFRESH_TRIGGER = "2 seconds"
 
@@ -86,7 +93,7 @@ class LiveFlow:
         self.topic.create(spark)
         return [
             start_ingest(spark, self.input_folder, self.topic, self._checkpoint("ingest")),
-            self._scorer(SCORER_TRIGGER),
+            start_scorer(spark, self.topic, self._exports, self._checkpoint("scorer")),
             start_report(
                 spark,
                 self._exports,
@@ -96,15 +103,14 @@ class LiveFlow:
             ),
         ]
 
-    def finish(self, streams: list[StreamingQuery]) -> None:
-        """Stop the streams in order, each once it has dealt with all that has arrived."""
+    @staticmethod
+    def drain(streams: list[StreamingQuery]) -> None:
+        """Wait until all click files that have arrived show in the report."""
         publisher, scorer, report = streams
-        publisher.processAllAvailable()
-        publisher.stop()
-        scorer.stop()
-        wait_for(scorer, self._scorer(AVAILABLE_NOW))
-        report.processAllAvailable()
-        report.stop()
+        catch_up(publisher)
+        # The scorer writes the windows that one batch closes only in the batch after it.
+        scorer.processAllAvailable()
+        catch_up(report)
 
     def refreshes(self) -> DataFrame:
         """The headline figures as of each refresh of the report."""
@@ -118,10 +124,6 @@ class LiveFlow:
     def _checkpoint(self, job: str) -> str:
         return f"{self.folder}/checkpoints/{job}"
 
-    def _scorer(self, trigger: Trigger) -> StreamingQuery:
-        checkpoint = self._checkpoint("scorer")
-        return start_scorer(self.spark, self.topic, self._exports, checkpoint, trigger)
-
 
 def clicks_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the click files through topic and streaming scorer to the totals per segment."""
@@ -144,9 +146,9 @@ def live_scoring_with_report(spark: SparkSession, data_dir: str, waves: int = 3)
     streams = publisher, scorer, _ = flow.start()
     try:
         for _ in hand_over(spark, f"{folder}/waves", flow.input_folder):
-            publisher.processAllAvailable()
+            catch_up(publisher)
             _wait_until_read(scorer, topic.read(spark).count())
-        flow.finish(streams)
+        flow.drain(streams)
     finally:
         for stream in streams:
             stream.stop()

@@ -15,6 +15,7 @@ from cartflow.sources.outputs import read_table
 from cartflow.sources.replay import deliver_daily
 from cartflow.sources.scratch import workspace
 from cartflow.sources.topic import FolderTopic, Topic
+from cartflow.streaming.runner import catch_up
 from cartflow.streaming.scorer import EXPORTED_METRIC, start_scorer
 
 HEALTH = layout(
@@ -113,7 +114,7 @@ def stream_health_log(spark: SparkSession, data_dir: str) -> DataFrame:
     try:
         for _ in arrivals:
             log.record(scorer)
-            scorer.processAllAvailable()
+            catch_up(scorer)
         log.record(scorer)
     finally:
         scorer.stop()

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cartflow.sources import recorded
-from cartflow.sources.outputs import CSV_DIALECT, read_table, replace_table
+from cartflow.sources.outputs import CSV_WRITER_OPTIONS, read_table, replace_table
 from cartflow.sources.scratch import saved_and_measured, workspace
 
 # A trigger is an interval such as "5 seconds", None for one batch right after another, or this:
@@ -28,7 +28,7 @@ def _start(writer: DataStreamWriter, checkpoint: str, trigger: Trigger) -> Strea
 
 def append_csv(rows: DataFrame, path: str, checkpoint: str, trigger: Trigger) -> StreamingQuery:
     """Append each final row exactly once to a folder of CSV files with headers."""
-    writer = rows.writeStream.format("csv").options(**CSV_DIALECT, path=path)
+    writer = rows.writeStream.format("csv").options(**CSV_WRITER_OPTIONS, path=path)
     return _start(writer, checkpoint, trigger)
 
 
@@ -77,6 +77,13 @@ def wait_for(*queries: StreamingQuery) -> None:
             query.stop()
 
 
+def catch_up(stream: StreamingQuery) -> None:
+    """Wait until a running stream has written all that follows from the data sent so far."""
+    # The first wait can be ended by a look at the source that began before the last data came.
+    for _ in range(2):
+        stream.processAllAvailable()
+
+
 @dataclass(frozen=True)
 class CarriedRows:
     """Rows that each batch of a stream leaves for the next, kept beside its checkpoint.
