@@ -1,24 +1,26 @@
 """Comparing results with their SQL statement, or with each other, whatever the order of rows."""
 
+import io
 import math
-from datetime import UTC, datetime
+from contextlib import redirect_stdout
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cartflow.statements import statement
+from tests.shop import LAYOUTS
 
-TABLES = ("click_log", "topic_messages", "click_lines", "scored_archive", "export_files", "rule_sets")
+Result = DataFrame | pa.Table
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of SQL over a folder's recorded tables."""
-    connection = duckdb.connect()
-    connection.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
-    return pa.table(connection.sql(sql))
+    with duckdb.connect() as connection:
+        connection.execute("SET TimeZone = 'UTC'")
+        for name in LAYOUTS:
+            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+        return pa.table(connection.sql(sql))
 
 
 def stated(data_dir: str, name: str) -> pa.Table:
@@ -26,28 +28,34 @@ def stated(data_dir: str, name: str) -> pa.Table:
     return run_sql(data_dir, statement(name))
 
 
-def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
-    """The rows as sorted tuples, with times in UTC and without a zone."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    rows = zip(*[map(_plain, values.to_pylist()) for values in table.columns])
-    return sorted(rows, key=_sort_key)
+def _table(result: Result) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
 
 
-def records_of(result: DataFrame | pa.Table) -> list[dict]:
-    """The rows as dictionaries."""
-    return [dict(zip(result.schema.names, row)) for row in rows_of(result)]
+def _values(column: pa.ChunkedArray) -> list:
+    is_time = pa.types.is_timestamp(column.type)
+    return (column.cast(pa.timestamp("us")) if is_time else column).to_pylist()
+
+
+def rows_of(result: Result) -> list[tuple]:
+    """The rows as sorted tuples, with times in UTC and without a zone."""
+    return sorted(zip(*map(_values, _table(result).columns)), key=_sort_key)
 
 
-def _plain(value: object) -> object:
-    if isinstance(value, datetime) and value.tzinfo:
-        return value.astimezone(UTC).replace(tzinfo=None)
-    return value
+def records_of(result: Result) -> list[dict]:
+    """The rows as dictionaries."""
+    names = result.schema.names
+    return [dict(zip(names, row)) for row in rows_of(result)]
 
 
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    inexact = [math.inf if math.isnan(value) else value for value in row if isinstance(value, float)]
-    return exact, inexact
+    inexact = [value for value in row if isinstance(value, float)]
+    return exact, [math.inf if math.isnan(value) else value for value in inexact], _nulls(row)
+
+
+def _nulls(row: tuple) -> list[bool]:
+    return [value is None for value in row]
 
 
 def _same(one: object, other: object, tolerance: float) -> bool:
@@ -57,21 +65,29 @@ def _same(one: object, other: object, tolerance: float) -> bool:
     return one == other
 
 
-def assert_rows(actual: DataFrame | pa.Table, expected: list[tuple], tolerance: float = 1e-9) -> None:
+def assert_rows(actual: Result, expected: list[tuple], tolerance: float = 1e-9) -> None:
     """Assert that a result has exactly these rows, in any order."""
     found, wanted = rows_of(actual), sorted(expected, key=_sort_key)
     for one, other in zip(found, wanted):
-        assert all(_same(*values, tolerance) for values in zip(one, other, strict=True)), (one, other)
-    assert len(found) == len(wanted)
+        pairs = zip(one, other, strict=True)
+        assert all(_same(*pair, tolerance) for pair in pairs), f"found {one}, expected {other}"
+    assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
 
 
-def _columns(table: pa.Table) -> list[tuple[str, str]]:
+def column_types(table: pa.Table) -> list[tuple[str, str]]:
+    """The name and type of each column, without a timestamp's unit and zone."""
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 
 
-def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same(actual: Result, expected: Result) -> None:
     """Assert that two results agree in column names, types and rows."""
-    found = actual.toArrow()
-    wanted = expected.toArrow() if isinstance(expected, DataFrame) else expected
-    assert _columns(found) == _columns(wanted), (_columns(found), _columns(wanted))
+    found, wanted = _table(actual), _table(expected)
+    assert column_types(found) == column_types(wanted), (found.schema, wanted.schema)
     assert_rows(found, rows_of(wanted))
+
+
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain(mode)
+    return text.getvalue()
