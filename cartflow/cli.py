@@ -1,39 +1,19 @@
-"""The command line: one command for each job that runs in production, and one for any query."""
+"""The command line, which offers each function of ``commands`` with its parameters as options."""
 
+import inspect
 import json
 import sys
-from argparse import ArgumentParser, ArgumentTypeError, Namespace
-from collections.abc import Callable, Sequence
+from argparse import SUPPRESS, ArgumentParser, ArgumentTypeError
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
-
 from cartflow.catalog import all_queries, purpose
-from cartflow.operators.events import timed_events
-from cartflow.plans import backfill, ingest, report
-from cartflow.plans.archive import CartArchive
-from cartflow.rules import SCORING, WINDOWING, ScoringRules, Windowing
+from cartflow.commands import COMMANDS, STREAMS
+from cartflow.rules import ScoringRules
 from cartflow.session import build_session
-from cartflow.sources.click_files import read_click_lines, read_clicks
-from cartflow.sources.exports import SNAPSHOT_FILES, read_exports, union_exports
-from cartflow.sources.outputs import replace_table
 from cartflow.sources.topic import open_topic
-from cartflow.streaming import alerts, detector, flow, landing, scorer, serving, timeouts, visits
-from cartflow.streaming.health import HealthLog
-from cartflow.streaming.runner import AVAILABLE_NOW, wait_for
-
-# The further streams. Each takes a topic, an output folder, a checkpoint and a trigger.
-STREAMS = {
-    "land": landing.start_landing,
-    "guarded-detector": detector.start_guarded_detector,
-    "deduplicating-scorer": scorer.start_deduplicating_scorer,
-    "rolling-revenue": scorer.start_rolling_revenue,
-    "vip-alerts": alerts.start_vip_alerts,
-    "visits": visits.start_visit_detector,
-    "cart-timeouts": timeouts.start_cart_timeouts,
-    "open-carts": serving.start_open_carts,
-}
+from cartflow.streaming.runner import AVAILABLE_NOW
 
 
 def _count(text: str) -> int:
@@ -52,151 +32,66 @@ def _rules(path: str) -> ScoringRules:
 
 
 _OPTIONS = {
-    "input": {"required": True, "help": "CSV click files: a file, a folder or a pattern"},
-    "topic": {"required": True, "type": open_topic, "help": "kafka://host:port/name or a folder"},
-    "exports": {"required": True, "help": "the scorer's export folder"},
-    "output": {"required": True, "help": "the folder to write to"},
-    "checkpoint": {"required": True, "help": "the folder for progress and state"},
+    "clicks": {"help": "CSV click files: a file, a folder or a pattern"},
+    "topic": {"type": open_topic, "help": "kafka://host:port/name or a folder"},
+    "exports": {"help": "the scorer's export folder"},
+    "export_folders": {"nargs": "+", "help": "one or more export folders"},
+    "table": {"help": "a Parquet table of scored carts"},
+    "data": {"help": "the folder of recorded tables"},
+    "model": {"help": "the JSON file of the weights"},
+    "output": {"help": "the folder to write to"},
+    "checkpoint": {"help": "the folder for a stream's progress and state"},
+    "health_log": {"help": "a folder that gets one row per batch"},
     "trigger": {"help": f"the time between batches, or {AVAILABLE_NOW} to catch up and stop"},
-    "rules": {"type": _rules, "default": SCORING, "help": "a JSON file of changed scoring rules"},
-    "window-seconds": {"type": _count, "default": WINDOWING.seconds},
-    "lateness-seconds": {"type": _count, "default": WINDOWING.lateness_seconds},
-    "files": {"type": _count, "default": SNAPSHOT_FILES, "help": "newest files to read; 0 for all"},
+    "rules": {"type": _rules, "help": "a JSON file of changed scoring rules"},
+    "window_seconds": {"type": _count, "help": "the length of a cart's window"},
+    "lateness_seconds": {"type": _count, "help": "how long to wait for late events"},
+    "row_cap": {"type": _count, "help": "the most records to publish; 0 for all"},
+    "files": {"type": _count, "help": "how many of the newest files to read; 0 for all"},
+    "now": {"type": _instant, "help": "the ISO time at which to measure latency"},
+    "before": {"type": _instant, "help": "the ISO time at which history ends"},
+    "since": {"type": _instant, "help": "the ISO time from which the topic still has all events"},
+    "delivery": {"help": "a name for these files; a name that was added before is skipped"},
+    "job": {"choices": STREAMS, "help": "the stream to run"},
+    "name": {"choices": all_queries(), "metavar": "NAME", "help": "as 'cartflow queries' lists it"},
 }
-_STREAM_OPTIONS = ("topic", "output", "checkpoint", "trigger")
-_WINDOW_OPTIONS = ("window-seconds", "lateness-seconds")
-
-
-def _windowing(options: Namespace) -> Windowing:
-    return Windowing(options.window_seconds, options.lateness_seconds)
-
-
-def _show(rows: DataFrame) -> None:
-    rows.show(truncate=False)
-
-
-def _ingest(spark: SparkSession, options: Namespace) -> None:
-    """Publish click files to the topic as JSON messages."""
-    ingest.ingest(spark, options.input, options.topic, options.row_cap)
-
-
-def _audit(spark: SparkSession, options: Namespace) -> None:
-    """Check click files for missing fields and ragged lines."""
-    files = ingest.audit_files(read_click_lines(spark, options.input))
-    _show(replace_table(files, options.output, "click_file_audit"))
-
-
-def _detect(spark: SparkSession, options: Namespace) -> None:
-    """Stream the topic into a CSV folder of abandoned carts."""
-    places = (options.topic, options.output, options.checkpoint)
-    wait_for(detector.start_detector(spark, *places, options.trigger, _windowing(options)))
-
-
-def _score(spark: SparkSession, options: Namespace) -> None:
-    """Stream the topic into a CSV folder of valued and scored abandoned carts."""
-    places = (options.topic, options.output, options.checkpoint)
-    trigger = options.trigger or scorer.SCORER_TRIGGER
-    stream = scorer.start_scorer(spark, *places, trigger, options.rules, _windowing(options))
-    if options.health_log:
-        HealthLog(spark, options.topic, options.health_log).follow(stream)
-    wait_for(stream)
-
-
-def _report(spark: SparkSession, options: Namespace) -> None:
-    """Rebuild the report tables from the newest export files."""
-    files = options.files or None
-    tables = report.refresh_report(spark, options.exports, options.output, files, options.now)
-    _show(tables["headline"])
-
-
-def _run(spark: SparkSession, options: Namespace) -> None:
-    """Ingest click files, score them and total the segments, one step after the other."""
-    _show(flow.run_flow(spark, options.input, options.topic, options.output))
-
-
-def _live(spark: SparkSession, options: Namespace) -> None:
-    """Keep ingest, scorer and report running side by side on a folder of arriving click files."""
-    live = flow.LiveFlow(spark, options.input, options.topic, options.output, options.files or None)
-    wait_for(*live.start())
-
-
-def _backfill(spark: SparkSession, options: Namespace) -> None:
-    """Write both exports for past click files in batch, where nothing is late."""
-    events = timed_events(read_clicks(spark, options.input))
-    backfill.backfill_abandoned(events, options.output)
-    backfill.backfill_scored(events, options.output, options.rules)
-
-
-def _archive(spark: SparkSession, options: Namespace) -> None:
-    """Upsert export folders into the archive of scored carts."""
-    exported = union_exports(*[read_exports(spark, folder) for folder in options.exports])
-    _show(CartArchive(spark, options.output).merge(exported).groupBy("action").count())
-
-
-def _totals(spark: SparkSession, options: Namespace) -> None:
-    """Keep all-time totals per segment as export files arrive."""
-    places = (options.exports, options.output, options.checkpoint)
-    wait_for(serving.start_live_totals(spark, *places, options.trigger))
-
-
-def _stream(spark: SparkSession, options: Namespace) -> None:
-    """Run one of the further streams on the topic."""
-    places = (options.topic, options.output, options.checkpoint)
-    trigger = {"trigger": options.trigger} if options.trigger else {}
-    started = STREAMS[options.name](spark, *places, **trigger)
-    wait_for(*(started if isinstance(started, list) else [started]))
-
-
-def _query(spark: SparkSession, options: Namespace) -> None:
-    """Run a ready-made query on a folder of recorded tables."""
-    rows = all_queries()[options.name](spark, options.data)
-    _show(replace_table(rows, options.output, options.name) if options.output else rows)
 
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="cartflow", description="Abandoned-cart analytics on Spark.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-    commands = parser.add_subparsers(dest="command", required=True)
-
-    def command(name: str, run: Callable, *shared: str) -> ArgumentParser:
-        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        added.set_defaults(run=run)
-        for option in shared:
-            added.add_argument(f"--{option}", **_OPTIONS[option])
-        return added
-
-    loading = command("ingest", _ingest, "input", "topic")
-    loading.add_argument("--row-cap", type=_count, default=ingest.DEFAULT_ROW_CAP, help="0 for all")
-    command("audit", _audit, "input", "output")
-    command("detect", _detect, *_STREAM_OPTIONS, *_WINDOW_OPTIONS)
-    scoring = command("score", _score, *_STREAM_OPTIONS, *_WINDOW_OPTIONS, "rules")
-    scoring.add_argument("--health-log", help="a folder that gets one row per batch")
-    reporting = command("report", _report, "exports", "output", "files")
-    reporting.add_argument("--now", type=_instant, help="the ISO time to measure latency at")
-    command("run", _run, "input", "topic", "output")
-    command("live", _live, "input", "topic", "output", "files")
-    command("backfill", _backfill, "input", "output", "rules")
-    command("archive", _archive, "output").add_argument("--exports", nargs="+", required=True)
-    command("totals", _totals, "exports", "output", "checkpoint", "trigger")
-    command("stream", _stream, *_STREAM_OPTIONS).add_argument("name", choices=STREAMS)
-    querying = command("query", _query)
-    querying.add_argument("name", choices=all_queries(), metavar="name")
-    querying.add_argument("--data", required=True, help="the folder of recorded tables")
-    querying.add_argument("--output", help="a folder in which to save the whole result")
+    commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
+    for name, function in COMMANDS.items():
+        command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
+        _, *parameters = inspect.signature(function).parameters.values()
+        for parameter in parameters:
+            _add_option(command, parameter)
     commands.add_parser("queries", help="List the ready-made queries.")
     return parser
 
 
+def _add_option(command: ArgumentParser, parameter: inspect.Parameter) -> None:
+    option = dict(_OPTIONS[parameter.name], required=parameter.default is parameter.empty)
+    if isinstance(parameter.default, int | str):
+        option["help"] += f" (default: {parameter.default})"
+    command.add_argument(f"--{parameter.name.replace('_', '-')}", default=SUPPRESS, **option)
+
+
+def _run(command: str, master: str | None, **options: object) -> None:
+    if command == "queries":
+        for name, query in sorted(all_queries().items()):
+            print(f"{name:32}{purpose(query)}")
+        return
+    summary = COMMANDS[command](build_session(master), **options)
+    if summary is not None:
+        summary.show(truncate=False)
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     try:
-        options = _parser().parse_args(arguments)
-        if options.command == "queries":
-            for name, query in sorted(all_queries().items()):
-                print(f"{name:32}{purpose(query)}")
-        else:
-            options.run(build_session(options.master), options)
-    except FileNotFoundError as missing:
-        print(f"cartflow: {missing}", file=sys.stderr)
+        _run(**vars(_parser().parse_args(arguments)))
+    except (FileNotFoundError, FileExistsError) as error:
+        print(f"cartflow: {error}", file=sys.stderr)
         return 1
     return 0

@@ -93,30 +93,30 @@ class OrdinarySessions(SavedModel):
         axes = [sum(offset * factor for offset, factor in zip(offsets, row)) for row in whitening]
         return F.sqrt(sum(F.pow(axis, 2) for axis in axes))
 
-    def judge(self, sessions: DataFrame, threshold: float = AUTOMATED_DISTANCE) -> DataFrame:
+    def classify(self, sessions: DataFrame, threshold: float = AUTOMATED_DISTANCE) -> DataFrame:
         """Add each session's ``oddness``, which is its distance, and ``is_automated``."""
         automated = (F.col("oddness") > threshold) & (_traits()[0] > self.mean[0])
         return sessions.withColumn("oddness", self.distance()).withColumn("is_automated", automated)
 
 
-def judged_sessions(events: DataFrame, model_path: str) -> DataFrame:
-    """Learn what is ordinary, save that model, and judge every session by it."""
+def classified_sessions(events: DataFrame, model_path: str) -> DataFrame:
+    """Learn what is ordinary, save that model, and classify every session by it."""
     sessions = stored(session_traits(events))
     model = OrdinarySessions.fit(sessions)
     model.save(events.sparkSession, model_path)
-    return model.judge(sessions)
+    return model.classify(sessions)
 
 
-def with_automation_flag(rows: DataFrame, judged: DataFrame) -> DataFrame:
+def with_automation_flag(rows: DataFrame, sessions: DataFrame) -> DataFrame:
     """Add ``is_automated`` to events or carts, so that they can be kept out of a report."""
-    automated = judged.where("is_automated").select("user_session", "is_automated")
+    automated = sessions.where("is_automated").select("user_session", "is_automated")
     return lookup(rows, automated, ["user_session"]).fillna({"is_automated": False})
 
 
 def automated_session_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every session of the history with its traits, its oddness and a verdict."""
+    """List every session of the history with its traits, its oddness and whether it is automated."""
     model = f"{workspace(spark, 'model')}/sessions.json"
-    return judged_sessions(recorded.click_events(spark, data_dir), model)
+    return classified_sessions(recorded.click_events(spark, data_dir), model)
 
 
 def segments_without_automation(spark: SparkSession, data_dir: str) -> DataFrame:

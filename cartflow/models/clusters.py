@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cartflow.models.saved import SavedModel
 from cartflow.schemas import CART_KEY
 from cartflow.sources import recorded
-from cartflow.sources.scratch import checkpointed, workspace
+from cartflow.sources.scratch import workspace
 
 TRAITS = ("cart_count", "view_count", "total_cart_value")
 
@@ -42,14 +42,14 @@ class CartClusters(SavedModel):
         if not rows:
             origin = [0.0] * len(TRAITS)
             return cls(origin, origin, [origin])
-        point = F.array(*_points(means, scales)).alias("point")
-        counted = carts.groupBy(*TRAITS).agg(F.count("*").alias("carts"))
-        points = checkpointed(counted.select(point, "carts"))
-        some = points.take(kinds + 1)
-        if len(some) <= kinds:
-            return cls(means, scales, sorted(row.point for row in some))
-        vectors = points.select(array_to_vector(F.col("point")).alias("features"), "carts")
-        model = KMeans(k=kinds, seed=seed, weightCol="carts", maxIter=100, tol=1e-3).fit(vectors)
+        points = (
+            carts.groupBy(*TRAITS)
+            .agg(F.count("*").alias("carts"))
+            .select(array_to_vector(F.array(*_points(means, scales))).alias("features"), "carts")
+        )
+        # Unlike the block solver, the row solver copes with fewer different points than kinds.
+        k_means = KMeans(k=kinds, seed=seed, weightCol="carts", maxIter=100, tol=1e-3, solver="row")
+        model = k_means.fit(points)
         return cls(means, scales, sorted(centre.tolist() for centre in model.clusterCenters()))
 
     def cluster(self) -> Column:

@@ -24,6 +24,11 @@ class ScoreWeights(SavedModel):
     weights: dict[str, float]
     carts: dict[str, int]
 
+    @classmethod
+    def from_history(cls, events: DataFrame) -> Self:
+        """Fit to whether each abandoned cart among past events was followed by a purchase."""
+        return cls.fit(recoveries(shopping_windows(events)))
+
     @classmethod
     def fit(cls, examples: DataFrame) -> Self:
         """Minimise the log loss of ``recovered`` plus half the sum of the squared weights.
@@ -65,5 +70,4 @@ def _ridge_logistic(design: np.ndarray, trials: np.ndarray, successes: np.ndarra
 
 def fit_score_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much each of the score's terms really changes the odds of a purchase."""
-    examples = recoveries(shopping_windows(recorded.click_events(spark, data_dir)))
-    return ScoreWeights.fit(examples).as_table(spark)
+    return ScoreWeights.from_history(recorded.click_events(spark, data_dir)).as_table(spark)

@@ -30,7 +30,7 @@ _TERMS_PER_TASK = 50_000
 
 
 def solve_fixed_point(terms: DataFrame, tolerance: float = 1e-9) -> DataFrame:
-    """The ``value`` of each ``node``, with an estimated error of at most the tolerance.
+    """The ``value`` of each ``node``, to a tolerance that is relative for values above 1.
 
     A row of ``terms`` adds ``weight`` times the value of ``source`` to the value of ``node``, or
     just ``weight`` if ``source`` is null. Weights aren't negative, and repeated substitution must
@@ -120,10 +120,12 @@ def _start(terms: DataFrame, values: DataFrame | None = None) -> DataFrame:
 
 
 def _inner_products(steps: DataFrame) -> np.ndarray:
-    """The inner products of a sweep's residuals."""
+    """The inner products of a sweep's residuals, each relative to its node's value if above 1."""
+    size = f"greatest(1D, value + {' + '.join(_STEPS)})"
+    relative = steps.selectExpr(*[f"{step} / {size} AS {step}" for step in _STEPS])
     upper = np.triu_indices(len(_STEPS))
     sums = [f"sum({_STEPS[row]} * {_STEPS[other]})" for row, other in zip(*upper)]
-    totals = [total or 0.0 for total in steps.selectExpr(*sums).first()]
+    totals = [total or 0.0 for total in relative.selectExpr(*sums).first()]
     products = np.zeros((len(_STEPS), len(_STEPS)))
     products[upper] = products.T[upper] = totals
     return products

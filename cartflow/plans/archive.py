@@ -14,7 +14,7 @@ from cartflow.operators.joins import join_on, lookup
 from cartflow.rules import SCORING, ScoringRules
 from cartflow.schemas import CART_KEY, FEATURES, SCORED_EXPORT
 from cartflow.sources import recorded
-from cartflow.sources.exports import parse_exports, read_exports
+from cartflow.sources.exports import parse_exports, read_exports, union_exports
 from cartflow.sources.lines import split_lines
 from cartflow.sources.outputs import read_table, replace_table
 from cartflow.sources.partitioned import PartitionedTable
@@ -125,6 +125,10 @@ def rescore(scored: DataFrame, output: str, rules: ScoringRules = SCORING) -> Da
     )
 
 
+def _exported(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parse_exports(split_lines(recorded.export_files(spark, data_dir)))
+
+
 def read_export_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the whole export folder into one typed table, despite broken files and mixed layouts."""
     folder = workspace(spark, "exports")
@@ -135,11 +139,16 @@ def read_export_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup(rows, names, ["file"], "inner").select("file_name", *SCORED_EXPORT.names)
 
 
+def all_scored_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every version of every scored cart, archived or still in a named export file."""
+    return union_exports(recorded.scored_archive(spark, data_dir), _exported(spark, data_dir))
+
+
 def merge_exports_into_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the export files into the archive, and show what became of each cart."""
     archive = CartArchive(spark, workspace(spark, "archive"))
     archive.load(recorded.scored_archive(spark, data_dir))
-    changes = archive.merge(parse_exports(split_lines(recorded.export_files(spark, data_dir))))
+    changes = archive.merge(_exported(spark, data_dir))
     merged = join_on(archive.table.read(), changes.select(*CART_KEY, "action"), CART_KEY, "left")
     return merged.fillna({"action": "kept"})
 

@@ -21,7 +21,8 @@ DAILY_SUMMARY = "cart_day date, carts bigint, users binary"
 # a standard error of 0.8%. Unlike a HyperLogLog sketch, its estimate doesn't depend on row order.
 _SKETCH_BITS = 14
 
-_SAMPLE_LANES = 64
+# With twice the sample and this many more expected to contend, too few do less than once in 1e40.
+_SPARE_CONTENDERS = 200
 
 
 def _user_sketch() -> Column:
@@ -110,31 +111,33 @@ def sample_by_segment(scored: DataFrame, size: int = 1000, seed: int = 0) -> Dat
 
     Every row draws an exponential waiting time from a hash of its content, and the earliest win, so
     neither row order nor partitioning changes the sample. The copies of a row draw theirs in rising
-    order, gap by gap, which means that only as many as could win are ever listed.
+    order, gap by gap. Only rows early enough to contend are listed and sorted.
     """
     shown = ("segment", *CART_KEY, *CART_MEASURES)
     labelled = scored.withColumn("segment", segment()).where(F.col("segment").isNotNull())
-    copies = (
+    segment_sizes = labelled.groupBy("segment").agg(F.count("*").alias("carts"))
+
+    def gap_before(copy: Column) -> Column:
+        bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *shown, copy.cast("long")), 12)
+        return -F.log((bits + 0.5) / 2**52) / (F.col("copies") - copy)
+
+    def contends(wait: Column) -> Column:
+        expected_earlier = -F.expm1(-wait) * F.col("carts")
+        return expected_earlier <= 2 * size + _SPARE_CONTENDERS
+
+    in_turn = Window.partitionBy(*shown).orderBy("copy")
+    contenders = (
         labelled.groupBy(*shown)
         .agg(F.count("*").alias("copies"))
+        .join(F.broadcast(segment_sizes), "segment")
+        .where(contends(gap_before(F.lit(0))))
         .withColumn("copy", F.explode(F.sequence(F.lit(0), F.least("copies", F.lit(size)) - 1)))
+        .withColumn("wait", F.sum(gap_before(F.col("copy"))).over(in_turn))
+        .where(contends(F.col("wait")))
     )
-    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *shown, "copy"), 12)
-    gap = -F.log((bits + 0.5) / 2**52) / (F.col("copies") - F.col("copy"))
-    waiting = copies.withColumns(
-        {
-            "wait": F.sum(gap).over(Window.partitionBy(*shown).orderBy("copy")),
-            "lane": F.pmod(bits, F.lit(_SAMPLE_LANES)),
-        }
-    )
-    # Heats in a fixed number of lanes keep the final small however many tasks feed it.
-    order = ["wait", *shown[1:]]
-    heats = top_per_group(waiting, ["segment", "lane"], order, size, "place")
-    drawn = top_per_group(heats, ["segment"], order, size, "place")
-    weights = labelled.groupBy("segment").agg(
-        F.greatest(F.count("*") / size, F.lit(1.0)).alias("sample_weight")
-    )
-    return drawn.join(F.broadcast(weights), "segment").select(*shown, "sample_weight")
+    drawn = top_per_group(contenders, ["segment"], ["wait", *shown[1:]], size, "place")
+    weight = F.greatest(F.col("carts") / size, F.lit(1.0))
+    return drawn.select(*shown, weight.alias("sample_weight"))
 
 
 def approx_shoppers_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

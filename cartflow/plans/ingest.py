@@ -100,6 +100,13 @@ def republish_click_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_messages(topic.read(spark), CLICK_FIELDS).select(*CLICK_FIELDS)
 
 
+def click_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the click files into one table in the layout of the history, without the topic."""
+    folder = workspace(spark, "clicks")
+    restore_click_files(recorded.click_lines(spark, data_dir), folder)
+    return click_files.read_clicks(spark, folder)
+
+
 def click_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the click files before ingest for missing fields and for ragged or blank lines."""
     return audit_files(recorded.click_lines(spark, data_dir))

@@ -28,9 +28,12 @@ from cartflow.sources.scratch import checkpointed, stored
 
 def cart_additions(events: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
     """Every cart event with its cart's key, exact ``price`` and whether it was ``abandoned``."""
-    placed = with_window_start(events)
-    bought = placed.where(is_type(PURCHASE)).select(*CART_KEY, F.lit(False).alias("abandoned"))
-    added = placed.where(is_type(CART)).select(*CART_KEY, *columns, exact_price().alias("price"))
+    placed = with_window_start(events.where(is_type(CART, PURCHASE)))
+    price = exact_price().alias("price")
+    # These are a small part of the clicks, so they are set aside instead of being found twice.
+    shopping = stored(placed.select(*CART_KEY, "event_type", *columns, price))
+    bought = shopping.where(is_type(PURCHASE)).select(*CART_KEY, F.lit(False).alias("abandoned"))
+    added = shopping.where(is_type(CART)).drop("event_type")
     return lookup(added, bought.distinct(), CART_KEY).fillna({"abandoned": True})
 
 

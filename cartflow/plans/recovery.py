@@ -24,16 +24,11 @@ HISTORY_END = datetime(2025, 3, 31, tzinfo=UTC)
 USER_WINDOW = ("user_id", "window_start")
 
 
-def shopping_windows(events: DataFrame, with_browsing: bool = False) -> DataFrame:
-    """The features of known users' windows, with ``first_purchase_at``, saved for reuse.
-
-    Windows with neither cart nor purchase are left out unless ``with_browsing`` asks for them.
-    """
+def shopping_windows(events: DataFrame) -> DataFrame:
+    """Known users' windows with a cart or purchase, saved with their ``first_purchase_at``."""
     first_purchase = F.min(F.when(is_type(PURCHASE), F.col("event_ts"))).alias("first_purchase_at")
     windows = cart_features(events.where(non_empty("user_id")), extra=[first_purchase])
-    if not with_browsing:
-        windows = windows.where((F.col("cart_count") > 0) | (F.col("purchase_count") > 0))
-    return stored(windows)
+    return stored(windows.where((F.col("cart_count") > 0) | (F.col("purchase_count") > 0)))
 
 
 def recoveries(windows: DataFrame, within_seconds: int = RECOVERY_SECONDS) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import fields
 from functools import reduce
 from itertools import batched
-from math import gcd
+from math import gcd, lcm
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,10 +91,12 @@ def _scored_under(kinds: DataFrame, rule_sets: Mapping[int, ScoringRules]) -> Da
 def compare_window_lengths(events: DataFrame, minutes: Sequence[int] = WINDOW_MINUTES) -> DataFrame:
     """How many carts, and how much exact value, count as abandoned under each window length.
 
-    Events are aggregated once, in the longest window that divides all lengths, and rolled up.
+    Events are aggregated once, in the longest window that divides all lengths. A session's parts
+    of a span that all lengths divide then go to one task, which rolls them up for every length.
     """
     finest = Windowing(seconds=gcd(*minutes) * MINUTE)
     parts = cart_features(events.where(is_type(CART, PURCHASE)), finest, exact_money=True)
+    spanned = parts.withColumn("span", floor_time("window_start", lcm(*minutes) * MINUTE))
 
     def window_of(length: int) -> Column:
         start = floor_time("window_start", length * MINUTE)
@@ -102,8 +104,9 @@ def compare_window_lengths(events: DataFrame, minutes: Sequence[int] = WINDOW_MI
 
     summed = ("cart_count", "purchase_count", "total_cart_value")
     groups = (
-        parts.select("*", F.inline(F.array(*map(window_of, minutes))))
-        .groupBy("window_minutes", "start", "user_id", "user_session")
+        spanned.repartition("span", "user_id", "user_session")
+        .select("*", F.inline(F.array(*map(window_of, minutes))))
+        .groupBy("span", "user_id", "user_session", "window_minutes", "start")
         .agg(*[F.sum(name).alias(name) for name in summed])
     )
     with_cart, abandoned = F.count_if(F.col("cart_count") > 0), F.count_if(is_abandoned())

@@ -2,8 +2,10 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from cartflow.sources import folders
@@ -98,7 +100,10 @@ def side_by_side[Item, Result](
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like this one but for some settings. Jobs in the first one are not affected."""
     other = spark.newSession()
-    changed_since_start = spark.conf.getAll.items() - other.conf.getAll.items()
-    for name, value in (dict(changed_since_start) | settings).items():
+    for name, value in spark.conf.getAll.items() - other.conf.getAll.items():
+        # A start-up setting that was made too late is refused, and had no effect anyway.
+        with suppress(AnalysisException):
+            other.conf.set(name, value)
+    for name, value in settings.items():
         other.conf.set(name, value)
     return other

@@ -72,7 +72,7 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
     system, old = _resolve(spark, source)
     _, new = _resolve(spark, target)
     if system.exists(new):
-        raise FileExistsError(target)
+        raise FileExistsError(f"{target} exists already")
     system.mkdirs(new.getParent())
     if not system.rename(old, new):
         raise OSError(f"could not rename {source} to {target}")

@@ -3,6 +3,8 @@
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Self
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,9 +33,7 @@ class PartitionedTable:
     partition_value: Column
 
     @classmethod
-    def by_window_day(
-        cls, spark: SparkSession, path: str, schema: StructType
-    ) -> "PartitionedTable":
+    def by_window_day(cls, spark: SparkSession, path: str, schema: StructType) -> Self:
         """A table of carts laid out by the day of ``window_start``."""
         return cls(spark, path, schema, "window_day", F.to_date("window_start"))
 
@@ -100,7 +100,7 @@ class PartitionedTable:
         return f"{self._journal}/staged/_update.json"
 
     def _receipt(self, name: str) -> str:
-        return f"{self._journal}/applied/{name}"
+        return f"{self._journal}/applied/{quote(name, safe='')}"
 
     def _is_applied(self, name: str) -> bool:
         return folders.exists(self.spark, self._receipt(name))

@@ -10,7 +10,7 @@ from cartflow.functions.fields import empty_as_null, exact_price, is_type, non_e
 from cartflow.functions.measures import money_sum
 from cartflow.models.score_weights import ScoreWeights
 from cartflow.operators.joins import lookup
-from cartflow.plans.recovery import HISTORY_END, recoveries, shopping_windows
+from cartflow.plans.recovery import HISTORY_END
 from cartflow.rules import PURCHASE
 from cartflow.schemas import CART_KEY
 from cartflow.sources import recorded
@@ -112,7 +112,6 @@ def stream_history_enrichment(
 def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on click history, then give each of the backlog's carts a purchase probability."""
     model = f"{workspace(spark, 'model')}/weights.json"
-    examples = recoveries(shopping_windows(recorded.click_events(spark, data_dir)))
-    ScoreWeights.fit(examples).save(spark, model)
+    ScoreWeights.from_history(recorded.click_events(spark, data_dir)).save(spark, model)
     output = run_on_recording(start_model_scorer, spark, data_dir, model=model)
     return read_table(spark, output, PREDICTED)

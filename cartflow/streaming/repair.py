@@ -1,6 +1,7 @@
 """Putting the scorer's output right: after a crash, and for the events that came too late."""
 
 import uuid
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,16 +73,20 @@ def settled_carts(messages: DataFrame) -> DataFrame:
     return carts.select("cart.*").where(F.col("window_end") <= cutoff).drop("window_end")
 
 
-def repair(table: PartitionedTable, messages: DataFrame) -> DataFrame:
+def repair_table(
+    table: PartitionedTable, messages: DataFrame, since: datetime | None = None
+) -> DataFrame:
     """Make a table of streamed carts equal to what all the messages give, and return the changes.
 
-    The messages must cover the table's whole period. A cart is inserted if the stream missed it,
-    deleted if a late purchase vetoes it, and updated if late events change its figures.
+    A cart is inserted if the stream missed it, deleted if a late purchase vetoes it, and updated if
+    late events change its figures. Where the topic has let go of old messages, ``since`` names the
+    first window that it still covers; earlier carts then stay as they are.
     """
     figures = F.struct(*CART_MEASURES)
+    covered = F.lit(True) if since is None else F.col("window_start") >= since
     table.finish_pending()
-    streamed = table.read().select(*CART_KEY, figures.alias("old"))
-    settled = settled_carts(messages).select(*CART_KEY, figures.alias("new"))
+    streamed = table.read().where(covered).select(*CART_KEY, figures.alias("old"))
+    settled = settled_carts(messages).where(covered).select(*CART_KEY, figures.alias("new"))
     old, new = F.col("old"), F.col("new")
     action = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
     changes = stored(
@@ -110,4 +115,4 @@ def repair_late_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     drill.run_daily(messages)
     table = PartitionedTable.by_window_day(spark, workspace(spark, "streamed"), SCORED_EXPORT)
     table.load(drill.exported())
-    return repair(table, messages)
+    return repair_table(table, messages)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from cartflow.functions.fields import exact_price, float_price
 from cartflow.functions.measures import revenue_measures
@@ -19,10 +20,19 @@ from cartflow.operators.carts import (
 )
 from cartflow.operators.events import message_events
 from cartflow.rules import HOUR, MINUTE, SCORING, WINDOWING, ScoringRules, Windowing
-from cartflow.schemas import CART_MEASURES, DETECTOR_FIELDS, SCORED_EXPORT
+from cartflow.schemas import CART_KEY, CART_MEASURES, DETECTOR_FIELDS, FEATURES, SCORED_EXPORT
+from cartflow.sources import recorded
 from cartflow.sources.outputs import read_csv, read_table
+from cartflow.sources.scratch import workspace
 from cartflow.sources.topic import Topic
-from cartflow.streaming.runner import Trigger, append_csv, append_table, run_on_recording
+from cartflow.streaming.runner import (
+    AVAILABLE_NOW,
+    Trigger,
+    append_csv,
+    append_table,
+    run_on_recording,
+    wait_for,
+)
 
 SCORER_TRIGGER = "5 seconds"
 
@@ -56,6 +66,21 @@ def start_scorer(
     return append_csv(counted, output, checkpoint, trigger)
 
 
+def pending_carts(spark: SparkSession, checkpoint: str, rules: ScoringRules = SCORING) -> DataFrame:
+    """The carts that a scorer would export if all its open windows closed now.
+
+    A topic that falls silent closes no more windows, so its last carts are in no export. This reads
+    them from the state of the last finished batch and leaves the checkpoint as it is.
+    """
+    state = spark.read.format("statestore").load(checkpoint)
+    # The state holds the running aggregates in their order, but not under their names.
+    measures = StructType([field for field in FEATURES if field.name not in CART_KEY])
+    features = state.withColumn("value", F.col("value").cast(measures)).select(
+        F.col("key.window.start").alias("window_start"), "key.*", "value.*"
+    )
+    return with_score(features.where(is_abandoned()), rules).select(*CART_KEY, *CART_MEASURES)
+
+
 def score_distinct_events(events: DataFrame, rules: ScoringRules = SCORING) -> DataFrame:
     """Scored abandoned carts in which events that agree in everything but spelling count once.
 
@@ -126,6 +151,14 @@ def score_abandoned_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv(spark, run_on_recording(start_scorer, spark, data_dir), SCORED_EXPORT)
 
 
+def carts_in_open_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the so far unbought carts that the scorer still holds at the end of the backlog."""
+    folder = workspace(spark, "open-windows")
+    topic, checkpoint = recorded.topic(spark, data_dir), f"{folder}/checkpoint"
+    wait_for(start_scorer(spark, topic, f"{folder}/export", checkpoint, AVAILABLE_NOW))
+    return pending_carts(spark, checkpoint)
+
+
 def stream_dedup_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the topic's backlog with retried messages counted once."""
     export = run_on_recording(start_deduplicating_scorer, spark, data_dir)

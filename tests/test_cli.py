@@ -31,11 +31,11 @@ def test_from_click_files_through_each_job_to_the_report(spark, tmp_path, run):
     (tmp_path / "rules.json").write_text(json.dumps({"high_points": 45}))
     once = "--topic @topic --trigger available-now"
     for line in (
-        "ingest --input @clicks --topic @topic",
+        "ingest --clicks @clicks --topic @topic",
         f"detect {once} --output @abandoned --checkpoint @detector",
         f"score {once} --output @exports --checkpoint @scorer --rules @rules.json",
         "report --exports @exports --output @report --now 2000-01-01",
-        "archive --exports @exports --output @archive",
+        "archive --export-folders @exports --output @archive",
     ):
         assert run(line) == 0
     abandoned = read_csv(spark, f"{tmp_path}/abandoned", ABANDONED_EXPORT)
@@ -46,21 +46,57 @@ def test_from_click_files_through_each_job_to_the_report(spark, tmp_path, run):
     assert_rows(archived.select("user_id", "propensity_score"), [("ann", 85)])
 
 
+def test_the_scorers_output_is_completed_repaired_checked_and_rescored(spark, tmp_path, run):
+    write_lines(tmp_path / "late.csv", CLICKS[0], "2025-03-03 00:02:00 UTC,cart,1,ann,s1")
+    for line in (
+        "run --clicks @clicks --topic @topic --output @flow",
+        "pending --checkpoint @flow/checkpoint --output @out",
+        "ingest --clicks @late.csv --topic @topic",
+        "repair --exports @flow/exports --topic @topic --since 2025-03-03 --output @out",
+        "validate --table @out/repaired_carts --output @out",
+        "rescore --table @out/repaired_carts --output @out",
+    ):
+        assert run(line) == 0
+
+    def written(name: str, *columns: str):
+        return spark.read.parquet(f"{tmp_path}/out/{name}").select("user_id", *columns)
+
+    assert_rows(written("pending_carts", "total_cart_value"), [("cy", 70.0)])
+    assert_rows(written("checked", "cart_count", "verdict"), [("ann", 2, "clean")])
+    assert_rows(written("rescored", "new_score"), [("ann", 90)])
+
+
+def test_streams_use_what_was_learned_from_click_files(spark, tmp_path, run):
+    once = "--topic @topic --trigger available-now"
+    for line in (
+        "ingest --clicks @clicks --topic @topic",
+        "train --clicks @clicks --model @model.json",
+        f"predict {once} --model @model.json --output @predicted --checkpoint @one",
+        f"enrich {once} --clicks @clicks --before 2025-04-01 --output @known --checkpoint @two",
+        f"stream --job land {once} --output @landed --checkpoint @three",
+    ):
+        assert run(line) == 0
+    (predicted,) = records_of(spark.read.parquet(f"{tmp_path}/predicted"))
+    assert 0 < predicted["probability"] < 0.5
+    assert_rows(spark.read.parquet(f"{tmp_path}/known").select("shopper_kind"), [("browser",)])
+    assert spark.read.parquet(f"{tmp_path}/landed").count() == len(CLICKS) - 1
+
+
 def test_a_backfill_also_gives_the_windows_that_a_stream_leaves_open(spark, tmp_path, run):
-    assert run("backfill --input @clicks --output @past") == 0
+    assert run("backfill --clicks @clicks --output @past") == 0
     scored = read_csv(spark, f"{tmp_path}/past/scored_carts", SCORED_EXPORT)
     assert_rows(scored.select("user_id", "propensity_score"), [("ann", 75), ("cy", 40)])
 
 
 def test_a_missing_input_is_a_message_and_a_failure(run, capsys):
-    assert run("ingest --input @nowhere --topic @topic") == 1
+    assert run("ingest --clicks @nowhere --topic @topic") == 1
     assert "no click files" in capsys.readouterr().err
 
 
 def test_queries_can_be_listed_run_and_saved(spark, tmp_path, run, odd_dir, capsys):
     assert run("queries") == 0
     assert "kpi_rollup" in capsys.readouterr().out
-    assert run(f"query kpi_rollup --data {odd_dir} --output @results") == 0
+    assert run(f"query --name kpi_rollup --data {odd_dir} --output @results") == 0
     assert_same(spark.read.parquet(f"{tmp_path}/results/kpi_rollup"), stated(odd_dir, "kpi_rollup"))
 
 

@@ -186,9 +186,10 @@ def test_crawlers_stand_out_without_labels(spark, tmp_path):
     crawlers = {f"crawler {number}" for number in range(20)}
     for name in sorted(crawlers):
         rows += session(name, dice.randint(150, 400), dice.randint(1, 4), ["view"], 30)
-    judged = records_of(automation.judged_sessions(events(spark, rows), f"{tmp_path}/model.json"))
-    assert len(judged) == 321
-    assert {row["user_session"] for row in judged if row["is_automated"]} == crawlers
+    model = f"{tmp_path}/model.json"
+    sessions = records_of(automation.classified_sessions(events(spark, rows), model))
+    assert len(sessions) == 321
+    assert {row["user_session"] for row in sessions if row["is_automated"]} == crawlers
 
 
 def test_people_and_automation_add_up_to_all_carts(spark, odd_dir):

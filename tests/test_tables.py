@@ -1,5 +1,6 @@
 """The stored tables: what a job leaves behind, and that reruns and crashes do no harm."""
 
+from datetime import UTC
 from pathlib import Path
 
 import pytest
@@ -12,7 +13,7 @@ from cartflow.plans.shoppers import write_audience
 from cartflow.schemas import ABANDONED_EXPORT, SCORED_EXPORT
 from cartflow.sources import partitioned
 from cartflow.sources.partitioned import PartitionedTable
-from cartflow.streaming.repair import repair
+from cartflow.streaming.repair import repair_table
 from tests.compare import assert_rows
 from tests.shop import at, click, events, scored_cart, scored_carts
 
@@ -107,13 +108,21 @@ def test_a_repair_makes_the_table_true_and_a_second_finds_nothing(spark, tmp_pat
     table.load(scored_carts(spark, streamed))
     rig.send(*[click("cart", user=user) for user in ("ann", None, None, "")])
     rig.send(click("cart", next_day), click("purchase", next_day), click("cart", at("01:00", 1)))
-    changes = repair(table, rig.topic.read(spark))
+    changes = repair_table(table, rig.topic.read(spark))
     assert_rows(
         changes.select("user_id", "action", "propensity_score", "old_score"),
         [(None, "update", 55, 40), ("", "insert", 40, None), ("ann", "delete", None, 40)],
     )
     assert_rows(table.read().select("user_id", "cart_count"), [("ann", 1), (None, 2), ("", 1)])
-    assert repair(table, rig.topic.read(spark)).isEmpty()
+    assert repair_table(table, rig.topic.read(spark)).isEmpty()
+
+
+def test_a_repair_leaves_alone_what_the_topic_no_longer_covers(spark, tmp_path, rig):
+    table = PartitionedTable.by_window_day(spark, f"{tmp_path}/table", SCORED_EXPORT)
+    table.load(scored_carts(spark, [scored_cart()]))
+    rig.send(click("cart", "00:04", "bo"), click("cart", "00:05", "cy"), click("view", "01:00"))
+    repair_table(table, rig.topic.read(spark), since=at("00:05").replace(tzinfo=UTC))
+    assert_rows(table.read().select("user_id"), [("ann",), ("cy",)])
 
 
 def test_validation_parts_clean_rows_from_failing_ones(spark, tmp_path):
