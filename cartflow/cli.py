@@ -66,7 +66,8 @@ def _parser() -> ArgumentParser:
         _, *parameters = inspect.signature(function).parameters.values()
         for parameter in parameters:
             _add_option(command, parameter)
-    commands.add_parser("queries", help="List the ready-made queries.")
+    listing = commands.add_parser("queries", help="List the ready-made queries, or describe one.")
+    listing.add_argument("--name", **_OPTIONS["name"])
     return parser
 
 
@@ -77,10 +78,16 @@ def _add_option(command: ArgumentParser, parameter: inspect.Parameter) -> None:
     command.add_argument(f"--{parameter.name.replace('_', '-')}", default=SUPPRESS, **option)
 
 
+def _description(name: str | None) -> str:
+    queries = all_queries()
+    if name:
+        return inspect.getdoc(queries[name])
+    return "\n".join(f"{listed:32}{purpose(queries[listed])}" for listed in sorted(queries))
+
+
 def _run(command: str, master: str | None, **options: object) -> None:
     if command == "queries":
-        for name, query in sorted(all_queries().items()):
-            print(f"{name:32}{purpose(query)}")
+        print(_description(**options))
         return
     summary = COMMANDS[command](build_session(master), **options)
     if summary is not None:

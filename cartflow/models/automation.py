@@ -114,13 +114,20 @@ def with_automation_flag(rows: DataFrame, sessions: DataFrame) -> DataFrame:
 
 
 def automated_session_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every session of the history with its traits, its oddness and whether it is automated."""
+    """Learn what sessions ordinarily look like, and list each with its traits and oddness.
+
+    Filter on ``is_automated`` to keep crawlers out of scores and reports, or cut ``oddness``
+    elsewhere.
+    """
     model = f"{workspace(spark, 'model')}/sessions.json"
     return classified_sessions(recorded.click_events(spark, data_dir), model)
 
 
 def segments_without_automation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total each segment's abandoned carts separately for people and for automated sessions."""
+    """Total each segment's abandoned carts separately for people and for automated sessions.
+
+    One row per segment. The two parts add up to the figures of the batch scorer.
+    """
     carts = score_abandoned(recorded.click_events(spark, data_dir)).withColumn("segment", segment())
     flagged = with_automation_flag(carts, automated_session_detection(spark, data_dir))
     automated = F.col("is_automated")

@@ -72,7 +72,11 @@ def clusterable(scored: DataFrame) -> DataFrame:
 
 
 def cart_behavior_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort the archived carts into four learned kinds, as an alternative to score segments."""
+    """Sort the archived carts into four learned kinds, as an alternative to score segments.
+
+    One row per cart whose counts and value are known and not negative, with its ``cluster``. The
+    scaling and the centres are saved, and the saved model assigns the carts.
+    """
     carts = clusterable(recorded.scored_archive(spark, data_dir))
     path = f"{workspace(spark, 'model')}/clusters.json"
     CartClusters.fit(carts).save(spark, path)

@@ -52,5 +52,8 @@ def forecast_week(scored: DataFrame, start: datetime, training_weeks: int = 3) -
 def revenue_at_risk_forecast(
     spark: SparkSession, data_dir: str, start: datetime = FORECAST_FROM
 ) -> DataFrame:
-    """Forecast a week of the archive from the three before it, and show what really happened."""
+    """Forecast a week of the archive from the three before it, and show what really happened.
+
+    One row per hour of that week. Nothing from the week itself enters the forecast.
+    """
     return forecast_week(recorded.scored_archive(spark, data_dir), start)

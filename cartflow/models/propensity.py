@@ -57,7 +57,7 @@ def recovery_examples(events: DataFrame) -> DataFrame:
     counts = ["cart_count", "view_count", *pasts.drop(*USER_WINDOW).columns]
     flags = score_terms() | {"has_value": F.col("total_cart_value") > 0}
     del flags["base"]
-    return lookup(recoveries(windows), pasts, USER_WINDOW, "inner").select(
+    return lookup(recoveries(windows), pasts, USER_WINDOW, "inner", costly=True).select(
         *_SHOWN,
         _scaled(finite("total_cart_value")).alias("log_value"),
         *[_scaled(F.col(name)).alias(f"log_{name}") for name in counts],
@@ -90,7 +90,11 @@ def learned_recovery_propensity(
     train_before: datetime = TRAIN_BEFORE,
     test_period: tuple[datetime, datetime] = TEST_PERIOD,
 ) -> DataFrame:
-    """Learn a purchase probability from earlier days, and set it beside the score on later ones."""
+    """Learn a purchase probability from earlier days, and set it beside the score on later ones.
+
+    One row per abandoned cart of a known user in the test period, with whether it was recovered.
+    None of these carts is used in training.
+    """
     examples = stored(recovery_examples(recorded.click_events(spark, data_dir)))
     model, start = workspace(spark, "recovery-model"), F.col("window_start")
     train_recovery_model(examples.where(start < train_before), model)

@@ -69,5 +69,9 @@ def _ridge_logistic(design: np.ndarray, trials: np.ndarray, successes: np.ndarra
 
 
 def fit_score_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how much each of the score's terms really changes the odds of a purchase."""
+    """Measure how much each of the score's terms really changes the odds of a purchase.
+
+    One row per term, with the carts for which it holds. An ``odds_ratio`` near 1 means that the
+    term's points aren't earned.
+    """
     return ScoreWeights.from_history(recorded.click_events(spark, data_dir)).as_table(spark)

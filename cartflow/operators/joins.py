@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from cartflow.session import shuffle_partitions
-from cartflow.sources.scratch import checkpointed, saved_and_measured
+from cartflow.sources.scratch import checkpointed, saved_and_measured, stored
 
 BROADCAST_BYTES_SETTING = "spark.cartflow.broadcastBytes"
 HOT_KEY_ROWS_SETTING = "spark.cartflow.hotKeyRows"
@@ -36,18 +37,31 @@ def join_on(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) ->
     return joined.drop(*other.values())
 
 
-def lookup(facts: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    facts: DataFrame,
+    table: DataFrame,
+    key: Sequence[str],
+    how: str = "left",
+    *,
+    costly: bool = False,
+    leeway: int = 1,
+) -> DataFrame:
     """Join facts, of which one key may hold any share, to a table with few rows per key.
 
     The table is computed and measured at once. If it is small it is broadcast and the facts stay
     where they are. Otherwise the facts' frequent keys are salted, and only their table rows copied.
     ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. Null keys match each other.
+
+    Finding the frequent keys reads the facts once more, so ``costly`` facts are saved for it first.
+    ``leeway`` multiplies the broadcast limit, for facts that would be very dear to shuffle.
     """
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"a lookup can't be a {how} join")
     table, size = saved_and_measured(table, _size_in_bytes(table.schema), checkpointed)
-    if size <= _setting(table, BROADCAST_BYTES_SETTING):
+    if size <= leeway * _setting(table, BROADCAST_BYTES_SETTING):
         return join_on(facts, F.broadcast(table), key, how)
+    if costly:
+        facts = stored(facts)
     salting = Salting.for_keys(facts, key)
     # The table has proved too large to broadcast, whatever the optimizer estimates.
     copies = salting.copied(table).hint("merge")
@@ -73,7 +87,7 @@ class Salting:
     parts: Column | None
 
     @classmethod
-    def for_keys(cls, facts: DataFrame, key: Sequence[str]) -> "Salting":
+    def for_keys(cls, facts: DataFrame, key: Sequence[str]) -> Self:
         """Split the keys that have too many facts for one task.
 
         They are found in a sample. That only decides where rows go, never which rows match.

@@ -40,7 +40,8 @@ def overlapping_items(members: DataFrame) -> DataFrame:
             "item": F.when(a_is_smaller, F.col("b.item")).otherwise(F.col("a.item")),
         }
     )
-    checked = lookup(to_check, members.select("group", "item", "marked"), ["group", "item"])
+    memberships = members.select("group", "item", "marked")
+    checked = lookup(to_check, memberships, ["group", "item"], costly=True)
     also_shared = F.col("marked").isNotNull().cast("int")
     also_marked = F.coalesce(F.col("marked").cast("int"), F.lit(0))
     pairs = checked.select(

@@ -130,22 +130,33 @@ def _exported(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_export_folder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the whole export folder into one typed table, despite broken files and mixed layouts."""
+    """Read the whole export folder into one typed table, despite broken files and mixed layouts.
+
+    One row per record of a healthy file, repeats included, with that file's name.
+    """
     folder = workspace(spark, "exports")
     files = recorded.export_files(spark, data_dir)
     restore_export_files(files, folder)
     rows = read_exports(spark, folder).select(stored_name_in().alias("file"), *SCORED_EXPORT.names)
     names = files.select(stored_name().alias("file"), "file_name")
-    return lookup(rows, names, ["file"], "inner").select("file_name", *SCORED_EXPORT.names)
+    named = lookup(rows, names, ["file"], "inner", costly=True)
+    return named.select("file_name", *SCORED_EXPORT.names)
 
 
 def all_scored_carts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every version of every scored cart, archived or still in a named export file."""
+    """List every version of every scored cart, archived or still in a named export file.
+
+    Nothing is merged or left out. Archived rows have a null ``file_name``.
+    """
     return union_exports(recorded.scored_archive(spark, data_dir), _exported(spark, data_dir))
 
 
 def merge_exports_into_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact the export files into the archive, and show what became of each cart."""
+    """Compact the export files into the archive, and show what became of each cart.
+
+    One row per window, user and session: the version that was processed last, marked as
+    ``inserted``, ``updated`` or ``kept``.
+    """
     archive = CartArchive(spark, workspace(spark, "archive"))
     archive.load(recorded.scored_archive(spark, data_dir))
     changes = archive.merge(_exported(spark, data_dir))
@@ -154,7 +165,11 @@ def merge_exports_into_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the feature table from click history, then merge in each day's messages in turn."""
+    """Build the feature table from click history, then merge in each day's messages in turn.
+
+    The result equals a recomputation over all events, however late they came. A late purchase
+    therefore clears a cart's ``abandoned`` flag.
+    """
     folder = workspace(spark, "features")
     features = FeatureTable(spark, f"{folder}/table")
     features.load(recorded.click_events(spark, data_dir))
@@ -164,5 +179,9 @@ def upsert_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rescore_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rescore the archive under the rules in force, and show how carts move between segments."""
+    """Rescore the archive under the rules in force, and show how carts move between segments.
+
+    One row per old segment and new score, with the carts, their value and how many changed score.
+    An old score outside all segments is listed under ``none``.
+    """
     return rescore(recorded.scored_archive(spark, data_dir), workspace(spark, "rescoring"))

@@ -25,16 +25,26 @@ def backfill_scored(events: DataFrame, output: str, rules: ScoringRules = SCORIN
 
 
 def cart_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count and value the events of every window, user and session, abandoned or not."""
+    """Count and value the events of every window, user and session, abandoned or not.
+
+    Every group with an event gets a row, even if all its counts are 0. The value is unrounded.
+    """
     return cart_features(recorded.click_events(spark, data_dir))
 
 
 def detect_abandoned_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill the abandoned carts of the whole click history."""
+    """Backfill the abandoned carts of the whole click history.
+
+    The rules and layout are the streaming detector's, but every window counts, also the last ones.
+    """
     return backfill_abandoned(recorded.click_events(spark, data_dir), workspace(spark, "backfill"))
 
 
 def score_abandoned_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill the abandoned carts of the whole click history with their value and score."""
+    """Backfill the abandoned carts of the whole click history with their value and score.
+
+    The rules are the streaming scorer's, but every window counts. The rows are read back from the
+    CSV export, without its processing time.
+    """
     export = backfill_scored(recorded.click_events(spark, data_dir), workspace(spark, "backfill"))
     return export.drop("processed_at")

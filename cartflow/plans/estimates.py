@@ -141,26 +141,43 @@ def sample_by_segment(scored: DataFrame, size: int = 1000, seed: int = 0) -> Dat
 
 
 def approx_shoppers_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different users view, cart and buy in each category."""
+    """Estimate how many different users view, cart and buy in each category.
+
+    One row per category and event type, plus one per type over all categories. Event counts are
+    exact; user counts have a standard error of under 1%.
+    """
     return shoppers_by_category(recorded.click_log(spark, data_dir))
 
 
 def approx_rolling_abandoners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate daily, trailing-week and to-date abandoning users from stored daily sketches."""
+    """Estimate daily, trailing-week and to-date abandoning users from stored daily sketches.
+
+    One row per day with a cart of a known user. Sketches merge, so a new day never makes it
+    necessary to read old carts again.
+    """
     archive = recorded.scored_archive(spark, data_dir)
     return rolling_users(store_daily_summaries(archive, workspace(spark, "daily-summaries")))
 
 
 def approx_cart_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate cart value percentiles per segment, to set VIP and scoring thresholds."""
+    """Estimate cart value percentiles per segment, to set VIP and scoring thresholds.
+
+    One row per segment and percentile. Each value is one that really occurs in the segment.
+    """
     return value_quantiles(recorded.scored_archive(spark, data_dir))
 
 
 def approx_most_carted_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the products that take at least half a percent of all cart events."""
+    """Find the products that take at least half a percent of all cart events.
+
+    One row per such product, with its cart events and those of all products.
+    """
     return heavy_products(recorded.click_log(spark, data_dir))
 
 
 def engagement_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw 1000 archived carts from each segment for the scatter chart."""
+    """Draw 1000 archived carts from each segment for the scatter chart.
+
+    A smaller segment is taken whole. Weighting by ``sample_weight`` restores the true proportions.
+    """
     return sample_by_segment(recorded.scored_archive(spark, data_dir))

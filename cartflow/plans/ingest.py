@@ -83,7 +83,11 @@ def effect_of_caps(lines: DataFrame, caps: Sequence[int]) -> DataFrame:
 
 
 def ingest_clicks_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest all recorded click files, and show each message as a consumer would get it."""
+    """Ingest all recorded click files, and show each message as a consumer would get it.
+
+    One row per message, with the shop's fields as untouched text and the number of keys that it
+    carries. A field that its file or line lacked is null.
+    """
     folder = workspace(spark, "ingest")
     topic = FolderTopic(f"{folder}/{DEFAULT_TOPIC}")
     restore_click_files(recorded.click_lines(spark, data_dir), f"{folder}/clicks")
@@ -94,24 +98,38 @@ def ingest_clicks_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def republish_click_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the stored clicks to a new topic, as for a new consumer, and read them back."""
+    """Publish the stored clicks to a new topic, as for a new consumer, and read them back.
+
+    The rows equal those of the history, nulls and repeats included.
+    """
     topic = FolderTopic(workspace(spark, DEFAULT_TOPIC))
     topic.publish(encode_events(recorded.click_log(spark, data_dir)))
     return decode_messages(topic.read(spark), CLICK_FIELDS).select(*CLICK_FIELDS)
 
 
 def click_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the click files into one table in the layout of the history, without the topic."""
+    """Read the click files into one table in the layout of the history, without the topic.
+
+    One row per record, all as text. Blank cells are empty; missing cells and columns are null.
+    """
     folder = workspace(spark, "clicks")
     restore_click_files(recorded.click_lines(spark, data_dir), folder)
     return click_files.read_clicks(spark, folder)
 
 
 def click_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the click files before ingest for missing fields and for ragged or blank lines."""
+    """Check the click files before ingest for missing fields and for ragged or blank lines.
+
+    One row per file. A file that lacks a field would be ingested without complaint, and its carts
+    then silently missed or undervalued.
+    """
     return audit_files(recorded.click_lines(spark, data_dir))
 
 
 def ingest_row_cap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what a trial cap of 1000 records, the default cap and no cap would each admit."""
+    """Show what a trial cap of 1000 records, the default cap and no cap would each admit.
+
+    One row per cap and file that contributes to it. Records count in order of file name and line,
+    so ``last_line_no`` tells where a later load has to go on.
+    """
     return effect_of_caps(recorded.click_lines(spark, data_dir), (1000, DEFAULT_ROW_CAP, 0))

@@ -126,15 +126,27 @@ def losses_by_allowance(
 
 
 def topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the topic's message rate, volume and arrival lag per minute."""
+    """Measure the topic's message rate, volume and arrival lag per minute.
+
+    One row per minute in which the broker took a message, readable or not. Lag is arrival minus
+    event time, and a message is delayed if that exceeds the streams' ten minutes of patience.
+    """
     return traffic_by_minute(recorded.topic_messages(spark, data_dir))
 
 
 def late_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the messages that each daily run drops as late, and keep them for repair."""
+    """Count the messages that each daily run drops as late, and keep them for repair.
+
+    One row per day of arrival. Its ``cutoff`` is ten minutes behind the newest event of earlier
+    days; a message is dropped if its window had ended by then.
+    """
     return audit_daily_runs(recorded.topic_messages(spark, data_dir), workspace(spark, "late"))
 
 
 def lateness_allowance_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what waiting from no time up to a day for late events would lose on recorded traffic."""
+    """Show what waiting from no time up to a day for late events would lose on recorded traffic.
+
+    One row per allowance. The traffic is cut into five-second batches by arrival, and an event is
+    lost if earlier batches had already closed its window.
+    """
     return losses_by_allowance(recorded.topic_messages(spark, data_dir))

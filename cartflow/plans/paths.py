@@ -88,10 +88,16 @@ def purchase_chances(events: DataFrame) -> DataFrame:
 
 
 def product_browse_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank products by how strongly browsing leads to them, to choose what reminders feature."""
+    """Rank products by how strongly browsing leads to them, to choose what reminders feature.
+
+    One row per viewed product, with the number of moves to it. The ranks add up to 1.
+    """
     return browse_ranks(recorded.click_events(spark, data_dir))
 
 
 def purchase_path_probability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the chance of a purchase after viewing, carting or removing each product."""
+    """Estimate the chance of a purchase after viewing, carting or removing each product.
+
+    One row per product and event type that a session moved on from, with the number of such moves.
+    """
     return purchase_chances(recorded.click_events(spark, data_dir))

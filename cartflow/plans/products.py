@@ -186,20 +186,34 @@ def product_pairs(clicks: DataFrame) -> DataFrame:
 
 
 def category_revenue_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll abandoned cart value up the category tree."""
+    """Roll abandoned cart value up the category tree.
+
+    One row per node of the tree, the root being the empty path. Cart events count under their own
+    category and all above it; those without one go under ``unknown``.
+    """
     return category_tree(recorded.click_events(spark, data_dir))
 
 
 def top_abandoned_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ten products with most abandoned value in each category."""
+    """List the ten products with most abandoned value in each category.
+
+    One row per category and rank, with the product's abandoned cart events and their users.
+    """
     return most_abandoned(recorded.click_events(spark, data_dir))
 
 
 def price_drop_after_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find abandoned products that became a tenth cheaper within three days, for a reminder."""
+    """Find abandoned products that became a tenth cheaper within three days, for a reminder.
+
+    One row per abandoned cart and such product. Any event by anyone can reveal the lower price.
+    """
     return price_drops(recorded.click_events(spark, data_dir))
 
 
 def co_carted_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find products that are carted together, and how often such carts end without a purchase."""
+    """Find products that are carted together, and how often such carts end without a purchase.
+
+    One row per pair that at least two sessions carted. A ``lift`` above 1 means that they meet more
+    often than their popularity alone explains.
+    """
     return product_pairs(recorded.click_log(spark, data_dir))

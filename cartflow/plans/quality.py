@@ -105,16 +105,28 @@ def validate_archive(archive: DataFrame, output: str) -> DataFrame:
 
 
 def click_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile each field of the click history for missing and invalid values."""
+    """Profile each field of the click history for missing and invalid values.
+
+    One row per event field. Invalid means a time or price that can't be read, or an unknown event
+    type; the jobs pass over all of these without a word.
+    """
     return profile_fields(recorded.click_log(spark, data_dir))
 
 
 def export_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the export files with their health, and mark those that the report reads."""
+    """List the export files with their health, and mark those that the report reads.
+
+    One row per file. Only files with the status ``ok`` give rows, but a file of any status uses up
+    one of the report's 100 places.
+    """
     return inventory(recorded.export_files(spark, data_dir))
 
 
 def validate_scored_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the archive against what the scorer guarantees, and quarantine the rows that fail."""
+    """Check the archive against what the scorer guarantees, and quarantine the rows that fail.
+
+    One row per check: a window on the grid, possible counts, a score within its limits, a
+    processing time after the window, and a key that no other row has.
+    """
     archive = recorded.scored_archive(spark, data_dir)
     return validate_archive(archive, workspace(spark, "validation"))

@@ -61,7 +61,8 @@ def link_to_purchases(events: DataFrame) -> DataFrame:
         F.col("first_purchase_at").alias("next_purchase_at"),
         F.lit(True).alias("same_session"),
     )
-    linked = lookup(recoveries(windows), purchases, ["user_id", "user_session", "next_purchase_at"])
+    purchase = ("user_id", "user_session", "next_purchase_at")
+    linked = lookup(recoveries(windows), purchases, purchase, costly=True)
     shown = (*CART_KEY, "propensity_score", "next_purchase_at", "recovered", "same_session")
     return linked.fillna({"same_session": False}).select(*shown)
 
@@ -111,18 +112,29 @@ def survival_curves(carts: DataFrame, observed_until: datetime) -> DataFrame:
 
 
 def cart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link each abandoned cart to its user's next purchase; within a day that is a recovery."""
+    """Link each abandoned cart to its user's next purchase; within a day that is a recovery.
+
+    One row per abandoned cart of a known user. Any purchase from the window's end onwards counts,
+    whatever its product or session.
+    """
     return link_to_purchases(recorded.click_events(spark, data_dir))
 
 
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test whether the rule score predicts which carts are recovered."""
+    """Test whether the rule score predicts which carts are recovered.
+
+    One row per score. The ``auc`` is that of the score as a whole: 0.5 is no better than chance.
+    """
     return calibration(recoveries(shopping_windows(recorded.click_events(spark, data_dir))))
 
 
 def recovery_time_curve(
     spark: SparkSession, data_dir: str, observed_until: datetime = HISTORY_END
 ) -> DataFrame:
-    """Show how fast each segment's carts are bought, allowing for those observed only briefly."""
+    """Show how fast each segment's carts are bought, allowing for those observed only briefly.
+
+    One row per segment and whole hour of waiting in which a cart was bought. A cart that is
+    unbought at ``observed_until`` counts as open only for as long as it was watched.
+    """
     carts = recoveries(shopping_windows(recorded.click_events(spark, data_dir)))
     return survival_curves(carts, observed_until)

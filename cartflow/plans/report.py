@@ -74,7 +74,8 @@ def scatter_points(scored: DataFrame) -> DataFrame:
 
 def scatter_grid(scored: DataFrame, value_step: int = 100) -> DataFrame:
     """The views-against-value chart as a grid of cells, which can be drawn at any data size."""
-    value_from = (F.floor(F.col("total_cart_value") / value_step) * value_step).alias("value_from")
+    steps = F.floor(F.col("total_cart_value") / value_step)
+    value_from = F.try_multiply(steps, F.lit(value_step)).alias("value_from")
     placed = scored.dropna(subset=["view_count", "total_cart_value"])
     return placed.groupBy("view_count", value_from).agg(
         F.count("*").alias("carts"),
@@ -166,7 +167,11 @@ def refresh_report(
 def report_refresh(
     spark: SparkSession, data_dir: str, now: datetime = RECORDING_CLOSED_AT
 ) -> DataFrame:
-    """Rebuild the whole report from the 100 newest export files and show its headline figures."""
+    """Rebuild the whole report from the 100 newest export files and show its headline figures.
+
+    One row: carts, revenue at risk, segment sizes, recoverable revenue, VIP totals, and the age of
+    the newest exported row at ``now``.
+    """
     folder = workspace(spark, "report")
     files = recorded.export_files(spark, data_dir)
     # Restored files can't keep their age, so the recording's own listing picks them.
@@ -178,35 +183,56 @@ def report_refresh(
 def archive_headline(
     spark: SparkSession, data_dir: str, now: datetime = RECORDING_CLOSED_AT
 ) -> DataFrame:
-    """Give the report's headline figures, VIP totals and latency over the whole archive."""
+    """Give the report's headline figures, VIP totals and latency over the whole archive.
+
+    One row, in the layout of the refreshed report's headline.
+    """
     return headline(recorded.scored_archive(spark, data_dir), now)
 
 
 def segment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the archived carts that are cold, warm and hot."""
+    """Count the archived carts that are cold, warm and hot.
+
+    Always three rows, whose shares add up to 1 unless there are no carts.
+    """
     return segment_shares(recorded.scored_archive(spark, data_dir))
 
 
 def engagement_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every archived cart with its views, value and segment."""
+    """List every archived cart with its views, value and segment.
+
+    One row per archived row. The segment is null for a score outside all segments.
+    """
     return scatter_points(recorded.scored_archive(spark, data_dir))
 
 
 def engagement_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Condense the archive's views and values into a grid with steps of 100 in value."""
+    """Condense the archive's views and values into a grid with steps of 100 in value.
+
+    One row per occupied cell, with its carts, their cart events, mean score and hot share.
+    """
     return scatter_grid(recorded.scored_archive(spark, data_dir))
 
 
 def throughput_by_second(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the archived rows written in each second of the minute."""
+    """Count the archived rows written in each second of the minute.
+
+    One row per second from 0 to 59 that occurs; all minutes are folded together.
+    """
     return rows_by_second(recorded.scored_archive(spark, data_dir))
 
 
 def vip_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all archived carts worth at least 500 with a score of at least 75."""
+    """Rank all archived carts worth at least 500 with a score of at least 75.
+
+    One row per such cart, however many there are. Rank 1 is the most valuable.
+    """
     return ranked_vips(recorded.scored_archive(spark, data_dir))
 
 
 def cart_value_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort the archived cart values into 50 bins of equal width."""
+    """Sort the archived cart values into 50 bins of equal width.
+
+    One row per bin that holds a cart, numbered from 1, with its edges ``lo`` and ``hi``.
+    """
     return value_histogram(recorded.scored_archive(spark, data_dir))

@@ -99,7 +99,32 @@ def daily_funnel(events: DataFrame) -> DataFrame:
     looked up.
     """
     used = events.where(is_type(VIEW, CART, PURCHASE) & non_empty(*_ITEM))
-    journeys = used.groupBy(*_ITEM).agg(
+    tallies = checkpointed(_journey_tallies(used))
+    unsettled = tallies.where(F.col("unsettled").isNotNull()).select("view_day", "unsettled.*")
+    carts = used.where(is_type(CART)).select(*_ITEM, "event_ts")
+    confirmed = (
+        lookup(carts, unsettled, _ITEM, "inner", costly=True)
+        .where(F.col("event_ts").between(F.col("first_view"), F.col("last_purchase")))
+        .select(*_ITEM, "view_day", F.lit(1).alias("purchased"))
+        .distinct()
+    )
+    days = (
+        tallies.unionByName(confirmed, allowMissingColumns=True)
+        .groupBy("view_day")
+        .agg(*[count_sum(step).alias(step) for step in ("viewed", "carted", "purchased")])
+    )
+    carted = F.col("carted")
+    return days.withColumns(
+        {
+            "cart_rate": carted / F.col("viewed"),
+            "abandonment_rate": F.try_divide(carted - F.col("purchased"), carted),
+        }
+    )
+
+
+def _journey_tallies(events: DataFrame) -> DataFrame:
+    """Each day's counts of pairs, with a row of its own for each pair that is ``unsettled``."""
+    journeys = events.groupBy(*_ITEM).agg(
         F.min(_time_of(VIEW)).alias("first_view"),
         F.min(_time_of(CART)).alias("first_cart"),
         F.max(_time_of(CART)).alias("last_cart"),
@@ -108,7 +133,7 @@ def daily_funnel(events: DataFrame) -> DataFrame:
     start, end = F.col("first_view"), F.col("last_purchase")
     settled = F.col("first_cart").between(start, end) | F.col("last_cart").between(start, end)
     straddled = (F.col("first_cart") < start) & (start <= end) & (end < F.col("last_cart"))
-    tallies = checkpointed(
+    return (
         journeys.where(start.isNotNull())
         .groupBy(
             F.to_date(start).alias("view_day"),
@@ -120,25 +145,6 @@ def daily_funnel(events: DataFrame) -> DataFrame:
             F.count_if(settled).alias("purchased"),
         )
     )
-    unsettled = tallies.where(F.col("unsettled").isNotNull()).select("view_day", "unsettled.*")
-    confirmed = (
-        lookup(used.where(is_type(CART)).select(*_ITEM, "event_ts"), unsettled, _ITEM, "inner")
-        .where(F.col("event_ts").between(start, end))
-        .select(*_ITEM, "view_day", F.lit(1).alias("purchased"))
-        .distinct()
-    )
-    days = (
-        tallies.unionByName(confirmed, allowMissingColumns=True)
-        .groupBy("view_day")
-        .agg(*[count_sum(step).alias(step) for step in ("viewed", "carted", "purchased")])
-    )
-    carted = F.col("carted")
-    return days.withColumns(
-        {
-            "cart_rate": carted / F.col("viewed"),
-            "abandonment_rate": F.try_divide(carted - F.col("purchased"), carted),
-        }
-    )
 
 
 def hourly_spikes(events: DataFrame, baseline_days: int = 7, threshold: float = 3.0) -> DataFrame:
@@ -167,20 +173,34 @@ def hourly_spikes(events: DataFrame, baseline_days: int = 7, threshold: float =
 
 
 def session_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge abandonment over whole sessions, and show how often a buying session is flagged."""
+    """Judge abandonment over whole sessions, and show how often a buying session is flagged.
+
+    One row per user and session with a cart event. It is ``bought`` if a purchase follows its last
+    cart event, ``carted_again`` if purchases only precede that, and otherwise ``abandoned``.
+    """
     return session_outcomes(recorded.click_events(spark, data_dir))
 
 
 def net_cart_contents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay adds, removals and purchases to find what is really left in each session's cart."""
+    """Replay adds, removals and purchases to find what is really left in each session's cart.
+
+    One row per session and product with units left, valued at the price of its newest cart event.
+    """
     return left_in_carts(recorded.click_events(spark, data_dir))
 
 
 def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each day's viewed products to cart and purchase, in that order within a session."""
+    """Follow each day's viewed products to cart and purchase, in that order within a session.
+
+    One row per day. A session and product count on the day of their first view, even if the later
+    steps come on another.
+    """
     return daily_funnel(recorded.click_events(spark, data_dir))
 
 
 def abandonment_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag hours whose abandonment rate jumps above the past week's, as when checkout breaks."""
+    """Flag hours whose abandonment rate jumps above the past week's, as when checkout breaks.
+
+    One row per hour with a cart. It is a spike from three binomial standard deviations upwards.
+    """
     return hourly_spikes(recorded.click_events(spark, data_dir))

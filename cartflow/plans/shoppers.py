@@ -114,9 +114,10 @@ def reminder_list(events: DataFrame) -> DataFrame:
     not_since = F.col("last_bought").isNull() | (F.col("last_bought") <= F.col("window_start"))
     chosen = users.select("user_id", "last_bought", "cart.*").where(is_hot() & not_since)
     additions = with_window_start(events.where(is_type(CART) & non_empty("user_id")))
+    carted = additions.select(*CART_KEY, "product_id")
     products = F.array_sort(F.collect_set(empty_as_null("product_id")))
     return (
-        lookup(additions.select(*CART_KEY, "product_id"), chosen.select(*shown), CART_KEY, "inner")
+        lookup(carted, chosen.select(*shown), CART_KEY, "inner", costly=True)
         .groupBy(*shown)
         .agg(F.array_join(products, ",").alias("product_ids"))
     )
@@ -159,20 +160,36 @@ def identity_groups(clicks: DataFrame) -> DataFrame:
 
 
 def heavy_user_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the 20 busiest accounts, such as shared logins, and the abandonment that they cause."""
+    """Find the 20 busiest accounts, such as shared logins, and the abandonment that they cause.
+
+    One row per account, with its share of all events, its sessions, its busiest window, and its
+    abandoned carts and their value.
+    """
     return busiest_users(recorded.click_events(spark, data_dir))
 
 
 def user_propensity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every user's activity, spending, abandoned carts and current score."""
+    """Profile every user's activity, spending, abandoned carts and current score.
+
+    One row per known user. Their current score is the best of their newest abandoned window, and
+    null if they never abandoned a cart.
+    """
     return user_profiles(recorded.click_events(spark, data_dir))
 
 
 def retargeting_audience(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the list of users to remind of a hot cart, with the products in it."""
+    """Build the list of users to remind of a hot cart, with the products in it.
+
+    One row per user. Only their newest abandoned cart is considered, and any purchase since takes
+    them off the list.
+    """
     return write_audience(recorded.click_events(spark, data_dir), workspace(spark, "retargeting"))
 
 
 def shopper_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join accounts that share sessions, to see a household's abandoned carts together."""
+    """Join accounts that share sessions, to see a household's abandoned carts together.
+
+    One row per known user. A group is named after its smallest user id, and a user who shares no
+    session is a group of one.
+    """
     return identity_groups(recorded.click_log(spark, data_dir))

@@ -134,20 +134,36 @@ def delay_percentiles(scored: DataFrame, percentiles: Sequence[int] = (50, 95))
 
 
 def kpi_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the archive's abandonments, revenue and VIP carts by day, by week and overall."""
+    """Total the archive's abandonments, revenue and VIP carts by day, by week and overall.
+
+    One row per ``grain`` and period. Weeks start on Monday, and carts without a window count only
+    in the overall row.
+    """
     return totals_by_period(recorded.scored_archive(spark, data_dir))
 
 
 def revenue_at_risk_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set each hour's revenue at risk beside the last 24 hours and the same hour a week before."""
+    """Set each hour's revenue at risk beside the last 24 hours and the same hour a week before.
+
+    Every day with a cart gives all its 24 hours, so that quiet hours show as 0 rather than as gaps.
+    A running total follows the whole series.
+    """
     return revenue_trend(recorded.scored_archive(spark, data_dir))
 
 
 def repeat_abandoner_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow users from the week of their first abandoned cart to see how many abandon again."""
+    """Follow users from the week of their first abandoned cart to see how many abandon again.
+
+    One row per starting week and number of weeks since, with the users who abandoned then, their
+    share of the cohort and the value of their carts.
+    """
     return weekly_cohorts(recorded.scored_archive(spark, data_dir))
 
 
 def output_delay_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure for each day how long after their window the archived carts were written."""
+    """Measure for each day how long after their window the archived carts were written.
+
+    One row per day of the windows, with the exact median, 95th percentile and maximum in seconds. A
+    row stamped before its window's end counts as 0.
+    """
     return delay_percentiles(recorded.scored_archive(spark, data_dir))

@@ -138,16 +138,26 @@ def misscored_by_rounding(events: DataFrame, rules: ScoringRules = SCORING) -> D
 
 
 def rule_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the history's abandoned carts under every candidate rule set and compare the totals."""
+    """Score the history's abandoned carts under every candidate rule set and compare the totals.
+
+    One row per rule set: its mean score, the carts that hit its cap or floor, and the hot carts,
+    recoverable revenue and VIP carts that it would report.
+    """
     events = recorded.click_events(spark, data_dir)
     return compare_rule_sets(events, recorded.rule_sets(spark, data_dir))
 
 
 def window_length_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how abandonment depends on the window length, from one minute to an hour."""
+    """Show how abandonment depends on the window length, from one minute to an hour.
+
+    One row per length. Longer windows let more purchases veto their carts, but report them later.
+    """
     return compare_window_lengths(recorded.click_events(spark, data_dir))
 
 
 def exact_money_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the carts that 32-bit prices put on the wrong side of a value threshold."""
+    """List the carts that 32-bit prices put on the wrong side of a value threshold.
+
+    One row per abandoned cart whose score changes with exact prices, and whether its segment does.
+    """
     return misscored_by_rounding(recorded.click_events(spark, data_dir))

@@ -67,7 +67,7 @@ def configure(spark: SparkSession) -> SparkSession:
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     preferred = dict(_PREFERRED_SETTINGS)
-    if runs_on_one_machine(spark):
+    if _kind_of_master(spark) == "local":
         cores = str(spark.sparkContext.defaultParallelism)
         preferred |= dict.fromkeys(_TASK_COUNT_SETTINGS, cores)
         if folders.mounted_path(spark, spark.conf.get(SHARED_FOLDER_SETTING, None) or "."):
@@ -80,7 +80,11 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
     """Whether all tasks run on the machine that started the session."""
-    return spark.sparkContext.master.partition("[")[0] in ("local", "local-cluster")
+    return _kind_of_master(spark) in ("local", "local-cluster")
+
+
+def _kind_of_master(spark: SparkSession) -> str:
+    return spark.sparkContext.master.partition("[")[0]
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

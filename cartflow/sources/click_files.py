@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from cartflow.functions.csv_cells import cells
 from cartflow.operators.events import computed_once
-from cartflow.operators.joins import lookup
 from cartflow.operators.ordered import with_preceding
 from cartflow.schemas import CLICK_FIELDS
 from cartflow.sources import folders
-from cartflow.sources.lines import read_lines
+from cartflow.sources.lines import read_lines, with_file_details
 
 _LINES_PER_BLOCK = 1 << 16
 
@@ -44,7 +43,7 @@ def with_headers(lines: DataFrame) -> DataFrame:
     )
     headers = first_lines.withColumn("header_cells", cells("header_text"))
     headers = headers.withColumns({"names": names, "positions": positions})
-    return lookup(lines, headers, ["file_name"], "inner")
+    return with_file_details(lines, headers)
 
 
 def is_record() -> Column:

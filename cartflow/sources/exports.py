@@ -14,10 +14,9 @@ from pyspark.sql.types import DoubleType, StructField, TimestampType
 from cartflow.functions.csv_cells import cell_count, cells, has_open_quote, position_of
 from cartflow.functions.fields import empty_as_null, finite, instant, non_empty
 from cartflow.operators.events import computed_once
-from cartflow.operators.joins import lookup
 from cartflow.schemas import SCORED_EXPORT
 from cartflow.sources import folders
-from cartflow.sources.lines import read_lines
+from cartflow.sources.lines import read_lines, with_file_details
 
 SNAPSHOT_FILES = 100
 
@@ -102,7 +101,7 @@ def parse_exports(lines: DataFrame) -> DataFrame:
     layouts = healthy.withColumn("header", cells("header_text")).select(
         "file_name", "header_no", F.array(*positions).alias("positions")
     )
-    known = lookup(lines.where(non_empty("line_text")), layouts, ["file_name"], "inner")
+    known = with_file_details(lines.where(non_empty("line_text")), layouts)
     body = known.where(F.col("line_no") > F.col("header_no"))
     values = [
         _typed(F.get("cells", F.col("positions")[index]), field).alias(field.name)

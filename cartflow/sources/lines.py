@@ -7,6 +7,7 @@ without counting each other's lines.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartflow.operators.joins import lookup
 from cartflow.schemas import LINE
 
 # By default a file stream ignores a file that is a week older than the newest it has seen.
@@ -19,6 +20,9 @@ _SKIP_UNREADABLE = {"ignoreCorruptFiles": "true", "ignoreMissingFiles": "true"}
 _NUMBERS_PER_BYTE = 1 << 16
 _NUMBERS_PER_TASK = 1 << 33
 
+# A row per file is tiny beside the files' lines. This broadcasts those of some 400,000 files.
+_FILE_TABLE_LEEWAY = 16
+
 
 def _without_line_end(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
@@ -60,3 +64,8 @@ def split_lines(files: DataFrame) -> DataFrame:
     pieces = F.posexplode(F.split("file_text", "\n")).alias("line_no", "line_text")
     lines = files.select("file_name", pieces)
     return lines.withColumn("line_text", _without_line_end(F.col("line_text")))
+
+
+def with_file_details(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The lines of the listed files, each with the columns of its file's row."""
+    return lookup(lines, files, ["file_name"], "inner", leeway=_FILE_TABLE_LEEWAY)

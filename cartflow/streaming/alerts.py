@@ -49,7 +49,8 @@ def best_vip_per_window(scored: DataFrame) -> DataFrame:
 def throttled(candidates: DataFrame, pause_seconds: int) -> DataFrame:
     """The candidates that come at least the pause after their user's last alert, numbered.
 
-    Windows close in order, so a decision never has to be revised.
+    Windows close in order, so a decision never has to be revised. A user brings one candidate per
+    window that the batch closed, so no more than 288 for each day of backlog.
     """
 
     def decide(
@@ -91,7 +92,11 @@ def start_vip_alerts(
 
 
 def stream_vip_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise alerts for the backlog's VIP carts, at most one per user and hour."""
+    """Raise alerts for the backlog's VIP carts, at most one per user and hour.
+
+    One row per alert, numbered per user. Of one window's carts the most valuable raises it, and
+    carts that fall in a pause don't prolong that pause.
+    """
     folder = workspace(spark, "vip-alerts")
     topic = recorded.topic(spark, data_dir)
     wait_for(*start_vip_alerts(spark, topic, folder, f"{folder}/checkpoint", AVAILABLE_NOW))

@@ -69,12 +69,20 @@ def start_guarded_detector(
 
 
 def detect_abandoned_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the detector over the topic's backlog and return the carts of all closed windows."""
+    """Run the detector over the topic's backlog and return the carts of all closed windows.
+
+    One row per window, user and session with a cart event and no purchase. The backlog is a single
+    batch, so nothing in it is late.
+    """
     return read_csv(spark, run_on_recording(start_detector, spark, data_dir), ABANDONED_EXPORT)
 
 
 def detector_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the detector once a day from one checkpoint, and show which run wrote each cart."""
+    """Run the detector once a day from one checkpoint, and show which run wrote each cart.
+
+    Open windows carry over to the next run. Events for windows that an earlier run closed are
+    dropped, so a late purchase doesn't take a written cart back.
+    """
     folder = workspace(spark, "daily-detector")
     topic, export = FolderTopic(f"{folder}/topic"), f"{folder}/export"
     seen: set[str] = set()
@@ -93,7 +101,10 @@ def detector_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_clock_guard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect abandoned carts while setting aside events dated over a minute after their arrival."""
+    """Detect abandoned carts while setting aside events dated over a minute after their arrival.
+
+    The rows are the detector's for the remaining events, which alone decide when windows close.
+    """
     folder = workspace(spark, "guarded-detector")
     topic = recorded.topic(spark, data_dir)
     wait_for(*start_guarded_detector(spark, topic, folder, f"{folder}/checkpoint", AVAILABLE_NOW))

@@ -103,14 +103,22 @@ def start_model_scorer(
 def stream_history_enrichment(
     spark: SparkSession, data_dir: str, history_end: datetime = HISTORY_END
 ) -> DataFrame:
-    """Tell loyal buyers from first-time visitors among the backlog's scored carts."""
+    """Tell loyal buyers from first-time visitors among the backlog's scored carts.
+
+    One row per scored cart, with the count, exact sum and last time of its user's past purchases.
+    The user is a ``buyer``, a ``browser``, ``new`` or ``anonymous``.
+    """
     history = stored(purchase_history(recorded.click_events(spark, data_dir), history_end))
     output = run_on_recording(start_history_enrichment, spark, data_dir, history=history)
     return read_table(spark, output, ENRICHED)
 
 
 def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on click history, then give each of the backlog's carts a purchase probability."""
+    """Train on click history, then give each of the backlog's carts a purchase probability.
+
+    One row per scored cart. The stream loads the saved weights of the score's terms and learns
+    nothing from the messages.
+    """
     model = f"{workspace(spark, 'model')}/weights.json"
     ScoreWeights.from_history(recorded.click_events(spark, data_dir)).save(spark, model)
     output = run_on_recording(start_model_scorer, spark, data_dir, model=model)

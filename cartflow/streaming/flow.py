@@ -126,7 +126,11 @@ class LiveFlow:
 
 
 def clicks_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the click files through topic and streaming scorer to the totals per segment."""
+    """Take the click files through topic and streaming scorer to the totals per segment.
+
+    One row for each of cold, warm and hot, over everything that the scorer exported. The windows
+    still open at the end of the files aren't included.
+    """
     folder = workspace(spark, "flow")
     restore_click_files(recorded.click_lines(spark, data_dir), f"{folder}/clicks")
     return run_flow(spark, f"{folder}/clicks", FolderTopic(f"{folder}/{DEFAULT_TOPIC}"), folder)

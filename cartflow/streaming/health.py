@@ -105,7 +105,10 @@ class HealthLog:
 
 
 def stream_health_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log every batch of a running scorer while the recorded messages arrive day by day."""
+    """Log every batch of a running scorer while the recorded messages arrive day by day.
+
+    One row per batch: rates, backlog, watermark, state size, late drops and the age of the output.
+    """
     folder = workspace(spark, "health")
     topic = FolderTopic(f"{folder}/topic")
     arrivals = deliver_daily(recorded.topic_messages(spark, data_dir), topic.path)

@@ -68,6 +68,10 @@ def quarantined_messages(spark: SparkSession, output: str) -> DataFrame:
 
 
 def land_topic_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the topic's backlog, and return every message from event table and quarantine."""
+    """Land the topic's backlog, and return every message from event table and quarantine.
+
+    One row per message, with typed time and price. Its ``status`` says whether it is a usable
+    event, lacks a readable time or is no JSON object at all.
+    """
     landed = read_table(spark, run_on_recording(start_landing, spark, data_dir), LANDED)
     return landed.drop("payload", "destination", "event_day")

@@ -99,7 +99,11 @@ def repair_table(
 
 
 def scorer_crash_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the scorer daily, crash its last batch, resume, and return what readers finally see."""
+    """Run the scorer daily, crash its last batch, resume, and return what readers finally see.
+
+    Each cart appears once, exactly as if there had been no crash. The files of the failed attempt
+    stay in the folder, but the commit log hides them.
+    """
     messages = recorded.topic_messages(spark, data_dir)
     drill = ScorerDrill(spark)
     drill.run_daily(messages)
@@ -109,7 +113,11 @@ def scorer_crash_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_late_carts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the scorer daily, then correct its carts for the events that it dropped as late."""
+    """Run the scorer daily, then correct its carts for the events that it dropped as late.
+
+    One row per cart that had to be inserted, updated or deleted, with its true figures and the
+    score that the stream had given it.
+    """
     messages = recorded.topic_messages(spark, data_dir)
     drill = ScorerDrill(spark)
     drill.run_daily(messages)

@@ -147,12 +147,20 @@ def start_rolling_revenue(
 
 
 def score_abandoned_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the scorer over the topic's backlog and return the carts of all closed windows."""
+    """Run the scorer over the topic's backlog and return the carts of all closed windows.
+
+    One row per abandoned cart, with its counts, its value in cents, its score and the time at which
+    it was written.
+    """
     return read_csv(spark, run_on_recording(start_scorer, spark, data_dir), SCORED_EXPORT)
 
 
 def carts_in_open_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the so far unbought carts that the scorer still holds at the end of the backlog."""
+    """Show the so far unbought carts that the scorer still holds at the end of the backlog.
+
+    Together with the scorer's export they are all the abandoned carts of the topic. Their figures
+    are provisional: more events for them may yet come.
+    """
     folder = workspace(spark, "open-windows")
     topic, checkpoint = recorded.topic(spark, data_dir), f"{folder}/checkpoint"
     wait_for(start_scorer(spark, topic, f"{folder}/export", checkpoint, AVAILABLE_NOW))
@@ -160,12 +168,20 @@ def carts_in_open_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dedup_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the topic's backlog with retried messages counted once."""
+    """Score the topic's backlog with retried messages counted once.
+
+    Two messages are one event if they agree in instant, type, product, user, session and price in
+    cents. The carts are the scorer's; only counts, values and scores can differ.
+    """
     export = run_on_recording(start_deduplicating_scorer, spark, data_dir)
     return read_csv(spark, export, SCORED_EXPORT).drop("processed_at")
 
 
 def stream_rolling_revenue_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the last hour's revenue at risk for every quarter hour of the topic's backlog."""
+    """Publish the last hour's revenue at risk for every quarter hour of the topic's backlog.
+
+    One row per finished hour-long period with a cart. Periods overlap, so each cart counts in four
+    of them.
+    """
     output = run_on_recording(start_rolling_revenue, spark, data_dir)
     return read_table(spark, output, ROLLING_REVENUE)

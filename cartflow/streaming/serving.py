@@ -133,7 +133,11 @@ def start_open_carts(
 
 
 def stream_live_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the export files per segment over two deliveries, with a restart in between."""
+    """Total the export files per segment over two deliveries, with a restart in between.
+
+    One row per segment that has carts, with ``none`` for scores outside all segments. Unlike the
+    report, this covers every file ever exported.
+    """
     folder = workspace(spark, "live-totals")
     files = recorded.export_files(spark, data_dir)
     for _ in deliver_in_halves(files, "modified_at", f"{folder}/arrivals"):
@@ -144,7 +148,11 @@ def stream_live_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_open_cart_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the table of carted but unbought products over two deliveries and a restart."""
+    """Keep the table of carted but unbought products over two deliveries and a restart.
+
+    One row per user and product whose newest cart event came after all their removals and purchases
+    of it, by event time and across sessions.
+    """
     folder = workspace(spark, "open-carts")
     topic = FolderTopic(f"{folder}/topic")
     for _ in deliver_in_halves(recorded.topic_messages(spark, data_dir), "appended_at", topic.path):

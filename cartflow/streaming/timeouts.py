@@ -117,5 +117,9 @@ def start_cart_timeouts(
 
 
 def stream_cart_timeout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the backlog's carted products that their user didn't buy within 30 minutes."""
+    """List the backlog's carted products that their user didn't buy within 30 minutes.
+
+    One row per cart message, once the topic's newest event is over 40 minutes past it. A purchase
+    in any session counts, and one purchase clears any number of carts.
+    """
     return read_table(spark, run_on_recording(start_cart_timeouts, spark, data_dir), TIMED_OUT)

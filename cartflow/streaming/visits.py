@@ -56,5 +56,9 @@ def start_visit_detector(
 
 
 def stream_visit_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the backlog's visits that ended in 30 minutes of silence with nothing bought."""
+    """Report the backlog's visits that ended in 30 minutes of silence with nothing bought.
+
+    One row per user and visit with a cart event, whatever its sessions, valued at exact prices. A
+    visit is reported ten minutes after its silence has run out, to allow for late events.
+    """
     return read_table(spark, run_on_recording(start_visit_detector, spark, data_dir), VISITS)

@@ -164,7 +164,8 @@ def _export_file(dice: Random, number: int) -> dict:
 
     carts = [_scored_cart(dice) for _ in range(dice.choice([0, 1, 5, 12]))]
     lines = [_csv_line(header), *[_csv_line([cell(c.get(n)) for n in header]) for c in carts]]
-    endings = [[], [], [""], [""], ["", lines[-1]], ["2025-02-03 00:05:00,7"], ['x,"cut'], ["," * 9]]
+    damaged = [["2025-02-03 00:05:00,7"], ['x,"cut'], ["," * 9]]
+    endings = [[], [], [""], [""], ["", lines[-1]], *damaged]
     text = dice.choice(["\n", "\r\n"]).join(lines + dice.choice(endings))
     return {
         "file_name": f"part {number}.csv",

@@ -1,7 +1,5 @@
 """What counts as an abandoned cart, and what it scores."""
 
-from itertools import product
-
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -112,7 +110,9 @@ def test_every_combination_of_the_scores_terms(spark):
         (1e9, 7): (90, 99, 80),
     }
     expected = [
-        (*cart, (4, 5, 21)[band], by_views[cart][band]) for cart, band in product(by_views, range(3))
+        (*cart, view_count, score)
+        for cart, scores in by_views.items()
+        for view_count, score in zip((4, 5, 21), scores)
     ]
     layout = "total_cart_value double, cart_count bigint, view_count bigint"
     features = small_table(spark, [row[:3] for row in expected], layout)

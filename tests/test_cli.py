@@ -1,10 +1,13 @@
 """The jobs as an operator runs them, from click files to the report."""
 
 import json
+from pathlib import Path
 
 import pytest
 
+from cartflow.catalog import all_queries, purpose
 from cartflow.cli import main
+from cartflow.commands import COMMANDS
 from cartflow.schemas import ABANDONED_EXPORT, SCORED_EXPORT
 from cartflow.sources.outputs import read_csv
 from cartflow.streaming.flow import live_scoring_with_report
@@ -96,10 +99,22 @@ def test_a_missing_input_is_a_message_and_a_failure(run, capsys):
 def test_queries_can_be_listed_run_and_saved(spark, tmp_path, run, odd_dir, capsys):
     assert run("queries") == 0
     assert "kpi_rollup" in capsys.readouterr().out
+    assert run("queries --name kpi_rollup") == 0
+    assert "Weeks start on Monday" in capsys.readouterr().out
     assert run(f"query --name kpi_rollup --data {odd_dir} --output @results") == 0
     assert_same(spark.read.parquet(f"{tmp_path}/results/kpi_rollup"), stated(odd_dir, "kpi_rollup"))
 
 
+def test_every_query_and_command_is_documented():
+    root = Path(__file__).parent.parent
+    index = (root / "docs/queries.md").read_text(encoding="utf-8")
+    readme = (root / "README.md").read_text(encoding="utf-8")
+    for name, query in all_queries().items():
+        assert f"`{name}`" in index and purpose(query) in index
+    for name in COMMANDS:
+        assert f"`{name}`" in readme
+
+
 def test_the_live_report_grows_to_the_totals_of_a_single_run(spark, odd_dir):
     refreshes = records_of(live_scoring_with_report(spark, odd_dir))
     refreshes.sort(key=lambda row: row["refresh_no"])

@@ -53,7 +53,8 @@ def test_copies_of_one_row_do_not_meet_in_one_task(cramped_spark):
 def test_a_full_join_gives_its_key_once(spark):
     left = small_table(spark, [(None, 1), ("a", 2)], "key string, old int")
     right = small_table(spark, [(None, 3), ("", 4)], "key string, new int")
-    assert_rows(join_on(left, right, ["key"], "full"), [(None, 1, 3), ("a", 2, None), ("", None, 4)])
+    joined = join_on(left, right, ["key"], "full")
+    assert_rows(joined, [(None, 1, 3), ("a", 2, None), ("", None, 4)])
 
 
 def test_a_lookup_cannot_keep_unmatched_table_rows(spark):

@@ -45,7 +45,8 @@ def test_preceding_rows_are_combined_across_blocks(spark, combine, plainly):
 
 def test_trailing_frames_reach_over_gaps_and_blocks(spark):
     hours = Random(2).sample(range(120), 50)
-    series = small_table(spark, [(FIRST_DAY + timedelta(hours=h), h) for h in hours], "at timestamp, hour int")
+    rows = [(FIRST_DAY + timedelta(hours=hour), hour) for hour in hours]
+    series = small_table(spark, rows, "at timestamp, hour int")
     reach = 10 * 3600
 
     def trailing_sum(past):
@@ -57,10 +58,8 @@ def test_trailing_frames_reach_over_gaps_and_blocks(spark):
 
 def test_successive_events_are_paired_across_slices(spark):
     dice = Random(3)
-    rows = [
-        (dice.choice("aaab"), FIRST_DAY + timedelta(minutes=5 * dice.randrange(40)), dice.choice("xyz"))
-        for _ in range(150)
-    ]
+    times = [FIRST_DAY + timedelta(minutes=5 * step) for step in range(40)]
+    rows = [(dice.choice("aaab"), dice.choice(times), dice.choice("xyz")) for _ in range(150)]
     steps = sorted(set(rows))
     expected = [
         (*step, *(following[1:] if following and following[0] == step[0] else (None, None)))
