@@ -23,10 +23,11 @@ from cartflow.sources.topic import Topic
 from cartflow.streaming.runner import AVAILABLE_NOW, Trigger, append_table, wait_for
 from cartflow.streaming.scorer import SCORER_TRIGGER, scored_windows
 
-_CART = "user_session string, total_cart_value double, propensity_score int"
-_CANDIDATES = f"user_id string, start_second bigint, {_CART}"
-_LAST_ALERT = "start_second bigint, alert_no int"
-ALERTS = f"user_id string, window_start timestamp, {_CART}, alert_no int"
+_CANDIDATES = (
+    "user_id string, window_start timestamp, user_session string, total_cart_value double, "
+    "propensity_score int"
+)
+ALERTS = f"{_CANDIDATES}, alert_no int"
 
 
 def best_vip_per_window(scored: DataFrame) -> DataFrame:
@@ -42,7 +43,7 @@ def best_vip_per_window(scored: DataFrame) -> DataFrame:
     return (
         candidates.groupBy("window", "user_id")
         .agg(*[preferred[name].alias(name) for name in shown])
-        .select("user_id", F.unix_seconds("window.start").alias("start_second"), *shown)
+        .select("user_id", F.col("window.start").alias("window_start"), *shown)
     )
 
 
@@ -57,20 +58,29 @@ def throttled(candidates: DataFrame, pause_seconds: int) -> DataFrame:
         user: tuple, parts: Iterable[pd.DataFrame], last_alert: GroupState
     ) -> Iterator[pd.DataFrame]:
         last_start, count = last_alert.getOption or (None, 0)
-        carts = pd.concat(parts).sort_values("start_second")
         raised = []
-        for position, start in enumerate(carts["start_second"].tolist()):
+        for start, cart in sorted(row for part in parts for row in zip(part.start, part.cart)):
             if last_start is None or start - last_start >= pause_seconds:
-                last_start = start
-                raised.append(position)
-        last_alert.update((last_start, count + len(raised)))
-        yield carts.iloc[raised].assign(alert_no=range(count + 1, count + len(raised) + 1))
-
-    alerts = candidates.groupBy("user_id").applyInPandasWithState(
-        decide, f"{_CANDIDATES}, alert_no int", _LAST_ALERT, "append", GroupStateTimeout.NoTimeout
+                last_start, count = start, count + 1
+                raised.append((cart, count))
+        last_alert.update((last_start, count))
+        if raised:
+            yield pd.DataFrame(raised, columns=["cart", "alert_no"])
+
+    # Handing a group to Python costs time for every column, so each cart travels as one text.
+    packed = candidates.select(
+        "user_id",
+        F.unix_seconds("window_start").alias("start"),
+        F.to_json(F.struct("*")).alias("cart"),
+    )
+    alerts = packed.groupBy("user_id").applyInPandasWithState(
+        decide,
+        outputStructType="cart string, alert_no int",
+        stateStructType="start bigint, alert_no int",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
     )
-    dated = alerts.withColumn("start_second", F.timestamp_seconds("start_second"))
-    return dated.withColumnRenamed("start_second", "window_start")
+    return alerts.withColumn("cart", F.from_json("cart", _CANDIDATES)).select("cart.*", "alert_no")
 
 
 def start_vip_alerts(
