@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cartflow.functions.fields import ColumnOrName, column
 from cartflow.functions.scoring import is_hot, is_vip
-from cartflow.rules import VIP, VipRule
+from cartflow.rules import SEGMENTS, VIP, Segments, VipRule
 
 # Far below a cent, yet above the noise that the order of floating-point additions leaves.
 _SUM_PLACES = 6
@@ -26,11 +26,11 @@ def count_sum(count: ColumnOrName, where: Column | None = None) -> Column:
     return F.coalesce(F.sum(count if where is None else F.when(where, column(count))), F.lit(0))
 
 
-def revenue_measures() -> list[Column]:
+def revenue_measures(segments: Segments = SEGMENTS) -> list[Column]:
     """``revenue_at_risk`` and ``recoverable_revenue`` over scored carts."""
     return [
         money_sum().alias("revenue_at_risk"),
-        money_sum(where=is_hot()).alias("recoverable_revenue"),
+        money_sum(where=is_hot(segments=segments)).alias("recoverable_revenue"),
     ]
 
 

@@ -83,7 +83,7 @@ def effect_of_caps(lines: DataFrame, caps: Sequence[int]) -> DataFrame:
 
 
 def ingest_clicks_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest all recorded click files, and show each message as a consumer would get it.
+    """Ingest all recorded click files, and show each message as it comes back from the topic.
 
     One row per message, with the shop's fields as untouched text and the number of keys that it
     carries. A field that its file or line lacked is null.
@@ -92,9 +92,9 @@ def ingest_clicks_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = FolderTopic(f"{folder}/{DEFAULT_TOPIC}")
     restore_click_files(recorded.click_lines(spark, data_dir), f"{folder}/clicks")
     ingest(spark, f"{folder}/clicks", topic, row_cap=None)
-    key_count = F.size(F.json_object_keys(F.col("payload").cast("string")))
-    messages = decode_messages(topic.read(spark), CLICK_FIELDS)
-    return messages.select(*CLICK_FIELDS, key_count.alias("key_count"))
+    as_map = F.from_json(F.col("payload").cast("string"), "map<string, string>")
+    messages = topic.read(spark).select(as_map.alias("fields"))
+    return messages.select(*click_files.field_columns(), F.size("fields").alias("key_count"))
 
 
 def republish_click_history(spark: SparkSession, data_dir: str) -> DataFrame:

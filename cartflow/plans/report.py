@@ -32,12 +32,18 @@ def _latency(now: datetime | None) -> Column:
     return F.when(age < 0, 0.0).otherwise(age).alias("latency_seconds")
 
 
-def headline(scored: DataFrame, now: datetime | None = None) -> DataFrame:
+def headline(
+    scored: DataFrame,
+    now: datetime | None = None,
+    segments: Segments = SEGMENTS,
+    vip: VipRule = VIP,
+) -> DataFrame:
     """One row of totals. Its latency is the age of the newest row at ``now``, and at least 0."""
-    at_risk, recoverable = revenue_measures()
-    sizes = [F.count_if(segment() == label).alias(f"{label}_carts") for label in SEGMENTS.labels]
+    at_risk, recoverable = revenue_measures(segments)
+    label_of = segment(segments=segments)
+    sizes = [F.count_if(label_of == label).alias(f"{label}_carts") for label in segments.labels]
     carts = F.count("*").alias("abandoned_carts")
-    return scored.agg(carts, at_risk, *sizes, recoverable, *vip_measures(), _latency(now))
+    return scored.agg(carts, at_risk, *sizes, recoverable, *vip_measures(vip), _latency(now))
 
 
 def segment_shares(scored: DataFrame, segments: Segments = SEGMENTS) -> DataFrame:
@@ -66,10 +72,10 @@ def segment_totals(scored: DataFrame) -> DataFrame:
     )
 
 
-def scatter_points(scored: DataFrame) -> DataFrame:
+def scatter_points(scored: DataFrame, segments: Segments = SEGMENTS) -> DataFrame:
     """Every cart as a point of the views-against-value chart."""
     shown = ("user_id", "view_count", "total_cart_value", "propensity_score", "cart_count")
-    return scored.select(*shown, segment().alias("segment"))
+    return scored.select(*shown, segment(segments=segments).alias("segment"))
 
 
 def scatter_grid(scored: DataFrame, value_step: int = 100) -> DataFrame:
@@ -142,6 +148,8 @@ def refresh_report(
     output: str,
     file_count: int | None = SNAPSHOT_FILES,
     now: datetime | None = None,
+    segments: Segments = SEGMENTS,
+    vip: VipRule = VIP,
 ) -> dict[str, DataFrame]:
     """Replace the report tables in ``output`` from the newest export files, or from all for None.
 
@@ -150,11 +158,11 @@ def refresh_report(
     """
     snapshot = replace_table(read_exports(spark, export_folder, file_count), output, "snapshot")
     tables = {
-        "headline": partial(headline, now=now),
-        "segment_distribution": segment_shares,
-        "engagement_points": scatter_points,
+        "headline": partial(headline, now=now, segments=segments, vip=vip),
+        "segment_distribution": partial(segment_shares, segments=segments),
+        "engagement_points": partial(scatter_points, segments=segments),
         "throughput": rows_by_second,
-        "vip_ranking": ranked_vips,
+        "vip_ranking": partial(ranked_vips, rule=vip),
         "value_histogram": value_histogram,
     }
 

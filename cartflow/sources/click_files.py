@@ -24,8 +24,7 @@ def read_click_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def read_clicks(spark: SparkSession, path: str, fields: Sequence[str] = CLICK_FIELDS) -> DataFrame:
     """Click files as a table of text columns; a field that a file lacks is null."""
-    clicks = with_fields(records(read_click_lines(spark, path)))
-    return clicks.select(*[F.col("fields")[name].alias(name) for name in fields])
+    return with_fields(records(read_click_lines(spark, path))).select(*field_columns(fields))
 
 
 def with_headers(lines: DataFrame) -> DataFrame:
@@ -66,6 +65,11 @@ def with_fields(click_records: DataFrame) -> DataFrame:
     return split.withColumn("fields", F.map_from_arrays("names", values)).drop("cells")
 
 
+def field_columns(names: Sequence[str] = CLICK_FIELDS) -> list[Column]:
+    """The named entries of ``fields`` as columns."""
+    return [F.col("fields")[name].alias(name) for name in names]
+
+
 def within_caps(click_records: DataFrame, caps: Sequence[int]) -> dict[int, Column]:
     """For each cap, whether a record is among the first that many by file name and line.
 

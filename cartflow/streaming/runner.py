@@ -58,12 +58,18 @@ def batch_name(batch: DataFrame, batch_id: int) -> str:
     return f"{stream_id}-{batch_id}"
 
 
-def staged(batch: DataFrame, measure: Column, checkpoint: str) -> tuple[DataFrame, Any]:
-    """A batch saved beside its checkpoint in place of the last one, and an aggregate of it.
+def staged(
+    batch: DataFrame, measure: Column, checkpoint: str, keep: Column | None = None
+) -> tuple[DataFrame, Any]:
+    """A batch's rows to ``keep``, saved beside its checkpoint, and an aggregate of all its rows.
 
     Every read of the batch itself would decode its messages, and commit its state, once more.
     """
-    return saved_and_measured(batch, measure, lambda rows: replace_table(rows, checkpoint, "batch"))
+
+    def save(rows: DataFrame) -> DataFrame:
+        return replace_table(rows if keep is None else rows.where(keep), checkpoint, "batch")
+
+    return saved_and_measured(batch, measure, save)
 
 
 def wait_for(*queries: StreamingQuery) -> None:

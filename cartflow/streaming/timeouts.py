@@ -52,7 +52,8 @@ class CartTimeouts:
         earlier = self.carried.left_for(spark, batch_id)
         (earlier_clock,) = earlier.agg(F.max("at")).first()
         together = earlier.unionByName(self._arrivals(events, earlier_clock))
-        known, clock = staged(together, F.max("at"), self.carried.checkpoint)
+        used = is_type(CART, PURCHASE)
+        known, clock = staged(together, F.max("at"), self.carried.checkpoint, keep=used)
         purchases = self._outermost(known.where(is_type(PURCHASE)))
         unmatched = self._unmatched(known.where(is_type(CART)), purchases)
         expired = self._has_expired(F.col("at"), clock)

@@ -29,6 +29,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            # The tests run thousands of tiny tasks, which start faster with these two.
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),

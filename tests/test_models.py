@@ -12,6 +12,7 @@ import pytest
 from cartflow.catalog import all_queries
 from cartflow.models import automation, clusters, forecast, propensity, recommendations
 from cartflow.models.score_weights import ScoreWeights, fit_score_weights
+from cartflow.operators.groups import small_table
 from cartflow.schemas import CART_KEY
 from cartflow.sources import recorded
 from cartflow.streaming.enrichment import stream_model_scoring
@@ -149,6 +150,35 @@ def test_recommendations_are_new_complete_and_better_than_bestsellers(spark, req
     assert hits > plain_hits or len(abandoners) < 1000
 
 
+def test_the_shelf_search_finds_what_rating_the_whole_catalogue_would(cramped_spark):
+    dice = Random(4)
+    catalogue = {str(number): str(number % 5) for number in range(400)}
+    demand = [1 / (1 + place) for place in range(len(catalogue))]
+    known = {
+        str(user): set(dice.choices(list(catalogue), demand, k=dice.choice([1, 5, 60])))
+        for user in range(80)
+    }
+    known |= {"guest": set(dice.sample(list(catalogue), 350)), "stranger": set()}
+    users_of = Counter(product for products in known.values() for product in products)
+    shelf_users = Counter(catalogue[product] for product in users_of.elements())
+
+    def best(products: set[str]) -> list[str]:
+        familiar = Counter(catalogue[product] for product in products)
+        common = 20 / users_of.total()
+        pull = {shelf: familiar[shelf] / shelf_users[shelf] + common for shelf in shelf_users}
+        appeal = {new: pull[catalogue[new]] * users_of[new] for new in users_of.keys() - products}
+        return sorted(appeal, key=lambda product: (-appeal[product], product))[:10]
+
+    views = [
+        click("view", user=user, product=product, category_id=catalogue[product])
+        for user in known
+        for product in known[user]
+    ]
+    users = small_table(cramped_spark, [(user,) for user in known], "user_id string")
+    expected = [(user, *offer) for user in known for offer in enumerate(best(known[user]), 1)]
+    assert_rows(recommendations.recommend(events(cramped_spark, views), users), expected)
+
+
 def test_the_forecast_beats_the_mean_hour(spark, large_sample_dir):
     week = forecast.revenue_at_risk_forecast(spark, large_sample_dir).toArrow()
     hours = stated(large_sample_dir, "revenue_at_risk_trend")

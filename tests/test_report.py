@@ -7,11 +7,14 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from cartflow import Segments, VipRule
 from cartflow.plans import report
+from cartflow.plans.archive import read_export_folder
 from cartflow.schemas import SCORED_EXPORT
+from cartflow.sources import folders
 from cartflow.sources.exports import read_exports, union_exports
 from cartflow.sources.outputs import replace_csv
-from tests.compare import assert_rows, assert_same, records_of, rows_of
+from tests.compare import assert_rows, assert_same, records_of, rows_of, stated
 from tests.shop import EXPORT_HEADER, at, export_line, scored_cart, scored_carts, write_lines
 
 
@@ -96,6 +99,23 @@ def test_a_refresh_writes_every_table_and_a_rerun_replaces_them(spark, tmp_path)
     assert own_file.exists()
 
 
+def test_a_report_can_use_other_segments_and_another_vip_rule(spark, tmp_path):
+    write_lines(tmp_path / "exports/a.csv", EXPORT_HEADER, export_line(), export_line("bo", 7, 30))
+    halves = Segments(edges=(0, 35, 100), labels=("unlikely", "likely"))
+    tables = report.refresh_report(
+        spark, f"{tmp_path}/exports", str(tmp_path), segments=halves, vip=VipRule(50, 0)
+    )
+    totals = tables["headline"].select("likely_carts", "recoverable_revenue", "vip_carts")
+    assert_rows(totals, [(1, 100.0, 1)])
+    assert_rows(tables["segment_distribution"], [("unlikely", 1, 0.5), ("likely", 1, 0.5)])
+    assert users_in(tables["vip_ranking"]) == ["ann"]
+
+
+def test_recorded_exports_can_be_restored_where_no_disk_is_mounted(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(folders, "mounted_path", lambda spark, path: None)
+    assert_same(read_export_folder(spark, odd_dir), stated(odd_dir, "read_export_folder"))
+
+
 def test_latency_is_never_negative(spark):
     early = at("00:00").replace(tzinfo=UTC)
     (totals,) = records_of(report.headline(scored_carts(spark, [scored_cart()]), early))
