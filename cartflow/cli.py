@@ -7,6 +7,7 @@ import sys
 from argparse import SUPPRESS, ArgumentParser, ArgumentTypeError
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import partial
 from pathlib import Path
 
 from cartflow.catalog import all_queries, purpose
@@ -17,9 +18,9 @@ from cartflow.sources.topic import open_topic
 from cartflow.streaming.runner import AVAILABLE_NOW
 
 
-def _count(text: str) -> int:
-    if int(text) < 0:
-        raise ArgumentTypeError("it can't be negative")
+def _count(text: str, least: int = 0) -> int:
+    if not text.isdecimal() or int(text) < least:
+        raise ArgumentTypeError(f"it must be a whole number of at least {least}")
     return int(text)
 
 
@@ -45,7 +46,7 @@ _OPTIONS = {
     "health_log": {"help": "a folder that gets one row per batch"},
     "trigger": {"help": f"the time between batches, or {AVAILABLE_NOW} to catch up and stop"},
     "rules": {"type": _rules, "help": "a JSON file of changed scoring rules"},
-    "window_seconds": {"type": _count, "help": "the length of a cart's window"},
+    "window_seconds": {"type": partial(_count, least=1), "help": "the length of a cart's window"},
     "lateness_seconds": {"type": _count, "help": "how long to wait for late events"},
     "row_cap": {"type": _count, "help": "the most records to publish; 0 for all"},
     "files": {"type": _count, "help": "how many of the newest files to read; 0 for all"},

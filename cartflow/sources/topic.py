@@ -136,11 +136,13 @@ class FolderTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every message in the folder."""
+        self._require(spark)
         reader = spark.read.schema(MESSAGE)
         return self._dealt_out(reader.parquet(self.path, recursiveFileLookup=True))
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream; all that are there at the start form its first batch."""
+        self._require(spark)
         path = self.path
         if folders.is_file(spark, path):
             # A file stream refuses a single file, but accepts a pattern that matches only it.
@@ -153,6 +155,10 @@ class FolderTopic:
         """How many messages the folder holds beyond those read; only file footers are opened."""
         return self.read(spark).count() - messages_read
 
+    def _require(self, spark: SparkSession) -> None:
+        if not folders.exists(spark, self.path):
+            raise FileNotFoundError(f"there is no topic at {self.path}")
+
     def _dealt_out(self, messages: DataFrame) -> DataFrame:
         if self.partitions is None:
             return messages

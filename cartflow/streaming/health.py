@@ -1,5 +1,6 @@
 """A log of the scorer's vital signs, one row per batch, for alerting."""
 
+import time
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from cartflow.sources.outputs import read_table
 from cartflow.sources.replay import deliver_daily
 from cartflow.sources.scratch import workspace
 from cartflow.sources.topic import FolderTopic, Topic
-from cartflow.streaming.runner import catch_up
+from cartflow.streaming.runner import catch_up, has_ended
 from cartflow.streaming.scorer import EXPORTED_METRIC, start_scorer
 
 HEALTH = layout(
@@ -59,6 +60,9 @@ class HealthLog:
 
     def record(self, scorer: StreamingQuery) -> None:
         """Log the batches that the scorer has finished since the last call."""
+        latest = scorer.lastProgress
+        if latest is None or latest.batchId <= self._last_batch:
+            return
         entries = [
             self._entry(progress)
             for progress in scorer.recentProgress
@@ -68,11 +72,12 @@ class HealthLog:
             rows = [[entry[name] for name in HEALTH.names] for entry in entries]
             small_table(self._spark, rows, HEALTH).write.mode("append").parquet(self._path)
 
-    def follow(self, scorer: StreamingQuery, every_seconds: float = 5) -> None:
+    def follow(self, scorer: StreamingQuery, every_seconds: float = 1) -> None:
         """Keep logging until the scorer ends."""
         try:
-            while not scorer.awaitTermination(every_seconds):
+            while not has_ended(scorer):
                 self.record(scorer)
+                time.sleep(every_seconds)
         finally:
             self.record(scorer)
 

@@ -1,5 +1,6 @@
 """Starting checkpointed streams, and running them over a recording."""
 
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -17,6 +18,8 @@ AVAILABLE_NOW = "available-now"
 
 Trigger = str | None
 
+_POLL_SECONDS = 0.05
+
 
 def _start(writer: DataStreamWriter, checkpoint: str, trigger: Trigger) -> StreamingQuery:
     if trigger == AVAILABLE_NOW:
@@ -72,12 +75,22 @@ def staged(
     return saved_and_measured(batch, measure, save)
 
 
+def has_ended(query: StreamingQuery) -> bool:
+    """Whether a stream is over; raises its error if it failed.
+
+    Polling this, unlike waiting inside the JVM, lets an interrupt stop the streams in good order.
+    """
+    if query.isActive:
+        return False
+    query.awaitTermination()
+    return True
+
+
 def wait_for(*queries: StreamingQuery) -> None:
     """Wait until all streams have ended. If one fails, the others are stopped."""
     try:
-        running = list(queries)
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+        while sum(map(has_ended, queries)) < len(queries):
+            time.sleep(_POLL_SECONDS)
     finally:
         for query in queries:
             query.stop()

@@ -94,6 +94,8 @@ def test_a_backfill_also_gives_the_windows_that_a_stream_leaves_open(spark, tmp_
 def test_a_missing_input_is_a_message_and_a_failure(run, capsys):
     assert run("ingest --clicks @nowhere --topic @topic") == 1
     assert "no click files" in capsys.readouterr().err
+    assert run("detect --topic @nowhere --output @out --checkpoint @state") == 1
+    assert "no topic" in capsys.readouterr().err
 
 
 def test_queries_can_be_listed_run_and_saved(spark, tmp_path, run, odd_dir, capsys):

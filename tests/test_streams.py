@@ -4,6 +4,7 @@ from datetime import UTC
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from cartflow.models.score_weights import ScoreWeights
 from cartflow.schemas import ABANDONED_EXPORT, SCORED_EXPORT
@@ -21,7 +22,7 @@ from cartflow.streaming import (
 )
 from cartflow.streaming.health import HealthLog, stream_health_log
 from cartflow.streaming.repair import ScorerDrill
-from cartflow.streaming.runner import AVAILABLE_NOW, wait_for
+from cartflow.streaming.runner import AVAILABLE_NOW, for_each_batch, wait_for
 from tests.compare import assert_rows, assert_same, records_of, run_sql, stated
 from tests.shop import EXPORT_HEADER, at, click, events, export_line, state_rows, write_lines
 
@@ -58,6 +59,18 @@ def test_closed_windows_leave_the_state(rig, start):
     assert state_rows(rig.run(start, *carts, tick("00:15"))) == 1
 
 
+def test_a_failing_stream_stops_the_others(spark, rig):
+    def fail(batch, batch_id):
+        raise OSError("disk full")
+
+    rig.send(click("cart"))
+    healthy = detector.start_detector(spark, rig.topic, rig.output, f"{rig.checkpoint}/one")
+    failing = for_each_batch(rig.topic.stream(spark), fail, f"{rig.checkpoint}/two", None)
+    with pytest.raises(StreamingQueryException, match="disk full"):
+        wait_for(healthy, failing)
+    assert not healthy.isActive
+
+
 def test_the_scorer_streams_what_its_statement_says(spark, odd_dir):
     exported = scorer.score_abandoned_stream(spark, odd_dir)
     assert_same(exported.drop("processed_at"), stated(odd_dir, "scored_backlog"))
