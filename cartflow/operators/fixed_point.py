@@ -2,39 +2,47 @@
 
 Each multiplication by A is one join and one aggregation. A sweep makes several of them and then
 takes the mix of its iterates that leaves the least residual (reduced-rank extrapolation), which
-needs about half the multiplications of plain iteration. Long thin chains defeat any such method, so
-whenever a sweep stalls, short equations are substituted into those that use them. That halves every
-chain.
+needs about half the multiplications of plain iteration. Long chains defeat any such method, so
+whenever a sweep is slow, the equations are rewritten to skip over them.
 """
 
 import math
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import pairwise
 from typing import Self
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartflow.operators.joins import Salting, lookup
+from cartflow.operators.joins import Salting
+from cartflow.operators.shortcuts import with_shortcuts
 from cartflow.session import session_with, shuffle_partitions
 from cartflow.sources.scratch import checkpointed, saved_and_measured, stored
 
-_STEPS_PER_SWEEP = 12
+_STEPS_PER_SWEEP = 16
 _STEPS = [f"step_{number}" for number in range(_STEPS_PER_SWEEP + 1)]
+_CHANGES = [f"({after} - {before})" for before, after in pairwise(_STEPS)]
 _MAX_SWEEPS = 500
-_STALLED_ABOVE = 0.4
-_DIED_OUT = 1e-100
-_SHORT_EQUATION_TERMS = 4
 _TERMS_PER_TASK = 50_000
 
+# The share of the residual that a sweep leaves: usually less than a hundredth.
+_SLOW_ABOVE = 0.2
+_STALLED_ABOVE = 0.9
 
-def solve_fixed_point(terms: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+
+def solve_fixed_point(
+    terms: DataFrame, places: DataFrame | None = None, tolerance: float = 1e-9
+) -> DataFrame:
     """The ``value`` of each ``node``, to a tolerance that is relative for values above 1.
 
     A row of ``terms`` adds ``weight`` times the value of ``source`` to the value of ``node``, or
-    just ``weight`` if ``source`` is null. Weights aren't negative, and repeated substitution must
-    converge. A node that no constant reaches has the value 0 and may be left out.
+    just ``weight`` if ``source`` is null. Nodes are texts, weights aren't negative, and repeated
+    substitution must converge. A node that no constant reaches has the value 0 and may be left out.
+
+    Where there can be long chains, ``places`` gives each ``node`` a ``place`` by which the links of
+    a chain sort close together. It is only computed if it turns out to be needed.
     """
     spark = terms.sparkSession
     # Adaptive planning would run every step as a job of its own and forget the partitioning.
@@ -44,10 +52,10 @@ def solve_fixed_point(terms: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     )
     tasks = min(shuffle_partitions(spark), 2 + count // _TERMS_PER_TASK)
     solver.conf.set("spark.sql.shuffle.partitions", tasks)
-    return stored(_converged(terms, tolerance).select("node", "value"), read_by=spark)
+    return stored(_converged(terms, places, tolerance).select("node", "value"), read_by=spark)
 
 
-def _converged(terms: DataFrame, tolerance: float) -> DataFrame:
+def _converged(terms: DataFrame, places: DataFrame | None, tolerance: float) -> DataFrame:
     matrix = _Matrix.of(terms)
     state = _start(terms)
     # How far a residual can move the values. Where walks circle for long, a tiny one still matters.
@@ -55,22 +63,19 @@ def _converged(terms: DataFrame, tolerance: float) -> DataFrame:
     try:
         for _ in range(_MAX_SWEEPS):
             steps = matrix.sweep(state)
-            products = _inner_products(steps)
-            if products[-1, -1] < _DIED_OUT:
-                return _advanced(steps, _plain_mix())
-            mix, left = _best_mix(products)
-            taken = _taken_in(mix)
-            leverage = max(leverage, math.sqrt(abs(taken @ products @ taken) / products[0, 0]))
-            if left * leverage <= tolerance:
-                return _advanced(steps, mix)
-            if left <= _STALLED_ABOVE * math.sqrt(products[0, 0]):
-                state = _advanced(steps, mix)
-                continue
-            state = _advanced(steps, _plain_mix())
-            terms = stored(_shortened(_with_constants(terms, state)))
-            matrix.release()
-            matrix = _Matrix.of(terms)
-            state = _start(terms, state.select("node", "value"))
+            mix = _Mix.best_of(steps)
+            leverage = max(leverage, mix.leverage)
+            if mix.residual * leverage <= tolerance:
+                return _advanced(steps, mix.extras)
+            # Mixing can get stuck for good, whereas plain iteration always moves on.
+            is_stalled = mix.share_left > _STALLED_ABOVE
+            state = _advanced(steps, np.zeros(_STEPS_PER_SWEEP) if is_stalled else mix.extras)
+            if places is not None and mix.share_left > _SLOW_ABOVE:
+                places = stored(places)
+                terms = stored(with_shortcuts(_with_constants(terms, state), places))
+                matrix.release()
+                matrix = _Matrix.of(terms)
+                state = _start(terms, state.select("node", "value"))
     finally:
         matrix.release()
     raise ArithmeticError(f"the equations did not converge in {_MAX_SWEEPS} sweeps")
@@ -119,64 +124,67 @@ def _start(terms: DataFrame, values: DataFrame | None = None) -> DataFrame:
     return state if values is None else state.union(values.withColumn("residual", F.lit(0.0)))
 
 
-def _inner_products(steps: DataFrame) -> np.ndarray:
-    """The inner products of a sweep's residuals, each relative to its node's value if above 1."""
-    size = f"greatest(1D, value + {' + '.join(_STEPS)})"
-    relative = steps.selectExpr(*[f"{step} / {size} AS {step}" for step in _STEPS])
-    upper = np.triu_indices(len(_STEPS))
-    sums = [f"sum({_STEPS[row]} * {_STEPS[other]})" for row, other in zip(*upper)]
-    totals = [total or 0.0 for total in relative.selectExpr(*sums).first()]
-    products = np.zeros((len(_STEPS), len(_STEPS)))
-    products[upper] = products.T[upper] = totals
-    return products
-
+@dataclass(frozen=True, eq=False)
+class _Mix:
+    """How much more than once to add each of a sweep's residuals to the values, and the effect."""
 
-def _plain_mix() -> np.ndarray:
-    return np.eye(len(_STEPS))[-1]
+    extras: np.ndarray
+    residual: float
+    share_left: float
+    leverage: float
 
+    @classmethod
+    def best_of(cls, steps: DataFrame) -> Self:
+        """The least-squares mix. Adding a residual once more also repeats its step's change."""
+        products = _inner_products(steps)
+        lengths = np.sqrt(products.diagonal())
+        if not lengths[-1]:
+            return cls(np.zeros(_STEPS_PER_SWEEP), residual=0.0, share_left=0.0, leverage=0.0)
+        lengths[lengths == 0] = 1.0
+        # The ridge keeps nearly parallel changes from getting huge shares of opposite sign.
+        cosines = products / lengths / lengths[:, None] + 1e-13 * np.eye(len(lengths))
+        scaled = np.linalg.solve(cosines, np.eye(len(lengths))[-1])
+        extras = (scaled / scaled[-1] * lengths[-1] / lengths)[:-1]
+        residual = lengths[-1] / math.sqrt(abs(scaled[-1]))
+
+        def length_of(amounts: np.ndarray) -> float:
+            # Each residual is the last one less all the changes from its own step on.
+            combination = np.append(-amounts.cumsum(), amounts.sum())
+            return math.sqrt(abs(combination @ products @ combination))
+
+        first = length_of(np.eye(_STEPS_PER_SWEEP)[0])
+        return cls(extras, residual, residual / first, length_of(1 + extras) / first)
 
-def _best_mix(products: np.ndarray) -> tuple[np.ndarray, float]:
-    """The shares, adding up to 1, whose mixed residual is shortest, and a bound on its length."""
-    lengths = np.sqrt(products.diagonal())
-    # The ridge keeps nearly parallel residuals from being mixed with huge shares of opposite sign.
-    cosines = products / np.outer(lengths, lengths) + 1e-13 * np.eye(len(lengths))
-    shares = np.linalg.solve(cosines, 1 / lengths) / lengths
-    return shares / shares.sum(), abs(shares.sum()) ** -0.5
 
+def _inner_products(steps: DataFrame) -> np.ndarray:
+    """The inner products of a sweep's changes and its last residual.
 
-def _taken_in(mix: np.ndarray) -> np.ndarray:
-    """How much of each residual a mix adds to the values. Iterate n has taken in the first n."""
-    return 1 - mix.cumsum()
+    Changes tell a slowly fading residual from a constant one long after the residuals themselves
+    look alike. Each node counts relative to its value, if that is above 1.
+    """
+    size = f"greatest(1D, value + {' + '.join(_STEPS)})"
+    vectors = [f"{vector} / {size} AS v{at}" for at, vector in enumerate([*_CHANGES, _STEPS[-1]])]
+    upper = np.triu_indices(len(vectors))
+    sums = [f"coalesce(sum(v{one} * v{other}), 0D)" for one, other in zip(*upper)]
+    products = np.zeros((len(vectors), len(vectors)))
+    products[upper] = products.T[upper] = list(steps.selectExpr(*vectors).selectExpr(*sums).first())
+    return products
 
 
-def _advanced(steps: DataFrame, mix: np.ndarray) -> DataFrame:
-    """The state at a mix of the sweep's iterates."""
+def _advanced(steps: DataFrame, extras: np.ndarray) -> DataFrame:
+    """The state after a sweep and these extras; without any, that of plain iteration."""
 
-    def combination(shares: np.ndarray) -> str:
-        return " + ".join(f"{step} * {share:.17e}D" for step, share in zip(_STEPS, shares))
+    def combination(vectors: list[str], amounts: np.ndarray) -> str:
+        return " + ".join(f"{vector} * {amount:.17e}D" for vector, amount in zip(vectors, amounts))
 
-    value = f"value + {combination(_taken_in(mix))} AS value"
-    return steps.selectExpr("node", value, f"{combination(mix)} AS residual")
+    return steps.selectExpr(
+        "node",
+        f"value + {combination(_STEPS[:-1], 1 + extras)} AS value",
+        f"{_STEPS[-1]} + {combination(_CHANGES, extras)} AS residual",
+    )
 
 
 def _with_constants(terms: DataFrame, state: DataFrame) -> DataFrame:
     """The equations for what the state's values still lack."""
     constants = state.select("node", F.col("residual").alias("weight"))
     return terms.where(F.col("source").isNotNull()).unionByName(constants, allowMissingColumns=True)
-
-
-def _shortened(terms: DataFrame) -> DataFrame:
-    """Equations with the same solution that skip over short ones and don't use themselves."""
-    lengths = terms.groupBy("node").agg(F.count("source").alias("length"))
-    long_ones = lengths.where(F.col("length") > _SHORT_EQUATION_TERMS).select("node")
-    short = lookup(terms, long_ones, ["node"], "anti").toDF("source", "onward", "factor")
-    source = F.when(F.col("factor").isNull(), F.col("source")).otherwise(F.col("onward"))
-    weight = F.sum(F.col("weight") * F.coalesce("factor", F.lit(1.0))).alias("weight")
-    merged = stored(
-        lookup(terms, short, ["source"]).groupBy("node", source.alias("source")).agg(weight)
-    )
-    is_loop = F.col("node").eqNullSafe(F.col("source"))
-    loops = merged.where(is_loop).select("node", F.col("weight").alias("loop"))
-    rescaled = F.col("weight") / (1 - F.coalesce("loop", F.lit(0.0)))
-    others = lookup(merged.where(~is_loop), loops, ["node"])
-    return others.select("node", "source", rescaled.alias("weight"))

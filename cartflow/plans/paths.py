@@ -51,22 +51,27 @@ def _state(step: Column) -> Column:
     return F.concat(step["kind"].cast("string"), step["product_id"])
 
 
-def purchase_chances(events: DataFrame) -> DataFrame:
-    """Per product and event type: the chance that a walk along observed moves ends in a purchase.
-
-    Each session counts up to its first purchase. The chances are the absorption probabilities of
-    the Markov chain that those moves form.
-    """
+def _steps_until_purchase(events: DataFrame) -> DataFrame:
+    """Each session's steps up to its first purchase, with their ``kind`` and if it ``buys``."""
     used = events.where(non_empty("user_session", "product_id"))
     purchases = used.where(is_type(PURCHASE))
     ends = purchases.groupBy("user_session").agg(F.min("event_ts").alias("bought_at"))
     kind = F.array_position(F.lit(list(_STEPS)), F.col("event_type")).alias("kind")
     steps = used.where(is_type(*_STEPS)).select("user_session", "event_ts", kind, "product_id")
-    paths = (
+    return (
         lookup(steps, ends, ["user_session"])
         .where(F.col("event_ts") <= F.coalesce("bought_at", "event_ts"))
         .withColumn("buys", F.col("bought_at").isNotNull())
     )
+
+
+def purchase_chances(events: DataFrame) -> DataFrame:
+    """Per product and event type: the chance that a walk along observed moves ends in a purchase.
+
+    Each session counts up to its first purchase. The chances are the absorption probabilities of
+    the Markov chain that those moves form.
+    """
+    paths = _steps_until_purchase(events)
     moves = stored(
         successive_pairs(paths, "user_session", ["kind", "product_id", "buys"])
         .groupBy(_state(F.col("this")).alias("node"), _state(F.col("next")).alias("source"))
@@ -75,9 +80,18 @@ def purchase_chances(events: DataFrame) -> DataFrame:
             F.count_if(F.col("next").isNotNull() | F.col("this.buys")).alias("not_failed"),
         )
     )
-    states = moves.groupBy("node").agg(F.sum("made").alias("moves"))
-    terms = lookup(moves.where(F.col("not_failed") > 0), states, ["node"], "inner")
-    chances = solve_fixed_point(terms.withColumn("weight", F.col("not_failed") / F.col("moves")))
+    # Staying in a state only puts off the outcome, so just the moves that leave it count.
+    leaves = ~F.col("node").eqNullSafe(F.col("source"))
+    states = moves.groupBy("node").agg(
+        F.sum("made").alias("moves"), count_sum("made", leaves).alias("leaving")
+    )
+    terms = lookup(moves.where(leaves & (F.col("not_failed") > 0)), states, ["node"], "inner")
+    # Only a long session can make a long chain, so states are placed where a session met them.
+    places = paths.groupBy(_state(F.struct("kind", "product_id")).alias("node")).agg(
+        F.min(F.struct("user_session", "event_ts")).alias("place")
+    )
+    weighted = terms.withColumn("weight", F.col("not_failed") / F.col("leaving"))
+    chances = solve_fixed_point(weighted, places)
     event_type = F.element_at(F.lit(list(_STEPS)), F.substring("node", 1, 1).cast("int"))
     return states.join(chances, "node", "left").select(
         F.substr("node", F.lit(2)).alias("product_id"),

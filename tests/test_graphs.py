@@ -64,23 +64,39 @@ def solved(terms: list[tuple]) -> dict:
 
 
 HARD_SYSTEMS = {
-    "a long chain": [(0, None, 1.0), *[(n + 1, n, 1.0) for n in range(150)]],
+    "a long chain": [(0, None, 1.0), *[(n + 1, n, 1.0) for n in range(1500)]],
     "a walk back and forth": [
         (0, None, 0.5),
-        *[(*ends, 0.5) for n in range(24) for ends in ((n, n + 1), (n + 1, n))],
+        *[(*ends, 0.5) for n in range(600) for ends in ((n, n + 1), (n + 1, n))],
     ],
     "a cycle that is rarely left": [(0, None, 1e-5), (0, 1, 1 - 2e-5), (1, 2, 1.0), (2, 0, 1.0)],
+    "a crowd that is rarely left": [
+        (0, None, 1 / 400),
+        *[(one, other, 1 / 200) for one in range(200) for other in range(200) if one or other],
+    ],
 }
 
 
 @pytest.mark.parametrize("name", HARD_SYSTEMS)
 def test_equations_that_defeat_plain_iteration(spark, name):
-    terms = HARD_SYSTEMS[name]
-    found = solve_fixed_point(small_table(spark, terms, "node int, source int, weight double"))
-    assert_rows(found, list(solved(terms).items()), tolerance=1e-8)
+    numbered = small_table(spark, HARD_SYSTEMS[name], "node int, source int, weight double")
+    terms = numbered.selectExpr("string(node) AS node", "string(source) AS source", "weight")
+    places = numbered.selectExpr("string(node) AS node", "node AS place").distinct()
+    expected = [(str(node), value) for node, value in solved(HARD_SYSTEMS[name]).items()]
+    assert_rows(solve_fixed_point(terms, places), expected, tolerance=1e-8)
     assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
 
 
+def test_a_session_that_creeps_through_the_catalogue_before_it_buys(spark):
+    kind = "if(id = 12000, 'purchase', 'view') AS event_type"
+    product = "string(id div 12 + pmod(xxhash64(id), 8)) AS product_id"
+    session = spark.range(12_001).selectExpr(
+        "'long' AS user_session", "timestamp_seconds(id) AS event_ts", kind, product
+    )
+    chances = paths.purchase_chances(session).selectExpr("sum(moves)", "min(purchase_probability)")
+    assert_rows(chances, [(12_000, 1.0)])
+
+
 def session_paths(data_dir: str) -> list[list[tuple[str, str]]]:
     """Each session's different events in order, as product and type."""
     sessions = defaultdict(set)
