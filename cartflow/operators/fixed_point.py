@@ -164,10 +164,12 @@ def _inner_products(steps: DataFrame) -> np.ndarray:
     """
     size = f"greatest(1D, value + {' + '.join(_STEPS)})"
     vectors = [f"{vector} / {size} AS v{at}" for at, vector in enumerate([*_CHANGES, _STEPS[-1]])]
-    upper = np.triu_indices(len(vectors))
-    sums = [f"coalesce(sum(v{one} * v{other}), 0D)" for one, other in zip(*upper)]
+    sums = [F.expr(f"sum(factor * v{at})") for at in range(len(vectors))]
+    factors = F.posexplode(F.array("*")).alias("row", "factor")
+    rows = steps.selectExpr(*vectors).select(factors, "*").groupBy("row").agg(*sums)
     products = np.zeros((len(vectors), len(vectors)))
-    products[upper] = products.T[upper] = list(steps.selectExpr(*vectors).selectExpr(*sums).first())
+    for row, *totals in rows.collect():
+        products[row] = totals
     return products
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartflow.functions.fields import is_type, non_empty, or_unknown
+from cartflow.functions.fields import ColumnOrName, is_type, non_empty, or_unknown
 from cartflow.functions.scoring import segment
 from cartflow.operators.ordered import top_per_group
 from cartflow.rules import CART, PURCHASE, VIEW
@@ -20,39 +20,43 @@ DAILY_SUMMARY = "cart_day date, carts bigint, users binary"
 # A theta sketch of 2**14 entries takes 128 KiB, is exact up to that many users and beyond them has
 # a standard error of 0.8%. Unlike a HyperLogLog sketch, its estimate doesn't depend on row order.
 _SKETCH_BITS = 14
+_SKETCHES_PER_MERGE = 1000
 
 # With twice the sample and this many more expected to contend, too few do less than once in 1e40.
 _SPARE_CONTENDERS = 200
 
 
-def _user_sketch() -> Column:
-    return F.theta_sketch_agg("user_id", _SKETCH_BITS)
+def _partial_sketches(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
+    """Each key's ``rows`` and sketch of ``users``, in parts so that no task merges too many."""
+    part = F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE)
+    users = F.theta_sketch_agg("user_id", _SKETCH_BITS).alias("users")
+    parts = rows.withColumn("part", part).groupBy(*keys, "part")
+    return parts.agg(F.count("*").alias("rows"), users)
 
 
-def _users_in(sketches: Column) -> Column:
-    return F.theta_sketch_estimate(F.theta_union_agg(sketches, _SKETCH_BITS))
+def _merged_users() -> Column:
+    return F.theta_union_agg("users", _SKETCH_BITS)
 
 
 def shoppers_by_category(clicks: DataFrame) -> DataFrame:
     """Estimated users per category and event type; a null category stands for all together."""
-    cells = (
-        clicks.where(non_empty("user_id") & is_type(VIEW, CART, PURCHASE))
-        .groupBy(or_unknown("category_code").alias("category"), "event_type")
-        .agg(F.count("*").alias("events"), _user_sketch().alias("users"))
-    )
+    shopping = clicks.where(non_empty("user_id") & is_type(VIEW, CART, PURCHASE))
+    users = F.theta_sketch_estimate(_merged_users())
     return (
-        cells.withColumn("category_code", F.explode(F.array("category", F.lit(None))))
+        _partial_sketches(shopping, or_unknown("category_code").alias("category"), "event_type")
+        .withColumn("category_code", F.explode(F.array("category", F.lit(None))))
         .groupBy("category_code", "event_type")
-        .agg(F.sum("events").alias("events"), _users_in(F.col("users")).alias("approx_users"))
+        .agg(F.sum("rows").alias("events"), users.alias("approx_users"))
     )
 
 
 def store_daily_summaries(scored: DataFrame, path: str) -> DataFrame:
     """Save a cart count and user sketch for each day of the rows, and return all saved days."""
+    known = scored.where(F.col("window_start").isNotNull() & non_empty("user_id"))
     summaries = (
-        scored.where(F.col("window_start").isNotNull() & non_empty("user_id"))
-        .groupBy(F.to_date("window_start").alias("cart_day"))
-        .agg(F.count("*").alias("carts"), _user_sketch().alias("users"))
+        _partial_sketches(known, F.to_date("window_start").alias("cart_day"))
+        .groupBy("cart_day")
+        .agg(F.sum("rows").alias("carts"), _merged_users().alias("users"))
     )
     replace_partitions(summaries, path, ["cart_day"])
     return read_table(scored.sparkSession, path, DAILY_SUMMARY)
@@ -62,7 +66,7 @@ def rolling_users(summaries: DataFrame) -> DataFrame:
     """Estimated users per day, trailing week and all time to date, from daily summaries alone."""
     # This window sees one sketch of bounded size per day.
     by_day = Window.orderBy(F.unix_date("cart_day"))
-    merged = F.theta_union_agg("users", _SKETCH_BITS)
+    merged = _merged_users()
     return summaries.select(
         "cart_day",
         "carts",

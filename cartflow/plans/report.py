@@ -108,7 +108,8 @@ def ranked_vips(scored: DataFrame, rule: VipRule = VIP) -> DataFrame:
     counted = with_preceding(values, "greater", F.sum, "carts", falling, magnitude(falling))
     rank = (F.coalesce("greater", F.lit(0)) + 1).alias("value_rank")
     ranked = lookup(vips, counted.select("total_cart_value", rank), ["total_cart_value"], "inner")
-    return ranked.select("value_rank", *shown).orderBy("value_rank", *shown)
+    # The last key lets the sort split even the copies of one row over several tasks.
+    return ranked.select("value_rank", *shown).orderBy("value_rank", *shown, F.spark_partition_id())
 
 
 def _cents(value: Column) -> Column:
