@@ -17,11 +17,11 @@ from cartflow.plans.report import refresh_report
 from cartflow.plans.shoppers import write_audience
 from cartflow.rules import SCORING, WINDOWING, ScoringRules, Windowing
 from cartflow.schemas import SCORED_EXPORT
+from cartflow.scratch import stored
 from cartflow.sources.click_files import read_click_lines, read_clicks
 from cartflow.sources.exports import SNAPSHOT_FILES, read_exports, union_exports
 from cartflow.sources.outputs import read_csv, replace_table
 from cartflow.sources.partitioned import PartitionedTable
-from cartflow.sources.scratch import stored
 from cartflow.sources.topic import Topic
 from cartflow.streaming import (
     alerts,

@@ -21,8 +21,8 @@ from cartflow.operators.carts import score_abandoned
 from cartflow.operators.groups import with_every_group
 from cartflow.operators.joins import lookup
 from cartflow.rules import CART, MINUTE, PURCHASE, SEGMENTS
+from cartflow.scratch import stored, workspace
 from cartflow.sources import recorded
-from cartflow.sources.scratch import stored, workspace
 
 AUTOMATED_DISTANCE = 7.0
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from cartflow.models.saved import SavedModel
 from cartflow.schemas import CART_KEY
+from cartflow.scratch import workspace
 from cartflow.sources import recorded
-from cartflow.sources.scratch import workspace
 
 TRAITS = ("cart_count", "view_count", "total_cart_value")
 

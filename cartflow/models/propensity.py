@@ -16,8 +16,8 @@ from cartflow.operators.joins import lookup
 from cartflow.plans.recovery import USER_WINDOW, recoveries, shopping_windows
 from cartflow.rules import DAY
 from cartflow.schemas import CART_KEY
+from cartflow.scratch import stored, workspace
 from cartflow.sources import recorded
-from cartflow.sources.scratch import stored, workspace
 
 # The day between training and testing lets every training label settle before the first test cart.
 TRAIN_BEFORE = datetime(2025, 3, 23, tzinfo=UTC)

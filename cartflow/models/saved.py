@@ -6,7 +6,7 @@ from typing import Self
 
 from pyspark.sql import SparkSession
 
-from cartflow.sources import folders
+from cartflow import folders
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartflow.operators.joins import lookup
-from cartflow.sources.scratch import stored
+from cartflow.scratch import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from cartflow.operators.joins import Salting
 from cartflow.operators.shortcuts import with_shortcuts
+from cartflow.scratch import checkpointed, saved_and_measured, stored
 from cartflow.session import session_with, shuffle_partitions
-from cartflow.sources.scratch import checkpointed, saved_and_measured, stored
 
 _STEPS_PER_SWEEP = 16
 _STEPS = [f"step_{number}" for number in range(_STEPS_PER_SWEEP + 1)]

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from cartflow.scratch import checkpointed, saved_and_measured, stored
 from cartflow.session import shuffle_partitions
-from cartflow.sources.scratch import checkpointed, saved_and_measured, stored
 
 BROADCAST_BYTES_SETTING = "spark.cartflow.broadcastBytes"
 HOT_KEY_ROWS_SETTING = "spark.cartflow.hotKeyRows"

@@ -13,13 +13,13 @@ from cartflow.operators.events import message_events
 from cartflow.operators.joins import join_on, lookup
 from cartflow.rules import SCORING, ScoringRules
 from cartflow.schemas import CART_KEY, FEATURES, SCORED_EXPORT
+from cartflow.scratch import stored, workspace
 from cartflow.sources import recorded
 from cartflow.sources.exports import parse_exports, read_exports, union_exports
 from cartflow.sources.lines import split_lines
 from cartflow.sources.outputs import read_table, replace_table
 from cartflow.sources.partitioned import PartitionedTable
 from cartflow.sources.replay import deliver_daily, restore_export_files, stored_name, stored_name_in
-from cartflow.sources.scratch import stored, workspace
 from cartflow.sources.topic import FolderTopic
 
 # Of two rows for one cart, the one that is greater in these columns, in this order, is current.

@@ -9,9 +9,9 @@ from cartflow.operators.carts import (
     with_processed_at,
 )
 from cartflow.rules import SCORING, ScoringRules
+from cartflow.scratch import workspace
 from cartflow.sources import recorded
 from cartflow.sources.outputs import replace_csv
-from cartflow.sources.scratch import workspace
 
 
 def backfill_abandoned(events: DataFrame, output: str) -> DataFrame:

@@ -10,9 +10,9 @@ from cartflow.functions.scoring import segment
 from cartflow.operators.ordered import top_per_group
 from cartflow.rules import CART, PURCHASE, VIEW
 from cartflow.schemas import CART_KEY, CART_MEASURES
+from cartflow.scratch import workspace
 from cartflow.sources import recorded
 from cartflow.sources.outputs import read_table, replace_partitions
-from cartflow.sources.scratch import workspace
 
 PERCENTILES = (10, 25, 50, 75, 90, 99)
 DAILY_SUMMARY = "cart_day date, carts bigint, users binary"

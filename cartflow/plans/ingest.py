@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from cartflow.functions.csv_cells import cell_count
 from cartflow.operators.events import decode_messages, encode_events
 from cartflow.schemas import CLICK_FIELDS, EVENT_FIELDS
+from cartflow.scratch import workspace
 from cartflow.sources import click_files, recorded
 from cartflow.sources.replay import restore_click_files
-from cartflow.sources.scratch import workspace
 from cartflow.sources.topic import DEFAULT_TOPIC, FolderTopic, Topic
 
 DEFAULT_ROW_CAP = 1_000_000

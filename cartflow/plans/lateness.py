@@ -13,9 +13,9 @@ from cartflow.operators.joins import lookup
 from cartflow.operators.ordered import with_preceding
 from cartflow.rules import CART, MINUTE, PURCHASE, WINDOWING
 from cartflow.schemas import MESSAGE
+from cartflow.scratch import checkpointed, workspace
 from cartflow.sources import recorded
 from cartflow.sources.outputs import replace_table
-from cartflow.sources.scratch import checkpointed, workspace
 
 ALLOWANCES_IN_MINUTES = (0, 1, 10, 60, 360, 1440)
 

@@ -9,8 +9,8 @@ from cartflow.operators.fixed_point import solve_fixed_point
 from cartflow.operators.joins import lookup
 from cartflow.operators.ordered import successive_pairs
 from cartflow.rules import CART, PURCHASE, REMOVAL, VIEW
+from cartflow.scratch import stored
 from cartflow.sources import recorded
-from cartflow.sources.scratch import stored
 
 # The steps of a path, in the order that they take within one instant.
 _STEPS = (VIEW, CART, REMOVAL)

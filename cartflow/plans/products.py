@@ -22,8 +22,8 @@ from cartflow.operators.ordered import EARLIER_ROWS, top_per_group
 from cartflow.operators.overlap import overlapping_items
 from cartflow.rules import CART, DAY, PURCHASE, WINDOWING
 from cartflow.schemas import CART_KEY
+from cartflow.scratch import checkpointed, stored
 from cartflow.sources import recorded
-from cartflow.sources.scratch import checkpointed, stored
 
 
 def cart_additions(events: DataFrame, columns: Sequence[Column | str]) -> DataFrame:

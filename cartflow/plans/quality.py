@@ -10,11 +10,11 @@ from cartflow.operators.groups import with_every_group
 from cartflow.operators.joins import lookup
 from cartflow.rules import EVENT_TYPES, SCORING, WINDOWING
 from cartflow.schemas import CART_KEY, EVENT_FIELDS
+from cartflow.scratch import workspace
 from cartflow.sources import recorded
 from cartflow.sources.exports import SNAPSHOT_FILES, file_health, newest_files
 from cartflow.sources.lines import split_lines
 from cartflow.sources.outputs import replace_table
-from cartflow.sources.scratch import workspace
 
 
 def profile_fields(clicks: DataFrame) -> DataFrame:

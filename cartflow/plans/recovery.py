@@ -13,8 +13,8 @@ from cartflow.operators.joins import lookup
 from cartflow.operators.ordered import EARLIER_ROWS
 from cartflow.rules import DAY, HOUR, PURCHASE
 from cartflow.schemas import CART_KEY
+from cartflow.scratch import stored
 from cartflow.sources import recorded
-from cartflow.sources.scratch import stored
 
 RECOVERY_SECONDS = DAY
 

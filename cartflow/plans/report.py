@@ -13,12 +13,12 @@ from cartflow.operators.groups import with_every_group
 from cartflow.operators.joins import lookup
 from cartflow.operators.ordered import magnitude, with_preceding
 from cartflow.rules import SEGMENTS, VIP, Segments, VipRule
+from cartflow.scratch import workspace
 from cartflow.session import side_by_side
 from cartflow.sources import recorded
 from cartflow.sources.exports import SNAPSHOT_FILES, newest_files, read_exports
 from cartflow.sources.outputs import replace_table
 from cartflow.sources.replay import restore_export_files
-from cartflow.sources.scratch import workspace
 
 # The moment as of which a recorded export folder is reported on, unless the caller gives another.
 RECORDING_CLOSED_AT = datetime(2025, 3, 3, 3, tzinfo=UTC)

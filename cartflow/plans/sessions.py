@@ -10,8 +10,8 @@ from cartflow.operators.carts import cart_features, is_abandoned
 from cartflow.operators.joins import lookup
 from cartflow.operators.ordered import EARLIER_ROWS, SLICE_SECONDS, with_trailing
 from cartflow.rules import CART, DAY, HOUR, PURCHASE, REMOVAL, VIEW
+from cartflow.scratch import checkpointed
 from cartflow.sources import recorded
-from cartflow.sources.scratch import checkpointed
 
 _ITEM = ("user_session", "product_id")
 

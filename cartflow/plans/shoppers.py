@@ -20,9 +20,9 @@ from cartflow.operators.events import timed_events
 from cartflow.operators.joins import lookup
 from cartflow.rules import CART, PURCHASE
 from cartflow.schemas import CART_KEY
+from cartflow.scratch import checkpointed, stored, workspace
 from cartflow.sources import recorded
 from cartflow.sources.outputs import replace_table
-from cartflow.sources.scratch import checkpointed, stored, workspace
 
 
 def _scored_features(events: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:

@@ -12,8 +12,8 @@ from cartflow.operators.groups import with_every_group
 from cartflow.operators.joins import lookup
 from cartflow.operators.ordered import magnitude, with_preceding, with_trailing
 from cartflow.rules import DAY, HOUR, WINDOWING
+from cartflow.scratch import checkpointed
 from cartflow.sources import recorded
-from cartflow.sources.scratch import checkpointed
 
 WEEK = 7 * DAY
 

@@ -17,8 +17,8 @@ from cartflow.operators.carts import cart_features, cart_value, is_abandoned
 from cartflow.operators.groups import with_every_group
 from cartflow.rules import CART, MINUTE, PURCHASE, SCORING, ScoringRules, Windowing
 from cartflow.schemas import CART_KEY
+from cartflow.scratch import checkpointed
 from cartflow.sources import recorded
-from cartflow.sources.scratch import checkpointed
 
 WINDOW_MINUTES = (1, 5, 15, 30, 60)
 

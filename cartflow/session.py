@@ -8,7 +8,7 @@ from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from cartflow.sources import folders
+from cartflow import folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

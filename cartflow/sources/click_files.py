@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartflow import folders
 from cartflow.functions.csv_cells import cells
 from cartflow.operators.events import computed_once
 from cartflow.operators.ordered import with_preceding
 from cartflow.schemas import CLICK_FIELDS
-from cartflow.sources import folders
 from cartflow.sources.lines import read_lines, with_file_details
 
 _LINES_PER_BLOCK = 1 << 16

@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, TimestampType
 
+from cartflow import folders
 from cartflow.functions.csv_cells import cell_count, cells, has_open_quote, position_of
 from cartflow.functions.fields import empty_as_null, finite, instant, non_empty
 from cartflow.operators.events import computed_once
 from cartflow.schemas import SCORED_EXPORT
-from cartflow.sources import folders
 from cartflow.sources.lines import read_lines, with_file_details
 
 SNAPSHOT_FILES = 100

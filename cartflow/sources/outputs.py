@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartflow.sources import folders
+from cartflow import folders
 
 # Standard CSV: a header, inner quotes doubled, and nothing trimmed.
 _CSV_DIALECT = {

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from cartflow import folders
 from cartflow.operators.joins import join_on
-from cartflow.sources import folders
 from cartflow.sources.outputs import read_table, replace_partitions, replace_table
 
 _FIRST_LOAD = "first-load"

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cartflow import folders
 from cartflow.functions.fields import finite
 from cartflow.operators.events import timed_events
 from cartflow.schemas import CLICK, LINE, SCORED_EXPORT, WHOLE_FILE
 from cartflow.session import configure
-from cartflow.sources import folders
 from cartflow.sources.topic import FolderTopic
 
 # With less than this per core, a recording has too few row groups to keep all cores decoding.

@@ -8,9 +8,9 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cartflow import folders
+from cartflow.scratch import workspace
 from cartflow.session import shuffle_partitions
-from cartflow.sources import folders
-from cartflow.sources.scratch import workspace
 from cartflow.sources.topic import MESSAGE_FILE_OPTIONS
 
 _LINES_PER_PIECE = 200_000

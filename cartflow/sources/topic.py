@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import SourceProgress
 
+from cartflow import folders
 from cartflow.schemas import MESSAGE
-from cartflow.sources import folders
 from cartflow.sources.lines import ANY_FILE_AGE
 
 DEFAULT_TOPIC = "clickstream"

@@ -15,10 +15,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from cartflow.functions.fields import non_empty
 from cartflow.functions.scoring import is_vip
 from cartflow.rules import HOUR
+from cartflow.scratch import workspace
 from cartflow.sources import recorded
 from cartflow.sources.lines import ANY_FILE_AGE
 from cartflow.sources.outputs import read_table
-from cartflow.sources.scratch import workspace
 from cartflow.sources.topic import Topic
 from cartflow.streaming.runner import AVAILABLE_NOW, Trigger, append_table, wait_for
 from cartflow.streaming.scorer import SCORER_TRIGGER, scored_windows

@@ -16,10 +16,10 @@ from cartflow.operators.carts import detect_abandoned
 from cartflow.operators.events import message_events
 from cartflow.rules import WINDOWING, Windowing
 from cartflow.schemas import ABANDONED_EXPORT, DETECTOR_FIELDS, MESSAGE
+from cartflow.scratch import workspace
 from cartflow.sources import recorded
 from cartflow.sources.outputs import committed_files, read_csv
 from cartflow.sources.replay import deliver_daily
-from cartflow.sources.scratch import workspace
 from cartflow.sources.topic import FolderTopic, Topic
 from cartflow.streaming.runner import (
     AVAILABLE_NOW,

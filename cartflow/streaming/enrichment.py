@@ -13,9 +13,9 @@ from cartflow.operators.joins import lookup
 from cartflow.plans.recovery import HISTORY_END
 from cartflow.rules import PURCHASE
 from cartflow.schemas import CART_KEY
+from cartflow.scratch import stored, workspace
 from cartflow.sources import recorded
 from cartflow.sources.outputs import append_batch, read_table
-from cartflow.sources.scratch import stored, workspace
 from cartflow.sources.topic import Topic
 from cartflow.streaming.runner import (
     Trigger,

@@ -7,16 +7,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cartflow import folders
 from cartflow.functions.fields import instant
 from cartflow.plans.ingest import as_payloads, ingest
 from cartflow.plans.report import refresh_report, segment_totals
 from cartflow.schemas import SCORED_EXPORT
-from cartflow.sources import click_files, folders, recorded
+from cartflow.scratch import workspace
+from cartflow.sources import click_files, recorded
 from cartflow.sources.exports import SNAPSHOT_FILES
 from cartflow.sources.lines import numbered, stream_lines
 from cartflow.sources.outputs import append_batch, read_csv, read_table
 from cartflow.sources.replay import hand_over, restore_click_files
-from cartflow.sources.scratch import workspace
 from cartflow.sources.topic import DEFAULT_TOPIC, FolderTopic, Topic
 from cartflow.streaming.runner import (
     AVAILABLE_NOW,

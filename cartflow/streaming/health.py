@@ -11,10 +11,10 @@ from pyspark.sql.types import DoubleType, LongType, TimestampType
 
 from cartflow.operators.groups import small_table
 from cartflow.schemas import layout
+from cartflow.scratch import workspace
 from cartflow.sources import recorded
 from cartflow.sources.outputs import read_table
 from cartflow.sources.replay import deliver_daily
-from cartflow.sources.scratch import workspace
 from cartflow.sources.topic import FolderTopic, Topic
 from cartflow.streaming.runner import catch_up, has_ended
 from cartflow.streaming.scorer import EXPORTED_METRIC, start_scorer

@@ -6,17 +6,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartflow import folders
 from cartflow.functions.times import plus_seconds
 from cartflow.operators.carts import cart_features, is_abandoned, with_processed_at, with_score
 from cartflow.operators.events import message_events
 from cartflow.operators.joins import join_on
 from cartflow.rules import WINDOWING
 from cartflow.schemas import CART_KEY, CART_MEASURES, SCORED_EXPORT
-from cartflow.sources import folders, recorded
+from cartflow.scratch import stored, workspace
+from cartflow.sources import recorded
 from cartflow.sources.outputs import read_csv
 from cartflow.sources.partitioned import PartitionedTable
 from cartflow.sources.replay import deliver_daily
-from cartflow.sources.scratch import stored, workspace
 from cartflow.sources.topic import FolderTopic
 from cartflow.streaming.runner import AVAILABLE_NOW, wait_for
 from cartflow.streaming.scorer import start_scorer

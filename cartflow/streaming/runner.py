@@ -8,9 +8,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cartflow.scratch import saved_and_measured, workspace
 from cartflow.sources import recorded
 from cartflow.sources.outputs import CSV_WRITER_OPTIONS, read_table, replace_table
-from cartflow.sources.scratch import saved_and_measured, workspace
 
 # A trigger is an interval such as "5 seconds", None for one batch right after another, or this:
 # work off what is there and stop.

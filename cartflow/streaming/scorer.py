@@ -21,9 +21,9 @@ from cartflow.operators.carts import (
 from cartflow.operators.events import message_events
 from cartflow.rules import HOUR, MINUTE, SCORING, WINDOWING, ScoringRules, Windowing
 from cartflow.schemas import CART_KEY, CART_MEASURES, DETECTOR_FIELDS, FEATURES, SCORED_EXPORT
+from cartflow.scratch import workspace
 from cartflow.sources import recorded
 from cartflow.sources.outputs import read_csv, read_table
-from cartflow.sources.scratch import workspace
 from cartflow.sources.topic import Topic
 from cartflow.streaming.runner import (
     AVAILABLE_NOW,

@@ -5,19 +5,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, StringType, TimestampType
 
+from cartflow import folders
 from cartflow.functions.fields import exact_price, is_type, non_empty
 from cartflow.functions.measures import money_sum, vip_measures
 from cartflow.functions.scoring import segment
 from cartflow.operators.events import message_events
 from cartflow.rules import CART, PURCHASE, REMOVAL
 from cartflow.schemas import DETECTOR_FIELDS, layout
-from cartflow.sources import folders, recorded
+from cartflow.scratch import workspace
+from cartflow.sources import recorded
 from cartflow.sources.exports import parse_exports
 from cartflow.sources.lines import numbered, split_lines, stream_lines
 from cartflow.sources.outputs import read_table, replace_table
 from cartflow.sources.partitioned import PartitionedTable
 from cartflow.sources.replay import deliver_in_halves
-from cartflow.sources.scratch import workspace
 from cartflow.sources.topic import FolderTopic, Topic
 from cartflow.streaming.runner import (
     AVAILABLE_NOW,

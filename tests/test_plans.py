@@ -4,11 +4,11 @@ import re
 
 import pytest
 
-from cartflow import detect_abandoned, score_abandoned
+from cartflow import detect_abandoned, score_abandoned, scratch
 from cartflow.operators.events import message_events
 from cartflow.plans import products, report, trends
 from cartflow.session import SHARED_FOLDER_SETTING, configure, session_with
-from cartflow.sources import recorded, scratch
+from cartflow.sources import recorded
 from cartflow.sources.topic import FolderTopic
 from tests.compare import plan_of
 

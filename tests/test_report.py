@@ -7,11 +7,10 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from cartflow import Segments, VipRule
+from cartflow import Segments, VipRule, folders
 from cartflow.plans import report
 from cartflow.plans.archive import read_export_folder
 from cartflow.schemas import SCORED_EXPORT
-from cartflow.sources import folders
 from cartflow.sources.exports import read_exports, union_exports
 from cartflow.sources.outputs import replace_csv
 from tests.compare import assert_rows, assert_same, records_of, rows_of, stated
