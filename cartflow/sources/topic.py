@@ -3,8 +3,8 @@
 Both take a binary ``payload`` column and give back rows in the layout of ``schemas.MESSAGE``.
 """
 
-import json
 import uuid
+from ast import literal_eval
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from urllib.parse import parse_qsl, urlsplit
@@ -73,9 +73,12 @@ class KafkaTopic:
         reader = spark.readStream.format("kafka").options(**self.consumer_options())
         return from_kafka(reader.load())
 
-    def backlog(self, spark: SparkSession, source: SourceProgress, messages_read: int) -> int:
-        """How many offsets a stream was behind after the batch that ``source`` describes."""
-        latest, reached = json.loads(source.latestOffset), json.loads(source.endOffset)
+    def backlog(self, spark: SparkSession, source: SourceProgress, read: int) -> int | None:
+        """How many offsets a stream was behind after a batch; unknown for a replayed batch."""
+        # A query's recent progress spells its offsets as Python literals rather than as JSON.
+        latest, reached = literal_eval(source.latestOffset), literal_eval(source.endOffset)
+        if not (latest and reached):
+            return None
         return sum(
             max(offset - reached[self.name].get(shard, 0), 0)
             for shard, offset in latest[self.name].items()
@@ -151,9 +154,9 @@ class FolderTopic:
         reader = spark.readStream.schema(MESSAGE).option("maxFileAge", ANY_FILE_AGE)
         return self._dealt_out(reader.parquet(path, recursiveFileLookup=True))
 
-    def backlog(self, spark: SparkSession, source: SourceProgress, messages_read: int) -> int:
-        """How many messages the folder holds beyond those read; only file footers are opened."""
-        return self.read(spark).count() - messages_read
+    def backlog(self, spark: SparkSession, source: SourceProgress, read: int) -> int:
+        """How many messages the folder holds beyond those ``read``; only footers are opened."""
+        return self.read(spark).count() - read
 
     def _require(self, spark: SparkSession) -> None:
         if not folders.exists(spark, self.path):

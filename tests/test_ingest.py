@@ -2,9 +2,9 @@
 
 import gzip
 import json
-from types import SimpleNamespace
 
 import pytest
+from pyspark.sql.streaming.listener import SourceProgress
 
 from cartflow.operators.groups import small_table
 from cartflow.plans.ingest import audit_files, ingest
@@ -105,9 +105,19 @@ def test_kafka_records_take_the_layout_of_a_message(spark):
     assert_rows(messages, [(2, 70, at("00:01"), b"{}")])
 
 
-def test_kafka_backlog_adds_up_all_shards(spark):
-    progress = SimpleNamespace(
-        latestOffset='{"clickstream": {"0": 10, "1": 7, "2": 3}}',
-        endOffset='{"clickstream": {"0": 4, "1": 7}}',
+@pytest.mark.parametrize(
+    ("latest", "backlog"), [({"clickstream": {"0": 10, "1": 7, "2": 3}}, 9), (None, None)]
+)
+def test_kafka_backlog_adds_up_all_shards(spark, latest, backlog):
+    progress = SourceProgress.fromJson(
+        {
+            "description": "KafkaV2[Subscribe[clickstream]]",
+            "startOffset": None,
+            "endOffset": {"clickstream": {"0": 4, "1": 7}},
+            "latestOffset": latest,
+            "numInputRows": 11,
+            "inputRowsPerSecond": 0.0,
+            "processedRowsPerSecond": 5.5,
+        }
     )
-    assert KafkaTopic("one.example:9092").backlog(spark, progress, 11) == 9
+    assert KafkaTopic("one.example:9092").backlog(spark, progress, 11) == backlog
