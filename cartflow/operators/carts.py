@@ -17,9 +17,16 @@ from cartflow.rules import CART, PURCHASE, SCORING, VIEW, WINDOWING, ScoringRule
 from cartflow.schemas import ABANDONED_EXPORT, CART_KEY, CART_MEASURES
 
 
-def with_lateness(events: DataFrame, windowing: Windowing = WINDOWING) -> DataFrame:
-    """Let a stream wait for late events as long as the windowing allows, and no longer."""
-    return events.withWatermark("event_ts", interval(windowing.lateness_seconds))
+def with_lateness(
+    events: DataFrame, windowing: Windowing = WINDOWING, only: Column | None = None
+) -> DataFrame:
+    """Let a stream wait for late events as long as the windowing allows, and no longer.
+
+    With ``only``, the other events are left out, but they still move the stream's clock.
+    """
+    clocked = events.withWatermark("event_ts", interval(windowing.lateness_seconds))
+    # The optimizer would move a filter ahead of the watermark unless it names the event time.
+    return clocked if only is None else clocked.where(only | F.col("event_ts").isNull())
 
 
 def with_window_start(events: DataFrame, windowing: Windowing = WINDOWING) -> DataFrame:
@@ -46,19 +53,22 @@ def cart_features(
     windowing: Windowing = WINDOWING,
     exact_money: bool = False,
     extra: Sequence[Column] = (),
+    only: Column | None = None,
 ) -> DataFrame:
     """Counts and unrounded value of every window, user and session, plus any ``extra`` aggregates.
 
-    Prices are 32-bit floats unless ``exact_money`` asks for decimals. A stream gives each row once,
-    when its window has closed, and keeps the ``window`` column for further windowed steps.
+    Prices are 32-bit floats unless ``exact_money`` asks for decimals, and ``only`` picks the events
+    that count. A stream gives each row once, when its window has closed, and keeps the ``window``
+    column for further windowed steps.
     """
     measures = [*feature_measures(exact_price() if exact_money else float_price()), *extra]
     if events.isStreaming:
         window = F.window("event_ts", interval(windowing.seconds))
-        groups = with_lateness(events, windowing).groupBy(window, "user_id", "user_session")
+        groups = with_lateness(events, windowing, only).groupBy(window, "user_id", "user_session")
         features = groups.agg(*measures).withColumn("window_start", F.col("window.start"))
     else:
-        features = with_window_start(events, windowing).groupBy(*CART_KEY).agg(*measures)
+        counted = events if only is None else events.where(only)
+        features = with_window_start(counted, windowing).groupBy(*CART_KEY).agg(*measures)
     end = plus_seconds("window_start", windowing.seconds).alias("window_end")
     others = [name for name in features.columns if name != "window_start"]
     return features.select("window_start", end, *others)
@@ -79,10 +89,8 @@ def with_score(features: DataFrame, rules: ScoringRules = SCORING) -> DataFrame:
 
 def detect_abandoned(events: DataFrame, windowing: Windowing = WINDOWING) -> DataFrame:
     """The abandoned carts, in the layout of the detector's export."""
-    if not events.isStreaming:
-        # A stream needs the other events too: they move its clock forward.
-        events = events.where(is_type(CART, PURCHASE))
-    return cart_features(events, windowing).where(is_abandoned()).select(*ABANDONED_EXPORT.names)
+    features = cart_features(events, windowing, only=is_type(CART, PURCHASE))
+    return features.where(is_abandoned()).select(*ABANDONED_EXPORT.names)
 
 
 def score_abandoned(

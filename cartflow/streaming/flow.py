@@ -25,6 +25,7 @@ from cartflow.streaming.runner import (
     batch_name,
     catch_up,
     for_each_batch,
+    has_ended,
     wait_for,
 )
 from cartflow.streaming.scorer import start_scorer
@@ -149,10 +150,11 @@ def live_scoring_with_report(spark: SparkSession, data_dir: str, waves: int = 3)
     restore_click_files(lines, f"{folder}/waves", _wave(lines, waves))
     folders.create(spark, flow.input_folder)
     streams = publisher, scorer, _ = flow.start()
+    read: dict[int, int] = {}
     try:
         for _ in hand_over(spark, f"{folder}/waves", flow.input_folder):
             catch_up(publisher)
-            _wait_until_read(scorer, topic.read(spark).count())
+            _wait_until_read(scorer, topic.read(spark).count(), read)
         flow.drain(streams)
     finally:
         for stream in streams:
@@ -168,6 +170,10 @@ def _wave(lines: DataFrame, waves: int) -> Column:
     return sum((F.when(at >= start, 1).otherwise(0) for start in starts), F.lit(0))
 
 
-def _wait_until_read(stream: StreamingQuery, messages: int) -> None:
-    while stream.isActive and sum(batch.numInputRows for batch in stream.recentProgress) < messages:
+def _wait_until_read(stream: StreamingQuery, messages: int, read: dict[int, int]) -> None:
+    """Note each batch's messages in ``read``, as a stream forgets them, until there are enough."""
+    while sum(read.values()) < messages and not has_ended(stream):
         time.sleep(0.1)
+        for batch in stream.recentProgress:
+            if batch.numInputRows:
+                read[batch.batchId] = batch.numInputRows

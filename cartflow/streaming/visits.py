@@ -28,12 +28,8 @@ def abandoned_visits(events: DataFrame, silence_seconds: int = SILENCE_SECONDS)
     A configured session merges each user's events into visits before the shuffle, so a shared
     account that is never silent adds one row per task and one row of state.
     """
-    # A filter that names the event time stays above the watermark, so anonymous events still move
-    # the clock before they are left out.
-    known = non_empty("user_id") | F.col("event_ts").isNull()
     visits = (
-        with_lateness(events)
-        .where(known)
+        with_lateness(events, only=non_empty("user_id"))
         .groupBy("user_id", F.session_window("event_ts", interval(silence_seconds)))
         .agg(*feature_measures(exact_price()))
     )

@@ -56,7 +56,12 @@ def test_a_window_takes_late_events_until_it_closes_and_none_after(spark, rig):
 @pytest.mark.parametrize("start", [detector.start_detector, scorer.start_scorer])
 def test_closed_windows_leave_the_state(rig, start):
     carts = [click("cart", user=str(user)) for user in range(50)]
-    assert state_rows(rig.run(start, *carts, tick("00:15"))) == 1
+    assert state_rows(rig.run(start, *carts, click("cart", "00:15"))) == 1
+
+
+def test_browsing_moves_the_detectors_clock_but_takes_up_no_state(spark, rig):
+    assert state_rows(rig.run(detector.start_detector, click("cart"), click("view", "00:15"))) == 0
+    assert read_csv(spark, rig.output, ABANDONED_EXPORT).count() == 1
 
 
 def test_a_failing_stream_stops_the_others(spark, rig):
