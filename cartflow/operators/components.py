@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartflow.operators.joins import lookup
-from cartflow.scratch import stored
+from cartflow.scratch import checkpointed, stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = links.select(F.greatest(*links.columns), F.least(*links.columns)).toDF("high", "low")
     edges = stored(ends.where(F.col("high") != F.col("low")).distinct())
     while not _is_forest_of_stars(edges):
-        edges = stored(_small_star(_large_star(edges)))
+        edges = stored(_small_star(checkpointed(_large_star(edges))))
     return edges.toDF("node", "root")
 
 

@@ -107,10 +107,19 @@ def test_queries_can_be_listed_run_and_saved(spark, tmp_path, run, odd_dir, caps
     assert_same(spark.read.parquet(f"{tmp_path}/results/kpi_rollup"), stated(odd_dir, "kpi_rollup"))
 
 
+def document(name: str) -> str:
+    return (Path(__file__).parent.parent / name).read_text(encoding="utf-8")
+
+
+def test_the_readmes_example_runs(spark, tmp_path, capsys):
+    write_lines(tmp_path / "a.csv", *CLICKS)
+    example = document("README.md").split("```python")[1].split("```")[0]
+    exec(example.replace("clicks/", str(tmp_path)), {})
+    assert "1200.0" in capsys.readouterr().out
+
+
 def test_every_query_and_command_is_documented():
-    root = Path(__file__).parent.parent
-    index = (root / "docs/queries.md").read_text(encoding="utf-8")
-    readme = (root / "README.md").read_text(encoding="utf-8")
+    index, readme = document("docs/queries.md"), document("README.md")
     for name, query in all_queries().items():
         assert f"`{name}`" in index and purpose(query) in index
     for name in COMMANDS:
