@@ -11,51 +11,52 @@ from pyspark.sql import SparkSession
 _GLOB_CHARACTERS = re.compile(r"([\\{}\[\]*?])")
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and the path as that takes it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
 def matches_anything(spark: SparkSession, pattern: str) -> bool:
     """Whether a path, which may hold wildcards, names at least one file or folder."""
-    system, location = _resolve(spark, pattern)
+    system, location = resolve(spark, pattern)
     return bool(system.globStatus(location))
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path names a single file."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.isFile(location)
 
 
 def mounted_path(spark: SparkSession, path: str) -> str | None:
     """The path as the operating system knows it; None if only a storage client can reach it."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     uri = system.makeQualified(location).toUri()
     return uri.getPath() if uri.getScheme() == "file" else None
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files below a folder."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.getContentSummary(location).getLength()
 
 
 def create(spark: SparkSession, path: str) -> None:
     """Make a folder and its parents, unless they exist."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     system.mkdirs(location)
 
 
 def names_in(spark: SparkSession, path: str) -> list[str]:
     """The sorted names of a folder's entries; none if it is missing."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     if not system.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
@@ -63,14 +64,14 @@ def names_in(spark: SparkSession, path: str) -> list[str]:
 
 def modified_millis(spark: SparkSession, path: str) -> int:
     """When a file was last changed, in milliseconds since the epoch."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.getFileStatus(location).getModificationTime()
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a finished file or folder its final name. Nothing at the target is ever replaced."""
-    system, old = _resolve(spark, source)
-    _, new = _resolve(spark, target)
+    system, old = resolve(spark, source)
+    _, new = resolve(spark, target)
     if system.exists(new):
         raise FileExistsError(f"{target} exists already")
     system.mkdirs(new.getParent())
@@ -82,7 +83,7 @@ def write_note(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small new file that readers see either whole or not at all."""
     folder, _, name = path.rpartition("/")
     draft = f"{folder}/.{name}.draft"
-    system, location = _resolve(spark, draft)
+    system, location = resolve(spark, draft)
     stream = system.create(location, True)
     try:
         stream.write(bytearray(text.encode()))
@@ -93,7 +94,7 @@ def write_note(spark: SparkSession, path: str, text: str = "") -> None:
 
 def read_note(spark: SparkSession, path: str) -> str:
     """The text of a file made by :func:`write_note`."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()

@@ -5,11 +5,18 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Callable
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from cartflow.session import SHARED_FOLDER_SETTING, runs_on_one_machine
+from cartflow import folders
+from cartflow.session import SHARED_FOLDER_SETTING, runs_on_one_machine, session_with
+
+# Without the first of these, a shuffle's files stay until its plan happens to be garbage-collected.
+_THRIFTY_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -62,3 +69,41 @@ def saved_and_measured(
     observation = Observation()
     saved = save(rows.observe(observation, measure.alias("measure")))
     return saved, observation.get["measure"]
+
+
+class Scratch:
+    """Room for a job of several large steps, each of which is saved before the next one starts.
+
+    The steps run in a session of their own that frees each shuffle as soon as its step is saved.
+    Leaving the ``with`` block deletes the saved steps, so only what :meth:`keep` returns stays valid.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._caller = spark
+        self._folder = workspace(spark, "steps")
+        self._spark = session_with(spark, _THRIFTY_SETTINGS)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        system, made_here = folders.resolve(self._spark, self._folder)
+        system.delete(made_here, True)
+
+    def take(self, rows: DataFrame) -> DataFrame:
+        """The caller's rows as the input of a step. Nothing is computed yet."""
+        view = f"input_{uuid.uuid4().hex}"
+        rows.createGlobalTempView(view)
+        taken = self._spark.table(f"{self._spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+        self._caller.catalog.dropGlobalTempView(view)
+        return taken
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Compute a step, for later steps to read."""
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute the job's result, for the caller to read."""
+        return stored(rows, self._caller)
