@@ -28,6 +28,11 @@ def scrambled(numbers: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> 31)
 
 
+def logistic(log_odds: np.ndarray) -> np.ndarray:
+    """Chances from log odds."""
+    return np.exp(-np.logaddexp(0, -log_odds))
+
+
 def bounds_of(counts: np.ndarray) -> np.ndarray:
     """Where consecutive groups of these sizes start, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])

@@ -2,12 +2,15 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartflow.llm import line_dedup, mixing, packing, quality_rules
-from cartflow.llm.corpus import read_documents
+from cartflow.llm import line_dedup, mixing, near_dedup, packing, passage_dedup, quality_rules
+from cartflow.llm.corpus import in_fold, read_documents, read_labels
+from cartflow.llm.language import fit_languages
+from cartflow.llm.quality_model import QualityModel, fit_quality
 from cartflow.llm.tokens import Encoder
+from cartflow.llm.toxicity import ToxicityModel, fit_toxicity
 
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_BUDGET = 1.5
@@ -51,3 +54,52 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", ids_crc32, "doc_tokens", "sequence_id", "offset", "source"
     )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, and whether it is the one to keep."""
+    return near_dedup.near_duplicate_classes(read_documents(spark, data_dir))
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document loses to repeated 400-byte passages, and a digest of what stays."""
+    return passage_dedup.drop_repeated_passages(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept_bytes")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good, by a model that hasn't seen a third of the labels."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(1, 3)
+    labels = read_labels(spark, data_dir).select("doc_id", F.col("quality").alias("label"))
+    return _scored(docs, fit_quality(docs, labels.where(~held_out)), held_out)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, by a model that hasn't seen a fifth of the labels."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(0, 5)
+    labels = read_labels(spark, data_dir).select("doc_id", F.col("toxic").alias("label"))
+    return _scored(docs, fit_toxicity(docs, labels.where(~held_out)), held_out)
+
+
+def language_guesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's main language, by a model that hasn't seen a fifth of the documents."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(0, 5)
+    verdict = fit_languages(docs.where(~held_out)).identify(F.col("text"))
+    return docs.select("doc_id", held_out.alias("held_out"), verdict.alias("verdict")).select(
+        "doc_id",
+        "held_out",
+        F.col("verdict.lang").alias("lang_pred"),
+        "verdict.score",
+        F.size("verdict.mixture").alias("n_languages"),
+    )
+
+
+def _scored(docs: DataFrame, model: QualityModel | ToxicityModel, held_out: Column) -> DataFrame:
+    score = model.score(F.col("text")).alias("score")
+    scored = docs.select("doc_id", held_out.alias("held_out"), score)
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

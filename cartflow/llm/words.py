@@ -1,13 +1,14 @@
 """Finding and hashing the words of a batch of texts, without making a string of any."""
 
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cartflow.llm.arrays import ODD_MULTIPLIER, Texts, bounds_of, places, scrambled
+from cartflow.llm.arrays import ODD_MULTIPLIER, Texts, bounds_of, places, run_heads, scrambled
 
 # How UTF-8 starts the punctuation of Latin-1 (two bytes) and the general punctuation (three).
 _LATIN_1_MARK = 0xC2
@@ -74,3 +75,23 @@ class Words:
             combined += words[step : step + len(place)] * (left > step)
         per_text = np.maximum(counts - width + 1, np.minimum(counts, 1))
         return bounds_of(per_text), scrambled(combined[(left >= width) | (place == 0)])
+
+
+@dataclass(frozen=True)
+class Bags:
+    """Each text's different ``hashes`` in rising order, from ``bounds[i]`` on, and their counts."""
+
+    bounds: np.ndarray
+    hashes: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, bounds: np.ndarray, hashes: np.ndarray) -> Self:
+        """Count the hashes of each text."""
+        ordered = hashes.copy()
+        for start, end in pairwise(bounds.tolist()):
+            ordered[start:end].sort()
+        is_head = np.append(run_heads(ordered), True)
+        is_head[bounds] = True
+        heads = np.flatnonzero(is_head)
+        return cls(np.searchsorted(heads, bounds), ordered[heads[:-1]], np.diff(heads))
