@@ -53,19 +53,24 @@ def source_targets(sizes: DataFrame, weight: Column, budget: float, max_copies:
 
 
 def plan_mix(
-    docs: DataFrame, weight: Column, budget: float = 1.0, max_copies: float = 2, seed: int = 0
+    docs: DataFrame,
+    weight: Column,
+    budget: float = 1.0,
+    max_copies: float = 2,
+    seed: int = 0,
+    keep: Sequence[str] = ("doc_id", "source"),
 ) -> DataFrame:
-    """Every input ``row`` as a struct, with ``size``, ``source_size``, ``target`` and ``copies``.
+    """Each row's ``size``, ``source_size``, ``target`` and ``copies``, and ``keep`` as struct ``row``.
 
     Sizes are in words. ``weight`` is an expression of ``source``, such as :func:`named_weights`;
     see :func:`source_targets` for the rest. The same seed gives the same mix on any partitioning.
 
     A null source is a source like any other, and a null or empty text has size 0. A source without
     words gets no copies. Repeated rows and rows without an id are each sampled by themselves.
-    Other columns ride along in ``row``, and no rows give no rows.
+    Other columns are ignored unless kept, and no rows give no rows.
     """
     sized = docs.select(
-        F.struct("*").alias("row"),
+        F.struct(*keep).alias("row"),
         "source",
         word_count(whole_text()).alias("size"),
         F.xxhash64(F.lit(seed), "doc_id", whole_text()).alias("turn"),
@@ -88,7 +93,7 @@ def mix_sources(
     docs: DataFrame, weight: Column, budget: float = 1.0, max_copies: float = 2, seed: int = 0
 ) -> DataFrame:
     """The mix of :func:`plan_mix`: each row, with all its columns, as often as it is taken."""
-    plan = plan_mix(docs, weight, budget, max_copies, seed)
+    plan = plan_mix(docs, weight, budget, max_copies, seed, keep=["*"])
     return plan.select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))
 
 
