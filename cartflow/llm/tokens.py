@@ -1,6 +1,8 @@
 """Token ids for whole texts, from a file of the ``tokenizers`` library."""
 
 import json
+import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import chain
@@ -9,14 +11,14 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from cartflow.llm.arrays import Texts, as_binary, bounds_of, portions, text_function
 
 # Words repeat the more, the more text is taken together.
-_POOLED_BYTES = 48 << 20
+_POOLED_BYTES = 40 << 20
 _WORDS_PER_CALL = 64
 
 # The bytes that can start white space in UTF-8.
@@ -48,13 +50,27 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """:meth:`ids` for an array of texts."""
-        encode = self._encode_by_word if self.encodes_words_apart else self._encode_whole
-        bounds, ids = encode(texts.fill_null(""))
+        parts = [texts[part] for part in portions(texts)]
+        by_word = self.encodes_words_apart
+        encoded = self._encode_by_word(parts) if by_word else map(self._encode_whole, parts)
+        return pa.concat_arrays([self._with_ends(bounds, ids) for bounds, ids in encoded])
+
+    def _with_ends(self, bounds: np.ndarray, ids: np.ndarray) -> pa.Array:
         return as_binary(bounds + np.arange(len(bounds)), np.insert(ids, bounds[1:], self.end_id))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
-        return Tokenizer.from_str(self.definition)
+        """Spark gives a task one core, and every further thread would keep memory of its own."""
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(self.definition)
+        if self.encodes_words_apart:
+            # No word comes twice, and the library never frees the cache of a task that has ended.
+            model = json.loads(self.definition)["model"]
+            merges, whole_words = list(map(tuple, model["merges"])), model["ignore_merges"]
+            tokenizer.model = BPE(
+                model["vocab"], merges, cache_capacity=0, ignore_merges=whole_words
+            )
+        return tokenizer
 
     @cached_property
     def _token_bytes(self) -> np.ndarray:
@@ -65,27 +81,19 @@ class Encoder:
         return lengths
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        counts, ids = [], [np.zeros(0, self.id_type)]
-        for part in portions(texts):
-            strings = texts[part].to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            counts += map(len, encodings)
-            ids.append(np.fromiter(chain(*(one.ids for one in encodings)), self.id_type))
-        return bounds_of(counts), np.concatenate(ids)
-
-    def _encode_by_word(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        strings = texts.fill_null("").to_pylist()
+        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+        ids = chain.from_iterable(encoding.ids for encoding in encodings)
+        return bounds_of(list(map(len, encodings))), np.fromiter(ids, self.id_type)
+
+    def _encode_by_word(self, parts: list[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The same ids as for whole texts, but each different word is encoded only once."""
-        texts = Texts.of(column)
-        spaces = np.flatnonzero(texts.data[:-1] == ord(" "))
-        is_cut = np.zeros(len(texts.data) + 1, bool)
-        is_cut[texts.bounds] = True
-        is_cut[spaces[~_MAY_START_SPACE[texts.data[spaces + 1]] & ~is_cut[spaces + 1]]] = True
-        cuts = np.flatnonzero(is_cut)
-        words = as_binary(cuts, texts.data).dictionary_encode()
-        encoded = self._encode_words(words.dictionary).take(words.indices)
-        ids = Texts.of(encoded)
-        bounds = ids.bounds[np.searchsorted(cuts, texts.bounds)] // self.id_type.itemsize
-        return bounds, ids.data.view(self.id_type)
+        first_words, words = zip(*map(_split_before_words, parts))
+        kinds = pa.chunked_array(words).dictionary_encode().chunks
+        ids_by_kind = self._encode_words(kinds[-1].dictionary)
+        for firsts, part in zip(first_words, kinds, strict=True):
+            ids = Texts.of(ids_by_kind.take(part.indices))
+            yield ids.bounds[firsts] // self.id_type.itemsize, ids.data.view(self.id_type)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Each word's ids. Words that start with their space can be encoded in a row."""
@@ -95,10 +103,23 @@ class Encoder:
         is_spaced &= np.diff(spelled.bounds) > 1
         opens_call = ~is_spaced | (np.arange(len(words)) % _WORDS_PER_CALL == 0)
         calls = as_binary(spelled.bounds[np.append(opens_call, True)], spelled.data)
-        _, ids = self._encode_whole(pc.cast(calls, pa.string()))
+        ids = np.concatenate(
+            [self._encode_whole(calls[part].cast("string"))[1] for part in portions(calls, 1 << 16)]
+        )
         return as_binary(np.searchsorted(bounds_of(self._token_bytes[ids]), spelled.bounds), ids)
 
 
+def _split_before_words(column: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """Where each text's words start, and all words with their leading space, then an empty one."""
+    texts = Texts.of(column)
+    spaces = np.flatnonzero(texts.data[:-1] == ord(" "))
+    is_cut = np.zeros(len(texts.data) + 1, bool)
+    is_cut[texts.bounds] = True
+    is_cut[spaces[~_MAY_START_SPACE[texts.data[spaces + 1]] & ~is_cut[spaces + 1]]] = True
+    cuts = np.flatnonzero(is_cut)
+    return np.searchsorted(cuts, texts.bounds), as_binary(np.append(cuts, cuts[-1]), texts.data)
+
+
 def _encodes_words_apart(definition: dict) -> bool:
     """Whether this is plain byte-level BPE, in which a space before a word always starts a token."""
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
