@@ -10,7 +10,7 @@ key nothing else has is settled by that digit and never travels. A key with too
 task is dealt out again by a longer core. All other passes compare the bytes themselves in a task.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -57,16 +57,13 @@ def repeated_spans(docs: DataFrame, window: int = 400) -> DataFrame:
     with Scratch(docs.sparkSession) as scratch:
         texts = scratch.take(docs).where(F.octet_length("text") >= window)
         texts = texts.select(document_key().alias("owner"), "text")
-        suspects = texts.join(scratch.save(_shared_keys(scratch, texts, window)), "owner")
+        keys = scratch.save(_shared_keys(scratch, texts, window))
+        suspects = texts.join(keys, "owner")
         layout = _layout(texts.select("owner"), "starts array<int>, key long, lead int, bytes binary")
         segments = suspects.mapInArrow(partial(_cut_out, window), layout)
         segments = segments.withColumn("copies", F.size("starts").cast("long"))
         found = _repeats(scratch, segments, window, reach_for(window))
-        gathered = found.groupBy(F.col("owner").alias("document")).agg(
-            F.collect_list(F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")).alias("all")
-        )
-        merged = F.arrow_udf(_merge, _SPANS)(F.sort_array("all"))
-        return scratch.keep(gathered.select("document", merged.alias("spans")))
+        return scratch.keep(_as_spans(found).withColumnRenamed("owner", "document"))
 
 
 def drop_repeated_passages(docs: DataFrame, window: int = 400) -> DataFrame:
@@ -145,27 +142,44 @@ def _repeats(scratch: Scratch, segments: DataFrame, window: int, reach: int) ->
 
     A row is a segment that occurs ``copies`` times in the corpus, at its ``starts`` in its owner.
     """
+
+    def by_kind(crowded: DataFrame) -> DataFrame:
+        """Equal segments are looked into only once, as an owner of their own."""
+        named = crowded.withColumn("kind", digest(F.col("bytes")))
+        kinds = named.groupBy(F.col("kind").alias("owner"), "key", "lead", "bytes").agg(
+            F.sum("copies").alias("copies"), F.array(F.lit(0)).alias("starts")
+        )
+        spans = _as_spans(_settle(scratch, kinds, window, by_longer_core)).toDF("kind", "spans")
+        found = lookup(named.select("owner", "starts", "kind"), spans, ["kind"], "inner")
+        return _at_starts(found.select("owner", "starts", F.inline("spans")))
+
+    def by_longer_core(kinds: DataFrame) -> DataFrame:
+        if reach == 1:
+            return _sorted_out(kinds, window, kinds.count())
+        shorter = max(1, reach // _FAN_OUT)
+        return _repeats(scratch, _parts(kinds, window, shorter), window, shorter)
+
+    return _settle(scratch, segments, window, by_kind)
+
+
+def _settle(
+    scratch: Scratch, segments: DataFrame, window: int, for_crowds: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Sort the segments of ordinary keys, and leave those of crowded keys to another way."""
     segments = scratch.save(segments)
     crowds = segments.groupBy("key").count().where(F.col("count") > CROWDED_SEGMENTS)
-    crowds = scratch.save(crowds.select("key"))
-    sorts = max(shuffle_partitions(segments.sparkSession), segments.count() // _SEGMENTS_PER_SORT)
+    crowds, count = scratch.save(crowds.select("key")), segments.count()
     if crowds.isEmpty():
-        return _sorted_out(segments, window, sorts)
+        return _sorted_out(segments, window, count)
+    ordinary, crowded = (lookup(segments, crowds, ["key"], how) for how in ("anti", "semi"))
+    return _sorted_out(ordinary, window, count).union(for_crowds(crowded))
 
-    # Equal segments of a crowd are looked into only once, as an owner of their own.
-    crowded = lookup(segments, crowds, ["key"], "semi").withColumn("kind", digest(F.col("bytes")))
-    kinds = crowded.groupBy(F.col("kind").alias("owner"), "key", "lead", "bytes").agg(
-        F.sum("copies").alias("copies"), F.array(F.lit(0)).alias("starts")
-    )
-    if reach == 1:
-        inner = _sorted_out(kinds, window, sorts)
-    else:
-        shorter = max(1, reach // _FAN_OUT)
-        inner = _repeats(scratch, _parts(kinds, window, shorter), window, shorter)
-    of_kind = inner.withColumnRenamed("owner", "kind")
-    in_crowds = lookup(crowded.select("owner", "starts", "kind"), of_kind, ["kind"], "inner")
-    others = lookup(segments, crowds, ["key"], "anti")
-    return _sorted_out(others, window, sorts).union(_at_starts(in_crowds))
+
+def _as_spans(stretches: DataFrame) -> DataFrame:
+    """Each ``owner``'s stretches joined into the longest possible ``spans``."""
+    packed = F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
+    gathered = stretches.groupBy("owner").agg(F.sort_array(F.collect_list(packed)).alias("all"))
+    return gathered.select("owner", F.arrow_udf(_merge, _SPANS)("all").alias("spans"))
 
 
 def _parts(segments: DataFrame, window: int, reach: int) -> DataFrame:
@@ -189,7 +203,8 @@ def _parts(segments: DataFrame, window: int, reach: int) -> DataFrame:
     )
 
 
-def _sorted_out(segments: DataFrame, window: int, sorts: int) -> DataFrame:
+def _sorted_out(segments: DataFrame, window: int, at_most: int) -> DataFrame:
+    sorts = max(shuffle_partitions(segments.sparkSession), at_most // _SEGMENTS_PER_SORT)
     layout = _layout(segments.select("owner", "starts"), "start int, end int")
     dealt = segments.groupBy(F.pmod("key", F.lit(sorts)))
     return _at_starts(dealt.applyInArrow(lambda rows: _sort(window, rows), layout))
