@@ -58,7 +58,7 @@ def repeated_spans(docs: DataFrame, window: int = 400) -> DataFrame:
         texts = scratch.take(docs).where(F.octet_length("text") >= window)
         texts = texts.select(document_key().alias("owner"), "text")
         keys = scratch.save(_shared_keys(scratch, texts, window))
-        suspects = texts.join(keys, "owner")
+        suspects = texts.join(keys.hint("merge"), "owner")
         layout = _layout(texts.select("owner"), "starts array<int>, key long, lead int, bytes binary")
         segments = suspects.mapInArrow(partial(_cut_out, window), layout)
         segments = segments.withColumn("copies", F.size("starts").cast("long"))
@@ -78,7 +78,8 @@ def drop_repeated_passages(docs: DataFrame, window: int = 400) -> DataFrame:
     other. Other columns are ignored, and no rows give no rows.
     """
     texts = docs.select(document_key().alias("document"), whole_text().cast("binary").alias("bytes"))
-    marked = texts.join(repeated_spans(docs, window), "document", "left")
+    # The spans grow with the corpus, however small their compressed files may look.
+    marked = texts.join(repeated_spans(docs, window).hint("merge"), "document", "left")
     marked = marked.withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
 
     def between_spans(content: Column) -> Column:
