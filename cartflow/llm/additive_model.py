@@ -2,7 +2,7 @@
 
 The method is that of Lou et al., "Accurate Intelligible Models with Pairwise Interactions" (2013).
 The log odds are a sum of lookup tables: one per feature over its bins, and one for each of a few
-pairs of features. The tables take turns to learn a little of the remaining error from a shallow tree
+pairs of features. The tables take turns to learn some of the remaining error from a shallow tree
 on their own features alone, so that each can afterwards be read by itself.
 """
 
@@ -23,7 +23,7 @@ _RIDGE = 1.0
 
 @dataclass(frozen=True)
 class Boosting:
-    """How many ``bins`` and ``pairs`` there are, how many turns each table gets, and at what rate."""
+    """How many ``bins`` and ``pairs`` there are, and how often and how fast each table learns."""
 
     bins: int = 64
     pairs: int = 8
@@ -48,7 +48,7 @@ class Term:
 
 @dataclass(frozen=True)
 class AdditiveModel:
-    """The ``edges`` between each feature's bins, and the ``terms`` that add to the ``intercept``."""
+    """The ``edges`` of each feature's bins, and the ``terms`` that add to the ``intercept``."""
 
     edges: list[np.ndarray]
     intercept: float

@@ -72,7 +72,8 @@ def as_lists(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
 def as_binary(bounds: np.ndarray, values: np.ndarray) -> pa.BinaryArray:
     """Consecutive groups of values as a column of their bytes."""
     offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values)])
+    buffers = [None, offsets, pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
 def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,6 +1,6 @@
 """Language identification for texts that may be written in several languages.
 
-As in Lui et al., "Automatic Detection and Language Identification of Multilingual Documents" (2014),
+As in Lui et al., "Automatic Detection and Language Identification of Multilingual Documents",
 a text is a mixture: each word comes from one language, with a likelihood that the word's byte
 n-grams give. Expectation-maximisation finds the proportions. More languages always fit better, so
 the set is chosen by likelihood less a penalty for each language in it.
@@ -42,7 +42,7 @@ _LEAST_RELATIVE_LIKELIHOOD = 1e-4
 
 _EM_STEPS = 12
 
-_VERDICT = "struct<lang: string, score: double, mixture: array<struct<lang: string, share: double>>>"
+_VERDICT = "struct<lang string, score double, mixture array<struct<lang string, share double>>>"
 
 
 @dataclass(frozen=True)
@@ -134,6 +134,7 @@ def fit_languages(docs: DataFrame, max_languages: int = 200) -> LanguageModel:
 
     Rows without a language or a letter teach nothing, and repeated rows count each time. Languages
     are ordered by name. More than ``max_languages`` is an error: it bounds the model's size.
+    No other column is read, and texts of any length are learned from and judged whole.
     """
     known = docs.where(F.col("lang").isNotNull()).select("lang", "text")
     if known.select("lang").distinct().count() > max_languages:
@@ -152,7 +153,7 @@ def fit_languages(docs: DataFrame, max_languages: int = 200) -> LanguageModel:
 def _ngrams(words: Words) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """Which of the different words each word is, and their n-grams: bounds, and cells by order.
 
-    A word has a space before it and zeros after it, and an n-gram starts at the space and each byte.
+    A word has a space before it and zeros after it. An n-gram starts at the space and each byte.
     """
     different, kind = np.unique(words.hashes(), return_inverse=True)
     example = np.empty(len(different), np.int64)

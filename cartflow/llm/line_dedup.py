@@ -26,7 +26,8 @@ def line_key(line: Column) -> Column:
     """What lines are compared by: no ASCII white space at the ends, and A to Z in lower case."""
     bare = F.btrim(line, F.lit(WHITE_SPACE))
     is_ascii = F.length(line) == F.octet_length(line)
-    return F.when(is_ascii, F.lower(bare)).otherwise(F.translate(bare, _CAPITALS, _CAPITALS.lower()))
+    translated = F.translate(bare, _CAPITALS, _CAPITALS.lower())
+    return F.when(is_ascii, F.lower(bare)).otherwise(translated)
 
 
 def keep_bitmaps(docs: DataFrame, min_documents: int = 10, keep_first: bool = False) -> DataFrame:
@@ -38,7 +39,8 @@ def keep_bitmaps(docs: DataFrame, min_documents: int = 10, keep_first: bool = Fa
 
     Blank lines always stay, and a null or empty text is one such line. Rows that agree in id and
     text are one document and share a bitmap; rows that only share an id, or lack one, are different
-    documents. Other columns are ignored, and no rows give no rows.
+    documents. Texts and lines of any length are compared whole. Other columns are ignored, and no
+    rows give no rows.
     """
     with Scratch(docs.sparkSession) as scratch:
         hashes = F.transform(lines_of(whole_text()), lambda line: let(line_key(line), _hash))

@@ -17,6 +17,13 @@ from cartflow.operators.components import connected_components
 from cartflow.operators.joins import lookup
 from cartflow.scratch import Scratch
 
+# A text's number, its total weight, the part of that which it shares with any text, those shared
+# shingles with their weights, and the buckets that it falls in.
+VECTOR = (
+    "node long, total double, shared_part double, n_shared long, "
+    "shingles array<long>, weights array<float>, buckets array<long>"
+)
+
 # A bucket is checked in tiles. Each side of one has about this many shingles, where every text
 # counts for a thousand more than it has.
 TILE_LOAD = 250_000
@@ -24,11 +31,7 @@ _LOAD_PER_TEXT = 1000
 
 
 def families(scratch: Scratch, vectors: DataFrame, threshold: float) -> DataFrame:
-    """Each ``node`` that is linked to a smaller one, with its family's smallest as ``root``.
-
-    A vector has a ``node``, its ``buckets``, its ``total`` weight, and the ``shingles`` that it
-    shares with any text with their ``weights``, number (``n_shared``) and ``shared_part`` of all.
-    """
+    """Each ``node`` that isn't the smallest of its family, with that smallest as ``root``."""
     load = (F.col("n_shared") + _LOAD_PER_TEXT).alias("load")
     members = vectors.select("node", "shared_part", load, F.explode("buckets").alias("bucket"))
     buckets = members.groupBy("bucket").agg(

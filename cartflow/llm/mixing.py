@@ -60,13 +60,14 @@ def plan_mix(
     seed: int = 0,
     keep: Sequence[str] = ("doc_id", "source"),
 ) -> DataFrame:
-    """Each row's ``size``, ``source_size``, ``target`` and ``copies``, and ``keep`` as struct ``row``.
+    """Each row's ``size``, ``source_size``, ``target`` and ``copies``, and ``keep`` as ``row``.
 
     Sizes are in words. ``weight`` is an expression of ``source``, such as :func:`named_weights`;
     see :func:`source_targets` for the rest. The same seed gives the same mix on any partitioning.
 
     A null source is a source like any other, and a null or empty text has size 0. A source without
     words gets no copies. Repeated rows and rows without an id are each sampled by themselves.
+    Equal sizes are ordered by a hash, and however long a text is, it is taken whole or not at all.
     Other columns are ignored unless kept, and no rows give no rows.
     """
     sized = docs.select(

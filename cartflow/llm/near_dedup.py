@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cartflow.llm.arrays import as_lists, bounds_of, group_sums, portions
 from cartflow.llm.expressions import digest, document_key, whole_text
-from cartflow.llm.linking import families
+from cartflow.llm.linking import VECTOR, families
 from cartflow.llm.shingles import Frequencies, shared_shingles, shingle_bags
 from cartflow.llm.weighted_minhash import band_keys
 from cartflow.operators.joins import lookup
@@ -22,11 +22,6 @@ from cartflow.scratch import Scratch
 
 _BLOCK_BYTES = 8 << 20
 
-_VECTOR = (
-    "node long, total double, shared_part double, n_shared long, "
-    "shingles array<long>, weights array<float>, buckets array<long>"
-)
-
 
 @dataclass(frozen=True)
 class Nearness:
@@ -47,12 +42,12 @@ class Nearness:
 
 
 def near_duplicate_classes(docs: DataFrame, nearness: Nearness = Nearness()) -> DataFrame:
-    """Each row's ``doc_id``, the lowest id in its class as ``class_id``, and whether it is ``kept``.
+    """Each row's ``doc_id``, its class's lowest id as ``class_id``, and whether it is ``kept``.
 
     Case and white space are ignored, and a text of fewer words than a shingle is one shingle. Null
     is the empty text, and texts without a word only match their exact copies. Null ids come last,
     and equal ids are ordered by a hash of their texts. Rows that agree in id and text get the same
-    result. Other columns are ignored, and no rows give no rows.
+    result. A long text is compared whole. Other columns are ignored, and no rows give no rows.
     """
     keyed = docs.select(document_key().alias("document"), digest(whole_text()).alias("digest"))
     return lookup(keyed, _keepers(docs, nearness).drop("document"), ["digest"]).select(
@@ -72,7 +67,7 @@ def drop_near_duplicates(docs: DataFrame, nearness: Nearness = Nearness()) -> Da
 
 
 def _keepers(docs: DataFrame, nearness: Nearness) -> DataFrame:
-    """Each different text's ``digest``, its first ``document`` and its class's first, ``keeper``."""
+    """Each different text's ``digest``, its first ``document`` and its class's ``keeper``."""
     with Scratch(docs.sparkSession) as scratch:
         firsts = scratch.take(docs).groupBy(whole_text().alias("text"))
         texts = scratch.save(
@@ -108,7 +103,7 @@ def _vectors(scratch: Scratch, texts: DataFrame, nearness: Nearness) -> DataFram
         return pa.concat_tables(_weigh(rows[part], frequencies, count, nearness) for part in parts)
 
     paired = blocks.groupBy("block").cogroup(answers.groupBy("block"))
-    return scratch.save(paired.applyInArrow(weigh, _VECTOR))
+    return scratch.save(paired.applyInArrow(weigh, VECTOR))
 
 
 def _weigh(

@@ -49,7 +49,8 @@ def pack_documents(
 
     A null source is a source like any other, and a null or empty text is just the end id. Repeated
     rows are each packed, one after the other, and numbered from 0 in ``copy``. Null ids are passed
-    on. Other columns are ignored, and no rows give no rows.
+    on, and a long text simply runs through many sequences. Sources of equal size take their turns
+    by name. Other columns are ignored, and no rows give no rows.
     """
     if weights and min(weights.values()) <= 0:
         raise ValueError("weights must be positive, or some documents would never be packed")
@@ -73,7 +74,9 @@ def pack_documents(
     return placed.fillna(0, ["before"]).mapInArrow(cut, StructType(fields))
 
 
-def assemble_sequences(pieces: DataFrame, sequence_tokens: int = 2048, pad_id: int = 0) -> DataFrame:
+def assemble_sequences(
+    pieces: DataFrame, sequence_tokens: int = 2048, pad_id: int = 0
+) -> DataFrame:
     """Each ``sequence_id`` with its ``input_ids`` and the ``piece_lengths`` for attention masks.
 
     A short sequence is padded to full length, unless its length is a power of two.
@@ -109,7 +112,7 @@ def _cut(
     dealer: RoundRobin, id_type: np.dtype, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for docs in (batch[part] for batch in batches for part in portions(batch["ids"])):
-        pieces = dealer.deal(*(np.asarray(docs[name]) for name in ("queue", "before", "doc_tokens")))
+        pieces = dealer.deal(*map(np.asarray, (docs["queue"], docs["before"], docs["doc_tokens"])))
         ids = Texts.of(docs["ids"]).data.view(id_type).astype("<u4")
         owner = docs.drop_columns("ids").take(pieces.document)
         sequence_id, offset = np.divmod(pieces.position, dealer.window)

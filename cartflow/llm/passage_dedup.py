@@ -6,7 +6,7 @@ groups that are still tied at the end are the repeated windows.
 
 The first digit, which deals the suffixes out to tasks, is the key of their segment (see
 ``anchors``). Equal windows share it, and a hundred suffixes travel as one string. A segment whose
-key nothing else has is settled by that digit and never travels. A key with too many segments for one
+key nothing else has is settled by that digit and never travels. A key with too many segments for a
 task is dealt out again by a longer core. All other passes compare the bytes themselves in a task.
 """
 
@@ -51,7 +51,7 @@ _SPANS = "array<struct<start: int, end: int>>"
 
 
 def repeated_spans(docs: DataFrame, window: int = 400) -> DataFrame:
-    """The ``spans`` of each ``document`` (its key) that has any; see :func:`drop_repeated_passages`."""
+    """Each ``document`` (its key) that :func:`drop_repeated_passages` cuts, with its ``spans``."""
     if window < DIGIT_BYTES:
         raise ValueError(f"a window needs at least {DIGIT_BYTES} bytes")
     with Scratch(docs.sparkSession) as scratch:
@@ -59,7 +59,9 @@ def repeated_spans(docs: DataFrame, window: int = 400) -> DataFrame:
         texts = texts.select(document_key().alias("owner"), "text")
         keys = scratch.save(_shared_keys(scratch, texts, window))
         suspects = texts.join(keys.hint("merge"), "owner")
-        layout = _layout(texts.select("owner"), "starts array<int>, key long, lead int, bytes binary")
+        layout = _layout(
+            texts.select("owner"), "starts array<int>, key long, lead int, bytes binary"
+        )
         segments = suspects.mapInArrow(partial(_cut_out, window), layout)
         segments = segments.withColumn("copies", F.size("starts").cast("long"))
         found = _repeats(scratch, segments, window, reach_for(window))
@@ -74,10 +76,11 @@ def drop_repeated_passages(docs: DataFrame, window: int = 400) -> DataFrame:
     from ``start`` to before ``end``, the ``kept_bytes``, and these as ``kept_text``, in which what
     is left of a cut character is U+FFFD.
 
-    Null is the empty text. Every row is a document, whatever its id, so repeated rows remove each
-    other. Other columns are ignored, and no rows give no rows.
+    Null is the empty text, and a long one is searched whole. Every row is a document, whatever its
+    id, so repeated rows remove each other. Other columns are ignored, and no rows give no rows.
     """
-    texts = docs.select(document_key().alias("document"), whole_text().cast("binary").alias("bytes"))
+    encoded = whole_text().cast("binary")
+    texts = docs.select(document_key().alias("document"), encoded.alias("bytes"))
     # The spans grow with the corpus, however small their compressed files may look.
     marked = texts.join(repeated_spans(docs, window).hint("merge"), "document", "left")
     marked = marked.withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
@@ -214,7 +217,7 @@ def _sorted_out(segments: DataFrame, window: int, at_most: int) -> DataFrame:
 def _at_starts(stretches: DataFrame) -> DataFrame:
     """Stretches of segments as stretches of their owners."""
     shifted = stretches.withColumn("shift", F.explode("starts"))
-    return shifted.select("owner", *((shifted.shift + shifted[n]).alias(n) for n in ("start", "end")))
+    return shifted.selectExpr("owner", "shift + start AS start", "shift + end AS end")
 
 
 def _sort(window: int, segments: pa.Table) -> pa.Table:

@@ -1,6 +1,6 @@
 """A quality classifier: an additive model over measures of a text's make-up.
 
-The measures are the same in any language, and each one's learned table shows how it sways the score.
+The measures are the same in any language, and each one's table shows how it sways the score.
 """
 
 import string
@@ -81,6 +81,7 @@ def fit_quality(
 
     The features of at most ``max_rows`` examples are worked out in tasks and fitted in one place.
     See :func:`labelled_sample` for nulls and repeats. Without examples, every score is one half.
+    No other column is read, and texts of any length are learned from and scored whole.
     """
 
     def measured(texts: pa.Array) -> pa.Array:

@@ -65,7 +65,7 @@ def line_fault(line: Column, rules: QualityRules = QualityRules()) -> Column:
     """The first rule that a line breaks, or null. A blank line breaks none.
 
     ``navigation``: it is riddled with menu separators. ``boilerplate``: it is short and holds a
-    stock phrase. ``punctuation``: no sentence ends in it, or it is riddled with runs such as ``!!``.
+    stock phrase. ``punctuation``: no sentence ends in it, or it is riddled with runs like ``!!``.
     """
 
     def riddled_with(pattern: str) -> Column:
@@ -91,8 +91,9 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
     words or too many repeated ones. A document is kept unless that is so or the ``n_lost_lines``
     with a :func:`line_fault` hold too many of its characters (``lost_chars``).
 
-    A null text is empty, and so is rejected. Every row is judged by itself, so repeated rows and
-    null ids get a result each. Other columns are ignored, and no rows give no rows.
+    A null text is empty, and so is rejected; a long one is judged whole. A share that is right on
+    its limit passes. Every row is judged by itself, so repeated rows and null ids get a result
+    each. Other columns are ignored, and no rows give no rows.
     """
     return docs.select("doc_id", _verdict(whole_text(), rules))
 

@@ -21,7 +21,7 @@ END_ID = 1
 
 
 def production_encoder(tokenizer_dir: str | None = None) -> Encoder:
-    """The tokenizer that sequences are packed with, by default from the folder ``TOKENIZER_DIR``."""
+    """The tokenizer for packing, by default from the folder that ``TOKENIZER_DIR`` names."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     return Encoder.from_file(os.path.join(folder, TOKENIZER_FILE), END_ID)
 

@@ -27,7 +27,7 @@ class Pieces:
 
 @dataclass(frozen=True)
 class RoundRobin:
-    """Queues of ``sizes`` tokens with positive ``weights``, which fill windows of ``window`` tokens.
+    """Queues of ``sizes`` tokens with positive ``weights`` that fill windows of ``window`` tokens.
 
     A queue waits until its credit covers ``grain`` tokens. When it runs dry, the others share its
     part of the window by their weights.
@@ -55,13 +55,15 @@ class RoundRobin:
         first = np.maximum(self._cycle_of(queue, before) - 1, 0)
         cycles = self._cycle_of(queue, before + size + self.grain) + 2 - first
         document = owners(cycles)
-        cycle, own_queue, ahead = first[document] + places(cycles), queue[document], before[document]
+        cycle = first[document] + places(cycles)
+        own_queue, ahead = queue[document], before[document]
         turn_start = self.served(own_queue, cycle)
         start = np.maximum(turn_start, ahead)
         length = np.minimum(self.served(own_queue, cycle + 1), ahead + size[document]) - start
         position = self._turn_positions(own_queue, cycle) + start - turn_start
         real = length > 0
-        return self._cut(Pieces(document[real], (start - ahead)[real], length[real], position[real]))
+        turns = Pieces(document[real], (start - ahead)[real], length[real], position[real])
+        return self._cut(turns)
 
     @cached_property
     def _dry_points(self) -> tuple[np.ndarray, np.ndarray]:

@@ -2,7 +2,7 @@
 
 Texts are grouped in blocks. A block counts its own shingles and sends each range of hashes to one
 task, which adds up all blocks' counts and answers for the shingles that more than one text has.
-So a shingle that is everywhere costs one entry per block, and an entry is little more than its hash.
+So a shingle that is everywhere costs one entry per block, and an entry is little more than a hash.
 """
 
 from collections.abc import Iterator
@@ -50,7 +50,7 @@ class Frequencies:
 
 
 def shared_shingles(texts: DataFrame, width: int, total_bytes: int) -> DataFrame:
-    """For rows of ``block`` and ``text``: rows by ``block`` from which to make :class:`Frequencies`."""
+    """For rows of ``block`` and ``text``, each block's rows for :class:`Frequencies`."""
     ranges = max(shuffle_partitions(texts.sparkSession), total_bytes // _TEXT_BYTES_PER_RANGE)
     layout = "block long, shingles binary, texts binary"
     count = partial(_count_in_blocks, width, np.uint64((2**64 - 1) // ranges))

@@ -121,7 +121,7 @@ def _split_before_words(column: pa.Array) -> tuple[np.ndarray, pa.Array]:
 
 
 def _encodes_words_apart(definition: dict) -> bool:
-    """Whether this is plain byte-level BPE, in which a space before a word always starts a token."""
+    """Whether this is plain byte-level BPE, where a space before a word always starts a token."""
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
     extras = ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix")

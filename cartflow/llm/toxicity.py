@@ -2,7 +2,7 @@
 
 The learner is that of McMahan et al., "Ad Click Prediction: a View from the Trenches" (2013). Every
 feature has its own learning rate, which lets a rare word be learned from few examples, and the L1
-penalty leaves all but a few hundred weights at exactly zero. Shards of the examples are learned side
+penalty leaves all but a few hundred weights at zero. Shards of the examples are learned side
 by side and their weights are averaged.
 """
 
@@ -46,7 +46,7 @@ _SHORT_TEXT_WORDS = 150
 
 @dataclass(frozen=True)
 class Ftrl:
-    """How the model is fitted: on at most ``max_rows`` examples, ``shard_bytes`` of text to a task."""
+    """How the model is fitted: on at most ``max_rows`` examples, ``shard_bytes`` to a task."""
 
     alpha: float = 2.0
     beta: float = 1.0
@@ -70,7 +70,7 @@ class ToxicityModel:
     weights: np.ndarray
 
     def score(self, text: Column) -> Column:
-        """The chance that a whole text is toxic. Without a word, or null, the intercept gives it."""
+        """The chance that a whole text is toxic. Without a word, or null, it is the intercept's."""
         return text_function(self.chances, "double")(text)
 
     def chances(self, texts: pa.Array) -> pa.Array:
@@ -85,6 +85,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learner: Ftrl = Ftrl()) ->
     """Learn from the ``text`` of documents that ``labels`` (``doc_id``, ``label``) marks 0 or 1.
 
     See :func:`labelled_sample` for nulls and repeats. Without examples, every score is one half.
+    No other column is read, and texts of any length are learned from and scored whole.
     """
     with Scratch(docs.sparkSession) as scratch:
         sample = scratch.take(labelled_sample(docs, labels, learner.max_rows))

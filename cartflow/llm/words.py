@@ -26,7 +26,7 @@ class Words:
 
     @classmethod
     def where(cls, texts: Texts, inside: np.ndarray) -> Self:
-        """The runs of bytes for which ``inside`` holds. None reaches from one text into the next."""
+        """The runs of bytes for which ``inside`` holds. None reaches into the next text."""
         joined = np.zeros(len(inside) + 1, bool)
         joined[1:-1] = inside[1:] & inside[:-1]
         joined[texts.bounds] = False
