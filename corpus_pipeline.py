@@ -4,6 +4,10 @@
 
 Each stage takes all that the one before it kept. Its result is written as Parquet to the cluster's
 shared folder and read again, so a lost executor never costs more than part of one stage.
+
+Every stage takes nulls in any column, texts of any length, repeated rows and empty tables, with the
+results that its operator states; a null text counts as empty. All but the last return the columns
+that they were given, whatever their names.
 """
 
 import argparse
