@@ -44,7 +44,10 @@ class Segments:
         is_inside = cuts[:-1] < stops[text]
         start, end = cuts[:-1][is_inside], cuts[1:][is_inside] + window - 1
         anchor = anchors[np.searchsorted(changes, start, "right") - 1]
-        key = texts.hashes(anchor, np.full(len(anchor), window - reach + 1))
+        # A text that repeats one character has an anchor for every byte, so they go in strides too.
+        strides = np.split(anchor, range(_STRIDE, len(anchor), _STRIDE))
+        core = window - reach + 1
+        key = np.concatenate([texts.hashes(some, np.full(len(some), core)) for some in strides])
         return cls(text[is_inside], start, end, anchor, key.view(np.int64))
 
 

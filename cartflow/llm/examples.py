@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartflow.llm.expressions import whole_text
+from cartflow.llm.expressions import valid_text
 from cartflow.operators.ordered import top_per_group
 
 
@@ -21,6 +21,6 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     majority = (F.avg((F.col("label").cast("int") > 0).cast("int")) >= 0.5).cast("int")
     votes = thinned.groupBy("doc_id", "draw").agg(majority.alias("label"))
     chosen = F.broadcast(votes.orderBy("draw").limit(max_rows))
-    texts = docs.select("doc_id", whole_text().alias("text")).join(chosen, "doc_id")
+    texts = docs.select("doc_id", valid_text()).join(chosen, "doc_id")
     once = top_per_group(texts, ["doc_id"], [F.xxhash64("text")], 1, "copy")
     return once.select("text", "label", "draw")

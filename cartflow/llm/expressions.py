@@ -14,6 +14,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def valid_text() -> Column:
+    """:func:`whole_text` with U+FFFD for bytes that aren't UTF-8, which Arrow would refuse."""
+    return F.make_valid_utf8(whole_text()).alias("text")
+
+
 def words_of(text: Column) -> Column:
     """The runs of anything but ASCII white space."""
     return F.regexp_extract_all(text, F.lit(WORD), 0)

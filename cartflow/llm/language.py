@@ -25,6 +25,7 @@ from cartflow.llm.arrays import (
     portions,
     text_function,
 )
+from cartflow.llm.expressions import valid_text
 from cartflow.llm.words import Words
 
 UNDETERMINED = "und"
@@ -64,7 +65,7 @@ class LanguageModel:
         That lists each ``lang`` and ``share``, largest first, ties in the model's order. A text
         that is null or has no letter is ``und`` with score 0, as is any if nothing was learned.
         """
-        return text_function(self.verdicts, _VERDICT)(text)
+        return text_function(self.verdicts, _VERDICT)(F.make_valid_utf8(text))
 
     def verdicts(self, texts: pa.Array) -> pa.Array:
         """:meth:`identify` for an array of texts."""
@@ -136,7 +137,7 @@ def fit_languages(docs: DataFrame, max_languages: int = 200) -> LanguageModel:
     are ordered by name. More than ``max_languages`` is an error: it bounds the model's size.
     No other column is read, and texts of any length are learned from and judged whole.
     """
-    known = docs.where(F.col("lang").isNotNull()).select("lang", "text")
+    known = docs.where(F.col("lang").isNotNull()).select("lang", valid_text())
     if known.select("lang").distinct().count() > max_languages:
         raise ValueError(f"the documents have more than {max_languages} languages")
     partial = known.mapInArrow(_count_ngrams, "lang string, cell long, count long")

@@ -44,7 +44,7 @@ def keep_bitmaps(docs: DataFrame, min_documents: int = 10, keep_first: bool = Fa
     """
     with Scratch(docs.sparkSession) as scratch:
         hashes = F.transform(lines_of(whole_text()), lambda line: let(line_key(line), _hash))
-        hashed = scratch.take(docs).select(document_key().alias("document"), hashes.alias("hashes"))
+        hashed = scratch.take(docs.select(document_key().alias("document"), hashes.alias("hashes")))
         hashed = scratch.save(hashed.withColumn("n_lines", F.size("hashes")))
         lines = hashed.select("document", F.posexplode("hashes").alias("position", "hash"))
         lines = lines.where(F.col("hash").isNotNull())
@@ -58,8 +58,10 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """Every input ``row`` as a struct, with its bitmap's columns and its ``kept_text``."""
 
     def kept_lines(lines: Column) -> Column:
-        runs = F.transform("kept_runs", lambda run: F.slice(lines, run["start"] + 1, run["length"]))
-        return F.flatten(runs)
+        runs = F.transform(
+            "kept_runs", lambda run: F.sequence(run["start"], run["start"] + run["length"] - 1)
+        )
+        return F.transform(F.flatten(runs), lambda position: F.get(lines, position))
 
     packed = docs.select(F.struct("*").alias("row"), document_key().alias("document"))
     text = F.coalesce(F.col("row.text"), F.lit(""))

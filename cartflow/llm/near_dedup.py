@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartflow.llm.arrays import as_lists, bounds_of, group_sums, portions
-from cartflow.llm.expressions import digest, document_key, whole_text
+from cartflow.llm.expressions import digest, document_key, valid_text, whole_text
 from cartflow.llm.linking import VECTOR, families
 from cartflow.llm.shingles import Frequencies, shared_shingles, shingle_bags
 from cartflow.llm.weighted_minhash import band_keys
@@ -69,7 +69,7 @@ def drop_near_duplicates(docs: DataFrame, nearness: Nearness = Nearness()) -> Da
 def _keepers(docs: DataFrame, nearness: Nearness) -> DataFrame:
     """Each different text's ``digest``, its first ``document`` and its class's ``keeper``."""
     with Scratch(docs.sparkSession) as scratch:
-        firsts = scratch.take(docs).groupBy(whole_text().alias("text"))
+        firsts = scratch.take(docs.select("doc_id", whole_text().alias("text"))).groupBy("text")
         texts = scratch.save(
             firsts.agg(F.min("doc_id").alias("doc_id")).select(
                 F.monotonically_increasing_id().alias("node"),
@@ -94,7 +94,7 @@ def _vectors(scratch: Scratch, texts: DataFrame, nearness: Nearness) -> DataFram
     """The weighted shingles and the buckets of all texts that can have a near duplicate."""
     count, size = texts.agg(F.count("*"), F.coalesce(F.sum("n_bytes"), F.lit(0))).first()
     per_block = max(1, count * _BLOCK_BYTES // max(size, _BLOCK_BYTES))
-    blocks = texts.select(F.expr(f"node div {per_block}").alias("block"), "node", "text")
+    blocks = texts.select(F.expr(f"node div {per_block}").alias("block"), "node", valid_text())
     answers = scratch.save(shared_shingles(blocks, nearness.shingle_words, size))
 
     def weigh(block: pa.Table, shared: pa.Table) -> pa.Table:

@@ -57,7 +57,7 @@ def pack_documents(
     with Scratch(docs.sparkSession) as scratch:
         turn = F.xxhash64(F.lit(seed), "doc_id", "source", whole_text()).alias("turn")
         ids = encoder.ids(whole_text()).alias("ids")
-        encoded = scratch.take(docs).select("doc_id", "source", turn, ids)
+        encoded = scratch.take(docs.select("doc_id", "source", turn, ids))
         doc_tokens = (F.octet_length("ids") / encoder.id_type.itemsize).cast("long")
         encoded = scratch.keep(encoded.withColumn("doc_tokens", doc_tokens))
 

@@ -55,8 +55,8 @@ def repeated_spans(docs: DataFrame, window: int = 400) -> DataFrame:
     if window < DIGIT_BYTES:
         raise ValueError(f"a window needs at least {DIGIT_BYTES} bytes")
     with Scratch(docs.sparkSession) as scratch:
-        texts = scratch.take(docs).where(F.octet_length("text") >= window)
-        texts = texts.select(document_key().alias("owner"), "text")
+        texts = scratch.take(docs.select(document_key().alias("owner"), "text"))
+        texts = texts.where(F.octet_length("text") >= window)
         keys = scratch.save(_shared_keys(scratch, texts, window))
         suspects = texts.join(keys.hint("merge"), "owner")
         layout = _layout(
@@ -112,7 +112,7 @@ def _shared_keys(scratch: Scratch, texts: DataFrame, window: int) -> DataFrame:
     keys = keyed.select("owner", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").count().where(F.col("count") > 1).select("key")
     held = lookup(keys, shared, ["key"], "semi")
-    return held.groupBy("owner").agg(F.collect_list("key").alias("keys"))
+    return held.groupBy("owner").agg(F.collect_set("key").alias("keys"))
 
 
 def _list_keys(window: int, texts: pa.Array) -> pa.Array:
@@ -134,7 +134,7 @@ def _cut_out(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         shared = np.column_stack([*fields, found.start - texts.bounds[found.text]])
         shared = shared[np.isin(found.key, from_lists(docs["keys"])[1])]
         starts: dict[tuple[int, int, int, bytes], list[int]] = {}
-        for text, key, lead, start, end, own_start in shared.tolist():
+        for text, key, lead, start, end, own_start in map(np.ndarray.tolist, shared):
             starts.setdefault((text, key, lead, content[start:end]), []).append(own_start)
         owner, *columns = zip(*starts)
         segments = pa.record_batch([list(starts.values()), *map(list, columns)], schema=_SEGMENT)
@@ -181,8 +181,9 @@ def _settle(
 
 def _as_spans(stretches: DataFrame) -> DataFrame:
     """Each ``owner``'s stretches joined into the longest possible ``spans``."""
-    packed = F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
-    gathered = stretches.groupBy("owner").agg(F.sort_array(F.collect_list(packed)).alias("all"))
+    # With the end in its low half, the halves of a number would cancel in the JVM's hash sets.
+    packed = F.shiftleft(F.col("start").cast("long"), 32) + (F.col("end") - F.col("start"))
+    gathered = stretches.groupBy("owner").agg(F.sort_array(F.collect_set(packed)).alias("all"))
     return gathered.select("owner", F.arrow_udf(_merge, _SPANS)("all").alias("spans"))
 
 
@@ -253,10 +254,11 @@ def _sort(window: int, segments: pa.Table) -> pa.Table:
 
 
 def _merge(stretches: pa.Array) -> pa.Array:
-    """Longest runs from each document's sorted stretches, each its start and end in one number."""
+    """Longest runs from each owner's sorted stretches, each a start and length in one number."""
     bounds, packed = from_lists(stretches)
     base = owners(np.diff(bounds)) << 32
-    starts, reached = base + (packed >> 32), np.maximum.accumulate(base + (packed & 0xFFFFFFFF))
+    starts = base + (packed >> 32)
+    reached = np.maximum.accumulate(starts + (packed & 0xFFFFFFFF))
     opens = np.append(True, starts[1:] > reached[:-1])
     edges = [(starts - base)[opens], (reached - base)[np.roll(opens, -1)]]
     spans = pa.StructArray.from_arrays([edge.astype(np.int32) for edge in edges], ["start", "end"])

@@ -12,7 +12,7 @@ from functools import cached_property
 
 import numpy as np
 
-from cartflow.llm.arrays import owners, places
+from cartflow.llm.arrays import owners, places, run_heads
 
 
 @dataclass(frozen=True)
@@ -52,10 +52,7 @@ class RoundRobin:
         A piece ends where its queue's turn or a window does. Its position counts through all
         windows, and the pieces come in the order of the documents' tokens.
         """
-        first = np.maximum(self._cycle_of(queue, before) - 1, 0)
-        cycles = self._cycle_of(queue, before + size + self.grain) + 2 - first
-        document = owners(cycles)
-        cycle = first[document] + places(cycles)
+        document, cycle = self._cycles_with_turns(queue, before, size)
         own_queue, ahead = queue[document], before[document]
         turn_start = self.served(own_queue, cycle)
         start = np.maximum(turn_start, ahead)
@@ -71,11 +68,28 @@ class RoundRobin:
         levels = np.unique(np.append(self.sizes / self.weights, 0.0))
         return levels, np.minimum(np.outer(levels, self.weights), self.sizes).sum(axis=1)
 
-    def _cycle_of(self, queue: np.ndarray, credit: np.ndarray) -> np.ndarray:
-        """About the cycle in which a queue's total credit reaches an amount."""
-        levels, totals = self._dry_points
-        level = np.minimum(credit, self.sizes[queue]) / self.weights[queue]
-        return (np.interp(level, levels, totals) / self.window).astype(np.int64)
+    def _cycles_with_turns(
+        self, queue: np.ndarray, before: np.ndarray, size: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a document and a cycle, among which are all in which it hands over tokens.
+
+        A queue with a tiny share waits many cycles for each token, so there the tokens are listed.
+        """
+        first = self._cycle_of(queue, before)
+        cycles = self._cycle_of(queue, before + size - 1) - first + 1
+        document, step = owners(np.minimum(cycles, size)), places(np.minimum(cycles, size))
+        cycle, by_token = first[document] + step, (cycles > size)[document]
+        waiting = document[by_token]
+        cycle[by_token] = self._cycle_of(queue[waiting], before[waiting] + step[by_token])
+        is_new = run_heads(document, cycle)
+        return document[is_new], cycle[is_new]
+
+    def _cycle_of(self, queue: np.ndarray, token: np.ndarray) -> np.ndarray:
+        """The cycle in which a queue hands over a token, by bisection."""
+        cycle = np.zeros(len(token), np.int64)
+        for power in reversed(range(int(self.sizes.sum() // self.window + 1).bit_length())):
+            cycle += (self.served(queue, cycle + (1 << power)) <= token) * (1 << power)
+        return cycle
 
     def _turn_positions(self, queue: np.ndarray, cycle: np.ndarray) -> np.ndarray:
         """How many tokens all queues have handed over before a queue's turn in a cycle."""

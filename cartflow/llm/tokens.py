@@ -12,6 +12,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
@@ -46,7 +47,7 @@ class Encoder:
 
     def ids(self, text: Column) -> Column:
         """A text's ids, with none added but the end id, as bytes of ``id_type``. Null is empty."""
-        return text_function(self.encode, "binary", _POOLED_BYTES)(text)
+        return text_function(self.encode, "binary", _POOLED_BYTES)(F.make_valid_utf8(text))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """:meth:`ids` for an array of texts."""

@@ -71,7 +71,7 @@ class ToxicityModel:
 
     def score(self, text: Column) -> Column:
         """The chance that a whole text is toxic. Without a word, or null, it is the intercept's."""
-        return text_function(self.chances, "double")(text)
+        return text_function(self.chances, "double")(F.make_valid_utf8(text))
 
     def chances(self, texts: pa.Array) -> pa.Array:
         """:meth:`score` for an array of texts."""

@@ -88,6 +88,14 @@ def test_dealing_equals_running_the_queues_cycle_by_cycle(grain):
     assert pieces.position.tolist() == list(range(sum(sizes)))
 
 
+def test_a_tiny_source_in_a_huge_corpus_costs_no_more_than_its_tokens():
+    sizes = np.array([10**13, 500])
+    dealer = RoundRobin(sizes, sizes.astype(float), 2048, grain=100)
+    pieces = dealer.deal(np.array([1]), np.array([0]), np.array([500]))
+    assert pieces.length.sum() == 500
+    assert set(np.round(pieces.position / 10**12)) == {2, 4, 6, 8, 10}
+
+
 def test_odd_rows_come_back_from_their_pieces(spark):
     rows = odd_documents()
     assert_all_packed(pack_documents(documents(spark, rows), encoder(), 256).collect(), rows, 256)
