@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
-MONEY = "decimal(18,2)"
+# The widest decimal in cents that Spark has.
+MONEY = "decimal(38,2)"
 
 
 def column(value: ColumnOrName) -> Column:
@@ -42,7 +43,7 @@ def float_price(text: ColumnOrName = "price") -> Column:
 
 
 def exact_price(text: ColumnOrName = "price") -> Column:
-    """The price as a decimal, rounded half up to cents."""
+    """The price as a decimal, rounded half up to cents. None can hold one from 1e36 on."""
     return column(text).try_cast(MONEY)
 
 

@@ -1,16 +1,24 @@
 """From text and messages to events with an instant, and back."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType
+from pyspark.sql.types import ArrayType, BooleanType, StringType
 
 from cartflow.functions.fields import instant
 from cartflow.schemas import EVENT_FIELDS, layout
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A key that no sender can know.
+_SEAL = f"seal_{uuid.uuid4().hex}"
+
+# The JSON numbers whose text the parser would spell anew, and everything up to the next such value.
+_RESPELLED = r"(?:-?(?:0|[1-9]\d*+)(?:(?:\.\d++)?[eE][+-]?\d++|\.\d++)|-0)"
+_UP_TO_RESPELLED = rf"""\G((?:[^":]++|"(?:[^"\\]++|\\.)*+"|:(?!\s*+{_RESPELLED}))*+:\s*+)"""
+
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that later filters use its value instead of working it out again.
@@ -41,19 +49,25 @@ def decode_messages(messages: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -
     """Add the payload's top-level ``fields`` as text, and ``is_object``.
 
     A payload that isn't exactly one UTF-8 JSON object has all its fields null. The parser would
-    overlook anything after the first object, so the payload is read inside an envelope whose last
-    key only a payload without such a tail lets it reach.
+    overlook anything after the first object, so the payload is read as the first item of an array
+    whose second and last item must turn out to be a seal. A bare number gives its text as written.
     """
-    event = layout(**dict.fromkeys(fields, StringType()))
-    text = F.try_validate_utf8(F.col("payload").cast("string"))
-    envelope = F.concat(F.lit('{"event":'), text, F.lit(',"sealed":true}'))
-    parsed = F.from_json(envelope, layout(event=event, sealed=BooleanType()), _STRICT_JSON)
-    is_object = F.col("parsed.sealed").isNotNull() & F.col("parsed.event").isNotNull()
-    values = [F.when(is_object, F.col("parsed.event")[field]).alias(field) for field in fields]
+    item = layout(**dict.fromkeys(fields, StringType()), **{_SEAL: BooleanType()})
+    text = _with_numbers_quoted(F.try_validate_utf8(F.col("payload").cast("string")))
+    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":true}}]'))
+    parsed = F.from_json(sealed, ArrayType(item), _STRICT_JSON)
+    event, seal = F.get("parsed", 0), F.get("parsed", 1)[_SEAL]
+    is_object = seal.isNotNull() & event.isNotNull()
+    values = [F.when(is_object, event[field]).alias(field) for field in fields]
     decoded = computed_once(messages, "parsed", parsed)
     return decoded.select(*messages.columns, is_object.alias("is_object"), *values)
 
 
+def _with_numbers_quoted(json: Column) -> Column:
+    quoted = F.regexp_replace(json, f"{_UP_TO_RESPELLED}({_RESPELLED})", '$1"$2"')
+    return F.when(json.rlike(rf'"\s*+:\s*+{_RESPELLED}'), quoted).otherwise(json)
+
+
 def message_events(messages: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
     """The decoded messages that have a readable time."""
     return timed_events(decode_messages(messages, fields))

@@ -9,7 +9,7 @@ from math import gcd, lcm
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartflow.functions.fields import MONEY, exact_price, is_type
+from cartflow.functions.fields import exact_price, is_type
 from cartflow.functions.measures import count_sum, money_sum
 from cartflow.functions.scoring import is_hot, is_vip, limited, points, propensity_score, segment
 from cartflow.functions.times import floor_time
@@ -128,7 +128,7 @@ def misscored_by_rounding(events: DataFrame, rules: ScoringRules = SCORING) -> D
     carts = cart_features(events, extra=[exact_value]).where(is_abandoned())
     scores = carts.select(
         *CART_KEY,
-        F.col("exact_value").try_cast(MONEY).alias("exact_value"),
+        F.col("exact_value").try_cast("decimal(18,2)").alias("exact_value"),
         propensity_score(rules).alias("float_score"),
         propensity_score(rules, value="exact_value").alias("exact_score"),
     )

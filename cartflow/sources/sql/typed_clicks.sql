@@ -14,5 +14,5 @@ SELECT
     time_bucket(INTERVAL 5 MINUTE, event_ts) AS window_start,
     window_start + INTERVAL 5 MINUTE AS window_end,
     try_cast(price AS FLOAT) AS float_price,
-    try_cast(price AS DECIMAL(18, 2)) AS exact_price
+    try_cast(price AS DECIMAL(38, 2)) AS exact_price
 FROM zoned

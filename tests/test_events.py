@@ -28,6 +28,12 @@ def test_only_one_whole_json_object_is_a_payload(spark):
         b'{"user_id": 100000001}': "100000001",
         b'{"user_id": 123456789012345678901234567890}': "123456789012345678901234567890",
         b'{"user\\u005fid": "Zo\\u00eb"}': "Zoë",
+        b'{"user_id": 1.50}': "1.50",
+        b'{"a": ": 1.0,", "b\\":": [2.0], "user_id" : 12345678.0, "c": 0.0}': "12345678.0",
+        b'{"user_id": -1E+2}': "-1E+2",
+        b'{"user_id": -0}': "-0",
+        b'{"price": 1.0, "user_id": "a\\": 1.50"}': 'a": 1.50',
+        b'{"trail": "%b", "user_id": 0.10}' % (b"x\\n:" * 50_000): "0.10",
         b'{"user_id": ""}': "",
         b'{"user_id": null}': None,
         b'{"USER_ID": "ann"}': None,
@@ -47,6 +53,13 @@ def test_only_one_whole_json_object_is_a_payload(spark):
         b'{"user_id": "ann",}',
         b'{"user_id": "ann"} tail',
         b'{"user_id": "ann"}}',
+        b'{"user_id": "ann"}]',
+        b'{"user_id": "ann"},{"user_id": "bo"}',
+        b'{"user_id": "ann"},"x":1',
+        b'{"user_id": "ann"},"sealed":true} junk',
+        b'null,"event":{"user_id": "ann"}',
+        b'{"user_id": 01.5}',
+        b'{"user_id": 1.}',
         b'{"user_id": "ann"}{"user_id": "bo"}',
         b"{'user_id': 'ann'}",
         b'{"user_id": "ann", "price": NaN}',
@@ -84,6 +97,7 @@ def test_prices_are_rounded_half_up_and_never_fail(spark):
         (" 1e2 ", 100.0, Decimal("100.00")),
         ("0.125", 0.125, Decimal("0.13")),
         ("-0.125", -0.125, Decimal("-0.13")),
+        ("18014398509481984", 2.0**54, Decimal(2**54)),
         ("Infinity", float("inf"), None),
         *[(text, None, None) for text in (None, "", "n/a", "12,50", "$12.50")],
     ]
