@@ -16,6 +16,9 @@ from cartflow.sources import recorded
 
 _MAX_NEWTON_STEPS = 200
 
+# The error after a step is about its square, so after one this small only rounding noise is left.
+_SETTLED_STEP = 1e-7
+
 
 @dataclass(frozen=True)
 class ScoreWeights(SavedModel):
@@ -63,9 +66,9 @@ def _ridge_logistic(design: np.ndarray, trials: np.ndarray, successes: np.ndarra
         curvature = (design.T * (trials * chance * (1 - chance))) @ design + np.eye(len(weights))
         step = np.linalg.solve(curvature, gradient)
         weights -= step / (1 + np.abs(design @ step).max(initial=0.0))
-        if np.abs(step).max() < 1e-13:
-            break
-    return weights
+        if np.abs(step).max() < _SETTLED_STEP:
+            return weights
+    raise ArithmeticError(f"the weights did not converge in {_MAX_NEWTON_STEPS} steps")
 
 
 def fit_score_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartflow.operators.joins import lookup
+from cartflow.scratch import checkpointed
 from cartflow.session import shuffle_partitions
 
 _ITEMS_PER_CHUNK = 256
@@ -25,13 +26,17 @@ def overlapping_items(members: DataFrame) -> DataFrame:
     items = members.groupBy("item").agg(
         F.count("*").alias("groups"), F.max(F.struct("size", "group")).alias("largest")
     )
-    repeated = lookup(members, items.where(F.col("groups") > 1), ["item"], "inner")
+    items = checkpointed(items.where(F.col("groups") > 1))
+    repeated = lookup(members, items, ["item"], "inner")
     prefixes = repeated.where(F.col("group") != F.col("largest.group"))
     candidates = (
         _meetings(prefixes)
-        .groupBy("a", "b")
+        .groupBy("item_a", "item_b")
         .agg(F.count("*").alias("met"), F.count_if("marked").alias("met_marked"))
     )
+    for side in ("a", "b"):
+        entries = items.select(F.col("item").alias(f"item_{side}"), F.struct("*").alias(side))
+        candidates = lookup(candidates, entries, [f"item_{side}"], "inner", costly=True)
     # Only the smaller of the two groups that were sat out can hold both items.
     a_is_smaller = F.col("a.largest") < F.col("b.largest")
     to_check = candidates.withColumns(
@@ -45,8 +50,8 @@ def overlapping_items(members: DataFrame) -> DataFrame:
     also_shared = F.col("marked").isNotNull().cast("int")
     also_marked = F.coalesce(F.col("marked").cast("int"), F.lit(0))
     pairs = checked.select(
-        F.col("a.item").alias("item_a"),
-        F.col("b.item").alias("item_b"),
+        "item_a",
+        "item_b",
         (F.col("met") + also_shared).alias("shared"),
         (F.col("met_marked") + also_marked).alias("shared_marked"),
         F.col("a.groups").alias("groups_a"),
@@ -56,7 +61,7 @@ def overlapping_items(members: DataFrame) -> DataFrame:
 
 
 def _meetings(prefixes: DataFrame) -> DataFrame:
-    """The candidates ``a`` and ``b`` of each group.
+    """The candidates ``item_a`` and ``item_b`` of each group.
 
     A group is cut into chunks of items, and each tile of two chunks is matched on its own, so no
     task holds more of a group than about two chunks at a time. A usual group is a single tile.
@@ -65,13 +70,13 @@ def _meetings(prefixes: DataFrame) -> DataFrame:
     placed = prefixes.select(
         "group",
         "marked",
-        F.struct("item", "groups", "largest").alias("entry"),
+        "item",
         F.pmod(F.xxhash64("item"), chunks).alias("chunk"),
         F.explode(F.sequence(F.lit(0), chunks - 1)).alias("other"),
     ).withColumns({"row": F.least("chunk", "other"), "column": F.greatest("chunk", "other")})
     tile = ["group", "marked", "row", "column"]
     sides = [
-        F.collect_list(F.when(F.col("chunk") == F.col(side), F.col("entry"))).alias(f"{side}_items")
+        F.collect_list(F.when(F.col("chunk") == F.col(side), F.col("item"))).alias(f"{side}_items")
         for side in ("row", "column")
     ]
     # A fixed task count, because tiles are small to shuffle but large to match.
@@ -81,8 +86,7 @@ def _meetings(prefixes: DataFrame) -> DataFrame:
         .agg(*sides)
         .withColumn("one", F.explode("row_items"))
         .withColumn("another", F.explode("column_items"))
-        .where((F.col("row") < F.col("column")) | (F.col("one.item") < F.col("another.item")))
-    )
-    return met.select(
-        F.least("one", "another").alias("a"), F.greatest("one", "another").alias("b"), "marked"
+        .where((F.col("row") < F.col("column")) | (F.col("one") < F.col("another")))
     )
+    pairs = met.select(F.least("one", "another"), F.greatest("one", "another"), "marked")
+    return pairs.toDF("item_a", "item_b", "marked")

@@ -22,15 +22,25 @@ DAILY_SUMMARY = "cart_day date, carts bigint, users binary"
 _SKETCH_BITS = 14
 _SKETCHES_PER_MERGE = 1000
 
+# A part of the rows is summed up by this many values at equal steps of rank.
+_QUANTILE_STEPS = 1000
+
+# A frequent-items sketch is off by under 3.5 over its size; this makes that a tenth of the limit.
+_TRACKED_PER_FREQUENT_ITEM = 40
+
 # With twice the sample and this many more expected to contend, too few do less than once in 1e40.
 _SPARE_CONTENDERS = 200
 
 
+def _in_parts(rows: DataFrame) -> DataFrame:
+    """Add a ``part`` within which sketches are merged first, so that no task merges too many."""
+    return rows.withColumn("part", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
+
+
 def _partial_sketches(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
-    """Each key's ``rows`` and sketch of ``users``, in parts so that no task merges too many."""
-    part = F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE)
+    """Each key's ``rows`` and sketch of ``users``, by part."""
     users = F.theta_sketch_agg("user_id", _SKETCH_BITS).alias("users")
-    parts = rows.withColumn("part", part).groupBy(*keys, "part")
+    parts = _in_parts(rows).groupBy(*keys, "part")
     return parts.agg(F.count("*").alias("rows"), users)
 
 
@@ -77,21 +87,34 @@ def rolling_users(summaries: DataFrame) -> DataFrame:
 
 
 def value_quantiles(scored: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
-    """Cart value percentiles per segment and for ``all``, each within 0.05% of its true rank."""
-    shares = [percentile / 100 for percentile in percentiles]
-    segments = (
-        scored.where(F.col("total_cart_value").isNotNull())
+    """Cart value percentiles per segment and for ``all``, each within 0.15% of its true rank.
+
+    Each part is sketched and cut into equal steps of rank. The steps of all parts, weighed by the
+    rows that they stand for, are then put in order.
+    """
+    listed = ",".join(f"{(step + 1) / _QUANTILE_STEPS}D" for step in range(_QUANTILE_STEPS))
+    shares = F.expr(f"array({listed})")
+    steps = (
+        _in_parts(scored.where(F.col("total_cart_value").isNotNull()))
         .withColumn("segment", F.explode(F.array(segment(), F.lit("all"))))
         .where(F.col("segment").isNotNull())
-        .groupBy("segment")
+        .groupBy("segment", "part")
         .agg(
-            F.count("*").alias("carts"),
-            F.percentile_approx("total_cart_value", shares, accuracy=2000).alias("cart_value"),
+            F.count("*").alias("rows"),
+            F.percentile_approx("total_cart_value", shares, accuracy=2000).alias("values"),
         )
-        .withColumn("percentile", F.lit(list(percentiles)))
+        .select("segment", "rows", F.explode("values").alias("value"))
+    )
+    of_segment = Window.partitionBy("segment")
+    reached = F.sum("rows").over(of_segment.orderBy("value"))
+    weight = F.sum("rows").over(of_segment)
+    return (
+        steps.withColumns({"reached": reached, "weight": weight})
+        .withColumn("percentile", F.explode(F.lit(list(percentiles))))
+        .where(F.col("reached") * 100 >= F.col("weight") * F.col("percentile"))
+        .groupBy("segment", "percentile", F.expr(f"weight div {_QUANTILE_STEPS}").alias("carts"))
+        .agg(F.min("value").alias("cart_value"))
     )
-    listed = segments.select("segment", "carts", F.inline(F.arrays_zip("percentile", "cart_value")))
-    return listed.select("segment", "percentile", "carts", "cart_value")
 
 
 def heavy_products(clicks: DataFrame, one_in: int = 200) -> DataFrame:
@@ -101,7 +124,13 @@ def heavy_products(clicks: DataFrame, one_in: int = 200) -> DataFrame:
     then counted, so the long tail of products is never shuffled.
     """
     carted = clicks.where(is_type(CART) & non_empty("product_id")).select("product_id")
-    (candidates,) = carted.freqItems(["product_id"], support=0.5 / one_in).first()
+    size = F.lit(_TRACKED_PER_FREQUENT_ITEM * one_in)
+    sketch = F.call_function("approx_top_k_accumulate", F.col("product_id"), size).alias("sketch")
+    parts = _in_parts(carted).groupBy("part").agg(sketch)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), size)
+    leading = F.call_function("approx_top_k_estimate", merged, F.lit(2 * one_in))["item"]
+    found = parts.groupBy(F.lit(0).alias("all")).agg(leading.alias("items")).first()
+    candidates = found.items if found else []
     candidate = F.when(F.col("product_id").isin(candidates), F.col("product_id"))
     counts = carted.groupBy(candidate.alias("product_id")).agg(F.count("*").alias("approx_carts"))
     frequent = F.col("approx_carts") * one_in >= F.col("total_carts")

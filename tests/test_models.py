@@ -82,6 +82,12 @@ def test_fitted_weights_minimise_the_loss_and_score_the_stream(spark, odd_dir):
     assert_same(stream_model_scoring(spark, odd_dir), expected)
 
 
+def test_weights_that_have_not_converged_are_refused(spark, monkeypatch):
+    monkeypatch.setattr("cartflow.models.score_weights._MAX_NEWTON_STEPS", 1)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        ScoreWeights.fit(scored_carts(spark, [scored_cart()]).selectExpr("*", "true AS recovered"))
+
+
 def test_weights_stay_finite_if_every_cart_is_recovered(spark):
     carts = scored_carts(spark, [scored_cart()] * 5000).selectExpr("*", "true AS recovered")
     weights = ScoreWeights.fit(carts).weights
