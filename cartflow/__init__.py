@@ -5,7 +5,7 @@ from cartflow.operators.events import decode_messages, timed_events
 from cartflow.rules import ScoringRules, Segments, VipRule, Windowing
 from cartflow.session import build_session, configure
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
 __all__ = [
     "ScoringRules",

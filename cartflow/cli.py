@@ -49,6 +49,8 @@ _OPTIONS = {
     "window_seconds": {"type": partial(_count, least=1), "help": "the length of a cart's window"},
     "lateness_seconds": {"type": _count, "help": "how long to wait for late events"},
     "row_cap": {"type": _count, "help": "the most records to publish; 0 for all"},
+    "journal": {"help": "a folder that records what was sent, so that the next run goes on there"},
+    "report": {"help": "the folder of a saved report"},
     "files": {"type": _count, "help": "how many of the newest files to read; 0 for all"},
     "now": {"type": _instant, "help": "the ISO time at which to measure latency"},
     "before": {"type": _instant, "help": "the ISO time at which history ends"},
@@ -92,7 +94,9 @@ def _run(command: str, master: str | None, **options: object) -> None:
         print(_description(**options))
         return
     summary = COMMANDS[command](build_session(master), **options)
-    if summary is not None:
+    if isinstance(summary, str):
+        print(summary)
+    elif summary is not None:
         summary.show(truncate=False)
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,14 +12,15 @@ from cartflow.operators.events import timed_events
 from cartflow.plans import archive as tables
 from cartflow.plans import ingest as loading
 from cartflow.plans.backfill import backfill_abandoned, backfill_scored
+from cartflow.plans.freshness import folder_latency_history
 from cartflow.plans.lateness import audit_daily_runs
 from cartflow.plans.quality import validate_archive
-from cartflow.plans.report import refresh_report
+from cartflow.plans.report import read_headline, refresh_report
 from cartflow.plans.shoppers import write_audience
 from cartflow.rules import SCORING, WINDOWING, ScoringRules, Windowing
 from cartflow.schemas import SCORED_EXPORT
 from cartflow.scratch import stored
-from cartflow.sources.click_files import read_click_lines, read_clicks
+from cartflow.sources.click_files import ClickFiles, read_clicks
 from cartflow.sources.exports import SNAPSHOT_FILES, read_exports, union_exports
 from cartflow.sources.outputs import read_csv, replace_table
 from cartflow.sources.partitioned import PartitionedTable
@@ -35,11 +37,11 @@ from cartflow.streaming import (
     visits,
 )
 from cartflow.streaming.health import HealthLog
-from cartflow.streaming.repair import repair_table
+from cartflow.streaming.repair import repair_table, take_in_exports
 from cartflow.streaming.runner import Trigger, wait_for
 
 # A command may return a summary to show.
-Command = Callable[..., DataFrame | None]
+Command = Callable[..., DataFrame | str | None]
 
 COMMANDS: dict[str, Command] = {}
 
@@ -72,16 +74,16 @@ def _scored_table(spark: SparkSession, table: str) -> DataFrame:
 @_command
 def audit(spark: SparkSession, clicks: str, output: str) -> DataFrame:
     """Check click files for missing fields and ragged lines."""
-    files = loading.audit_files(read_click_lines(spark, clicks))
+    files = loading.audit_files(ClickFiles.at(spark, clicks))
     return replace_table(files, output, "click_file_audit")
 
 
 @_command
 def ingest(
-    spark: SparkSession, clicks: str, topic: Topic, row_cap: int = loading.DEFAULT_ROW_CAP
-) -> None:
+    spark: SparkSession, clicks: str, topic: Topic, row_cap: int = 0, journal: str | None = None
+) -> str:
     """Publish click files to the topic as JSON messages."""
-    loading.ingest(spark, clicks, topic, row_cap)
+    return str(loading.ingest(spark, clicks, topic, row_cap, journal))
 
 
 @_command
@@ -113,10 +115,14 @@ def score(
 ) -> None:
     """Stream the topic into a CSV folder of valued and scored abandoned carts."""
     windowing = Windowing(window_seconds, lateness_seconds)
-    running = scorer.start_scorer(spark, topic, output, checkpoint, trigger, rules, windowing)
+    start = partial(
+        scorer.start_scorer, spark, topic, output, checkpoint, trigger, rules, windowing
+    )
     if health_log:
-        HealthLog(spark, topic, health_log).follow(running)
-    wait_for(running)
+        with HealthLog(spark, topic, health_log).watching(start) as running:
+            wait_for(running)
+    else:
+        wait_for(start())
 
 
 @_command
@@ -131,6 +137,25 @@ def report(
     return refresh_report(spark, exports, output, files or None, now)["headline"]
 
 
+@_command
+def headline(spark: SparkSession, report: str, now: datetime | None = None) -> DataFrame:
+    """Show a saved report's headline figures, with its latency as of now."""
+    return read_headline(spark, report, now)
+
+
+@_command
+def latency(
+    spark: SparkSession,
+    exports: str,
+    output: str,
+    files: int = SNAPSHOT_FILES,
+    now: datetime | None = None,
+) -> DataFrame:
+    """Save the latency that the report had over the whole life of an export folder."""
+    history = folder_latency_history(spark, exports, files or None, now)
+    return replace_table(history, output, "latency_history")
+
+
 @_command
 def run(spark: SparkSession, clicks: str, topic: Topic, output: str) -> DataFrame:
     """Ingest click files, score them and total the segments, one step after the other."""
@@ -173,7 +198,7 @@ def repair(
 ) -> DataFrame:
     """Keep a table of the exported carts that is corrected for late events."""
     table = PartitionedTable.by_window_day(spark, f"{output}/repaired_carts", SCORED_EXPORT)
-    table.load(read_csv(spark, exports, SCORED_EXPORT))
+    take_in_exports(table, read_csv(spark, exports, SCORED_EXPORT))
     return repair_table(table, topic.read(spark), since).groupBy("action").count()
 
 

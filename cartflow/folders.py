@@ -4,6 +4,7 @@ Only names and small notes pass through here. Rows are always read and written b
 """
 
 import re
+from datetime import UTC, datetime
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -42,12 +43,6 @@ def mounted_path(spark: SparkSession, path: str) -> str | None:
     return uri.getPath() if uri.getScheme() == "file" else None
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files below a folder."""
-    system, location = resolve(spark, path)
-    return system.getContentSummary(location).getLength()
-
-
 def create(spark: SparkSession, path: str) -> None:
     """Make a folder and its parents, unless they exist."""
     system, location = resolve(spark, path)
@@ -62,10 +57,10 @@ def names_in(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
-def modified_millis(spark: SparkSession, path: str) -> int:
-    """When a file was last changed, in milliseconds since the epoch."""
+def modified_at(spark: SparkSession, path: str) -> datetime:
+    """When a file was last changed."""
     system, location = resolve(spark, path)
-    return system.getFileStatus(location).getModificationTime()
+    return datetime.fromtimestamp(system.getFileStatus(location).getModificationTime() / 1000, UTC)
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:

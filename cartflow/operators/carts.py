@@ -12,23 +12,12 @@ from pyspark.sql import functions as F
 
 from cartflow.functions.fields import exact_price, float_price, is_type
 from cartflow.functions.scoring import propensity_score
-from cartflow.functions.times import floor_time, interval, plus_seconds
+from cartflow.functions.times import floor_time, plus_seconds
+from cartflow.operators.clock import clock_window, true_time, with_lateness
 from cartflow.rules import CART, PURCHASE, SCORING, VIEW, WINDOWING, ScoringRules, Windowing
 from cartflow.schemas import ABANDONED_EXPORT, CART_KEY, CART_MEASURES
 
 
-def with_lateness(
-    events: DataFrame, windowing: Windowing = WINDOWING, only: Column | None = None
-) -> DataFrame:
-    """Let a stream wait for late events as long as the windowing allows, and no longer.
-
-    With ``only``, the other events are left out, but they still move the stream's clock.
-    """
-    clocked = events.withWatermark("event_ts", interval(windowing.lateness_seconds))
-    # The optimizer would move a filter ahead of the watermark unless it names the event time.
-    return clocked if only is None else clocked.where(only | F.col("event_ts").isNull())
-
-
 def with_window_start(events: DataFrame, windowing: Windowing = WINDOWING) -> DataFrame:
     """Add ``window_start``, which with user and session names the event's cart."""
     return events.withColumn("window_start", floor_time("event_ts", windowing.seconds))
@@ -59,13 +48,13 @@ def cart_features(
 
     Prices are 32-bit floats unless ``exact_money`` asks for decimals, and ``only`` picks the events
     that count. A stream gives each row once, when its window has closed, and keeps the ``window``
-    column for further windowed steps.
+    of its clock for further windowed steps.
     """
     measures = [*feature_measures(exact_price() if exact_money else float_price()), *extra]
     if events.isStreaming:
-        window = F.window("event_ts", interval(windowing.seconds))
+        window = clock_window(windowing.seconds)
         groups = with_lateness(events, windowing, only).groupBy(window, "user_id", "user_session")
-        features = groups.agg(*measures).withColumn("window_start", F.col("window.start"))
+        features = groups.agg(*measures).withColumn("window_start", true_time("window.start"))
     else:
         counted = events if only is None else events.where(only)
         features = with_window_start(counted, windowing).groupBy(*CART_KEY).agg(*measures)

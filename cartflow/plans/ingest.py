@@ -1,19 +1,50 @@
 """Loading raw click files into the event topic, and checking them beforehand."""
 
+import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from cartflow import folders
 from cartflow.functions.csv_cells import cell_count
+from cartflow.functions.fields import is_type
+from cartflow.functions.measures import count_sum
 from cartflow.operators.events import decode_messages, encode_events
+from cartflow.operators.groups import small_table
+from cartflow.operators.joins import lookup
+from cartflow.rules import CART
 from cartflow.schemas import CLICK_FIELDS, EVENT_FIELDS
 from cartflow.scratch import workspace
 from cartflow.sources import click_files, recorded
+from cartflow.sources.click_files import ClickFiles, is_admitted, is_record, is_unsent
+from cartflow.sources.outputs import read_table, replace_table
 from cartflow.sources.replay import restore_click_files
 from cartflow.sources.topic import DEFAULT_TOPIC, FolderTopic, Topic
 
-DEFAULT_ROW_CAP = 1_000_000
+# The caps of a trial, of a load test and of a full load.
+USUAL_ROW_CAPS = (1000, 1_000_000, 0)
+
+_RUNS = (
+    "run_no int, file_name string, published bigint, already_sent bigint, left_out bigint, "
+    "sent_through bigint"
+)
+
+# Line numbers depend on where files are split, so a journal always splits them alike.
+_JOURNAL_SPLIT_BYTES = 128 << 20
+
+
+@dataclass(frozen=True)
+class Receipt:
+    """How many records an ingest published, and how many its row cap left out."""
+
+    published: int
+    left_out: int
+
+    def __str__(self) -> str:
+        stopped = f"; stopped by the row cap with {self.left_out} left out" if self.left_out else ""
+        return f"published {self.published} records{stopped}"
 
 
 def as_payloads(records: DataFrame) -> DataFrame:
@@ -24,19 +55,89 @@ def as_payloads(records: DataFrame) -> DataFrame:
 
 
 def ingest(
-    spark: SparkSession, input_path: str, topic: Topic, row_cap: int | None = DEFAULT_ROW_CAP
-) -> None:
-    """Publish the first ``row_cap`` records of the click files, or all for 0 or None.
+    spark: SparkSession,
+    input_path: str,
+    topic: Topic,
+    row_cap: int | None = None,
+    journal: str | None = None,
+) -> Receipt:
+    """Publish all records of the click files, or just the first ``row_cap`` by file name and line.
 
-    It returns when every message is delivered, and raises ``FileNotFoundError`` without input.
+    With a ``journal`` folder, a run goes on where the last one stopped. It returns when every
+    message is delivered, and raises ``FileNotFoundError`` without input.
     """
-    records = click_files.records(click_files.read_click_lines(spark, input_path))
-    topic.publish(as_payloads(click_files.cap_rows(records, row_cap)))
+    if journal:
+        files = ClickFiles.at(spark, input_path, _JOURNAL_SPLIT_BYTES)
+        return IngestJournal(spark, journal).run(files, topic, row_cap)
+    files = ClickFiles.at(spark, input_path)
+    stop = files.stops([row_cap])[row_cap]
+    if stop:
+        files = files.only(F.col("file_name") <= stop.file_name)
+    sent = Observation()
+    payloads = as_payloads(files.records().where(is_admitted(stop)))
+    topic.publish(payloads.observe(sent, F.count("*").alias("records")))
+    return Receipt(sent.get["records"], stop.left_out if stop else 0)
+
+
+@dataclass(frozen=True)
+class IngestJournal:
+    """A folder that records how far each file has been sent, for one run at a time.
+
+    A run is planned and saved before anything is sent. If it is then interrupted, the next run
+    first sends the same records again under the same label, which a folder topic takes only once.
+    """
+
+    spark: SparkSession
+    folder: str
 
+    def run(self, files: ClickFiles, topic: Topic, row_cap: int | None = None) -> Receipt:
+        """Publish the records that no earlier run has sent, or the first ``row_cap`` of them."""
+        planned = folders.names_in(self.spark, f"{self.folder}/planned")
+        last = max(map(int, filter(str.isdigit, planned)), default=0)
+        if last and not folders.exists(self.spark, f"{self.folder}/sent/{last}"):
+            self._send(last, files, topic)
+        self._plan(last + 1, files, row_cap)
+        return self._send(last + 1, files, topic)
 
-def audit_files(lines: DataFrame) -> DataFrame:
+    def runs(self) -> DataFrame:
+        """For each run and file, the records that it published, found sent and left out."""
+        return read_table(self.spark, f"{self.folder}/runs", _RUNS)
+
+    def _resumed(self, files: ClickFiles, run_no: int) -> ClickFiles:
+        earlier = self.runs().where(F.col("run_no") < run_no).groupBy("file_name")
+        return files.after(earlier.agg(F.max("sent_through").alias("sent_through")))
+
+    def _plan(self, run_no: int, files: ClickFiles, row_cap: int | None) -> None:
+        rest = self._resumed(files, run_no)
+        is_due = is_unsent() & is_admitted(rest.stops([row_cap])[row_cap])
+        plan = (
+            rest.with_headers()
+            .groupBy("file_name")
+            .agg(
+                F.count_if(is_due).alias("published"),
+                F.count_if(is_record() & ~is_unsent()).alias("already_sent"),
+                F.count_if(is_unsent() & ~is_due).alias("left_out"),
+                F.max(F.when(is_due, F.col("line_no"))).alias("sent_through"),
+            )
+        )
+        replace_table(plan, f"{self.folder}/runs", f"run_no={run_no}")
+        folders.write_note(self.spark, f"{self.folder}/planned/{run_no}", uuid.uuid4().hex)
+
+    def _send(self, run_no: int, files: ClickFiles, topic: Topic) -> Receipt:
+        plan = self.runs().where(F.col("run_no") == run_no)
+        receipt = Receipt(*plan.agg(count_sum("published"), count_sum("left_out")).first())
+        if receipt.published:
+            ends = plan.select("file_name", F.col("sent_through").alias("last_due"))
+            records = lookup(self._resumed(files, run_no).records(), ends, ["file_name"], "inner")
+            label = folders.read_note(self.spark, f"{self.folder}/planned/{run_no}")
+            topic.publish(as_payloads(records.where(F.col("line_no") <= F.col("last_due"))), label)
+        folders.write_note(self.spark, f"{self.folder}/sent/{run_no}")
+        return receipt
+
+
+def audit_files(files: ClickFiles) -> DataFrame:
     """Per file: how its header differs from the event schema, and its blank and ragged lines."""
-    record = click_files.is_record()
+    record = is_record()
     surplus = cell_count("line_text") - F.size("header_cells")
     after_header = F.col("line_no") > F.col("header_no")
     counts = {
@@ -46,14 +147,14 @@ def audit_files(lines: DataFrame) -> DataFrame:
         "long_records": record & (surplus > 0),
         "repeated_headers": record & (F.col("line_text") == F.col("header_text")),
     }
-    files = (
-        click_files.with_headers(lines)
+    counted = (
+        files.with_headers()
         .groupBy("file_name", "header_cells")
         .agg(*[F.count_if(holds).alias(name) for name, holds in counts.items()])
     )
     missing = F.array_except(F.lit(list(EVENT_FIELDS)), "header_cells")
     extra = F.filter("header_cells", lambda name: ~name.isin(*EVENT_FIELDS))
-    return files.select(
+    return counted.select(
         "file_name",
         F.size("header_cells").alias("header_columns"),
         F.array_join(missing, ",").alias("missing_fields"),
@@ -62,9 +163,9 @@ def audit_files(lines: DataFrame) -> DataFrame:
     )
 
 
-def effect_of_caps(lines: DataFrame, caps: Sequence[int]) -> DataFrame:
+def effect_of_caps(files: ClickFiles, caps: Sequence[int]) -> DataFrame:
     """Per row cap and file: how many records an ingest would admit, and where it would stop."""
-    records = click_files.records(lines)
+    admissions = {cap: is_admitted(stop) for cap, stop in files.stops(caps).items()}
     outcomes = [
         F.struct(
             F.lit(cap).cast("long").alias("row_cap"),
@@ -72,11 +173,11 @@ def effect_of_caps(lines: DataFrame, caps: Sequence[int]) -> DataFrame:
             F.max(F.when(admitted, F.col("line_no"))).alias("last_line_no"),
             F.count_if(~admitted).alias("left_out"),
         )
-        for cap, admitted in click_files.within_caps(records, caps).items()
+        for cap, admitted in admissions.items()
     ]
-    files = records.groupBy("file_name").agg(F.array(*outcomes).alias("outcomes"))
+    by_file = files.records().groupBy("file_name").agg(F.array(*outcomes).alias("outcomes"))
     return (
-        files.select("file_name", F.inline("outcomes"))
+        by_file.select("file_name", F.inline("outcomes"))
         .where(F.col("admitted") > 0)
         .select("row_cap", "file_name", "admitted", "last_line_no", "left_out")
     )
@@ -91,7 +192,7 @@ def ingest_clicks_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = workspace(spark, "ingest")
     topic = FolderTopic(f"{folder}/{DEFAULT_TOPIC}")
     restore_click_files(recorded.click_lines(spark, data_dir), f"{folder}/clicks")
-    ingest(spark, f"{folder}/clicks", topic, row_cap=None)
+    ingest(spark, f"{folder}/clicks", topic)
     as_map = F.from_json(F.col("payload").cast("string"), "map<string, string>")
     messages = topic.read(spark).select(as_map.alias("fields"))
     return messages.select(*click_files.field_columns(), F.size("fields").alias("key_count"))
@@ -123,13 +224,34 @@ def click_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per file. A file that lacks a field would be ingested without complaint, and its carts
     then silently missed or undervalued.
     """
-    return audit_files(recorded.click_lines(spark, data_dir))
+    return audit_files(ClickFiles.in_table(recorded.click_lines(spark, data_dir)))
 
 
 def ingest_row_cap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what a trial cap of 1000 records, the default cap and no cap would each admit.
+    """Show what a cap of a thousand records, one of a million and no cap would each admit.
 
     One row per cap and file that contributes to it. Records count in order of file name and line,
     so ``last_line_no`` tells where a later load has to go on.
     """
-    return effect_of_caps(recorded.click_lines(spark, data_dir), (1000, DEFAULT_ROW_CAP, 0))
+    files = ClickFiles.in_table(recorded.click_lines(spark, data_dir))
+    return effect_of_caps(files, USUAL_ROW_CAPS)
+
+
+def ingest_run_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the click files in three runs, the first capped at half, and account for each run.
+
+    One row per run and file, with the messages and cart events that the topic held afterwards. The
+    second run sends all that the first left out, and the third finds nothing to send.
+    """
+    folder = workspace(spark, "receipts")
+    topic, journal = FolderTopic(f"{folder}/{DEFAULT_TOPIC}"), IngestJournal(spark, folder)
+    topic.create(spark)
+    files = ClickFiles.in_table(recorded.click_lines(spark, data_dir))
+    outcomes = []
+    for run_no, row_cap in enumerate([(files.records().count() + 1) // 2, None, None], 1):
+        receipt = journal.run(files, topic, row_cap)
+        messages = decode_messages(topic.read(spark), ["event_type"])
+        held = messages.agg(F.count("*"), F.count_if(is_type(CART))).first()
+        outcomes.append((run_no, receipt.left_out > 0, *held))
+    layout = "run_no int, stopped_by_cap boolean, messages_in_topic bigint, carts_in_topic bigint"
+    return journal.runs().drop("sent_through").join(small_table(spark, outcomes, layout), "run_no")

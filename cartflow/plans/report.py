@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartflow.functions.fields import finite
 from cartflow.functions.measures import money_sum, revenue_measures, vip_measures
 from cartflow.functions.scoring import is_hot, is_vip, segment
 from cartflow.functions.times import seconds_between
@@ -23,13 +24,29 @@ from cartflow.sources.replay import restore_export_files
 # The moment as of which a recorded export folder is reported on, unless the caller gives another.
 RECORDING_CLOSED_AT = datetime(2025, 3, 3, 3, tzinfo=UTC)
 
-# Beyond this a number is no amount of money, and its cents no longer fit a decimal.
-_LARGEST_VALUE = 1e28
+# From here on a value's cents no longer fit a decimal, nor does a double still have any.
+_EXACT_BELOW = 1e28
 
 
-def _latency(now: datetime | None) -> Column:
-    age = seconds_between(F.max("processed_at"), F.lit(now) if now else F.current_timestamp())
-    return F.when(age < 0, 0.0).otherwise(age).alias("latency_seconds")
+def totals(scored: DataFrame, segments: Segments = SEGMENTS, vip: VipRule = VIP) -> DataFrame:
+    """One row of totals, with the time at which the newest row was written."""
+    at_risk, recoverable = revenue_measures(segments)
+    label_of = segment(segments=segments)
+    sizes = [F.count_if(label_of == label).alias(f"{label}_carts") for label in segments.labels]
+    carts = F.count("*").alias("abandoned_carts")
+    newest = F.max("processed_at").alias("last_processed_at")
+    return scored.agg(carts, at_risk, *sizes, recoverable, *vip_measures(vip), newest)
+
+
+def latency(at: Column) -> Column:
+    """The seconds from ``last_processed_at`` to an instant, and at least 0."""
+    age = seconds_between("last_processed_at", at)
+    return F.when(age < 0, 0.0).otherwise(age)
+
+
+def _as_of(figures: DataFrame, now: datetime | None) -> DataFrame:
+    age = latency(F.lit(now) if now else F.current_timestamp())
+    return figures.withColumn("latency_seconds", age).drop("last_processed_at")
 
 
 def headline(
@@ -39,11 +56,12 @@ def headline(
     vip: VipRule = VIP,
 ) -> DataFrame:
     """One row of totals. Its latency is the age of the newest row at ``now``, and at least 0."""
-    at_risk, recoverable = revenue_measures(segments)
-    label_of = segment(segments=segments)
-    sizes = [F.count_if(label_of == label).alias(f"{label}_carts") for label in segments.labels]
-    carts = F.count("*").alias("abandoned_carts")
-    return scored.agg(carts, at_risk, *sizes, recoverable, *vip_measures(vip), _latency(now))
+    return _as_of(totals(scored, segments, vip), now)
+
+
+def read_headline(spark: SparkSession, output: str, now: datetime | None = None) -> DataFrame:
+    """The headline of a saved report. Its latency is taken on reading, so a dead scorer shows."""
+    return _as_of(spark.read.parquet(f"{output}/headline"), now)
 
 
 def segment_shares(scored: DataFrame, segments: Segments = SEGMENTS) -> DataFrame:
@@ -113,31 +131,35 @@ def ranked_vips(scored: DataFrame, rule: VipRule = VIP) -> DataFrame:
 
 
 def _cents(value: Column) -> Column:
-    return (value.cast("decimal(30,2)") * 100).cast("decimal(30,0)")
+    return (value.try_cast("decimal(30,2)") * 100).cast("decimal(30,0)")
 
 
 def value_histogram(scored: DataFrame, bins: int = 50) -> DataFrame:
     """Carts per bin of equal width between the least and greatest value; empty bins are left out.
 
     Bins are worked out in whole cents, so a value on an edge always goes to the upper bin. Only the
-    last bin includes its upper edge.
+    last bin includes its upper edge. If any value is too large for that, floating point is used.
     """
     value = F.col("total_cart_value")
-    valued = scored.where(F.abs(value) < _LARGEST_VALUE)
-    counted = valued.groupBy(value).agg(F.count("*").alias("carts"))
-    values = counted.select(_cents(value).alias("cents"), "carts")
-    ends = F.struct(_cents(F.min(value)).alias("low"), _cents(F.max(value)).alias("high"))
-    extent = valued.agg(ends)
-    low, span = F.col("extent.low"), F.col("extent.high") - F.col("extent.low")
-    below = F.call_function("div", (F.col("cents") - low) * bins, span)
-    number = F.when(span == 0, 1).otherwise(F.least(below + 1, F.lit(bins))).cast("int")
+    valued = scored.where(finite(value).isNotNull())
+    extent = valued.agg(F.struct(F.min(value).alias("low"), F.max(value).alias("high")))
+    low, high = F.col("extent.low"), F.col("extent.high")
+    is_exact = F.greatest(-low, high) < _EXACT_BELOW
+    span, width = _cents(high) - _cents(low), high / bins - low / bins
+    in_cents = F.call_function("div", (_cents(value) - _cents(low)) * bins, F.nullifzero(span))
+    roughly = F.floor(F.try_divide(value / bins - low / bins, width) * bins)
+    below = F.coalesce(F.when(is_exact, in_cents).otherwise(roughly), F.lit(0))
 
     def edge(bins_below: Column) -> Column:
-        return (low * bins + bins_below.cast("decimal(6,0)") * span).cast("double") / (100 * bins)
+        scaled = (_cents(low) * bins + bins_below.cast("decimal(6,0)") * span).cast("double")
+        between = low / bins * (bins - bins_below) + high / bins * bins_below
+        return F.when(is_exact, scaled / (100 * bins)).otherwise(between)
 
     return (
-        values.withColumn("extent", extent.scalar())
-        .groupBy(number.alias("bin"), "extent")
+        valued.groupBy(value)
+        .agg(F.count("*").alias("carts"))
+        .withColumn("extent", extent.scalar())
+        .groupBy(F.least(below + 1, F.lit(bins)).cast("int").alias("bin"), "extent")
         .agg(F.sum("carts").alias("carts"))
         .select("bin", edge(F.col("bin") - 1).alias("lo"), edge(F.col("bin")).alias("hi"), "carts")
     )
@@ -155,11 +177,11 @@ def refresh_report(
     """Replace the report tables in ``output`` from the newest export files, or from all for None.
 
     The files are read once into ``<output>/snapshot``, so the tables agree with each other even
-    while the scorer adds more.
+    while the scorer adds more. The saved headline is for :func:`read_headline`.
     """
     snapshot = replace_table(read_exports(spark, export_folder, file_count), output, "snapshot")
     tables = {
-        "headline": partial(headline, now=now, segments=segments, vip=vip),
+        "headline": partial(totals, segments=segments, vip=vip),
         "segment_distribution": partial(segment_shares, segments=segments),
         "engagement_points": partial(scatter_points, segments=segments),
         "throughput": rows_by_second,
@@ -170,7 +192,8 @@ def refresh_report(
     def write(name: str) -> DataFrame:
         return replace_table(tables[name](snapshot), output, name)
 
-    return dict(zip(tables, side_by_side(spark, write, tables)))
+    written = dict(zip(tables, side_by_side(spark, write, tables)))
+    return written | {"headline": _as_of(written["headline"], now)}
 
 
 def report_refresh(
@@ -183,10 +206,10 @@ def report_refresh(
     """
     folder = workspace(spark, "report")
     files = recorded.export_files(spark, data_dir)
-    # Restored files can't keep their age, so the recording's own listing picks them.
+    # Restored files can't keep their age, so the picker is fed the recording's own listing.
     newest = files.join(F.broadcast(newest_files(files, SNAPSHOT_FILES)), "file_name", "semi")
     restore_export_files(newest, f"{folder}/exports")
-    return refresh_report(spark, f"{folder}/exports", folder, SNAPSHOT_FILES, now)["headline"]
+    return refresh_report(spark, f"{folder}/exports", folder, None, now)["headline"]
 
 
 def archive_headline(

@@ -1,16 +1,18 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import atexit
+import os
 import shutil
 import tempfile
 import uuid
 from collections.abc import Callable
+from functools import lru_cache
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from cartflow import folders
-from cartflow.session import SHARED_FOLDER_SETTING, runs_on_one_machine, session_with
+from cartflow.session import SHARED_FOLDER_SETTING, in_session, runs_on_one_machine, session_with
 
 # Without the first of these, a shuffle's files stay until its plan happens to be garbage-collected.
 _THRIFTY_SETTINGS = {
@@ -31,11 +33,27 @@ def shared_folder(spark: SparkSession) -> str:
         if not runs_on_one_machine(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = _temporary_folder()
+    if not runs_on_one_machine(spark):
+        _require_shared(spark, folder)
     if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
+@lru_cache(maxsize=8)
+def _require_shared(spark: SparkSession, folder: str) -> None:
+    """A folder on a plain file system will only do if the executors have mounted it too."""
+    mounted = folders.mounted_path(spark, folder)
+    if mounted is None:
+        return
+    context = spark.sparkContext
+    made_here = f"{mounted}/cartflow-{context.applicationId}"
+    os.makedirs(made_here, exist_ok=True)
+    probes = context.parallelize([made_here] * context.defaultParallelism)
+    if not all(probes.map(os.path.isdir).collect()):
+        raise RuntimeError(f"{SHARED_FOLDER_SETTING} is {folder}, which not all executors can see")
+
+
 def _temporary_folder() -> str:
     made_here = tempfile.mkdtemp(prefix="cartflow-")
     atexit.register(shutil.rmtree, made_here, ignore_errors=True)
@@ -75,7 +93,7 @@ class Scratch:
     """Room for a job of several large steps, each of which is saved before the next one starts.
 
     The steps run in a session of their own that frees each shuffle as soon as its step is saved.
-    Leaving the ``with`` block deletes the saved steps, so only what :meth:`keep` returns stays valid.
+    Leaving the ``with`` block deletes the saved steps; only what :meth:`keep` returns stays valid.
     """
 
     def __init__(self, spark: SparkSession) -> None:
@@ -92,11 +110,7 @@ class Scratch:
 
     def take(self, rows: DataFrame) -> DataFrame:
         """The caller's rows as the input of a step. Nothing is computed yet."""
-        view = f"input_{uuid.uuid4().hex}"
-        rows.createGlobalTempView(view)
-        taken = self._spark.table(f"{self._spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
-        self._caller.catalog.dropGlobalTempView(view)
-        return taken
+        return in_session(self._spark, rows)
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute a step, for later steps to read."""

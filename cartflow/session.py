@@ -1,14 +1,13 @@
 """Spark sessions and the settings that the jobs rely on."""
 
+import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 
 from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
-
-from cartflow import folders
+from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -38,15 +37,6 @@ _TASK_COUNT_SETTINGS = (
     "spark.sql.sources.parallelPartitionDiscovery.parallelism",
 )
 
-# A local disk opens files cheaply and renames them in one step, and Hadoop checksums them already.
-_LOCAL_DISK_SETTINGS = {
-    "spark.sql.files.openCostInBytes": str(256 << 10),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-}
-
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -70,8 +60,6 @@ def configure(spark: SparkSession) -> SparkSession:
     if _kind_of_master(spark) == "local":
         cores = str(spark.sparkContext.defaultParallelism)
         preferred |= dict.fromkeys(_TASK_COUNT_SETTINGS, cores)
-        if folders.mounted_path(spark, spark.conf.get(SHARED_FOLDER_SETTING, None) or "."):
-            preferred |= _LOCAL_DISK_SETTINGS
     for name, value in preferred.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
@@ -111,3 +99,13 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     for name, value in settings.items():
         other.conf.set(name, value)
     return other
+
+
+def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """Rows of another session, such that what is built on them runs with this one's settings."""
+    view = f"rows_{uuid.uuid4().hex}"
+    # Dropping a view uncaches its rows, so it must not be just the rows that the caller may cache.
+    rows.selectExpr("*", f"0 AS {view}").createGlobalTempView(view)
+    moved = spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    spark.catalog.dropGlobalTempView(view)
+    return moved.drop(view)

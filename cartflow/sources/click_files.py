@@ -1,6 +1,8 @@
 """Raw CSV click files, each read by its own header with every value as text."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,51 +10,131 @@ from pyspark.sql import functions as F
 from cartflow import folders
 from cartflow.functions.csv_cells import cells
 from cartflow.operators.events import computed_once
+from cartflow.operators.joins import lookup
 from cartflow.operators.ordered import with_preceding
 from cartflow.schemas import CLICK_FIELDS
-from cartflow.sources.lines import read_lines, with_file_details
+from cartflow.scratch import checkpointed, saved_and_measured
+from cartflow.sources.lines import numbered, opening_lines, scan_splits
 
 _LINES_PER_BLOCK = 1 << 16
 
 
-def read_click_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a click file, of a folder of them or of those that match a pattern."""
-    if not folders.matches_anything(spark, path):
-        raise FileNotFoundError(f"there are no click files at {path}")
-    return read_lines(spark, [path])
+@dataclass(frozen=True)
+class Stop:
+    """The last record that a row cap admits, and how many records come after it."""
 
+    file_name: str
+    line_no: int
+    left_out: int
 
-def read_clicks(spark: SparkSession, path: str, fields: Sequence[str] = CLICK_FIELDS) -> DataFrame:
-    """Click files as a table of text columns; a field that a file lacks is null."""
-    return with_fields(records(read_click_lines(spark, path))).select(*field_columns(fields))
 
+def is_admitted(stop: Stop | None) -> Column:
+    """Whether a record comes no later than the stop, by file name and line."""
+    if stop is None:
+        return F.lit(True)
+    in_last_file = (F.col("file_name") == stop.file_name) & (F.col("line_no") <= stop.line_no)
+    return (F.col("file_name") < stop.file_name) | in_last_file
 
-def with_headers(lines: DataFrame) -> DataFrame:
-    """Add the lowest-numbered line of each line's file: its number, text and column names.
 
-    ``positions`` gives each name's cell. Of two columns with one name, the later counts.
-    """
-    first_lines = lines.groupBy("file_name").agg(
-        F.min("line_no").alias("header_no"), F.min_by("line_text", "line_no").alias("header_text")
-    )
+def is_record() -> Column:
+    """Whether a line with its header is neither that header nor empty."""
+    return (F.col("line_no") > F.col("header_no")) & (F.col("line_text") != "")
+
+
+def is_unsent() -> Column:
+    """Whether a line with its header is a record that no earlier ingest has taken."""
+    return is_record() & (F.col("line_no") > F.col("sent_through"))
+
+
+@dataclass(frozen=True, eq=False)
+class ClickFiles:
+    """The ``lines`` of some click files, and in ``headers`` one row for each file."""
+
+    lines: DataFrame
+    headers: DataFrame
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str | list[str], split_bytes: int | None = None) -> Self:
+        """A click file, a folder or list of them, or those that match a pattern.
+
+        Only the start of each file is read for its header, so its records cost a single scan.
+        """
+        if isinstance(path, str) and not folders.matches_anything(spark, path):
+            raise FileNotFoundError(f"there are no click files at {path}")
+        splits = scan_splits(spark, [path] if isinstance(path, str) else path, split_bytes)
+        return cls(splits, _as_headers(opening_lines(splits)))
+
+    @classmethod
+    def in_table(cls, lines: DataFrame) -> Self:
+        """Files that are held as numbered lines. The lowest-numbered of each is its header."""
+        lowest = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
+        return cls(lines, _as_headers(lookup(lines, lowest, lowest.columns, "semi")))
+
+    def only(self, chosen: Column) -> Self:
+        """The files whose ``file_name`` meets a condition. The others' records aren't scanned."""
+        return replace(self, lines=self.lines.where(chosen))
+
+    def after(self, progress: DataFrame) -> Self:
+        """The same files, with those in ``progress`` already ``sent_through`` some line."""
+        known = self.headers.drop("sent_through").join(progress, "file_name", "left")
+        sent_through = F.coalesce("sent_through", "header_no")
+        return replace(self, headers=known.withColumn("sent_through", sent_through))
+
+    def with_headers(self) -> DataFrame:
+        """Every line with its file's header: that one's number, text, cells and column names."""
+        return lookup(numbered(self.lines), self.headers, ["file_name"], "inner")
+
+    def records(self) -> DataFrame:
+        """The lines that hold an unsent click, each with its file's header."""
+        return self.with_headers().where(is_unsent())
+
+    def stops(self, caps: Sequence[int | None]) -> dict[int | None, Stop | None]:
+        """Where each row cap stops; None if it admits all records, as a cap of 0 or None does.
+
+        The records are counted in blocks, and only the block in which a cap falls is put in order.
+        """
+        stops, positive = dict.fromkeys(caps), [cap for cap in caps if cap]
+        if not positive:
+            return stops
+        if min(positive) < 0:
+            raise ValueError("a row cap can't be negative")
+        start = (F.col("line_no") - F.pmod("line_no", F.lit(_LINES_PER_BLOCK))).alias("start")
+        blocks = self.records().groupBy("file_name", start).agg(F.count("*").alias("records"))
+        blocks, total = saved_and_measured(blocks, F.sum("records"), checkpointed)
+        boundaries = (
+            with_preceding(blocks, "before", F.sum, "records", "start", F.col("file_name"))
+            .withColumn("cap", F.explode(F.lit(positive)))
+            .withColumn("wanted", F.col("cap") - F.coalesce("before", F.lit(0)))
+            .where(F.col("wanted").between(1, F.col("records")) & (F.col("cap") < total))
+        )
+        for block in boundaries.collect():
+            in_file = self.only(F.col("file_name") == block.file_name).records()
+            numbers = in_file.where(start == block.start).select("line_no").orderBy("line_no")
+            (last_line,) = numbers.limit(block.wanted).agg(F.max("line_no")).first()
+            stops[block.cap] = Stop(block.file_name, last_line, total - block.cap)
+        return stops
+
+
+def _as_headers(first_lines: DataFrame) -> DataFrame:
+    """``positions`` gives each name's cell. Of two columns with one name, the later counts."""
     header = F.col("header_cells")
     names = F.array_distinct(header)
     positions = F.transform(
         names, lambda name: (F.size(header) - F.array_position(F.reverse(header), name)).cast("int")
     )
-    headers = first_lines.withColumn("header_cells", cells("header_text"))
-    headers = headers.withColumns({"names": names, "positions": positions})
-    return with_file_details(lines, headers)
-
-
-def is_record() -> Column:
-    """Whether a line with its header is neither that header nor empty."""
-    return (F.col("line_no") > F.col("header_no")) & (F.col("line_text") != "")
+    headers = first_lines.select(
+        "file_name",
+        F.col("line_no").alias("header_no"),
+        F.col("line_no").alias("sent_through"),
+        F.col("line_text").alias("header_text"),
+        cells("line_text").alias("header_cells"),
+    )
+    return headers.withColumns({"names": names, "positions": positions})
 
 
-def records(lines: DataFrame) -> DataFrame:
-    """The lines that hold a click, each with its file's header."""
-    return with_headers(lines).where(is_record())
+def read_clicks(spark: SparkSession, path: str, fields: Sequence[str] = CLICK_FIELDS) -> DataFrame:
+    """Click files as a table of text columns; a field that a file lacks is null."""
+    return with_fields(ClickFiles.at(spark, path).records()).select(*field_columns(fields))
 
 
 def with_fields(click_records: DataFrame) -> DataFrame:
@@ -68,40 +150,3 @@ def with_fields(click_records: DataFrame) -> DataFrame:
 def field_columns(names: Sequence[str] = CLICK_FIELDS) -> list[Column]:
     """The named entries of ``fields`` as columns."""
     return [F.col("fields")[name].alias(name) for name in names]
-
-
-def within_caps(click_records: DataFrame, caps: Sequence[int]) -> dict[int, Column]:
-    """For each cap, whether a record is among the first that many by file name and line.
-
-    A cap of 0 admits all. The records are counted in blocks, and only the block in which a cap
-    falls is put in order.
-    """
-    if any(cap < 0 for cap in caps):
-        raise ValueError("a row cap can't be negative")
-    admitted = dict.fromkeys(caps, F.lit(True))
-    positive = [cap for cap in admitted if cap]
-    if not positive:
-        return admitted
-    block_start = F.col("line_no") - F.pmod("line_no", F.lit(_LINES_PER_BLOCK))
-    blocks = click_records.groupBy("file_name", block_start.alias("start")).agg(
-        F.count("*").alias("records")
-    )
-    counted = with_preceding(blocks, "before", F.sum, "records", "start", F.col("file_name"))
-    boundaries = (
-        counted.withColumn("cap", F.explode(F.lit(positive)))
-        .withColumn("wanted", F.col("cap") - F.coalesce("before", F.lit(0)))
-        .where(F.col("wanted").between(1, F.col("records")))
-    )
-    for block in boundaries.collect():
-        in_file = F.col("file_name") == block.file_name
-        in_block = F.col("line_no").between(block.start, block.start + _LINES_PER_BLOCK - 1)
-        numbers = click_records.where(in_file & in_block).select("line_no").orderBy("line_no")
-        (last_line,) = numbers.limit(block.wanted).agg(F.max("line_no")).first()
-        earlier_file = F.col("file_name") < block.file_name
-        admitted[block.cap] = earlier_file | (in_file & (F.col("line_no") <= last_line))
-    return admitted
-
-
-def cap_rows(click_records: DataFrame, cap: int | None) -> DataFrame:
-    """The first ``cap`` records in file order; all of them for 0 or None."""
-    return click_records.where(within_caps(click_records, [cap])[cap]) if cap else click_records

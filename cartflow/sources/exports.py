@@ -1,7 +1,8 @@
 """Reading folders of scored CSV exports, whatever state their files are in.
 
-Files are read as lines, so one of any size is spread over tasks. A first pass sums up each file and
-decides whether it can be trusted; the second turns the trusted files' records into rows.
+This library's own exports are read as the CSV that they are, line breaks inside cells included.
+Any other files are read once, as lines, so that one of any size is spread over tasks. A first pass
+over those lines decides which files can be trusted; the second turns their records into rows.
 """
 
 from datetime import UTC, datetime
@@ -15,11 +16,22 @@ from cartflow import folders
 from cartflow.functions.csv_cells import cell_count, cells, has_open_quote, position_of
 from cartflow.functions.fields import empty_as_null, finite, instant, non_empty
 from cartflow.operators.events import computed_once
+from cartflow.operators.groups import small_table
+from cartflow.operators.joins import lookup
 from cartflow.schemas import SCORED_EXPORT
-from cartflow.sources.lines import read_lines, with_file_details
+from cartflow.session import side_by_side
+from cartflow.sources.lines import SKIP_UNREADABLE, saved_lines
+from cartflow.sources.outputs import own_layout, read_csv
 
 SNAPSHOT_FILES = 100
 
+# Without the last of these, a row would only be checked in the columns that a query uses.
+_SKIP_DAMAGE = SKIP_UNREADABLE | {
+    "mode": "DROPMALFORMED",
+    "enforceSchema": "false",
+    "columnPruning": "false",
+}
+
 
 def read_exports(spark: SparkSession, folder: str, newest: int | None = None) -> DataFrame:
     """The scored carts in a folder's files, or in its ``newest`` ones, each with its ``file_name``.
@@ -33,7 +45,19 @@ def read_exports(spark: SparkSession, folder: str, newest: int | None = None) ->
         paths = [folder]
     else:
         paths = [folders.literal(path) for path in newest_paths(spark, folder, newest)]
-    return parse_exports(read_lines(spark, paths, skip_unreadable=True))
+    return read_export_files(spark, folder, paths)
+
+
+def read_export_files(spark: SparkSession, folder: str, paths: list[str]) -> DataFrame:
+    """:func:`read_exports` for some of a folder's files."""
+    layout = own_layout(spark, folder)
+    if layout is None or not paths:
+        return parse_exports(saved_lines(spark, paths))
+    nulls = {field.name: F.lit(None).cast(field.dataType) for field in SCORED_EXPORT}
+    absent = {name: null for name, null in nulls.items() if name not in layout.names}
+    rows = read_csv(spark, paths, layout, **_SKIP_DAMAGE).withColumns(absent)
+    named = rows.select(F.col("_metadata.file_path").alias("file_name"), *SCORED_EXPORT.names)
+    return named.withColumn("total_cart_value", finite("total_cart_value"))
 
 
 def union_exports(first: DataFrame, *others: DataFrame) -> DataFrame:
@@ -47,48 +71,68 @@ def newest_files(listing: DataFrame, count: int = SNAPSHOT_FILES) -> DataFrame:
     return files.orderBy(F.desc("modified_at"), "file_name").limit(count)
 
 
+def list_files(spark: SparkSession, folder: str, since: datetime | None = None) -> DataFrame:
+    """The URI, as ``file_name``, and the ``modified_at`` of a folder's files. None is opened.
+
+    A file without a byte gives Spark no row. Only such files are looked up one by one.
+    """
+    files = _files(spark, folder, since)
+    uris = files.inputFiles()
+    if files.count() == len(uris):
+        return files
+    spelled = [(uri.replace(":///", ":/", 1),) for uri in uris]
+    names = small_table(spark, spelled, "file_name string")
+    empty = [uri for (uri,) in names.join(files, "file_name", "anti").collect()]
+    times = side_by_side(spark, partial(folders.modified_at, spark), map(folders.from_uri, empty))
+    return files.union(small_table(spark, list(zip(empty, times)), files.schema))
+
+
 def newest_paths(spark: SparkSession, folder: str, count: int) -> list[str]:
-    """The paths of a folder's newest files, empty ones included. No file is opened."""
+    """The paths of a folder's :func:`newest_files`, empty ones included."""
+    leading = newest_files(_files(spark, folder), count)
+    found, oldest = leading.agg(F.count("*"), F.unix_seconds(F.min("modified_at"))).first()
+    since = datetime.fromtimestamp(oldest - 1, UTC) if found and found == count else None
+    newest = newest_files(list_files(spark, folder, since), count)
+    return [folders.from_uri(file.file_name) for file in newest.collect()]
+
+
+def _files(spark: SparkSession, folder: str, since: datetime | None = None) -> DataFrame:
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    listing = reader.load(folder).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.unix_millis("modificationTime").alias("modified_at"),
-    )
-    leading = newest_files(listing, count).collect()
-    newest = {folders.from_uri(uri): millis for uri, millis in leading}
-    # Files without a byte give no row above, so those recent enough to matter are looked up here.
-    if newest and len(newest) == count:
-        since = datetime.fromtimestamp(min(newest.values()) // 1000 - 1, UTC)
+    if since:
         reader = reader.options(modifiedAfter=f"{since:%Y-%m-%dT%H:%M:%S}", timeZone="UTC")
-    for path in {folders.from_uri(uri) for uri in reader.load(folder).inputFiles()} - newest.keys():
-        newest[path] = folders.modified_millis(spark, path)
-    return sorted(newest, key=lambda path: (-newest[path], path))[:count]
+    listed = reader.load(folder).select("_metadata.file_path", "modificationTime")
+    return listed.toDF("file_name", "modified_at")
 
 
 def file_health(lines: DataFrame) -> DataFrame:
-    """Each file that has a header, with its ``records`` and a ``status``.
+    """Each file that has a header, with its ``records``, ``status`` and columns' ``positions``.
 
     The status is ``header_only``, ``malformed`` (a record has too many cells or an open quote, so
-    the file was damaged in writing) or ``ok``.
+    the file was damaged in writing) or ``ok``. Only numbers are aggregated, so no line is sorted.
     """
+    names_a_column = F.col("line_text").rlike("|".join(SCORED_EXPORT.names))
+    as_header = F.when(names_a_column | F.contains("line_text", F.lit('"')), cells("line_text"))
+    positions = [position_of(name, F.col("as_header")) for name in SCORED_EXPORT.names]
     files = (
-        lines.where(non_empty("line_text"))
+        computed_once(lines.where(non_empty("line_text")), "as_header", as_header)
+        .withColumn("cells", cell_count("line_text"))
         .groupBy("file_name")
         .agg(
             F.min("line_no").alias("header_no"),
-            F.min_by("line_text", "line_no").alias("header_text"),
+            F.min_by("cells", "line_no").alias("header_cells"),
+            F.array(*[F.min_by(position, "line_no") for position in positions]).alias("positions"),
             (F.count("*") - 1).alias("records"),
-            F.max(cell_count("line_text")).alias("most_cells"),
+            F.max("cells").alias("most_cells"),
             F.max(F.when(has_open_quote("line_text"), F.col("line_no"))).alias("last_open_quote"),
         )
     )
-    too_wide = F.col("most_cells") > cell_count("header_text")
+    too_wide = F.col("most_cells") > F.col("header_cells")
     status = (
         F.when(F.col("records") == 0, "header_only")
         .when(too_wide | (F.col("last_open_quote") > F.col("header_no")), "malformed")
         .otherwise("ok")
     )
-    return files.select("file_name", "header_no", "header_text", "records", status.alias("status"))
+    return files.select("file_name", "header_no", "positions", "records", status.alias("status"))
 
 
 def parse_exports(lines: DataFrame) -> DataFrame:
@@ -97,11 +141,8 @@ def parse_exports(lines: DataFrame) -> DataFrame:
     A cell that is absent, empty or not of its column's type is null. Repeated rows are kept.
     """
     healthy = file_health(lines).where(F.col("status") == "ok")
-    positions = [position_of(name, F.col("header")) for name in SCORED_EXPORT.names]
-    layouts = healthy.withColumn("header", cells("header_text")).select(
-        "file_name", "header_no", F.array(*positions).alias("positions")
-    )
-    known = with_file_details(lines.where(non_empty("line_text")), layouts)
+    layouts = healthy.select("file_name", "header_no", "positions")
+    known = lookup(lines.where(non_empty("line_text")), layouts, ["file_name"], "inner")
     body = known.where(F.col("line_no") > F.col("header_no"))
     values = [
         _typed(F.get("cells", F.col("positions")[index]), field).alias(field.name)

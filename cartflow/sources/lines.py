@@ -7,28 +7,35 @@ without counting each other's lines.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartflow.operators.joins import lookup
+from cartflow import folders
 from cartflow.schemas import LINE
+from cartflow.scratch import stored
+from cartflow.session import in_session, session_with
 
 # By default a file stream ignores a file that is a week older than the newest it has seen.
 ANY_FILE_AGE = "36500d"
 
+SKIP_UNREADABLE = {"ignoreCorruptFiles": "true", "ignoreMissingFiles": "true"}
+
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
-_SKIP_UNREADABLE = {"ignoreCorruptFiles": "true", "ignoreMissingFiles": "true"}
 
 # Line numbers that each byte before a split leaves room for, and that one task can hand out.
 _NUMBERS_PER_BYTE = 1 << 16
 _NUMBERS_PER_TASK = 1 << 33
 
-# A row per file is tiny beside the files' lines. This broadcasts those of some 400,000 files.
-_FILE_TABLE_LEEWAY = 16
+# If opening a file costs as much as a whole split, no task is given a second one.
+_SPLIT_SETTINGS = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+
+_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+_FILES_PER_BATCH = 10_000
 
 
 def _without_line_end(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
-def _with_origin(text: DataFrame) -> DataFrame:
+def _scan(spark: SparkSession, paths: list[str], **options: str) -> DataFrame:
+    text = spark.read.options(**_TEXT_OPTIONS, **options).text(paths)
     return text.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
@@ -45,18 +52,31 @@ def numbered(lines: DataFrame) -> DataFrame:
     return lines.select("file_name", line_no.alias("line_no"), "line_text")
 
 
-def read_lines(spark: SparkSession, paths: list[str], skip_unreadable: bool = False) -> DataFrame:
-    """The lines of the files at or below the paths; ``file_name`` is each file's URI."""
-    if not paths:
-        return spark.createDataFrame([], LINE).limit(0)
-    options = _TEXT_OPTIONS | (_SKIP_UNREADABLE if skip_unreadable else {})
-    return numbered(_with_origin(spark.read.options(**options).text(paths)))
+def scan_splits(spark: SparkSession, paths: list[str], split_bytes: int | None = None) -> DataFrame:
+    """The lines of large files, yet to be :func:`numbered`; ``file_name`` is each file's URI.
+
+    Every task reads one split of one file, so a line's number depends on no other file.
+    """
+    size = str(split_bytes or spark.conf.get(_SPLIT_SETTINGS[0]))
+    scanner = session_with(spark, dict.fromkeys(_SPLIT_SETTINGS, size))
+    return in_session(spark, _scan(scanner, paths))
 
 
-def stream_lines(spark: SparkSession, folder: str, skip_unreadable: bool = False) -> DataFrame:
-    """The lines of files as they arrive. A batch holds whole files and needs :func:`numbered`."""
-    options = _TEXT_OPTIONS | (_SKIP_UNREADABLE if skip_unreadable else {})
-    return _with_origin(spark.readStream.options(maxFileAge=ANY_FILE_AGE, **options).text(folder))
+def opening_lines(splits: DataFrame) -> DataFrame:
+    """The first line of each file of :func:`scan_splits`. Every task stops after its first line."""
+    # DataFrames offer a limit per task only below one on the whole result, which is taken off here.
+    spark = splits.sparkSession
+    per_task = splits.limit(1)._jdf.logicalPlan().child()
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    firsts = DataFrame(datasets.ofRows(spark._jsparkSession, per_task), spark)
+    return numbered(firsts).where(F.col("line_no") == 0)
+
+
+def saved_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The lines of files that may be unreadable, or change or go at any time, as read just once."""
+    if not paths:
+        return spark.createDataFrame([], LINE).limit(0)
+    return stored(numbered(_scan(spark, paths, **SKIP_UNREADABLE)))
 
 
 def split_lines(files: DataFrame) -> DataFrame:
@@ -66,6 +86,13 @@ def split_lines(files: DataFrame) -> DataFrame:
     return lines.withColumn("line_text", _without_line_end(F.col("line_text")))
 
 
-def with_file_details(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """The lines of the listed files, each with the columns of its file's row."""
-    return lookup(lines, files, ["file_name"], "inner", leeway=_FILE_TABLE_LEEWAY)
+def arriving_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream with the ``path`` of each file that arrives in a folder. No file is opened."""
+    reader = spark.readStream.format("binaryFile").schema(_FILE_LISTING)
+    reader = reader.options(maxFileAge=ANY_FILE_AGE, maxFilesPerTrigger=_FILES_PER_BATCH)
+    return reader.load(folder, recursiveFileLookup=True).select("path")
+
+
+def paths_in(batch: DataFrame) -> list[str]:
+    """The bounded list of files in a batch of :func:`arriving_files`, ready to be read."""
+    return [folders.literal(path) for (path,) in batch.collect()]

@@ -4,6 +4,7 @@ A job writes each result under a name of its own inside the folder that it is gi
 replaces that result and leaves the rest of the folder alone.
 """
 
+import json
 import uuid
 from collections.abc import Sequence
 
@@ -13,6 +14,9 @@ from pyspark.sql.types import StructType
 
 from cartflow import folders
 
+# The note by which a CSV folder is known to be one of our own. It holds the layout of the rows.
+_LAYOUT_NOTE = "_cartflow_layout.json"
+
 # Standard CSV: a header, inner quotes doubled, and nothing trimmed.
 _CSV_DIALECT = {
     "header": "true",
@@ -28,10 +32,27 @@ def replace_csv(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write the rows as the CSV export ``name`` and return that export."""
     path = f"{folder}/{name}"
     rows.write.mode("overwrite").options(**CSV_WRITER_OPTIONS).csv(path)
+    mark_as_own(rows, path)
     return read_csv(rows.sparkSession, path, rows.schema)
 
 
-def read_csv(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
+def mark_as_own(rows: DataFrame, folder: str) -> None:
+    """Note that this library writes such rows to a CSV folder, so that readers can rely on that."""
+    if own_layout(rows.sparkSession, folder) is None:
+        folders.write_note(rows.sparkSession, f"{folder}/{_LAYOUT_NOTE}", rows.schema.json())
+
+
+def own_layout(spark: SparkSession, folder: str) -> StructType | None:
+    """The layout of a CSV folder that this library writes; None for any other."""
+    note = f"{folder}/{_LAYOUT_NOTE}"
+    if not folders.exists(spark, note):
+        return None
+    return StructType.fromJson(json.loads(folders.read_note(spark, note)))
+
+
+def read_csv(
+    spark: SparkSession, path: str | list[str], schema: StructType, **options: str
+) -> DataFrame:
     """Read back one of this library's own CSV exports without loss.
 
     Of a stream's export only the committed files are read. Foreign or damaged folders are for
@@ -39,13 +60,7 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: StructType) ->
     """
     # A blank cell is null whatever the marker; one that never occurs keeps "" an empty string.
     reader = spark.read.options(**_CSV_DIALECT, nullValue=uuid.uuid4().hex, multiLine=True)
-    return reader.schema(schema).csv(path)
-
-
-def committed_files(spark: SparkSession, folder: str) -> set[str]:
-    """The files that readers of a folder see, as paths that can be read one by one."""
-    uris = spark.read.format("binaryFile").load(folder).inputFiles()
-    return {folders.literal(folders.from_uri(uri)) for uri in uris}
+    return reader.options(**options).schema(schema).csv(path)
 
 
 def replace_table(

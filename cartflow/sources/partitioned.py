@@ -4,7 +4,7 @@ import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Self
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,6 +76,11 @@ class PartitionedTable:
             name, changes, lambda rows: join_on(rows, changed, key, "anti").unionByName(upserts)
         )
 
+    def applied(self) -> list[str]:
+        """The names of all updates so far."""
+        self.finish_pending()
+        return [unquote(name) for name in folders.names_in(self.spark, f"{self._journal}/applied")]
+
     def finish_pending(self) -> None:
         """Publish the staged update, if there is one that was not applied in full."""
         if not folders.exists(self.spark, self._pending_note):

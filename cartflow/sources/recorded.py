@@ -3,16 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cartflow import folders
 from cartflow.functions.fields import finite
 from cartflow.operators.events import timed_events
 from cartflow.schemas import CLICK, LINE, SCORED_EXPORT, WHOLE_FILE
 from cartflow.session import configure
 from cartflow.sources.topic import FolderTopic
 
-# With less than this per core, a recording has too few row groups to keep all cores decoding.
-_MESSAGE_BYTES_PER_CORE = 1 << 20
-
 
 def _path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -34,9 +30,8 @@ def click_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic(spark: SparkSession, data_dir: str) -> FolderTopic:
     """The recorded messages as a topic, all of which is backlog to a stream that starts on it."""
-    path, cores = _path(data_dir, "topic_messages"), spark.sparkContext.defaultParallelism
-    is_small = folders.size_in_bytes(configure(spark), path) < cores * _MESSAGE_BYTES_PER_CORE
-    return FolderTopic(path, cores if is_small else None)
+    configure(spark)
+    return FolderTopic(_path(data_dir, "topic_messages"))
 
 
 def topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,9 @@
 """Putting a recording back into the form that the jobs meet in production: files that arrive."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from datetime import date
-from pathlib import Path
 
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartflow import folders
@@ -24,31 +22,21 @@ def stored_name(file_name: str = "file_name") -> Column:
 
 def stored_name_in(path: str = "file_name") -> Column:
     """The :func:`stored_name` of the recorded file that was restored at a path."""
-    return F.regexp_extract(path, "/file=([0-9a-f]+)(/[^/]+)?$", 1)
+    return F.regexp_extract(path, "/file=([0-9a-f]+)/[^/]+$", 1)
 
 
-def restore_export_files(files: DataFrame, folder: str) -> None:
-    """Write recorded export files to a new folder. One that couldn't be opened comes back empty.
+def restore_export_files(files: DataFrame, folder: str, delivery: Column | None = None) -> None:
+    """Write recorded export files to a new folder, with a subfolder for each ``delivery``.
 
-    Spark's writer makes and commits a subfolder for each file, which costs far more than its few
-    rows. So where the folder is mounted, the tasks write their files directly.
+    A file that couldn't be opened comes back empty.
     """
-    spark = files.sparkSession
-    texts = files.select(stored_name().alias("file"), "file_text").fillna("")
-    spread = texts.repartition(shuffle_partitions(spark), "file")
-    mounted = folders.mounted_path(spark, folder)
-    if mounted is None:
-        spread.write.partitionBy("file").text(folder)
-        return
-
-    def write_files(rows: Iterable[Row]) -> None:
-        draft = Path(mounted, f".attempt-{TaskContext.get().taskAttemptId()}")
-        for name, text in rows:
-            draft.write_bytes(text.encode())
-            draft.replace(Path(mounted, f"file={name}"))
-
-    folders.create(spark, folder)
-    spread.foreachPartition(write_files)
+    texts = files.select(
+        (F.lit(0) if delivery is None else delivery).alias(_DELIVERY),
+        stored_name().alias("file"),
+        F.coalesce("file_text", F.lit("")),
+    )
+    spread = texts.repartition(shuffle_partitions(files.sparkSession), "file")
+    spread.write.partitionBy(_DELIVERY, "file").text(folder)
 
 
 def restore_click_files(lines: DataFrame, folder: str, delivery: Column | None = None) -> None:
@@ -106,7 +94,13 @@ def deliver_daily(messages: DataFrame, folder: str) -> Iterator[date]:
     return map(date.fromisoformat, deliver(messages, F.to_date("appended_at"), folder))
 
 
-def deliver_in_halves(rows: DataFrame, time: str, folder: str) -> Iterator[str]:
-    """Let the rows up to their mean time arrive in a Parquet folder, and then all later ones."""
-    middle = rows.agg(F.avg(F.unix_micros(time))).scalar()
-    return deliver(rows, F.when(F.unix_micros(time) <= middle, "early").otherwise("late"), folder)
+def half_of(rows: DataFrame, time: str, *key: str) -> Column:
+    """``early`` for the rows up to halfway through their times, and ``late`` for the others.
+
+    Rows that all have the same time are halved by a hash of their key instead.
+    """
+    orders = F.unix_micros(time), F.xxhash64(*key)
+    ends = [end(order) for order in orders for end in (F.min, F.max)]
+    first, last, lowest, highest = rows.agg(*ends).first()
+    order, low, high = (orders[0], first, last) if first != last else (orders[1], lowest, highest)
+    return F.when(order <= ((low or 0) + (high or 0)) // 2, "early").otherwise("late")

@@ -100,13 +100,10 @@ def from_kafka(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A folder that stands in for a topic, with one publisher at a time.
-
-    With ``partitions``, its messages are dealt out to that many tasks whatever its files are like.
-    """
+    """A folder that stands in for a topic, with one publisher at a time."""
 
     path: str
-    partitions: int | None = None
+    _sizes: dict[str, int] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def create(self, spark: SparkSession) -> None:
         """Make the folder, so that streams can start before the first delivery."""
@@ -141,7 +138,7 @@ class FolderTopic:
         """Every message in the folder."""
         self._require(spark)
         reader = spark.read.schema(MESSAGE)
-        return self._dealt_out(reader.parquet(self.path, recursiveFileLookup=True))
+        return reader.parquet(self.path, recursiveFileLookup=True)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream; all that are there at the start form its first batch."""
@@ -152,21 +149,23 @@ class FolderTopic:
             folder, slash, name = path.rpartition("/")
             path = f"{folders.literal(folder)}{slash}{{{name}}}"
         reader = spark.readStream.schema(MESSAGE).option("maxFileAge", ANY_FILE_AGE)
-        return self._dealt_out(reader.parquet(path, recursiveFileLookup=True))
+        return reader.parquet(path, recursiveFileLookup=True)
 
     def backlog(self, spark: SparkSession, source: SourceProgress, read: int) -> int:
-        """How many messages the folder holds beyond those ``read``; only footers are opened."""
-        return self.read(spark).count() - read
+        """How many messages the folder holds beyond those ``read``. A delivery is counted once."""
+        names = [name for name in folders.names_in(spark, self.path) if name[0] not in "._"]
+        if folders.is_file(spark, self.path):
+            return self.read(spark).count() - read
+        if new := [name for name in names if name not in self._sizes]:
+            paths = [folders.literal(f"{self.path}/{name}") for name in new]
+            added = spark.read.schema(MESSAGE).parquet(*paths, recursiveFileLookup=True).count()
+            self._sizes.update(dict.fromkeys(new, 0) | {new[0]: added})
+        return sum(self._sizes.values()) - read
 
     def _require(self, spark: SparkSession) -> None:
         if not folders.exists(spark, self.path):
             raise FileNotFoundError(f"there is no topic at {self.path}")
 
-    def _dealt_out(self, messages: DataFrame) -> DataFrame:
-        if self.partitions is None:
-            return messages
-        return messages.repartition(self.partitions, "shard", "msg_offset")
-
 
 Topic = KafkaTopic | FolderTopic
 

@@ -14,6 +14,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cartflow.functions.fields import non_empty
 from cartflow.functions.scoring import is_vip
+from cartflow.operators.clock import true_time
 from cartflow.rules import HOUR
 from cartflow.scratch import workspace
 from cartflow.sources import recorded
@@ -43,7 +44,7 @@ def best_vip_per_window(scored: DataFrame) -> DataFrame:
     return (
         candidates.groupBy("window", "user_id")
         .agg(*[preferred[name].alias(name) for name in shown])
-        .select("user_id", F.col("window.start").alias("window_start"), *shown)
+        .select("user_id", true_time("window.start").alias("window_start"), *shown)
     )
 
 

@@ -4,21 +4,20 @@ A cart is written once, when the greatest event time seen is ten minutes past it
 Events for it that come later are dropped, and a written row is never taken back.
 """
 
-from datetime import date
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cartflow import folders
 from cartflow.functions.times import plus_seconds
 from cartflow.operators.carts import detect_abandoned
 from cartflow.operators.events import message_events
+from cartflow.operators.joins import lookup
 from cartflow.rules import WINDOWING, Windowing
 from cartflow.schemas import ABANDONED_EXPORT, DETECTOR_FIELDS, MESSAGE
 from cartflow.scratch import workspace
 from cartflow.sources import recorded
-from cartflow.sources.outputs import committed_files, read_csv
+from cartflow.sources.outputs import read_csv, read_table, replace_table
 from cartflow.sources.replay import deliver_daily
 from cartflow.sources.topic import FolderTopic, Topic
 from cartflow.streaming.runner import (
@@ -85,19 +84,19 @@ def detector_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = workspace(spark, "daily-detector")
     topic, export = FolderTopic(f"{folder}/topic"), f"{folder}/export"
-    seen: set[str] = set()
+    folders.create(spark, export)
+    file = F.col("_metadata.file_path").alias("file")
 
-    def written_on(day: date | None, files: set[str]) -> DataFrame:
-        rows = read_csv(spark, sorted(files), ABANDONED_EXPORT)
-        return rows.withColumn("run_day", F.lit(day).cast("date"))
+    def files_by_run() -> DataFrame:
+        return read_table(spark, f"{folder}/files", "file string, run_day date")
 
-    runs = [written_on(None, set())]
     for day in deliver_daily(recorded.topic_messages(spark, data_dir), topic.path):
         wait_for(start_detector(spark, topic, export, f"{folder}/checkpoint", AVAILABLE_NOW))
-        files = committed_files(spark, export)
-        runs.append(written_on(day, files - seen))
-        seen = files
-    return reduce(DataFrame.union, runs)
+        committed = spark.read.format("binaryFile").load(export).select(file)
+        new = committed.join(files_by_run(), "file", "anti")
+        replace_table(new, f"{folder}/files", f"run_day={day}")
+    carts = read_csv(spark, export, ABANDONED_EXPORT).select("*", file)
+    return lookup(carts, files_by_run(), ["file"]).drop("file")
 
 
 def stream_clock_guard(spark: SparkSession, data_dir: str) -> DataFrame:

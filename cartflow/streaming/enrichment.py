@@ -15,6 +15,7 @@ from cartflow.rules import PURCHASE
 from cartflow.schemas import CART_KEY
 from cartflow.scratch import stored, workspace
 from cartflow.sources import recorded
+from cartflow.sources.clustered import ClusteredTable
 from cartflow.sources.outputs import append_batch, read_table
 from cartflow.sources.topic import Topic
 from cartflow.streaming.runner import (
@@ -51,19 +52,15 @@ def purchase_history(events: DataFrame, before: datetime) -> DataFrame:
     )
 
 
-def with_history(carts: DataFrame, history: DataFrame) -> DataFrame:
-    """Add each user's history and ``shopper_kind`` to a batch of carts.
-
-    The history is first cut down to the batch's users, so it is scanned but not shuffled.
-    """
-    relevant = lookup(history, carts.select("user_id").distinct(), ["user_id"], "semi")
+def with_history(carts: DataFrame, history: ClusteredTable) -> DataFrame:
+    """Add each user's history and ``shopper_kind`` to a batch of carts."""
     kind = (
         F.when(empty_as_null("user_id").isNull(), "anonymous")
         .when(F.col("past_purchases") > 0, "buyer")
         .when(F.col("past_purchases") == 0, "browser")
         .otherwise("new")
     )
-    known = lookup(carts, relevant, ["user_id"]).withColumn("shopper_kind", kind)
+    known = lookup(carts, history.rows_for(carts), ["user_id"]).withColumn("shopper_kind", kind)
     return known.fillna({"past_purchases": 0, "past_spend": 0.0})
 
 
@@ -75,12 +72,16 @@ def start_history_enrichment(
     history: DataFrame,
     trigger: Trigger = SCORER_TRIGGER,
 ) -> StreamingQuery:
-    """Append each scored cart once, with its user's row of a saved :func:`purchase_history`."""
+    """Append each scored cart once, with its user's row of a saved :func:`purchase_history`.
+
+    The history is clustered by user at the start, so a batch reads only its own users' part of it.
+    """
+    by_user = ClusteredTable.save(history, "user_id")
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
         carts, count = staged(batch, F.count("*"), checkpoint)
         if count:
-            append_batch(with_history(carts, history), output, batch_id)
+            append_batch(with_history(carts, by_user), output, batch_id)
 
     carts = scored_windows(spark, topic).select(*CART_KEY, "total_cart_value", "propensity_score")
     return for_each_batch(carts, enrich, checkpoint, trigger)

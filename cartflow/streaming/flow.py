@@ -14,8 +14,9 @@ from cartflow.plans.report import refresh_report, segment_totals
 from cartflow.schemas import SCORED_EXPORT
 from cartflow.scratch import workspace
 from cartflow.sources import click_files, recorded
+from cartflow.sources.click_files import ClickFiles
 from cartflow.sources.exports import SNAPSHOT_FILES
-from cartflow.sources.lines import numbered, stream_lines
+from cartflow.sources.lines import arriving_files, paths_in
 from cartflow.sources.outputs import append_batch, read_csv, read_table
 from cartflow.sources.replay import hand_over, restore_click_files
 from cartflow.sources.topic import DEFAULT_TOPIC, FolderTopic, Topic
@@ -38,12 +39,10 @@ REFRESH_LOG = (
     "vip_carts bigint, vip_value double, latency_seconds double"
 )
 
-_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 def run_flow(spark: SparkSession, input_path: str, topic: Topic, folder: str) -> DataFrame:
     """Ingest click files, score the topic into ``<folder>/exports`` and total all those exports."""
-    ingest(spark, input_path, topic, row_cap=None)
+    ingest(spark, input_path, topic)
     wait_for(start_scorer(spark, topic, f"{folder}/exports", f"{folder}/checkpoint", AVAILABLE_NOW))
     return segment_totals(read_csv(spark, f"{folder}/exports", SCORED_EXPORT))
 
@@ -53,11 +52,12 @@ def start_ingest(
 ) -> StreamingQuery:
     """Publish the records of every click file that is moved into a folder."""
 
-    def publish(lines: DataFrame, batch_id: int) -> None:
-        payloads = as_payloads(click_files.records(numbered(lines)))
-        topic.publish(payloads, batch_name(lines, batch_id))
+    def publish(arrivals: DataFrame, batch_id: int) -> None:
+        if paths := paths_in(arrivals):
+            records = ClickFiles.at(spark, paths).records()
+            topic.publish(as_payloads(records), batch_name(arrivals, batch_id))
 
-    return for_each_batch(stream_lines(spark, input_folder), publish, checkpoint, trigger)
+    return for_each_batch(arriving_files(spark, input_folder), publish, checkpoint, trigger)
 
 
 def start_report(
@@ -75,8 +75,7 @@ def start_report(
         stamped = tables["headline"].withColumn("refreshed_at", F.current_timestamp())
         append_batch(stamped, f"{output}/refresh_log", batch_id)
 
-    files = spark.readStream.format("binaryFile").schema(_FILE_LISTING).load(export_folder)
-    return for_each_batch(files.select("path"), refresh, checkpoint, trigger)
+    return for_each_batch(arriving_files(spark, export_folder), refresh, checkpoint, trigger)
 
 
 @dataclass(frozen=True)
@@ -146,7 +145,8 @@ def live_scoring_with_report(spark: SparkSession, data_dir: str, waves: int = 3)
     folder = workspace(spark, "live")
     topic = FolderTopic(f"{folder}/{DEFAULT_TOPIC}")
     flow = LiveFlow(spark, f"{folder}/clicks", topic, folder, file_count=None)
-    lines = click_files.with_fields(click_files.with_headers(recorded.click_lines(spark, data_dir)))
+    files = ClickFiles.in_table(recorded.click_lines(spark, data_dir))
+    lines = click_files.with_fields(files.with_headers())
     restore_click_files(lines, f"{folder}/waves", _wave(lines, waves))
     folders.create(spark, flow.input_folder)
     streams = publisher, scorer, _ = flow.start()

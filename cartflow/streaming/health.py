@@ -1,14 +1,18 @@
 """A log of the scorer's vital signs, one row per batch, for alerting."""
 
-import time
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.listener import StreamingQueryProgress
+from pyspark.sql.streaming import StreamingQuery, listener
 from pyspark.sql.types import DoubleType, LongType, TimestampType
 
+from cartflow.functions.times import MICROS
+from cartflow.operators.clock import CLOCK_LEAD_SECONDS
 from cartflow.operators.groups import small_table
 from cartflow.schemas import layout
 from cartflow.scratch import workspace
@@ -16,7 +20,7 @@ from cartflow.sources import recorded
 from cartflow.sources.outputs import read_table
 from cartflow.sources.replay import deliver_daily
 from cartflow.sources.topic import FolderTopic, Topic
-from cartflow.streaming.runner import catch_up, has_ended
+from cartflow.streaming.runner import catch_up
 from cartflow.streaming.scorer import EXPORTED_METRIC, start_scorer
 
 HEALTH = layout(
@@ -41,7 +45,7 @@ class HealthLog:
     """Appends a running scorer's progress to a table, and carries on after a restart.
 
     ``open_windows`` counts the window, user and session groups in state. ``backlog_messages`` is
-    what the topic held beyond the batch when it was logged. ``output_age_seconds`` runs from the
+    what the topic held beyond the batch when that ended. ``output_age_seconds`` runs from the
     last batch that exported a cart to the end of this one, and is null before the first.
     """
 
@@ -58,30 +62,30 @@ class HealthLog:
         """All batches logged so far."""
         return read_table(self._spark, self._path, HEALTH)
 
-    def record(self, scorer: StreamingQuery) -> None:
-        """Log the batches that the scorer has finished since the last call."""
-        latest = scorer.lastProgress
-        if latest is None or latest.batchId <= self._last_batch:
-            return
-        entries = [
-            self._entry(progress)
-            for progress in scorer.recentProgress
-            if "addBatch" in progress.durationMs and progress.batchId > self._last_batch
-        ]
-        if entries:
-            rows = [[entry[name] for name in HEALTH.names] for entry in entries]
-            small_table(self._spark, rows, HEALTH).write.mode("append").parquet(self._path)
-
-    def follow(self, scorer: StreamingQuery, every_seconds: float = 1) -> None:
-        """Keep logging until the scorer ends."""
+    @contextmanager
+    def watching(self, start: Callable[[], StreamingQuery]) -> Iterator[StreamingQuery]:
+        """Start a scorer and log each batch as it ends. Leaving stops it and completes the log."""
+        watcher = _Watcher(self._record)
+        self._spark.streams.addListener(watcher)
         try:
-            while not has_ended(scorer):
-                self.record(scorer)
-                time.sleep(every_seconds)
+            scorer = start()
+            watcher.run_id.set_result(scorer.runId)
+            try:
+                yield scorer
+            finally:
+                scorer.stop()
+                watcher.ended.result()
         finally:
-            self.record(scorer)
+            watcher.run_id.cancel()
+            self._spark.streams.removeListener(watcher)
 
-    def _entry(self, progress: StreamingQueryProgress) -> dict[str, object]:
+    def _record(self, progress: listener.StreamingQueryProgress) -> None:
+        if "addBatch" in progress.durationMs and progress.batchId > self._last_batch:
+            entry = self._entry(progress)
+            row = small_table(self._spark, [[entry[name] for name in HEALTH.names]], HEALTH)
+            row.write.mode("append").parquet(self._path)
+
+    def _entry(self, progress: listener.StreamingQueryProgress) -> dict[str, object]:
         duration = timedelta(milliseconds=progress.batchDuration)
         finished_at = datetime.fromisoformat(progress.timestamp) + duration
         exported = progress.observedMetrics[EXPORTED_METRIC]["rows"]
@@ -90,7 +94,7 @@ class HealthLog:
         self._messages_read += progress.numInputRows
         if exported:
             self._last_export = finished_at.timestamp()
-        watermark = datetime.fromisoformat(progress.eventTime["watermark"])
+        clock = int(np.datetime64(progress.eventTime["watermark"].rstrip("Z"), "us").astype(int))
         return {
             "batch_id": progress.batchId,
             "finished_at": finished_at,
@@ -100,7 +104,7 @@ class HealthLog:
             "processed_per_second": progress.processedRowsPerSecond,
             "messages_read": self._messages_read,
             "backlog_messages": self._topic.backlog(self._spark, source, self._messages_read),
-            "watermark": watermark if watermark.timestamp() else None,
+            "watermark": clock - CLOCK_LEAD_SECONDS * MICROS if clock else None,
             "open_windows": state.numRowsTotal,
             "state_bytes": state.memoryUsedBytes,
             "late_groups_dropped": state.numRowsDroppedByWatermark,
@@ -109,6 +113,34 @@ class HealthLog:
         }
 
 
+class _Watcher(listener.StreamingQueryListener):
+    """Hands on the progress of one run of a stream, and tells when it has ``ended`` or why not."""
+
+    def __init__(self, record: Callable[[listener.StreamingQueryProgress], None]) -> None:
+        self._record = record
+        self.run_id: Future[str] = Future()
+        self.ended: Future[None] = Future()
+
+    def onQueryStarted(self, event: listener.QueryStartedEvent) -> None:
+        """A start has no batch to log."""
+
+    def onQueryProgress(self, event: listener.QueryProgressEvent) -> None:
+        """Spark would only log a listener's error, so it is kept for whoever waits for the end."""
+        if self._is_watched(event.progress.runId):
+            try:
+                self._record(event.progress)
+            except Exception as error:
+                self.ended.set_exception(error)
+
+    def onQueryTerminated(self, event: listener.QueryTerminatedEvent) -> None:
+        """Events come in order, so every batch has been handed on by now."""
+        if self._is_watched(event.runId):
+            self.ended.set_result(None)
+
+    def _is_watched(self, run_id: object) -> bool:
+        return str(run_id) == self.run_id.result() and not self.ended.done()
+
+
 def stream_health_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log every batch of a running scorer while the recorded messages arrive day by day.
 
@@ -118,12 +150,8 @@ def stream_health_log(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = FolderTopic(f"{folder}/topic")
     arrivals = deliver_daily(recorded.topic_messages(spark, data_dir), topic.path)
     log = HealthLog(spark, topic, f"{folder}/log")
-    scorer = start_scorer(spark, topic, f"{folder}/export", f"{folder}/checkpoint", trigger=None)
-    try:
+    places = f"{folder}/export", f"{folder}/checkpoint"
+    with log.watching(lambda: start_scorer(spark, topic, *places, trigger=None)) as scorer:
         for _ in arrivals:
-            log.record(scorer)
             catch_up(scorer)
-        log.record(scorer)
-    finally:
-        scorer.stop()
     return log.read()

@@ -1,8 +1,11 @@
 """Putting the scorer's output right: after a crash, and for the events that came too late."""
 
 import uuid
+from collections.abc import Iterator
 from datetime import datetime
 
+import pyarrow as pa
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,14 +16,17 @@ from cartflow.operators.events import message_events
 from cartflow.operators.joins import join_on
 from cartflow.rules import WINDOWING
 from cartflow.schemas import CART_KEY, CART_MEASURES, SCORED_EXPORT
-from cartflow.scratch import stored, workspace
+from cartflow.scratch import saved_and_measured, stored, workspace
 from cartflow.sources import recorded
 from cartflow.sources.outputs import read_csv
 from cartflow.sources.partitioned import PartitionedTable
 from cartflow.sources.replay import deliver_daily
 from cartflow.sources.topic import FolderTopic
-from cartflow.streaming.runner import AVAILABLE_NOW, wait_for
-from cartflow.streaming.scorer import start_scorer
+from cartflow.streaming.runner import AVAILABLE_NOW, append_csv, wait_for
+from cartflow.streaming.scorer import scorer_output, start_scorer
+
+_FAULT = "the drill interrupts this batch"
+_INTAKE = "exports-through-"
 
 
 class ScorerDrill:
@@ -31,33 +37,42 @@ class ScorerDrill:
         self.spark = spark
         self.topic = FolderTopic(f"{folder}/topic")
         self.export = f"{folder}/export"
-        self._checkpoint = f"{folder}/checkpoint"
+        self.checkpoint = f"{folder}/checkpoint"
         self.topic.create(spark)
         folders.create(spark, self.export)
 
     def run(self) -> None:
         """Resume from the checkpoint, work off the topic and stop."""
-        wait_for(start_scorer(self.spark, self.topic, self.export, self._checkpoint, AVAILABLE_NOW))
+        wait_for(start_scorer(self.spark, self.topic, self.export, self.checkpoint, AVAILABLE_NOW))
 
     def run_daily(self, messages: DataFrame) -> None:
         """Run once for each day on which messages arrived."""
         for _ in deliver_daily(messages, self.topic.path):
             self.run()
 
-    def crash_last_batch(self, export_committed: bool = False) -> None:
-        """Leave things as a crash in the last batch would: its files written but not recorded.
+    def run_until_crash(self) -> bool:
+        """Run with a fault that fails each task once it has written its carts; say if one did.
 
-        Spark records a batch by renaming a draft, first in the export's log and then in the
-        checkpoint's. Turning the entries back into drafts gives the state just before either.
+        By then the checkpoint has taken on the batch, but neither it nor the export has it as done.
         """
-        logs = [f"{self._checkpoint}/commits"]
-        if not export_committed:
-            logs.append(f"{self.export}/_spark_metadata")
-        for log in logs:
-            entries = [name for name in folders.names_in(self.spark, log) if name[0].isdigit()]
-            if entries:
-                last = max(entries, key=lambda name: int(name.partition(".")[0]))
-                folders.rename(self.spark, f"{log}/{last}", f"{log}/.{last}.{uuid.uuid4()}.tmp")
+
+        def fail_at_the_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            written = 0
+            for batch in batches:
+                yield batch
+                written += len(batch)
+            if written:
+                raise InterruptedError(_FAULT)
+
+        carts = scorer_output(self.spark, self.topic)
+        doomed = carts.mapInArrow(fail_at_the_end, carts.schema)
+        try:
+            wait_for(append_csv(doomed, self.export, self.checkpoint, AVAILABLE_NOW))
+        except StreamingQueryException as error:
+            if _FAULT not in str(error):
+                raise
+            return True
+        return False
 
     def exported(self) -> DataFrame:
         """What a reader of the export folder sees."""
@@ -74,6 +89,20 @@ def settled_carts(messages: DataFrame) -> DataFrame:
     return carts.select("cart.*").where(F.col("window_end") <= cutoff).drop("window_end")
 
 
+def take_in_exports(table: PartitionedTable, exported: DataFrame) -> None:
+    """Add the carts of the windows that the scorer has closed since this was last done.
+
+    Windows close in order, so no cart is taken twice, and none that a repair removed comes back.
+    """
+    taken = [int(name[len(_INTAKE) :]) for name in table.applied() if name.startswith(_INTAKE)]
+    start = F.unix_micros("window_start")
+    later = exported.where(start > max(taken)) if taken else exported
+    new, last = saved_and_measured(later, F.max(start))
+    table.update(
+        f"{_INTAKE}{last}", new, lambda rows: rows.unionByName(join_on(new, rows, CART_KEY, "anti"))
+    )
+
+
 def repair_table(
     table: PartitionedTable, messages: DataFrame, since: datetime | None = None
 ) -> DataFrame:
@@ -102,14 +131,16 @@ def repair_table(
 def scorer_crash_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the scorer daily, crash its last batch, resume, and return what readers finally see.
 
-    Each cart appears once, exactly as if there had been no crash. The files of the failed attempt
-    stay in the folder, but the commit log hides them.
+    The first attempt of the last run fails while it writes. Each cart still appears once, exactly
+    as if there had been no crash.
     """
     messages = recorded.topic_messages(spark, data_dir)
+    (last_day,) = messages.agg(F.max(F.to_date("appended_at"))).first()
     drill = ScorerDrill(spark)
-    drill.run_daily(messages)
-    drill.crash_last_batch()
-    drill.run()
+    for day in deliver_daily(messages, drill.topic.path):
+        if day == last_day:
+            drill.run_until_crash()
+        drill.run()
     return drill.exported().drop("processed_at")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cartflow.scratch import saved_and_measured, workspace
 from cartflow.sources import recorded
-from cartflow.sources.outputs import CSV_WRITER_OPTIONS, read_table, replace_table
+from cartflow.sources.outputs import CSV_WRITER_OPTIONS, mark_as_own, read_table, replace_table
 
 # A trigger is an interval such as "5 seconds", None for one batch right after another, or this:
 # work off what is there and stop.
@@ -31,6 +31,7 @@ def _start(writer: DataStreamWriter, checkpoint: str, trigger: Trigger) -> Strea
 
 def append_csv(rows: DataFrame, path: str, checkpoint: str, trigger: Trigger) -> StreamingQuery:
     """Append each final row exactly once to a folder of CSV files with headers."""
+    mark_as_own(rows, path)
     writer = rows.writeStream.format("csv").options(**CSV_WRITER_OPTIONS, path=path)
     return _start(writer, checkpoint, trigger)
 

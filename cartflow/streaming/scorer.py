@@ -8,16 +8,15 @@ from pyspark.sql.types import StructType
 from cartflow.functions.fields import exact_price, float_price
 from cartflow.functions.measures import revenue_measures
 from cartflow.functions.scoring import is_vip
-from cartflow.functions.times import interval
 from cartflow.operators.carts import (
     cart_features,
     feature_measures,
     is_abandoned,
     score_abandoned,
-    with_lateness,
     with_processed_at,
     with_score,
 )
+from cartflow.operators.clock import clock_window, true_time, with_lateness
 from cartflow.operators.events import message_events
 from cartflow.rules import HOUR, MINUTE, SCORING, WINDOWING, ScoringRules, Windowing
 from cartflow.schemas import CART_KEY, CART_MEASURES, DETECTOR_FIELDS, FEATURES, SCORED_EXPORT
@@ -51,6 +50,17 @@ def scored_windows(spark: SparkSession, topic: Topic, rules: ScoringRules = SCOR
     return with_score(features.where(is_abandoned()), rules)
 
 
+def scorer_output(
+    spark: SparkSession,
+    topic: Topic,
+    rules: ScoringRules = SCORING,
+    windowing: Windowing = WINDOWING,
+) -> DataFrame:
+    """The stream of rows that the scorer exports."""
+    scored = score_abandoned(message_events(topic.stream(spark)), rules, windowing)
+    return with_processed_at(scored).observe(EXPORTED_METRIC, F.count("*").alias("rows"))
+
+
 def start_scorer(
     spark: SparkSession,
     topic: Topic,
@@ -61,9 +71,7 @@ def start_scorer(
     windowing: Windowing = WINDOWING,
 ) -> StreamingQuery:
     """Append scored carts to a CSV folder, resuming wherever the checkpoint left off."""
-    scored = score_abandoned(message_events(topic.stream(spark)), rules, windowing)
-    counted = with_processed_at(scored).observe(EXPORTED_METRIC, F.count("*").alias("rows"))
-    return append_csv(counted, output, checkpoint, trigger)
+    return append_csv(scorer_output(spark, topic, rules, windowing), output, checkpoint, trigger)
 
 
 def pending_carts(spark: SparkSession, checkpoint: str, rules: ScoringRules = SCORING) -> DataFrame:
@@ -76,7 +84,7 @@ def pending_carts(spark: SparkSession, checkpoint: str, rules: ScoringRules = SC
     # The state holds the running aggregates in their order, but not under their names.
     measures = StructType([field for field in FEATURES if field.name not in CART_KEY])
     features = state.withColumn("value", F.col("value").cast(measures)).select(
-        F.col("key.window.start").alias("window_start"), "key.*", "value.*"
+        true_time("key.window.start").alias("window_start"), "key.*", "value.*"
     )
     return with_score(features.where(is_abandoned()), rules).select(*CART_KEY, *CART_MEASURES)
 
@@ -90,8 +98,8 @@ def score_distinct_events(events: DataFrame, rules: ScoringRules = SCORING) -> D
     distinct = (
         with_lateness(events)
         .groupBy(
-            F.window("event_ts", interval(WINDOWING.seconds)),
-            F.unix_micros("event_ts"),
+            clock_window(WINDOWING.seconds),
+            "event_ts",
             "event_type",
             "product_id",
             "user_id",
@@ -104,7 +112,7 @@ def score_distinct_events(events: DataFrame, rules: ScoringRules = SCORING) -> D
         *feature_measures(F.col("float_price"))
     )
     return with_score(features.where(is_abandoned()), rules).select(
-        F.col("window.start").alias("window_start"), "user_id", "user_session", *CART_MEASURES
+        true_time("window.start").alias("window_start"), "user_id", "user_session", *CART_MEASURES
     )
 
 
@@ -132,7 +140,7 @@ def start_rolling_revenue(
     """Append the totals of each sliding period once it is over. Both lengths are whole windows."""
     if period_seconds % WINDOWING.seconds or step_seconds % WINDOWING.seconds:
         raise ValueError("periods and their steps must be whole numbers of cart windows")
-    period = F.window("window", interval(period_seconds), interval(step_seconds))
+    period = clock_window(period_seconds, step_seconds, of="window")
     totals = (
         scored_windows(spark, topic)
         .groupBy(period)
@@ -142,7 +150,7 @@ def start_rolling_revenue(
             F.count_if(is_vip()).alias("vip_carts"),
         )
     )
-    bounds = [F.col(f"window.{edge}").alias(f"period_{edge}") for edge in ("start", "end")]
+    bounds = [true_time(f"window.{edge}").alias(f"period_{edge}") for edge in ("start", "end")]
     return append_table(totals.select(*bounds, "*").drop("window"), output, checkpoint, trigger)
 
 

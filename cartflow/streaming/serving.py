@@ -14,21 +14,13 @@ from cartflow.rules import CART, PURCHASE, REMOVAL
 from cartflow.schemas import DETECTOR_FIELDS, layout
 from cartflow.scratch import workspace
 from cartflow.sources import recorded
-from cartflow.sources.exports import parse_exports
-from cartflow.sources.lines import numbered, split_lines, stream_lines
+from cartflow.sources.change_log import ChangeLogTable
+from cartflow.sources.exports import read_export_files
+from cartflow.sources.lines import arriving_files, paths_in
 from cartflow.sources.outputs import read_table, replace_table
-from cartflow.sources.partitioned import PartitionedTable
-from cartflow.sources.replay import deliver_in_halves
+from cartflow.sources.replay import deliver, half_of, hand_over, restore_export_files
 from cartflow.sources.topic import FolderTopic, Topic
-from cartflow.streaming.runner import (
-    AVAILABLE_NOW,
-    CarriedRows,
-    Trigger,
-    batch_name,
-    for_each_batch,
-    staged,
-    wait_for,
-)
+from cartflow.streaming.runner import AVAILABLE_NOW, CarriedRows, Trigger, for_each_batch, wait_for
 
 TOTALS = (
     "segment string, carts bigint, cart_value double, vip_carts bigint, vip_value double, "
@@ -38,18 +30,20 @@ TOTALS = (
 OPEN_CARTS = layout(
     user_id=StringType(), product_id=StringType(), carted_at=TimestampType(), price=DoubleType()
 )
-OPEN_CART_BUCKETS = 16
 
 _PAIR = ("user_id", "product_id")
 
 
-def keep_totals(lines: DataFrame, output: str, checkpoint: str, trigger: Trigger) -> StreamingQuery:
-    """Keep ``<output>/totals`` current by adding each batch of a stream of export lines."""
+def start_live_totals(
+    spark: SparkSession, export_folder: str, output: str, checkpoint: str, trigger: Trigger = None
+) -> StreamingQuery:
+    """Keep ``<output>/totals`` per segment as export files arrive. No file is read twice."""
+    folders.create(spark, export_folder)
     carried = CarriedRows(checkpoint, TOTALS)
 
     def add(batch: DataFrame, batch_id: int) -> None:
         new = (
-            parse_exports(numbered(batch))
+            read_export_files(spark, export_folder, paths_in(batch))
             .groupBy(segment(otherwise="none").alias("segment"))
             .agg(
                 F.count("*").alias("carts"),
@@ -59,7 +53,7 @@ def keep_totals(lines: DataFrame, output: str, checkpoint: str, trigger: Trigger
             )
         )
         totals = (
-            carried.left_for(batch.sparkSession, batch_id)
+            carried.left_for(spark, batch_id)
             .unionByName(new)
             .groupBy("segment")
             .agg(
@@ -72,24 +66,12 @@ def keep_totals(lines: DataFrame, output: str, checkpoint: str, trigger: Trigger
         )
         replace_table(carried.save(totals, batch_id), output, "totals")
 
-    return for_each_batch(lines, add, checkpoint, trigger)
-
-
-def start_live_totals(
-    spark: SparkSession, export_folder: str, output: str, checkpoint: str, trigger: Trigger = None
-) -> StreamingQuery:
-    """Keep all-time totals per segment as export files arrive. No earlier file is read again."""
-    folders.create(spark, export_folder)
-    lines = stream_lines(spark, export_folder, skip_unreadable=True)
-    return keep_totals(lines, output, checkpoint, trigger)
+    return for_each_batch(arriving_files(spark, export_folder), add, checkpoint, trigger)
 
 
-def open_cart_table(
-    spark: SparkSession, output: str, buckets: int = OPEN_CART_BUCKETS
-) -> PartitionedTable:
-    """The serving table ``<output>/open_carts``. Its number of user buckets must never change."""
-    bucket = F.pmod(F.xxhash64("user_id"), F.lit(buckets))
-    return PartitionedTable(spark, f"{output}/open_carts", OPEN_CARTS, "user_bucket", bucket)
+def open_cart_table(spark: SparkSession, output: str) -> ChangeLogTable:
+    """The serving table ``<output>/open_carts``."""
+    return ChangeLogTable(spark, f"{output}/open_carts", OPEN_CARTS, _PAIR)
 
 
 def open_cart_changes(events: DataFrame) -> DataFrame:
@@ -114,20 +96,12 @@ def open_cart_changes(events: DataFrame) -> DataFrame:
 
 
 def start_open_carts(
-    spark: SparkSession,
-    topic: Topic,
-    output: str,
-    checkpoint: str,
-    trigger: Trigger = "5 minutes",
-    buckets: int = OPEN_CART_BUCKETS,
+    spark: SparkSession, topic: Topic, output: str, checkpoint: str, trigger: Trigger = "5 minutes"
 ) -> StreamingQuery:
     """Apply each batch to the table of carted but unbought products as upserts and deletes."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        changes, count = staged(batch, F.count("*"), checkpoint)
-        if count:
-            table = open_cart_table(batch.sparkSession, output, buckets)
-            table.apply_changes(batch_name(batch, batch_id), changes, _PAIR)
+        open_cart_table(spark, output).apply_changes(batch_id, batch)
 
     changes = open_cart_changes(message_events(topic.stream(spark), DETECTOR_FIELDS))
     return for_each_batch(changes, apply, checkpoint, trigger, output_mode="update")
@@ -141,10 +115,10 @@ def stream_live_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = workspace(spark, "live-totals")
     files = recorded.export_files(spark, data_dir)
-    for _ in deliver_in_halves(files, "modified_at", f"{folder}/arrivals"):
-        reader = spark.readStream.schema(files.schema)
-        lines = split_lines(reader.parquet(f"{folder}/arrivals", recursiveFileLookup=True))
-        wait_for(keep_totals(lines, folder, f"{folder}/checkpoint", AVAILABLE_NOW))
+    exports, checkpoint = f"{folder}/exports", f"{folder}/checkpoint"
+    restore_export_files(files, f"{folder}/halves", half_of(files, "modified_at", "file_name"))
+    for _ in hand_over(spark, f"{folder}/halves", exports):
+        wait_for(start_live_totals(spark, exports, folder, checkpoint, AVAILABLE_NOW))
     return read_table(spark, f"{folder}/totals", TOTALS)
 
 
@@ -156,6 +130,7 @@ def stream_open_cart_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = workspace(spark, "open-carts")
     topic = FolderTopic(f"{folder}/topic")
-    for _ in deliver_in_halves(recorded.topic_messages(spark, data_dir), "appended_at", topic.path):
+    messages = recorded.topic_messages(spark, data_dir)
+    for _ in deliver(messages, half_of(messages, "appended_at", "shard", "msg_offset"), topic.path):
         wait_for(start_open_carts(spark, topic, folder, f"{folder}/checkpoint", AVAILABLE_NOW))
     return open_cart_table(spark, folder).read()

@@ -1,106 +1,92 @@
 """Carted products that their user doesn't buy in time, whatever the window or session.
 
-A stream-stream join would pair every cart of a user and product with every purchase in reach, all
-in one task. Here purchases shrink to two instants per user, product and period, and each cart looks
-up one such row. Waiting carts are plain rows, which spread over the cluster whatever their keys.
+This is an outer join of two streams, whose watermark writes the unmatched carts and releases all
+state. Time is cut into periods as long as the timeout, so a cart only meets purchases of its own
+period and the next. A user and product's carts are salted over several tasks, and their purchases,
+of which only the first and last of a period matter, are thinned out and copied to each.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartflow.functions.fields import MONEY, exact_price, is_type, non_empty
-from cartflow.functions.times import MICROS
+from cartflow.functions.fields import exact_price, is_type, non_empty
+from cartflow.functions.times import floor_time, interval, plus_seconds
+from cartflow.operators.clock import true_time, with_lateness
 from cartflow.operators.events import message_events
-from cartflow.operators.groups import small_table
-from cartflow.operators.joins import lookup
-from cartflow.rules import CART, MINUTE, PURCHASE, WINDOWING
+from cartflow.rules import CART, MINUTE, PURCHASE
 from cartflow.schemas import DETECTOR_FIELDS
-from cartflow.sources.outputs import append_batch, read_table
+from cartflow.session import session_with
+from cartflow.sources.outputs import read_table
 from cartflow.sources.topic import Topic
-from cartflow.streaming.runner import CarriedRows, Trigger, for_each_batch, run_on_recording, staged
+from cartflow.streaming.runner import Trigger, append_table, run_on_recording
 
 TIMEOUT_SECONDS = 30 * MINUTE
+SALTS = 8
 
 TIMED_OUT = (
     "shard bigint, msg_offset bigint, user_id string, product_id string, "
     "cart_at timestamp, price double"
 )
 
-# The carried rows: waiting carts, purchases that can still match, and one row without a type whose
-# time is the greatest seen. ``at`` is in microseconds.
-_OPEN_EVENTS = (
-    "event_type string, user_id string, product_id string, at bigint, "
-    f"shard bigint, msg_offset bigint, price {MONEY}"
-)
 _PAIR = ("user_id", "product_id")
 
+# The carts' side sees every event, so its clock must not wait for that of the purchases.
+_ONE_CLOCK = {"spark.sql.streaming.multipleWatermarkPolicy": "max"}
+
+
+def timed_out_carts(messages: DataFrame, timeout_seconds: int, salts: int) -> DataFrame:
+    """The cart events of a stream that no purchase of the same user and product follows in time."""
+    events = message_events(messages, DETECTOR_FIELDS)
+    carts = with_lateness(events, only=is_type(CART) & non_empty(*_PAIR)).select(
+        "shard",
+        "msg_offset",
+        *_PAIR,
+        "clock",
+        exact_price().cast("double").alias("price"),
+        floor_time("event_ts", timeout_seconds).alias("period"),
+        F.pmod(F.hash("shard", "msg_offset"), F.lit(salts)).alias("salt"),
+    )
+    reached = F.array("period", plus_seconds("period", -timeout_seconds))
+    purchases = (
+        with_lateness(_outermost_purchases(messages, timeout_seconds))
+        .select(*_PAIR, "clock", F.explode(reached).alias("period"))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    )
+    same = [F.col(f"cart.{name}") == F.col(f"bought.{name}") for name in (*_PAIR, "period", "salt")]
+    deadline = F.col("cart.clock") + F.expr(f"INTERVAL {interval(timeout_seconds)}")
+    in_time = F.col("bought.clock").between(F.col("cart.clock"), deadline)
+    met = carts.alias("cart").join(purchases.alias("bought"), [*same, in_time], "left")
+    unmatched = met.where(F.col("bought.clock").isNull()).select("cart.*")
+    cart_at = true_time("clock").alias("cart_at")
+    return unmatched.select("shard", "msg_offset", *_PAIR, cart_at, "price")
+
+
+def _outermost_purchases(messages: DataFrame, period_seconds: int) -> DataFrame:
+    """The first and last purchase of each pair and period among every few thousand of a task.
+
+    Any cart that another of them would match, these two match. Only a payload that spells out the
+    event type, or has escapes, can be a purchase, so few messages are decoded a second time.
+    """
+    key = [*_PAIR, "period"]
+
+    def outermost(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            periods = pa.table(batch).group_by(key)
+            ends = periods.aggregate([("event_ts", "min"), ("event_ts", "max")])
+            yield from ends.select([*key, "event_ts_min", "event_ts_max"]).to_batches()
 
-class CartTimeouts:
-    """Takes each batch of events, appends the carts that time out, and carries on the rest."""
-
-    def __init__(
-        self, output: str, checkpoint: str, timeout_seconds: int = TIMEOUT_SECONDS
-    ) -> None:
-        self.carried = CarriedRows(checkpoint, _OPEN_EVENTS)
-        self._output = output
-        self._timeout = timeout_seconds * MICROS
-        self._patience = self._timeout + WINDOWING.lateness_seconds * MICROS
-
-    def __call__(self, events: DataFrame, batch_id: int) -> None:
-        spark = events.sparkSession
-        earlier = self.carried.left_for(spark, batch_id)
-        (earlier_clock,) = earlier.agg(F.max("at")).first()
-        together = earlier.unionByName(self._arrivals(events, earlier_clock))
-        used = is_type(CART, PURCHASE)
-        known, clock = staged(together, F.max("at"), self.carried.checkpoint, keep=used)
-        purchases = self._outermost(known.where(is_type(PURCHASE)))
-        unmatched = self._unmatched(known.where(is_type(CART)), purchases)
-        expired = self._has_expired(F.col("at"), clock)
-        append_batch(_as_timed_out(unmatched.where(expired)), self._output, batch_id)
-        still_open = unmatched.unionByName(purchases, allowMissingColumns=True).where(~expired)
-        latest = small_table(spark, [(clock,)], "at bigint")
-        self.carried.save(still_open.unionByName(latest, allowMissingColumns=True), batch_id)
-
-    def _has_expired(self, at: Column, clock: int | None) -> Column:
-        return F.lit(False) if clock is None else at < clock - self._patience
-
-    def _period(self) -> Column:
-        return F.col("at") - F.pmod("at", F.lit(self._timeout))
-
-    def _arrivals(self, events: DataFrame, clock: int | None) -> DataFrame:
-        """The batch as carried rows. An unused or too late event only tells the time."""
-        at = F.unix_micros("event_ts")
-        counts = is_type(CART, PURCHASE) & non_empty(*_PAIR) & ~self._has_expired(at, clock)
-        price = exact_price().alias("price")
-        details = F.struct("event_type", *_PAIR, "shard", "msg_offset", price)
-        return events.select(at.alias("at"), F.when(counts, details).alias("details")).select(
-            "at", "details.*"
-        )
-
-    def _outermost(self, purchases: DataFrame) -> DataFrame:
-        """The first and last purchase of each period. Any cart that another matches, they match."""
-        ends = F.array_distinct(F.array(F.min("at"), F.max("at")))
-        periods = purchases.groupBy("event_type", *_PAIR, self._period()).agg(ends.alias("ends"))
-        return periods.select("event_type", *_PAIR, F.explode("ends").alias("at"))
-
-    def _unmatched(self, carts: DataFrame, purchases: DataFrame) -> DataFrame:
-        """The carts without a purchase in time, which would lie in their own period or the next."""
-        reached = F.explode(F.array(self._period(), self._period() - self._timeout))
-        nearby = (
-            purchases.withColumn("period", reached)
-            .groupBy(*_PAIR, "period")
-            .agg(F.collect_list("at").alias("bought"))
-        )
-        at = F.col("at")
-        matched = F.exists("bought", lambda bought: bought.between(at, at + self._timeout))
-        looked_up = lookup(carts.withColumn("period", self._period()), nearby, [*_PAIR, "period"])
-        return looked_up.where(~matched.eqNullSafe(True)).select(*carts.columns)
-
-
-def _as_timed_out(carts: DataFrame) -> DataFrame:
-    cart_at = F.timestamp_micros("at").alias("cart_at")
-    return carts.select("shard", "msg_offset", *_PAIR, cart_at, F.col("price").cast("double"))
+    text = F.col("payload").cast("string")
+    likely = messages.where(text.contains(PURCHASE) | text.contains("\\u"))
+    events = message_events(likely, DETECTOR_FIELDS).where(is_type(PURCHASE) & non_empty(*_PAIR))
+    period = floor_time("event_ts", period_seconds).alias("period")
+    bought = events.select(*_PAIR, period, "event_ts")
+    layout = "user_id string, product_id string, period timestamp, first timestamp, last timestamp"
+    both = F.explode(F.array_distinct(F.array("first", "last"))).alias("event_ts")
+    return bought.mapInArrow(outermost, layout).select(*key, both)
 
 
 def start_cart_timeouts(
@@ -110,11 +96,16 @@ def start_cart_timeouts(
     checkpoint: str,
     trigger: Trigger = "1 minute",
     timeout_seconds: int = TIMEOUT_SECONDS,
+    salts: int = SALTS,
 ) -> StreamingQuery:
-    """Append each cart event once its time, and the wait for late purchases, has run out."""
-    events = message_events(topic.stream(spark), DETECTOR_FIELDS)
-    timeouts = CartTimeouts(output, checkpoint, timeout_seconds)
-    return for_each_batch(events, timeouts, checkpoint, trigger)
+    """Append each cart event once its time, and the wait for late purchases, has run out.
+
+    Events that come over ten minutes late are dropped, and counted in the stream's progress. The
+    timeout and the number of salts must stay as they were when the checkpoint was begun.
+    """
+    messages = topic.stream(session_with(spark, _ONE_CLOCK))
+    timed_out = timed_out_carts(messages, timeout_seconds, salts)
+    return append_table(timed_out, output, checkpoint, trigger)
 
 
 def stream_cart_timeout(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from cartflow.functions.fields import exact_price, non_empty
 from cartflow.functions.measures import as_amount
 from cartflow.functions.times import interval, plus_seconds
-from cartflow.operators.carts import feature_measures, is_abandoned, with_lateness
+from cartflow.operators.carts import feature_measures, is_abandoned
+from cartflow.operators.clock import true_time, with_lateness
 from cartflow.operators.events import message_events
 from cartflow.rules import MINUTE
 from cartflow.sources.outputs import read_table
@@ -30,13 +31,13 @@ def abandoned_visits(events: DataFrame, silence_seconds: int = SILENCE_SECONDS)
     """
     visits = (
         with_lateness(events, only=non_empty("user_id"))
-        .groupBy("user_id", F.session_window("event_ts", interval(silence_seconds)))
+        .groupBy("user_id", F.session_window("clock", interval(silence_seconds)))
         .agg(*feature_measures(exact_price()))
     )
     return visits.where(is_abandoned()).select(
         "user_id",
-        F.col("session_window.start").alias("visit_start"),
-        plus_seconds("session_window.end", -silence_seconds).alias("last_event_at"),
+        true_time("session_window.start").alias("visit_start"),
+        plus_seconds(true_time("session_window.end"), -silence_seconds).alias("last_event_at"),
         "cart_count",
         "view_count",
         as_amount(F.col("total_cart_value")).alias("cart_value"),

@@ -32,6 +32,13 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             # The tests run thousands of tiny tasks, which start faster with these two.
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.buffer.pageSize": "1m",
+            # A local disk opens files cheaply, renames them in one step and has checksums.
+            "spark.sql.files.openCostInBytes": str(256 << 10),
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+            "spark.sql.streaming.checkpointFileManagerClass": (
+                "org.apache.spark.sql.execution.streaming.checkpointing."
+                "FileSystemBasedCheckpointFileManager"
+            ),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
@@ -53,15 +60,21 @@ def cramped_spark(spark) -> SparkSession:
     return session_with(spark, limits)
 
 
+def _recording(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _recording("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
     """Enough data to judge a model's accuracy."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return _recording("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -1,6 +1,7 @@
 """The jobs as an operator runs them, from click files to the report."""
 
 import json
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
@@ -8,11 +9,13 @@ import pytest
 from cartflow.catalog import all_queries, purpose
 from cartflow.cli import main
 from cartflow.commands import COMMANDS
+from cartflow.plans.report import read_headline
 from cartflow.schemas import ABANDONED_EXPORT, SCORED_EXPORT
 from cartflow.sources.outputs import read_csv
 from cartflow.streaming.flow import live_scoring_with_report
+from cartflow.streaming.scorer import start_scorer
 from tests.compare import assert_rows, assert_same, records_of, stated
-from tests.shop import write_lines
+from tests.shop import at, click, write_lines
 
 CLICKS = (
     "event_time,event_type,price,user_id,user_session",
@@ -38,12 +41,14 @@ def test_from_click_files_through_each_job_to_the_report(spark, tmp_path, run):
         f"detect {once} --output @abandoned --checkpoint @detector",
         f"score {once} --output @exports --checkpoint @scorer --rules @rules.json",
         "report --exports @exports --output @report --now 2000-01-01",
+        "headline --report @report",
+        "latency --exports @exports --output @report",
         "archive --export-folders @exports --output @archive",
     ):
         assert run(line) == 0
     abandoned = read_csv(spark, f"{tmp_path}/abandoned", ABANDONED_EXPORT)
     assert_rows(abandoned.select("user_id"), [("ann",)])
-    headline = spark.read.parquet(f"{tmp_path}/report/headline")
+    headline = read_headline(spark, f"{tmp_path}/report", datetime(2000, 1, 1, tzinfo=UTC))
     assert_rows(headline, [(1, 1200.0, 0, 0, 1, 1200.0, 1, 1200.0, 0.0)])
     archived = spark.read.parquet(f"{tmp_path}/archive/carts")
     assert_rows(archived.select("user_id", "propensity_score"), [("ann", 85)])
@@ -69,6 +74,28 @@ def test_the_scorers_output_is_completed_repaired_checked_and_rescored(spark, tm
     assert_rows(written("rescored", "new_score"), [("ann", 90)])
 
 
+def test_a_capped_ingest_says_what_it_left_out(run, capsys):
+    assert run("ingest --clicks @clicks --topic @topic --row-cap 3") == 0
+    assert "published 3 records; stopped by the row cap with 1 left out" in capsys.readouterr().out
+
+
+def test_a_later_repair_takes_in_new_exports_and_reports_only_true_changes(spark, tmp_path, rig):
+    def score(*payloads: dict) -> None:
+        rig.run(start_scorer, *payloads)
+
+    def repair(day: int):
+        since = at("00:00", day).replace(tzinfo=UTC)
+        return COMMANDS["repair"](spark, rig.output, rig.topic, since, str(tmp_path))
+
+    score(click("cart"), click("cart", user="bought late"), click("view", "01:00"))
+    score(click("purchase", user="bought late"))
+    assert_rows(repair(0), [("delete", 1)])
+    score(*[click("cart", at("00:01", day)) for day in (1, 2)], click("view", at("01:00", 2)))
+    assert repair(2).isEmpty()
+    repaired = spark.read.parquet(f"{tmp_path}/repaired_carts").select("window_start", "user_id")
+    assert_rows(repaired, [(at("00:00", day), "ann") for day in range(3)])
+
+
 def test_streams_use_what_was_learned_from_click_files(spark, tmp_path, run):
     once = "--topic @topic --trigger available-now"
     for line in (

@@ -7,12 +7,12 @@ import pytest
 from pyspark.sql.streaming.listener import SourceProgress
 
 from cartflow.operators.groups import small_table
-from cartflow.plans.ingest import audit_files, ingest
+from cartflow.plans.ingest import Receipt, audit_files, ingest
 from cartflow.schemas import MESSAGE
 from cartflow.session import session_with
-from cartflow.sources.click_files import read_click_lines, read_clicks
+from cartflow.sources.click_files import ClickFiles, read_clicks
 from cartflow.sources.topic import FolderTopic, KafkaTopic, from_kafka, open_topic
-from tests.compare import assert_rows, records_of, rows_of
+from tests.compare import assert_rows, plan_of, records_of, rows_of
 from tests.shop import at, write_lines
 
 
@@ -55,14 +55,49 @@ def test_the_cap_follows_file_order_though_many_tasks_read_a_file(spark, tmp_pat
     write_lines(tmp_path / "in/a.csv", "n", "", *map(str, range(3000)))
     in_splits = session_with(spark, {"spark.sql.files.maxPartitionBytes": "4096"})
     topic = FolderTopic(f"{tmp_path}/topic")
-    ingest(in_splits, f"{tmp_path}/in", topic, cap)
+    assert ingest(in_splits, f"{tmp_path}/in", topic, cap) == Receipt(admitted, 6000 - admitted)
     assert sorted(int(message["n"]) for message in published(spark, topic)) == list(range(admitted))
 
 
+def bytes_read_so_far(spark) -> int:
+    systems = getattr(spark._jvm, "org.apache.hadoop.fs.FileSystem").getAllStatistics()
+    return sum(system.getBytesRead() for system in systems)
+
+
+def test_a_plain_ingest_publishes_everything_and_reads_its_input_once(spark, tmp_path, rig):
+    file = write_lines(tmp_path / "in/a.csv", "n", *["x" * 60] * 1_000_500)
+    before = bytes_read_so_far(spark)
+    assert ingest(spark, f"{tmp_path}/in", rig.topic) == Receipt(1_000_500, 0)
+    assert 1 <= (bytes_read_so_far(spark) - before) / file.stat().st_size < 1.2
+    assert rig.topic.read(spark).count() == 1_000_500
+    files = ClickFiles.at(spark, f"{tmp_path}/in")
+    assert "Sort" not in plan_of(files.records()) + plan_of(files.headers)
+
+
+def test_a_journal_lets_runs_go_on_where_the_last_stopped_or_died(
+    spark, tmp_path, rig, monkeypatch
+):
+    def run(cap: int | None = None) -> Receipt:
+        return ingest(spark, f"{tmp_path}/in", rig.topic, cap, f"{tmp_path}/journal")
+
+    def die_after_sending(topic, payloads, label, publish=FolderTopic.publish):
+        publish(topic, payloads, label)
+        raise InterruptedError
+
+    write_lines(tmp_path / "in/b.csv", "n", *"01234")
+    assert run(2) == Receipt(2, 3)
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(FolderTopic, "publish", die_after_sending)
+        run(1)
+    write_lines(tmp_path / "in/a.csv", "n", "5")
+    assert [run(), run()] == [Receipt(3, 0), Receipt(0, 0)]
+    assert [message["n"] for message in published(spark, rig.topic)] == list("012345")
+
+
 def test_audit_names_the_faults_of_a_file(spark, tmp_path):
     header = "user_id,event_time,Price,event_type,product_id"
     write_lines(tmp_path / "a.csv", header, "", '1,2,3,"4,5",', "1,2", "1,2,3,4,5,", header)
-    audit = audit_files(read_click_lines(spark, str(tmp_path))).drop("file_name")
+    audit = audit_files(ClickFiles.at(spark, str(tmp_path))).drop("file_name")
     assert_rows(audit, [(5, "category_code,user_session,price", "Price", 1, 4, 1, 1, 1)])
 
 

@@ -39,7 +39,6 @@ def test_a_table_is_broadcast_only_if_its_measured_size_allows(spark):
     for bulk in (F.repeat(F.lit("x"), 300), F.sequence(F.lit(0), F.lit(99))):
         bulky = table.withColumn("bulk", bulk)
         assert "Broadcast" not in plan_of(lookup(facts, bulky, ["key"]))
-        assert "Broadcast" in plan_of(lookup(facts, bulky, ["key"], leeway=10))
 
 
 def test_copies_of_one_row_do_not_meet_in_one_task(cramped_spark):

@@ -4,19 +4,17 @@ import re
 
 import pytest
 
-from cartflow import detect_abandoned, score_abandoned, scratch
+from cartflow import detect_abandoned, folders, score_abandoned, scratch
 from cartflow.operators.events import message_events
 from cartflow.plans import products, report, trends
 from cartflow.session import SHARED_FOLDER_SETTING, configure, session_with
 from cartflow.sources import recorded
-from cartflow.sources.topic import FolderTopic
 from tests.compare import plan_of
 
 
 @pytest.mark.parametrize("job", [detect_abandoned, score_abandoned])
 def test_messages_are_parsed_once_and_combined_before_their_only_shuffle(spark, sample_dir, job):
-    messages = FolderTopic(f"{sample_dir}/topic_messages.parquet").read(spark)
-    plan = plan_of(job(message_events(messages)))
+    plan = plan_of(job(message_events(recorded.topic_messages(spark, sample_dir))))
     assert plan.count("from_json(") == 1
     assert plan.count("Exchange") == 1
     assert plan.index("Exchange") < plan.index("partial_count")
@@ -56,6 +54,26 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
         scratch.workspace(session, "anything")
 
 
+def test_a_cluster_is_refused_a_folder_that_its_executors_have_not_mounted(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    assert scratch.workspace(session_with(spark, {}), "anything")
+    monkeypatch.setattr(scratch.folders, "mounted_path", lambda *_: "/on/one/machine/only")
+    monkeypatch.setattr(scratch.os, "makedirs", lambda *_, **__: None)
+    with pytest.raises(RuntimeError, match="not all executors"):
+        scratch.workspace(session_with(spark, {}), "anything")
+
+
+def test_a_jobs_steps_are_freed_and_its_result_stays(spark):
+    numbers = spark.range(3).cache()
+    with scratch.Scratch(spark) as room:
+        step = room.save(room.take(numbers))
+        result = room.keep(step.where("id > 0"))
+    assert not any(folders.exists(spark, file) for file in step.inputFiles())
+    assert result.sparkSession is spark and result.count() == 2
+    assert numbers.storageLevel.useMemory
+    numbers.unpersist()
+
+
 def test_configuring_keeps_the_users_choices_but_not_their_time_zone(spark):
     chosen = {"spark.sql.shuffle.partitions": "77", "spark.sql.session.timeZone": "Asia/Tokyo"}
     session = configure(session_with(spark, chosen))

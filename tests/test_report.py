@@ -7,14 +7,15 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from cartflow import Segments, VipRule, folders
+from cartflow import Segments, VipRule
 from cartflow.plans import report
-from cartflow.plans.archive import read_export_folder
+from cartflow.plans.freshness import folder_latency_history
 from cartflow.schemas import SCORED_EXPORT
 from cartflow.sources.exports import read_exports, union_exports
 from cartflow.sources.outputs import replace_csv
-from tests.compare import assert_rows, assert_same, records_of, rows_of, stated
-from tests.shop import EXPORT_HEADER, at, export_line, scored_cart, scored_carts, write_lines
+from cartflow.streaming.scorer import start_scorer
+from tests.compare import assert_rows, assert_same, records_of, rows_of
+from tests.shop import EXPORT_HEADER, at, click, export_line, scored_cart, scored_carts, write_lines
 
 
 def users_in(rows) -> list[str]:
@@ -110,9 +111,46 @@ def test_a_report_can_use_other_segments_and_another_vip_rule(spark, tmp_path):
     assert users_in(tables["vip_ranking"]) == ["ann"]
 
 
-def test_recorded_exports_can_be_restored_where_no_disk_is_mounted(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(folders, "mounted_path", lambda spark, path: None)
-    assert_same(read_export_folder(spark, odd_dir), stated(odd_dir, "read_export_folder"))
+def test_a_file_that_changes_while_the_folder_is_read_costs_no_other_a_row(spark, tmp_path):
+    for file in range(40):
+        write_export(tmp_path / f"{file}.csv", *[str(file)] * 5)
+    rows = read_exports(spark, str(tmp_path))
+    write_lines(tmp_path / "10.csv")
+    assert rows.where("user_id <> '10'").count() == 195
+
+
+@pytest.mark.parametrize("newest", [None, 100])
+def test_a_line_break_in_an_id_loses_no_cart_between_scorer_and_report(
+    spark, tmp_path, rig, newest
+):
+    users = ["two\nlines", *map(str, range(50))]
+    rig.run(start_scorer, *[click("cart", user=user) for user in users], click("view", "00:15"))
+    tables = report.refresh_report(spark, rig.output, f"{tmp_path}/report", newest)
+    assert users_in(tables["engagement_points"]) == sorted(users)
+
+
+def test_a_saved_reports_latency_grows_while_no_file_arrives(spark, tmp_path):
+    write_export(tmp_path / "exports/a.csv", "ann")
+    report.refresh_report(spark, f"{tmp_path}/exports", str(tmp_path))
+    for clock, seconds in (("00:16", 60.0), ("01:15", 3600.0)):
+        figures = report.read_headline(spark, str(tmp_path), at(clock).replace(tzinfo=UTC))
+        assert_rows(figures.select("latency_seconds"), [(seconds,)])
+
+
+@pytest.mark.parametrize(("newest", "carts"), [(2, [1, 3, 2]), (None, [1, 3, 3])])
+def test_a_folders_history_gives_an_empty_file_a_place(spark, tmp_path, newest, carts):
+    write_export(tmp_path / "a b.csv", "ann", modified=1)
+    write_export(tmp_path / "c.csv", "bo", "cy", modified=2)
+    os.utime(write_lines(tmp_path / "d.csv"), (1_000_003,) * 2)
+    history = folder_latency_history(spark, str(tmp_path), newest).orderBy("period_start")
+    assert [period.abandoned_carts for period in history.collect()] == carts
+    assert folder_latency_history(spark, f"{tmp_path}/missing", newest).isEmpty()
+
+
+def test_values_too_large_for_cents_are_binned_too(spark):
+    carts = scored_carts(spark, [scored_cart(value) for value in (-1.5e308, 7e306, 1e28, 1e308)])
+    bins = report.value_histogram(carts, bins=2)
+    assert_rows(bins, [(1, -1.5e308, -0.25e308, 1), (2, -0.25e308, 1e308, 3)])
 
 
 def test_latency_is_never_negative(spark):

@@ -1,15 +1,18 @@
 """The streams, stepped one delivery at a time. Every step is a restart from the checkpoint."""
 
-from datetime import UTC
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cartflow import Windowing
 from cartflow.models.score_weights import ScoreWeights
 from cartflow.schemas import ABANDONED_EXPORT, SCORED_EXPORT
+from cartflow.sources import change_log, clustered
 from cartflow.sources.exports import read_exports
 from cartflow.sources.outputs import read_csv, read_table
+from cartflow.sources.replay import half_of
 from cartflow.streaming import (
     alerts,
     detector,
@@ -23,7 +26,7 @@ from cartflow.streaming import (
 from cartflow.streaming.health import HealthLog, stream_health_log
 from cartflow.streaming.repair import ScorerDrill
 from cartflow.streaming.runner import AVAILABLE_NOW, for_each_batch, wait_for
-from tests.compare import assert_rows, assert_same, records_of, run_sql, stated
+from tests.compare import assert_rows, assert_same, plan_of, records_of, run_sql, stated
 from tests.shop import EXPORT_HEADER, at, click, events, export_line, state_rows, write_lines
 
 
@@ -32,9 +35,9 @@ def tick(clock: str) -> dict:
     return click("wishlist", clock, user=None, session=None)
 
 
-def forget_last_commit(checkpoint: str) -> None:
+def forget_last_commit(checkpoint: str, log: str = "commits") -> None:
     """Make the next start repeat the last batch, as after a crash just before its commit."""
-    commits = [file for file in Path(checkpoint, "commits").iterdir() if file.name.isdigit()]
+    commits = [file for file in Path(checkpoint, log).iterdir() if file.name.isdigit()]
     max(commits, key=lambda file: int(file.name)).unlink()
 
 
@@ -87,7 +90,9 @@ def test_a_crash_neither_loses_nor_repeats_a_cart(spark, rig, export_committed):
     rig.send(click("cart"), tick("00:15"))
     drill = ScorerDrill(spark)
     drill.run_daily(rig.topic.read(spark))
-    drill.crash_last_batch(export_committed)
+    forget_last_commit(drill.checkpoint)
+    if not export_committed:
+        forget_last_commit(drill.export, "_spark_metadata")
     assert drill.exported().count() == export_committed
     drill.run()
     on_disk = [file for file in Path(drill.export).glob("*.csv") if "ann" in file.read_text()]
@@ -97,6 +102,27 @@ def test_a_crash_neither_loses_nor_repeats_a_cart(spark, rig, export_committed):
         assert read_exports(spark, drill.export, newest).count() == 1
 
 
+def test_a_drills_batch_really_fails_and_the_next_run_finishes_it(spark, rig):
+    rig.send(click("cart"), tick("00:15"))
+    drill = ScorerDrill(spark)
+    drill.topic.publish(rig.topic.read(spark))
+    assert drill.run_until_crash()
+    assert Path(drill.checkpoint, "offsets/1").exists()
+    assert not Path(drill.checkpoint, "commits/1").exists()
+    assert drill.exported().isEmpty()
+    drill.run()
+    assert drill.exported().count() == 1
+
+
+@pytest.mark.parametrize("seconds", [300, 660])
+def test_a_backlog_from_before_1970_is_not_late(spark, rig, seconds):
+    epoch = datetime(1970, 1, 1)
+    carts = [click("cart", epoch - timedelta(seconds=1)), click("cart", epoch)]
+    rig.run(detector.start_detector, *carts, tick("00:00"), windowing=Windowing(seconds))
+    starts = read_csv(spark, rig.output, ABANDONED_EXPORT).select("window_start")
+    assert_rows(starts, [(epoch - timedelta(seconds=seconds),), (epoch,)])
+
+
 def test_a_clock_from_the_future_closes_no_window(spark, rig):
     future = click("view", event_time="2999-01-01 00:00:00 UTC")
     rig.run(detector.start_guarded_detector, click("cart", "00:01"), future, tick("00:01:01"))
@@ -156,16 +182,29 @@ def test_a_cart_times_out_unless_a_purchase_follows_within_half_an_hour(spark, r
 
     bought = {"before": "00:00:59", "at once": "00:01", "in time": "00:31", "after": "00:31:01"}
     carts = [click("cart", "00:01", product=product) for product in (*bought, "never", "never")]
-    first, *others = [click("purchase", when, product=name) for name, when in bought.items()]
-    early = click("purchase", "00:20", session="s2", product="sent first")
-    assert timed_out_after(*carts, first, early) == []
-    assert timed_out_after(*others, click("cart", product="sent first"), tick("00:41")) == []
+    purchases = [click("purchase", when, product=name) for name, when in bought.items()]
+    early = click("purchase", "00:10", session="s2", product="sent first")
+    assert timed_out_after(*carts, purchases[0], early) == []
+    assert timed_out_after(*purchases[1:], click("cart", product="sent first"), tick("00:41")) == []
     expected = ["after", "before", "never", "never"]
-    assert timed_out_after(tick("00:41:01")) == expected
+    assert timed_out_after(tick("00:41:00.001")) == expected
     forget_last_commit(rig.checkpoint)
     assert timed_out_after(tick("03:00")) == expected
-    carried = timeouts.CartTimeouts(rig.output, rig.checkpoint).carried.left_for(spark, batch_id=4)
-    assert carried.where("event_type IS NOT NULL").isEmpty()
+    stream = rig.run(timeouts.start_cart_timeouts, click("cart", product="too late"))
+    (join,) = stream.lastProgress.stateOperators
+    assert (join.numRowsTotal, join.numRowsDroppedByWatermark) == (0, 1)
+
+
+def test_a_busy_pairs_carts_are_spread_and_its_purchases_thinned_out(spark, rig):
+    times = [at("00:00") + timedelta(seconds=step / 4) for step in range(4000)]
+    sent = [click("cart", when + timedelta(seconds=100)) for when in times]
+    sent += [click("purchase", when) for when in times]
+    # Only the last purchase is still held, for two periods in each salt.
+    assert state_rows(rig.run(timeouts.start_cart_timeouts, *sent)) == 4000 + 2 * timeouts.SALTS
+    assert state_rows(rig.run(timeouts.start_cart_timeouts, tick("02:00"))) == 0
+    by_task = spark.read.parquet(rig.output).groupBy("_metadata.file_name").count()
+    counts = [row["count"] for row in by_task.collect()]
+    assert sum(counts) == 400 and max(counts) < 200
 
 
 def test_the_pause_between_alerts_survives_a_restart(spark, rig):
@@ -201,6 +240,42 @@ def test_open_carts_follow_event_time_whatever_the_order_of_arrival(spark, rig):
     assert_rows(open_after(*late_and_new), [("bo", "1", at("00:09"), None)])
 
 
+def test_a_small_delivery_rewrites_no_open_cart_and_folding_loses_none(spark, rig, monkeypatch):
+    monkeypatch.setattr(change_log, "LOG_BATCHES", 2)
+    users = set(map(str, range(500)))
+    rig.run(serving.start_open_carts, *[click("cart", user=user) for user in users])
+    first_files = set(Path(rig.output).rglob("*.parquet"))
+    for user in "1234":
+        rig.run(serving.start_open_carts, click("purchase", user=user))
+        assert all(file.exists() for file in first_files) == (user == "1")
+        forget_last_commit(rig.checkpoint)
+        users.remove(user)
+        table = serving.open_cart_table(spark, rig.output)
+        assert {row.user_id for row in table.read().collect()} == users
+
+
+def test_rows_of_one_instant_still_make_two_deliveries(spark, rig):
+    rig.send(click("cart"), click("cart"))
+    messages = rig.topic.read(spark)
+    halves = messages.select(half_of(messages, "appended_at", "msg_offset"))
+    assert_rows(halves, [("early",), ("late",)])
+
+
+@pytest.mark.parametrize("pushed_keys", [1, 10])
+def test_a_batch_opens_only_the_buckets_of_its_own_keys(spark, monkeypatch, pushed_keys):
+    monkeypatch.setattr(clustered, "ROWS_PER_BUCKET", 100)
+    monkeypatch.setattr(clustered, "PUSHED_KEYS", pushed_keys)
+    users = spark.range(2000).selectExpr("string(id) AS user_id", "id")
+    table = clustered.ClusteredTable.save(users, "user_id")
+    needed = {f"bucket={row.bucket}" for row in table.rows.where("id < 2").collect()}
+    for file in (Path(uri.removeprefix("file:")) for uri in table.rows.inputFiles()):
+        if file.parent.name not in needed:
+            file.write_text("unreadable")
+    found = table.rows_for(users.where("id < 2"))
+    assert_rows(found, [("0", 0), ("1", 1)])
+    assert ("In(user_id" in plan_of(found)) == (pushed_keys == 10)
+
+
 def test_live_totals_read_each_file_once(spark, tmp_path, rig):
     def totals():
         places = (f"{tmp_path}/exports", rig.output, rig.checkpoint)
@@ -248,20 +323,31 @@ def test_live_carts_get_the_saved_models_probability(spark, tmp_path, rig):
 
 
 def test_the_health_log_carries_on_after_a_restart(spark, tmp_path, rig):
-    stream = rig.run(scorer.start_scorer, click("cart"), tick("00:15"))
-    rig.send(click("cart", user="too late"), click("cart", "00:14"), None)
-    HealthLog(spark, rig.topic, f"{tmp_path}/log").record(stream)
-    log = HealthLog(spark, rig.topic, f"{tmp_path}/log")
-    log.follow(rig.run(scorer.start_scorer))
+    def start():
+        return scorer.start_scorer(spark, rig.topic, rig.output, rig.checkpoint, AVAILABLE_NOW)
+
+    later = [click("cart", user="too late"), click("cart", "00:14"), None]
+    for delivery in ([click("cart"), tick("00:15")], later):
+        rig.send(*delivery)
+        log = HealthLog(spark, rig.topic, f"{tmp_path}/log")
+        with log.watching(start) as running:
+            wait_for(running)
     shown = ("input_messages", "backlog_messages", "open_windows", "late_groups_dropped")
     assert_rows(
         log.read().select("batch_id", *shown, "exported_carts"),
-        [(0, 2, 3, 2, 0, 0), (1, 0, 3, 1, 0, 1), (2, 3, 0, 2, 1, 0)],
+        [(0, 2, 0, 2, 0, 0), (1, 0, 0, 1, 0, 1), (2, 3, 0, 2, 1, 0)],
     )
     before, during, after = [row["output_age_seconds"] for row in records_of(log.read())]
     assert before is None and during == 0 and after > 0
 
 
+def test_a_folder_topics_backlog_is_what_has_arrived_and_was_not_read(spark, rig):
+    rig.send(None, None)
+    assert rig.topic.backlog(spark, None, read=0) == 2
+    rig.send(None, None, None)
+    assert rig.topic.backlog(spark, None, read=2) == 3
+
+
 def test_the_health_log_accounts_for_every_message_and_cart(spark, odd_dir):
     batches = sorted(records_of(stream_health_log(spark, odd_dir)), key=lambda row: row["batch_id"])
     messages = run_sql(odd_dir, "SELECT shard FROM topic_messages").num_rows
