@@ -58,10 +58,12 @@ def lookup(
     table, size = saved_and_measured(table, _size_in_bytes(table.schema), checkpointed)
     if size <= _setting(table, BROADCAST_BYTES_SETTING):
         return join_on(facts, F.broadcast(table), key, how)
-    if costly:
-        facts = stored(facts)
+    return salted_join(stored(facts) if costly else facts, table, key, how)
+
+
+def salted_join(facts: DataFrame, table: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """A :func:`lookup` in a table that is too large to broadcast, whatever the optimizer thinks."""
     salting = Salting.for_keys(facts, key)
-    # The table has proved too large to broadcast, whatever the optimizer estimates.
     copies = salting.copied(table).hint("merge")
     return join_on(salting.spread(facts), copies, salting.join_key, how).drop(_SALT)
 
