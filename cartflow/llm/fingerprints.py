@@ -21,15 +21,21 @@ _DIGITS = 4
 # twice in a billion samples, so a word that can't bid lower is spared its logarithms.
 _HOPELESS_BID = 20.0
 
+# Samples are drawn in bands of this many. Code for all at once would cost the JVM's compiler a GB.
+_SAMPLES_PER_BAND = 16
 
-def fingerprints(docs: DataFrame, keep: Sequence[str] = ("doc_id",), samples: int = 64) -> DataFrame:
+
+def fingerprints(
+    docs: DataFrame, keep: Sequence[str] = ("doc_id",), bands: int = 4
+) -> DataFrame:
     """For each row, the columns in ``keep`` and the ``fingerprint`` of its ``text``.
 
+    A fingerprint has sixteen samples for each of the ``bands``, and covers a text of any length.
     Equal texts have equal fingerprints, and so have all texts without a word, null included.
     Repeated rows and rows with null columns get a result each. Other columns are ignored, as is a
     kept one that is itself named ``fingerprint``. No rows give no rows.
 
-    The bids are reduced in the task that reads the text, so at most one short row per text moves.
+    The bids are reduced in the task that reads the text, so only a few short rows per text move.
     """
     kept = [name for name in keep if name != "fingerprint"]
     carried = [f"kept_{at}" for at in range(len(kept))]
@@ -38,17 +44,21 @@ def fingerprints(docs: DataFrame, keep: Sequence[str] = ("doc_id",), samples: in
         *carried, F.xxhash64("text").alias("text_hash"), _terms(F.col("text")).alias("terms")
     )
     ceiling = F.try_divide(F.lit(_HOPELESS_BID), F.try_element_at("terms", F.lit(-1))["so_far"])
-    bidders = terms.withColumn("ceiling", ceiling).select(
-        *carried, "text_hash", "ceiling", F.posexplode_outer("terms").alias("at", "bidder")
+    key = [*carried, "text_hash"]
+    bidders = (
+        terms.withColumn("band", F.explode(indices(F.lit(bands))))
+        .withColumn("ceiling", ceiling)
+        .select(*key, "band", "ceiling", F.posexplode_outer("terms").alias("at", "bidder"))
+        .withColumn("term", F.xxhash64("bidder.term", "band"))
+        .withColumn("weight", F.coalesce("bidder.weight", F.lit(1.0)))
     )
-    lowest = [F.min(_bid(sample)) for sample in range(samples)]
-    sampled = (
-        bidders.select("*", "bidder.term", "bidder.weight")
-        .groupBy(*carried, "text_hash")
-        .agg(
-            F.array(*lowest).alias("winners"),
-            F.count_if(F.coalesce("at", F.lit(0)) == 0).cast("int").alias("rows"),
-        )
+    by_band = bidders.groupBy(*key, "band").agg(
+        F.array(*[F.min(_bid(sample)) for sample in range(_SAMPLES_PER_BAND)]).alias("winners"),
+        F.count_if(F.coalesce("at", F.lit(0)) == 0).cast("int").alias("rows"),
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("band", "winners")))
+    sampled = by_band.groupBy(*key).agg(
+        F.flatten(in_order["winners"]).alias("winners"), F.max("rows").alias("rows")
     )
     fingerprint = F.concat_ws("", F.transform("winners", _spelled))
     once_per_row = F.explode(F.array_repeat(fingerprint, F.col("rows")))
@@ -94,13 +104,12 @@ def _bid(sample: int) -> Column:
     step that the weight lies in. Most weights lie in the first step, whose top is ``1 / above``.
     """
 
-    def two_uniforms(stream: int) -> tuple[str, str]:
-        bits = f"xxhash64(term ^ {2 * sample + stream}L)"
-        halves = f"shiftrightunsigned({bits}, 32)", f"({bits} & {2**32 - 1}L)"
-        return tuple(f"(({half} + 0.5D) * {2.0**-32}D)" for half in halves)
+    def uniform(stream: int, skipped: int, bits: int) -> str:
+        drawn = f"shiftright(xxhash64(term ^ {2 * sample + stream}L), {skipped}) & {2**bits - 1}L"
+        return f"((({drawn}) + 0.5D) * {2.0**-bits}D)"
 
-    below, above = two_uniforms(0)
-    product = "({} * {})".format(*two_uniforms(1))
+    below, above = uniform(1, 0, 32), uniform(0, 0, 32)
+    product = f"({uniform(0, 32, 16)} * {uniform(0, 48, 16)})"
     in_first_step = f"weight * {above} < 1"
     step = f"({below} * {above})"
     steps_up = f"floor(ln({below} / weight) / ln({step}))"
