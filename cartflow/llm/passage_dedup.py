@@ -33,7 +33,7 @@ from cartflow.llm.arrays import (
 )
 from cartflow.llm.expressions import digest, document_key, let, whole_text
 from cartflow.llm.suffix_sort import DIGIT_BYTES, equal_prefixes
-from cartflow.operators.joins import lookup
+from cartflow.operators.joins import lookup, salted_join
 from cartflow.scratch import Scratch
 from cartflow.session import shuffle_partitions
 
@@ -111,7 +111,7 @@ def _shared_keys(scratch: Scratch, texts: DataFrame, window: int) -> DataFrame:
     keyed = scratch.save(texts.select("owner", listed.alias("keys")))
     keys = keyed.select("owner", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").count().where(F.col("count") > 1).select("key")
-    held = lookup(keys, shared, ["key"], "semi")
+    held = salted_join(keys, shared, ["key"], "semi")
     return held.groupBy("owner").agg(F.collect_set("key").alias("keys"))
 
 
