@@ -21,7 +21,7 @@ _DIGITS = 4
 # twice in a billion samples, so a word that can't bid lower is spared its logarithms.
 _HOPELESS_BID = 20.0
 
-# Samples are drawn in bands of this many. Code for all at once would cost the JVM's compiler a GB.
+# Samples are drawn in bands of this many, which keeps the generated code small.
 _SAMPLES_PER_BAND = 16
 
 
