@@ -51,7 +51,8 @@ def digest(content: Column) -> Column:
 
 def document_key() -> Column:
     """A join key that tells documents apart even where ids are null or used twice."""
-    return F.struct(F.col("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
+    # Saved keys come back nullable. If this one weren't, a join would cast it and shuffle anew.
+    return F.struct(F.col("doc_id"), F.nullifzero(F.xxhash64(whole_text())).alias("text_hash"))
 
 
 def slice_of(hashed: Column, slices: int) -> Column:
