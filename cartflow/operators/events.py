@@ -65,7 +65,7 @@ def decode_messages(messages: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -
 
 def _with_numbers_quoted(json: Column) -> Column:
     quoted = F.regexp_replace(json, f"{_UP_TO_RESPELLED}({_RESPELLED})", '$1"$2"')
-    return F.when(json.rlike(rf'"\s*+:\s*+{_RESPELLED}'), quoted).otherwise(json)
+    return F.when(json.rlike(rf":\s*+{_RESPELLED}"), quoted).otherwise(json)
 
 
 def message_events(messages: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
