@@ -2,19 +2,21 @@
 
 First every member of a bucket is checked against just the bucket's most typical one, which settles
 nearly all of a large family. Then, wherever a bucket still holds several families, all members
-outside the largest are checked against all others. So the families are exactly those that checking
-every pair of every bucket would give.
+outside the largest are checked against all others, unless their weights alone rule a link out, as
+among pages that fill in one template. So the families are exactly those that checking every pair of
+every bucket would give.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartflow.llm.arrays import from_lists, group_sums
 from cartflow.llm.expressions import indices
 from cartflow.operators.components import connected_components
 from cartflow.operators.joins import lookup
+from cartflow.operators.ordered import magnitude
 from cartflow.scratch import Scratch
 
 # A text's number, its total weight, the part of that which it shares with any text, those shared
@@ -29,21 +31,38 @@ VECTOR = (
 TILE_LOAD = 250_000
 _LOAD_PER_TEXT = 1000
 
+# A bound is widened by this part of a text's weight, so that rounding never rules out a link.
+_ROUNDING = 1e-5
+
 
 def families(scratch: Scratch, vectors: DataFrame, threshold: float) -> DataFrame:
     """Each ``node`` that isn't the smallest of its family, with that smallest as ``root``."""
     load = (F.col("n_shared") + _LOAD_PER_TEXT).alias("load")
-    members = vectors.select("node", "shared_part", load, F.explode("buckets").alias("bucket"))
+    members = vectors.select(
+        "node", "shared_part", load, *_own_and_room(threshold), F.explode("buckets").alias("bucket")
+    )
     buckets = members.groupBy("bucket").agg(
         F.max_by("node", "shared_part").alias("leader"), F.count("*").alias("members")
     )
     led = lookup(members, buckets.where(F.col("members") > 1), ["bucket"], "inner")
     followers = scratch.save(led.where(F.col("node") != F.col("leader")))
     found = connected_components(_links(scratch, _stars(followers), vectors, threshold))
-    more = _links(scratch, _unsettled(followers, found), vectors, threshold)
+    unsettled = scratch.save(_unsettled(followers, found))
+    more = _links(scratch, _with_fewest_askers(unsettled), vectors, threshold)
     return found if more.isEmpty() else connected_components(found.union(more))
 
 
+def _own_and_room(threshold: float) -> list[Column]:
+    """The magnitudes of the weight that is a text's ``own``, and of its ``room`` for another's.
+
+    Two texts have at most the first one's shared weight in common, and their union holds all of the
+    first and what is the second's own. So they can only be linked if that fits in the first's room.
+    """
+    total, shared_part = F.col("total"), F.col("shared_part")
+    own, room = total * (1 - shared_part), total * (shared_part / threshold - 1 + _ROUNDING)
+    return [magnitude(own).cast("int").alias("own"), magnitude(room).cast("int").alias("room")]
+
+
 def _stars(followers: DataFrame) -> DataFrame:
     """A bucket for each leader, in which it alone asks."""
     both = followers.select("leader", "load", F.explode(F.array("leader", "node")).alias("node"))
@@ -54,7 +73,8 @@ def _stars(followers: DataFrame) -> DataFrame:
 def _unsettled(followers: DataFrame, found: DataFrame) -> DataFrame:
     """The buckets whose followers are of several families. All but the largest family ask."""
     placed = followers.where(F.col("members") > 2).join(found, "node", "left")
-    placed = placed.select("bucket", "node", "load", F.coalesce("root", "node").alias("family"))
+    family = F.coalesce("root", "node").alias("family")
+    placed = placed.select("bucket", "node", "load", "own", "room", family)
     sizes = placed.groupBy("bucket", "family").count()
     mixed = sizes.groupBy("bucket").agg(
         F.max_by("family", "count").alias("largest"), F.count("*").alias("families")
@@ -63,18 +83,39 @@ def _unsettled(followers: DataFrame, found: DataFrame) -> DataFrame:
     return seats.select(*placed.columns, (F.col("family") != F.col("largest")).alias("asks"))
 
 
+def _with_fewest_askers(seats: DataFrame) -> DataFrame:
+    """Seats that give the same links with fewer members asking.
+
+    A member whose room is below some cut can only be linked to those whose own weight is below it
+    too, so these may ask in its place. Each bucket takes the cut that spares the most askers.
+    """
+    starts = F.struct((F.col("own") + 1).alias("cut"), F.lit(1).alias("change"))
+    stops = F.struct((F.col("room") + 1).alias("cut"), (-F.col("asks").cast("int")).alias("change"))
+    steps = seats.select("bucket", F.inline(F.array(starts, stops)))
+    changes = steps.groupBy("bucket", "cut").agg(F.sum("change").alias("change"))
+    so_far = F.sum("change").over(Window.partitionBy("bucket").orderBy("cut"))
+    savings = changes.withColumn("change", so_far).where(F.col("change") < 0)
+    cuts = savings.groupBy("bucket").agg(F.min_by("cut", "change").alias("cut"))
+    cut = F.col("cut")
+    asks = F.when(F.col("own") < cut, True).when(F.col("room") < cut, False)
+    return lookup(seats, cuts, ["bucket"]).select(
+        "bucket", "node", "load", "family", F.coalesce(asks, "asks").alias("asks")
+    )
+
+
 def _links(scratch: Scratch, seats: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
     """Pairs of families, found by checking each member that ``asks`` against its whole bucket."""
     seats = scratch.save(seats)
+    asked = F.when(F.col("asks"), F.col("load")).otherwise(0)
     grids = seats.groupBy("bucket").agg(
-        F.ceil(F.sum(F.when(F.col("asks"), F.col("load"))) / TILE_LOAD).cast("int").alias("rows"),
+        F.ceil(F.sum(asked) / TILE_LOAD).cast("int").alias("rows"),
         F.ceil(F.sum("load") / TILE_LOAD).cast("int").alias("columns"),
     )
     rows, columns = F.coalesce("rows", F.lit(1)), F.coalesce("columns", F.lit(1))
-    row, column = F.pmod(F.hash("node"), rows), F.pmod(F.hash("node"), columns)
+    row, column = (F.pmod(F.hash("node"), F.nullifzero(count)) for count in (rows, columns))
     to_answer = F.transform(indices(rows), lambda other: F.array(other, column))
     to_ask = F.transform(indices(F.when(F.col("asks"), columns)), lambda other: F.array(row, other))
-    tiled = lookup(seats, grids.where(F.col("columns") > 1), ["bucket"]).withColumn(
+    tiled = lookup(seats, grids.where((rows != 1) | (columns != 1)), ["bucket"]).withColumn(
         "tile", F.explode(F.array_union(to_answer, to_ask))
     )
     roles = tiled.select(

@@ -88,13 +88,32 @@ def test_members_of_a_bucket_are_linked_though_its_leader_is_like_none(
 ):
     monkeypatch.setattr(linking, "TILE_LOAD", tile_load)
     kinds = {node: node % 3 for node in range(12)} | {12: 99}
-    rows = [(node, 1.0, node / 12, 1, [kind], [1.0], [7]) for node, kind in kinds.items()]
+    parts = {node: 0.9 + node / 200 for node in kinds}
+    rows = [(node, 1.0, part, 1, [kinds[node]], [part], [7]) for node, part in parts.items()]
     with Scratch(spark) as scratch:
         vectors = scratch.take(small_table(spark, rows, linking.VECTOR))
         found = linking.families(scratch, vectors, 0.8)
     assert_rows(found, [(node, node % 3) for node in range(3, 12)])
 
 
+def test_pages_of_one_template_are_not_compared_with_each_other(spark, monkeypatch):
+    """Pages 0 to 299 are too far apart. Page 300 is the bare template, and 301 an unlike leader."""
+    askers, links = [], linking._links
+
+    def watched(scratch, seats, *others):
+        askers.append({row.node for row in seats.where("asks").collect()})
+        return links(scratch, seats, *others)
+
+    monkeypatch.setattr(linking, "_links", watched)
+    pages = [(node, 100.0, 0.85, 1, [1], [85.0], [7 + node % 2]) for node in range(300)]
+    rows = [*pages, (300, 86.0, 85 / 86, 1, [1], [85.0], [7]), (301, 9.0, 1.0, 1, [2], [9.0], [7])]
+    with Scratch(spark) as scratch:
+        vectors = scratch.take(small_table(spark, rows, linking.VECTOR))
+        found = linking.families(scratch, vectors, 0.8)
+    assert_rows(found, [(node, 0) for node in range(2, 301, 2)])
+    assert askers[-1] == {300}
+
+
 def test_odd_rows_get_a_class_each_and_one_row_of_each_class_stays(spark):
     rows = [*odd_documents(), (20, reworded(prose("no id", 80), 0, 1), None)]
     docs = documents(spark, rows)
