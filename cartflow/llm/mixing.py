@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from cartflow.llm.expressions import slice_of, whole_text, word_count
 from cartflow.operators.joins import lookup
-from cartflow.operators.ordered import EARLIER_ROWS, with_preceding
-from cartflow.scratch import checkpointed
+from cartflow.operators.ordered import with_preceding
+from cartflow.scratch import checkpointed, saved_and_measured
 from cartflow.session import shuffle_partitions
 
 # Decimals add up exactly, so the result doesn't depend on how the sum is split among tasks.
@@ -30,26 +30,22 @@ def named_weights(weights: Mapping[str | None, float], others: float = 0.0) -> C
 
 def cycling_weights(weights: Sequence[float]) -> Column:
     """Weights that are dealt out again and again to the sources by code point, null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return F.get(F.lit(list(weights)), place % len(weights))
+    return F.get(F.lit(list(weights)), (F.col("place") % len(weights)).cast("int"))
 
 
 def source_targets(sizes: DataFrame, weight: Column, budget: float, max_copies: float) -> DataFrame:
     """Add each source's ``target`` to a table of one ``source`` and ``source_size`` per row.
 
     The sources share ``budget`` times their total size by weight. A target stops at ``max_copies``
-    times its source's size, and what is left over goes to the others. Sources fill up in the order
-    of their limit per weight, so the share per weight is the best of those for each such prefix.
+    times its source's size, and what is left over goes to the others. ``weight`` may use ``source``
+    and its ``place`` among all sources; a null or negative one counts as 0. There may be any number
+    of sources, such as the hosts of a crawl: no task holds them all.
     """
-    weighed = sizes.withColumn("weight", weight.cast("double"))
+    weighed = _with_places(sizes).withColumn("weight", F.greatest(weight, F.lit(0.0)))
     limit = F.when(F.col("weight") > 0, F.col("source_size") * float(max_copies)).otherwise(0.0)
-    filling = Window.orderBy(F.try_divide(limit, "weight"), "source")
-    everywhere = Window.partitionBy()
-    spent = F.coalesce(F.sum(limit).over(filling.rowsBetween(*EARLIER_ROWS)), F.lit(0.0))
-    open_weight = F.sum("weight").over(filling.rowsBetween(0, Window.unboundedFollowing))
-    share = F.try_divide(F.sum("source_size").over(everywhere) * float(budget) - spent, open_weight)
-    target = F.least(limit, F.col("weight") * F.max("share").over(everywhere))
-    return weighed.withColumn("share", share).select(*sizes.columns, target.alias("target"))
+    limited, words = saved_and_measured(weighed.withColumn("limit", limit), F.sum("source_size"))
+    target = F.least("limit", F.col("weight") * _share_per_weight(limited, budget * (words or 0)))
+    return limited.select(*sizes.columns, target.alias("target"))
 
 
 def plan_mix(
@@ -98,6 +94,31 @@ def mix_sources(
     return plan.select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))
 
 
+def _with_places(sources: DataFrame) -> DataFrame:
+    """Number the sources from 0 as ``place``, by code point and with null last."""
+    ranges = sources.repartitionByRange(F.asc_nulls_last("source"))
+    ranges = checkpointed(ranges.withColumns({"range": F.spark_partition_id(), "one": F.lit(1)}))
+    order = F.struct(F.col("source").isNull(), "source")
+    return with_preceding(ranges, "place", F.sum, "one", order, F.col("range")).fillna(0, ["place"])
+
+
+def _share_per_weight(sources: DataFrame, words: float) -> float:
+    """What each unit of ``weight`` gets if the words are shared out and none exceeds its ``limit``.
+
+    Each pass reshares what the full sources leave over. That is Newton's method: a pass halves
+    either the words left over or the weight of the open sources, so few passes are needed.
+    """
+    share = 0.0
+    while True:
+        is_full = F.col("limit") <= F.col("weight") * share
+        spent = F.sum(F.when(is_full, F.col("limit")).otherwise(0.0))
+        open_weight = F.sum(F.when(~is_full, F.col("weight")))
+        reshared = sources.agg((words - spent) / open_weight).first()[0]
+        if reshared is None or not reshared > share:
+            return share
+        share = reshared
+
+
 def _block_starts(
     placed: DataFrame, weight: Column, budget: float, max_copies: float, seed: int
 ) -> DataFrame:

@@ -48,6 +48,20 @@ def test_targets_equal_those_of_sharing_out_again_and_again(spark, sizes):
     assert_rows(targets.select("source", "target"), list(reshared(sizes).items()))
 
 
+def test_thousands_of_sources_are_weighed_across_many_tasks(spark):
+    sizes = {f"host {at}": at**2 % 1009 for at in range(5000)} | {None: 10**6}
+    spread = session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    table = small_table(spread, list(sizes.items()), "source string, source_size long")
+    targets = source_targets(table, cycling_weights(WEIGHTS), 1.5, 2)
+    assert dict(targets.select("source", "target").collect()) == pytest.approx(reshared(sizes))
+
+
+def test_a_budget_beyond_all_limits_fills_every_source_that_has_weight(spark):
+    table = small_table(spark, [("a", 10), ("b", 7), ("c", 5)], "source string, source_size long")
+    targets = source_targets(table, named_weights({"a": 0.1, "b": 3, "c": -1}), 9, 2)
+    assert_rows(targets.select("source", "target"), [("a", 20.0), ("b", 14.0), ("c", 0.0)])
+
+
 def test_every_source_comes_within_a_long_document_of_its_target(spark, sample_dir):
     mix = source_mix(spark, sample_dir)
     by_source = defaultdict(list)
