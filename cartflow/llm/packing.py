@@ -16,13 +16,15 @@ from pyspark.sql.types import StructType
 
 from cartflow.llm.arrays import Texts, as_binary, as_lists, bounds_of, portions, text_function
 from cartflow.llm.expressions import slice_of, whole_text
+from cartflow.llm.mixing import named_weights
 from cartflow.llm.round_robin import RoundRobin
 from cartflow.llm.tokens import Encoder
 from cartflow.operators.ordered import with_preceding
 from cartflow.scratch import Scratch
 from cartflow.session import shuffle_partitions
 
-# The largest sources get a queue each. If there are more, the others share the last one.
+# There are this many queues, and one more for each source that has a weight by name. Those sources
+# and the largest get a queue each. Any others share the last one, which has all their weight.
 MAX_QUEUES = 256
 
 _PIECE = "copy long, start long, length long, doc_tokens long, sequence_id long, offset long"
@@ -99,13 +101,19 @@ def _queues(
 ) -> tuple[Column, np.ndarray, np.ndarray]:
     """Each document's queue, and the queues' sizes and weights."""
     totals = encoded.groupBy("source").agg(F.sum("doc_tokens").alias("tokens"))
-    largest = totals.orderBy(F.desc("tokens"), "source").take(MAX_QUEUES)
-    sizes = np.array([row.tokens for row in largest], np.int64)
-    if len(largest) == MAX_QUEUES:
-        sizes[-1] += encoded.agg(F.sum("doc_tokens")).first()[0] - sizes.sum()
-    own = [F.when(F.col("source").eqNullSafe(row.source), at) for at, row in enumerate(largest)]
-    shares = sizes if weights is None else [weights.get(row.source, 1) for row in largest]
-    return F.coalesce(*own, F.lit(MAX_QUEUES - 1)), sizes, np.array(shares, np.float64)
+    share = F.col("tokens") if weights is None else named_weights(weights, others=1.0)
+    totals = totals.withColumn("share", share.cast("double"))
+    by_size, last = [F.desc("tokens"), "source"], MAX_QUEUES - 1 + len(weights or {})
+    named_first = totals.orderBy(named_weights(weights or {}) == 0, *by_size)
+    single = named_first.limit(last).orderBy(*by_size).collect()
+    sizes, shares = [row.tokens for row in single], [row.share for row in single]
+    if len(single) == last:
+        all_tokens, all_shares = totals.agg(F.sum("tokens"), F.sum("share")).first()
+        if all_tokens > sum(sizes):
+            sizes.append(all_tokens - sum(sizes))
+            shares.append(all_shares - sum(shares))
+    own = [F.when(F.col("source").eqNullSafe(row.source), at) for at, row in enumerate(single)]
+    return F.coalesce(*own, F.lit(last)), np.array(sizes, np.int64), np.array(shares, np.float64)
 
 
 def _cut(

@@ -139,6 +139,16 @@ def test_sources_beyond_the_queues_share_one(spark, monkeypatch):
     assert_all_packed(pieces.collect(), rows, 64)
 
 
+def test_a_small_named_source_keeps_its_weight_among_many_others(spark, monkeypatch):
+    monkeypatch.setattr(packing, "MAX_QUEUES", 2)
+    rows = [(at, prose(at, 30), f"site {at % 6}") for at in range(36)]
+    rows += [(36, prose(36, 400), "large"), (37, prose(37, 20), "small")]
+    pieces = pack_documents(documents(spark, rows), encoder(), 100, {"small": 3}).collect()
+    assert_all_packed(pieces, rows, 100)
+    first = tokens_by_sequence(pieces)[0]
+    assert [first["small"], first["large"]] == pytest.approx([30, 10], abs=2)
+
+
 @pytest.mark.parametrize(("words", "padding"), [(19, 0), (20, 11)])
 def test_a_short_sequence_is_padded_unless_it_is_a_power_of_two_long(spark, words, padding):
     text = " the" * words
