@@ -50,13 +50,12 @@ _VERDICT = "struct<lang string, score double, mixture array<struct<lang string,
 class LanguageModel:
     """The ``languages`` and the logarithms of their n-gram chances, by language and cell.
 
-    A text is given at most ``max_mixed`` languages. Each costs ``penalty`` in log likelihood, about
+    A text may have any number of languages. Each costs ``penalty`` in log likelihood, about
     what two unmistakable words bring, plus half the logarithm of the number of words.
     """
 
     languages: tuple[str, ...]
     log_chances: np.ndarray
-    max_mixed: int = 3
     penalty: float = 15.0
 
     def identify(self, text: Column) -> Column:
@@ -95,8 +94,10 @@ class LanguageModel:
         best, cost = alone.max(axis=0), self.penalty + np.log(np.maximum(counts, 1)) / 2
         of_all, ceiling = fit_mixtures(likelihoods, counts, np.ones(shares.shape, bool))
         rank = np.argsort(-of_all, axis=0, kind="stable").argsort(axis=0)
-        for added in range(1, min(self.max_mixed, len(self.languages))):
+        for added in range(1, len(self.languages)):
             is_open = ceiling - added * cost > best
+            if not is_open.any():
+                break
             own_words = likelihoods[:, np.repeat(is_open, counts)]
             fitted, reached = fit_mixtures(own_words, counts[is_open], rank[:, is_open] <= added)
             reached -= added * cost[is_open]

@@ -42,6 +42,14 @@ def test_the_languages_of_a_text_and_their_proportions_are_found(model):
     assert three == pytest.approx({"aa": 0.5, "bb": 0.3, "cc": 0.2}, abs=0.02)
 
 
+def test_a_text_may_have_as_many_languages_as_were_learned(spark):
+    alphabets = dict(zip("vwxyz", ["abcde", "fghij", "klmno", "pqrst", "uvwxy"]))
+    rows = [(0, prose(lang, 3000, letters), lang) for lang, letters in alphabets.items()]
+    text = " ".join(prose("mixed", 40, letters) for letters in alphabets.values())
+    found = mixture(fit_languages(with_lang(spark, rows)), text)
+    assert found == pytest.approx(dict.fromkeys(alphabets, 0.2), abs=0.02)
+
+
 def test_a_stray_word_does_not_pay_for_a_language(model):
     assert mixture(model, f"{said('aa', 60)} {said('cc', 1)}") == {"aa": 1.0}
 
