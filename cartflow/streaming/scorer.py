@@ -23,6 +23,7 @@ from cartflow.schemas import CART_KEY, CART_MEASURES, DETECTOR_FIELDS, FEATURES,
 from cartflow.scratch import workspace
 from cartflow.sources import recorded
 from cartflow.sources.outputs import read_csv, read_table
+from cartflow.sources.state import read_state
 from cartflow.sources.topic import Topic
 from cartflow.streaming.runner import (
     AVAILABLE_NOW,
@@ -80,7 +81,7 @@ def pending_carts(spark: SparkSession, checkpoint: str, rules: ScoringRules = SC
     A topic that falls silent closes no more windows, so its last carts are in no export. This reads
     them from the state of the last finished batch and leaves the checkpoint as it is.
     """
-    state = spark.read.format("statestore").load(checkpoint)
+    state = read_state(spark, checkpoint)
     # The state holds the running aggregates in their order, but not under their names.
     measures = StructType([field for field in FEATURES if field.name not in CART_KEY])
     features = state.withColumn("value", F.col("value").cast(measures)).select(

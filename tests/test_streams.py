@@ -123,6 +123,13 @@ def test_a_backlog_from_before_1970_is_not_late(spark, rig, seconds):
     assert_rows(starts, [(epoch - timedelta(seconds=seconds),), (epoch,)])
 
 
+def test_open_windows_are_read_from_a_checkpoint_of_any_name(spark, rig):
+    rig.checkpoint += " of 100% carts"
+    rig.run(scorer.start_scorer, *[click("cart")] * 2, *[click("view")] * 3)
+    pending = scorer.pending_carts(spark, rig.checkpoint)
+    assert_rows(pending.select("cart_count", "view_count", "total_cart_value"), [(2, 3, 200.0)])
+
+
 def test_a_clock_from_the_future_closes_no_window(spark, rig):
     future = click("view", event_time="2999-01-01 00:00:00 UTC")
     rig.run(detector.start_guarded_detector, click("cart", "00:01"), future, tick("00:01:01"))
