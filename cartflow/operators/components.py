@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartflow.operators.joins import lookup
-from cartflow.scratch import checkpointed, stored
+from cartflow.scratch import Latest, checkpointed
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,9 +17,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     The roots themselves aren't listed.
     """
     ends = links.select(F.greatest(*links.columns), F.least(*links.columns)).toDF("high", "low")
-    edges = stored(ends.where(F.col("high") != F.col("low")).distinct())
+    latest = Latest()
+    edges = latest.save(ends.where(F.col("high") != F.col("low")).distinct())
     while not _is_forest_of_stars(edges):
-        edges = stored(_small_star(checkpointed(_large_star(edges))))
+        edges = latest.save(_small_star(checkpointed(_large_star(edges))))
     return edges.toDF("node", "root")
 
 

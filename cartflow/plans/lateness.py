@@ -13,7 +13,7 @@ from cartflow.operators.joins import lookup
 from cartflow.operators.ordered import with_preceding
 from cartflow.rules import CART, MINUTE, PURCHASE, WINDOWING
 from cartflow.schemas import MESSAGE
-from cartflow.scratch import checkpointed, workspace
+from cartflow.scratch import checkpointed, stored, workspace
 from cartflow.sources import recorded
 from cartflow.sources.outputs import replace_table
 
@@ -51,8 +51,15 @@ def audit_daily_runs(messages: DataFrame, output: str) -> DataFrame:
 
     The dropped messages go whole to ``<output>/late_messages/fate=dropped``. Those that came behind
     the cutoff while their window was still open go to ``fate=kept``.
+
+    A late message is nearly always dated before its day, so one decoding sets all those aside. Only
+    days whose cutoff a clock from the future has moved past their start are decoded again.
     """
-    decoded = _with_time_and_type(messages).withColumn("run_day", F.to_date("appended_at"))
+    dated = messages.withColumn("run_day", F.to_date("appended_at"))
+    day_start = F.col("run_day").cast("timestamp")
+    whole = F.struct(*MESSAGE.names, "run_day", "event_type", "event_ts")
+    set_aside = F.when(F.col("event_ts") < day_start, whole).alias("message")
+    decoded = stored(_with_time_and_type(dated).select("run_day", "event_ts", set_aside))
     days = checkpointed(
         decoded.groupBy("run_day").agg(
             F.count("*").alias("messages"),
@@ -66,9 +73,15 @@ def audit_daily_runs(messages: DataFrame, output: str) -> DataFrame:
         "unreadable",
         plus_seconds("clock", -WINDOWING.lateness_seconds).alias("cutoff"),
     )
+    suspects = decoded.where(F.col("message").isNotNull()).select("message.*")
+    rushed = runs.where(F.col("cutoff") > day_start).select("run_day")
+    if not rushed.isEmpty():
+        again = _with_time_and_type(lookup(dated, rushed, ["run_day"], "semi"))
+        of_own_day = again.where(F.col("event_ts") >= day_start)
+        suspects = suspects.union(of_own_day.select(*suspects.columns))
     fate = F.when(window_end("event_ts") <= F.col("cutoff"), "dropped").otherwise("kept")
     late = (
-        lookup(decoded, runs.select("run_day", "cutoff"), ["run_day"], "inner")
+        lookup(suspects, runs.select("run_day", "cutoff"), ["run_day"], "inner")
         .where(F.col("event_ts") < F.col("cutoff"))
         .select(*MESSAGE.names, "run_day", "event_type", fate.alias("fate"))
     )

@@ -89,6 +89,23 @@ def saved_and_measured(
     return saved, observation.get["measure"]
 
 
+class Latest:
+    """A table that a loop replaces again and again. Only the newest version stays on disk."""
+
+    def __init__(self) -> None:
+        self._path: str | None = None
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Compute the next version, which may read the last one, and then delete the last one."""
+        spark, path = rows.sparkSession, workspace(rows.sparkSession, "rows")
+        rows.write.parquet(path)
+        if self._path:
+            system, made_here = folders.resolve(spark, self._path)
+            system.delete(made_here, True)
+        self._path = path
+        return spark.read.schema(rows.schema).parquet(path)
+
+
 class Scratch:
     """Room for a job of several large steps, each of which is saved before the next one starts.
 

@@ -5,12 +5,14 @@ from pathlib import Path
 
 import pytest
 
+from cartflow import folders
 from cartflow.plans import backfill
 from cartflow.plans.archive import CartArchive, FeatureTable, rescore
 from cartflow.plans.lateness import audit_daily_runs
 from cartflow.plans.quality import validate_archive
 from cartflow.plans.shoppers import write_audience
 from cartflow.schemas import ABANDONED_EXPORT, SCORED_EXPORT
+from cartflow.scratch import Latest
 from cartflow.sources import partitioned
 from cartflow.sources.partitioned import PartitionedTable
 from cartflow.streaming.repair import repair_table
@@ -150,3 +152,23 @@ def test_dropped_messages_are_kept_for_repair(spark, tmp_path, rig):
     assert_rows(runs, [(1, 0, None, 0, 0, 0, 0), (4, 1, at("00:07"), 1, 1, 0, 1)])
     dropped = spark.read.parquet(f"{tmp_path}/late_messages/fate=dropped")
     assert_rows(dropped.select("shard", "msg_offset"), [(0, 1)])
+
+
+def test_late_messages_are_kept_whole_whichever_day_they_are_dated(spark, rig, tmp_path):
+    rig.send(click("view", at("12:00", day=1)))
+    carts = [click("cart", when) for when in (at("23:59"), at("00:00", 1), at("11:50", 1))]
+    rig.send(*carts, appended_at=at("13:00", 1))
+    rig.send(*carts, appended_at=at("13:00", 2))
+    messages = rig.topic.read(spark)
+    assert_rows(audit_daily_runs(messages, str(tmp_path)).select("dropped"), [(0,), (2,), (2,)])
+    dropped = spark.read.parquet(f"{tmp_path}/late_messages/fate=dropped").select(*messages.columns)
+    assert_rows(dropped.intersectAll(messages).select("msg_offset"), [(1,), (2,), (4,), (5,)])
+
+
+def test_a_loops_table_leaves_only_its_newest_version_on_disk(spark):
+    latest = Latest()
+    first = latest.save(spark.range(3))
+    files = first.inputFiles()
+    second = latest.save(first.selectExpr("id + 1 AS id"))
+    assert_rows(second, [(1,), (2,), (3,)])
+    assert files and not any(folders.exists(spark, file) for file in files)
