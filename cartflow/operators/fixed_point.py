@@ -8,7 +8,7 @@ whenever a sweep is slow, the equations are rewritten to skip over them.
 
 import math
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cache, partial, reduce
 from itertools import pairwise
 from typing import Self
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cartflow.operators.joins import Salting
 from cartflow.operators.shortcuts import with_shortcuts
-from cartflow.scratch import checkpointed, saved_and_measured, stored
+from cartflow.scratch import Latest, checkpointed, saved_and_measured, stored
 from cartflow.session import session_with, shuffle_partitions
 
 _STEPS_PER_SWEEP = 16
@@ -58,6 +58,7 @@ def solve_fixed_point(
 def _converged(terms: DataFrame, places: DataFrame | None, tolerance: float) -> DataFrame:
     matrix = _Matrix.of(terms)
     state = _start(terms)
+    rewritten, stored_places = Latest(), cache(lambda: stored(places))
     # How far a residual can move the values. Where walks circle for long, a tiny one still matters.
     leverage = 1.0
     try:
@@ -71,8 +72,8 @@ def _converged(terms: DataFrame, places: DataFrame | None, tolerance: float) ->
             is_stalled = mix.share_left > _STALLED_ABOVE
             state = _advanced(steps, np.zeros(_STEPS_PER_SWEEP) if is_stalled else mix.extras)
             if places is not None and mix.share_left > _SLOW_ABOVE:
-                places = stored(places)
-                terms = stored(with_shortcuts(_with_constants(terms, state), places))
+                lacking = _with_constants(terms, state)
+                terms = rewritten.save(with_shortcuts(lacking, stored_places()))
                 matrix.release()
                 matrix = _Matrix.of(terms)
                 state = _start(terms, state.select("node", "value"))
