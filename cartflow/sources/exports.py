@@ -20,7 +20,8 @@ from cartflow.operators.groups import small_table
 from cartflow.operators.joins import lookup
 from cartflow.schemas import SCORED_EXPORT
 from cartflow.session import side_by_side
-from cartflow.sources.lines import SKIP_UNREADABLE, saved_lines
+from cartflow.sources import mounted
+from cartflow.sources.lines import SKIP_UNREADABLE, listed_lines, saved_lines
 from cartflow.sources.outputs import own_layout, read_csv
 
 SNAPSHOT_FILES = 100
@@ -41,13 +42,22 @@ def read_exports(spark: SparkSession, folder: str, newest: int | None = None) ->
     """
     if not folders.exists(spark, folder):
         paths = []
-    elif newest is None:
-        paths = [folder]
-    else:
+    elif newest is not None:
         paths = [folders.literal(path) for path in newest_paths(spark, folder, newest)]
+    elif root := _foreign_mount(spark, folder):
+        return parse_exports(listed_lines(mounted.listing(spark, root)))
+    else:
+        paths = [folder]
     return read_export_files(spark, folder, paths)
 
 
+def _foreign_mount(spark: SparkSession, folder: str) -> str | None:
+    """Where tasks find a folder that has neither a known layout nor a commit log, if they can."""
+    if folders.is_file(spark, folder) or folders.is_streamed(spark, folder):
+        return None
+    return folders.mounted_path(spark, folder) if own_layout(spark, folder) is None else None
+
+
 def read_export_files(spark: SparkSession, folder: str, paths: list[str]) -> DataFrame:
     """:func:`read_exports` for some of a folder's files."""
     layout = own_layout(spark, folder)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cartflow import folders
 from cartflow.scratch import workspace
 from cartflow.session import shuffle_partitions
+from cartflow.sources import mounted
 from cartflow.sources.topic import MESSAGE_FILE_OPTIONS
 
 _LINES_PER_PIECE = 200_000
@@ -22,7 +23,7 @@ def stored_name(file_name: str = "file_name") -> Column:
 
 def stored_name_in(path: str = "file_name") -> Column:
     """The :func:`stored_name` of the recorded file that was restored at a path."""
-    return F.regexp_extract(path, "/file=([0-9a-f]+)/[^/]+$", 1)
+    return F.regexp_extract(path, r"/file=([0-9a-f]+)(\.csv|/[^/]+)$", 1)
 
 
 def restore_export_files(files: DataFrame, folder: str, delivery: Column | None = None) -> None:
@@ -33,8 +34,14 @@ def restore_export_files(files: DataFrame, folder: str, delivery: Column | None
     texts = files.select(
         (F.lit(0) if delivery is None else delivery).alias(_DELIVERY),
         stored_name().alias("file"),
-        F.coalesce("file_text", F.lit("")),
+        F.coalesce("file_text", F.lit("")).alias("text"),
     )
+    if root := folders.mounted_path(files.sparkSession, folder):
+        # Tasks that all wrote to one folder would wait for each other's lock on it.
+        parts = F.col(_DELIVERY).cast("string"), F.substring("file", 1, 2), "file"
+        path = F.format_string(f"{_DELIVERY}=%s/%s/file=%s.csv", *parts)
+        mounted.write_files(texts.withColumn("path", path), root)
+        return
     spread = texts.repartition(shuffle_partitions(files.sparkSession), "file")
     spread.write.partitionBy(_DELIVERY, "file").text(folder)
 

@@ -2,11 +2,12 @@
 
 import io
 import math
+from collections.abc import Callable
 from contextlib import redirect_stdout
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cartflow.statements import statement
 from tests.shop import LAYOUTS
@@ -86,6 +87,22 @@ def assert_same(actual: Result, expected: Result) -> None:
     assert_rows(found, rows_of(wanted))
 
 
+def stage_sizes(spark: SparkSession, job: Callable[[], object]) -> list[int]:
+    """The number of tasks in each stage that a job runs, on any of its threads."""
+    context = spark.sparkContext
+    tracker = context.statusTracker()
+
+    def newest_stage() -> int:
+        spark.range(1, numPartitions=1).collect()
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return max(tracker.getJobInfo(max(tracker.getJobIdsForGroup())).stageIds)
+
+    before = newest_stage()
+    job()
+    stages = map(tracker.getStageInfo, range(before + 1, newest_stage()))
+    return [stage.numCompletedTasks for stage in stages if stage]
+
+
 def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     """The physical plan as text."""
     with redirect_stdout(io.StringIO()) as text:

@@ -1,5 +1,6 @@
 """Export folders and the report over them. The damaged files are made up for the tests."""
 
+import gzip
 import os
 from datetime import UTC
 
@@ -11,10 +12,11 @@ from cartflow import Segments, VipRule
 from cartflow.plans import report
 from cartflow.plans.freshness import folder_latency_history
 from cartflow.schemas import SCORED_EXPORT
-from cartflow.sources.exports import read_exports, union_exports
+from cartflow.sources.exports import read_export_files, read_exports, union_exports
 from cartflow.sources.outputs import replace_csv
+from cartflow.sources.replay import restore_export_files
 from cartflow.streaming.scorer import start_scorer
-from tests.compare import assert_rows, assert_same, records_of, rows_of
+from tests.compare import assert_rows, assert_same, records_of, rows_of, stage_sizes
 from tests.shop import EXPORT_HEADER, at, click, export_line, scored_cart, scored_carts, write_lines
 
 
@@ -37,6 +39,39 @@ def test_bad_files_give_no_rows_and_stop_nothing(spark, tmp_path):
     assert users_in(read_exports(spark, str(tmp_path))) == ["ann", "ann"]
 
 
+def test_many_small_files_are_read_by_few_tasks(spark, tmp_path):
+    users = [str(number) for number in range(300)]
+    for user in users:
+        write_export(tmp_path / user / "a.csv", user)
+    found = []
+    sizes = stage_sizes(spark, lambda: found.extend(users_in(read_exports(spark, str(tmp_path)))))
+    assert found == sorted(users)
+    assert max(sizes) < len(users)
+
+
+def test_restored_exports_are_a_file_each_and_share_their_folders(spark, tmp_path):
+    files = spark.range(300).selectExpr("string(id) AS file_name", "string(id) AS file_text")
+    restore_export_files(files, f"{tmp_path}/exports")
+    restored = [path for path in tmp_path.rglob("[!._]*") if path.is_file()]
+    assert sorted(int(path.read_text()) for path in restored) == list(range(300))
+    assert len({path.parent for path in restored}) <= 256
+
+
+def test_tasks_read_a_folder_just_as_sparks_own_reader_does(spark, tmp_path):
+    for name in ("a/b/c/deep.csv", "x [1] 100%+#.csv", "_day=1/bare", "a.dat", "_no/a.csv", ".no"):
+        write_export(tmp_path / name, name)
+    content = f"{EXPORT_HEADER}\r\n{export_line('ann')}".encode()
+    (tmp_path / "marked.csv").write_bytes(b"\xef\xbb\xbf" + content)
+    (tmp_path / "latin.csv").write_bytes(content.replace(b"ann", b"\xe4nn"))
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(content))
+    (tmp_path / "half.csv._COPYING_").write_bytes(content)
+    write_lines(tmp_path / "large.csv", "user_id,note", *[f"{n},{'x' * 10**6}" for n in range(5)])
+    shown = ("file_name", "window_start", "hex(user_id) AS user", "processed_at")
+    found = read_exports(spark, str(tmp_path)).selectExpr(*shown)
+    assert_same(found, read_export_files(spark, str(tmp_path), [str(tmp_path)]).selectExpr(*shown))
+    assert found.count() == 12
+
+
 def test_columns_go_by_name_and_bad_cells_are_null(spark, tmp_path):
     header = "propensity_score,note,user_id,total_cart_value,processed_at"
     records = ['80,x," 07",12.5,2025-03-03T02:00:00+02:00', "n/a,x,,NaN,later", "5"]
