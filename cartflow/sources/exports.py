@@ -21,7 +21,7 @@ from cartflow.operators.joins import lookup
 from cartflow.schemas import SCORED_EXPORT
 from cartflow.session import side_by_side
 from cartflow.sources import mounted
-from cartflow.sources.lines import SKIP_UNREADABLE, listed_lines, saved_lines
+from cartflow.sources.lines import SKIP_UNREADABLE, in_portions, listed_lines, saved_lines
 from cartflow.sources.outputs import own_layout, read_csv
 
 SNAPSHOT_FILES = 100
@@ -70,6 +70,14 @@ def read_export_files(spark: SparkSession, folder: str, paths: list[str]) -> Dat
     return named.withColumn("total_cart_value", finite("total_cart_value"))
 
 
+def read_listed_exports(spark: SparkSession, folder: str, files: DataFrame) -> DataFrame:
+    """:func:`read_export_files` for any number of files, given as a table of their ``path``."""
+    if _foreign_mount(spark, folder):
+        return parse_exports(listed_lines(files))
+    parts = [read_export_files(spark, folder, paths) for paths in in_portions(files, files.count())]
+    return union_exports(*parts) if parts else read_export_files(spark, folder, [])
+
+
 def union_exports(first: DataFrame, *others: DataFrame) -> DataFrame:
     """The rows of several exports, repeats kept. Columns match by name; a missing one is null."""
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), others, first)

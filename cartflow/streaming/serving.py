@@ -15,11 +15,11 @@ from cartflow.schemas import DETECTOR_FIELDS, layout
 from cartflow.scratch import workspace
 from cartflow.sources import recorded
 from cartflow.sources.change_log import ChangeLogTable
-from cartflow.sources.exports import read_export_files
-from cartflow.sources.lines import arriving_files, paths_in
+from cartflow.sources.exports import read_listed_exports
 from cartflow.sources.outputs import read_table, replace_table
 from cartflow.sources.replay import deliver, half_of, hand_over, restore_export_files
 from cartflow.sources.topic import FolderTopic, Topic
+from cartflow.streaming.arrivals import for_each_arrival
 from cartflow.streaming.runner import AVAILABLE_NOW, CarriedRows, Trigger, for_each_batch, wait_for
 
 TOTALS = (
@@ -43,7 +43,7 @@ def start_live_totals(
 
     def add(batch: DataFrame, batch_id: int) -> None:
         new = (
-            read_export_files(spark, export_folder, paths_in(batch))
+            read_listed_exports(spark, export_folder, batch)
             .groupBy(segment(otherwise="none").alias("segment"))
             .agg(
                 F.count("*").alias("carts"),
@@ -66,7 +66,7 @@ def start_live_totals(
         )
         replace_table(carried.save(totals, batch_id), output, "totals")
 
-    return for_each_batch(arriving_files(spark, export_folder), add, checkpoint, trigger)
+    return for_each_arrival(spark, export_folder, add, checkpoint, trigger)
 
 
 def open_cart_table(spark: SparkSession, output: str) -> ChangeLogTable:

@@ -11,6 +11,7 @@ from cartflow.models.score_weights import ScoreWeights
 from cartflow.schemas import ABANDONED_EXPORT, SCORED_EXPORT
 from cartflow.sources import change_log, clustered
 from cartflow.sources.exports import read_exports
+from cartflow.sources.lines import arriving_files
 from cartflow.sources.outputs import read_csv, read_table
 from cartflow.sources.replay import half_of
 from cartflow.streaming import (
@@ -26,7 +27,15 @@ from cartflow.streaming import (
 from cartflow.streaming.health import HealthLog, stream_health_log
 from cartflow.streaming.repair import ScorerDrill
 from cartflow.streaming.runner import AVAILABLE_NOW, for_each_batch, wait_for
-from tests.compare import assert_rows, assert_same, plan_of, records_of, run_sql, stated
+from tests.compare import (
+    assert_rows,
+    assert_same,
+    plan_of,
+    records_of,
+    run_sql,
+    stage_sizes,
+    stated,
+)
 from tests.shop import EXPORT_HEADER, at, click, events, export_line, state_rows, write_lines
 
 
@@ -302,6 +311,49 @@ def test_live_totals_read_each_file_once(spark, tmp_path, rig):
     assert_rows(totals(), expected)
 
 
+def live_carts(spark, exports, rig) -> int:
+    places = (str(exports), f"{rig.output}-live", f"{rig.checkpoint}-live")
+    wait_for(serving.start_live_totals(spark, *places, AVAILABLE_NOW))
+    totals = read_table(spark, f"{rig.output}-live/totals", serving.TOTALS)
+    return sum(row.carts for row in totals.collect())
+
+
+def test_live_totals_take_many_files_in_few_tasks(spark, tmp_path, rig):
+    exports, carts = tmp_path / "exports", []
+    for number in range(300):
+        write_lines(exports / f"{number}.csv", EXPORT_HEADER, export_line())
+    assert max(stage_sizes(spark, lambda: carts.append(live_carts(spark, exports, rig)))) < 300
+    assert carts == [300]
+
+
+def test_live_totals_catch_up_after_a_replay_and_reread_nothing(cramped_spark, tmp_path, rig):
+    exports = tmp_path / "exports"
+    write_lines(exports / "a.csv", EXPORT_HEADER, export_line())
+    assert live_carts(cramped_spark, exports, rig) == 1
+    forget_last_commit(f"{rig.checkpoint}-live")
+    write_lines(exports / "b.csv", EXPORT_HEADER, export_line())
+    assert live_carts(cramped_spark, exports, rig) == 2
+    for name in ("a.csv", "c.csv"):
+        write_lines(exports / name, EXPORT_HEADER, *[export_line()] * 10)
+    assert live_carts(cramped_spark, exports, rig) == 12
+
+
+def test_live_totals_that_began_before_the_scorer_take_only_committed_files(spark, rig):
+    assert live_carts(spark, rig.output, rig) == 0
+    rig.run(scorer.start_scorer, click("cart", user="two\nlines"), tick("00:15"))
+    write_lines(Path(rig.output, "uncommitted.csv"), EXPORT_HEADER, export_line())
+    assert live_carts(spark, rig.output, rig) == 1
+
+
+def test_a_checkpoint_of_sparks_file_source_still_knows_its_files(spark, tmp_path, rig):
+    exports = tmp_path / "exports"
+    write_lines(exports / "a.csv", EXPORT_HEADER, export_line())
+    files = arriving_files(spark, str(exports))
+    wait_for(for_each_batch(files, lambda *_: None, f"{rig.checkpoint}-live", AVAILABLE_NOW))
+    write_lines(exports / "b 100%.csv", EXPORT_HEADER, *[export_line()] * 2)
+    assert live_carts(spark, exports, rig) == 2
+
+
 def test_every_cart_gets_its_users_history_once(spark, rig):
     past = [click("purchase"), click("view", user="bo"), click("purchase", "00:02", "cy")]
     past.append(click("purchase", user=""))
