@@ -25,7 +25,10 @@ _STEPS_PER_SWEEP = 16
 _STEPS = [f"step_{number}" for number in range(_STEPS_PER_SWEEP + 1)]
 _CHANGES = [f"({after} - {before})" for before, after in pairwise(_STEPS)]
 _MAX_SWEEPS = 500
+
+# So many terms are worth a task while a core is free, and so many when all cores have one.
 _TERMS_PER_TASK = 50_000
+_TERMS_PER_FURTHER_TASK = 1_000_000
 
 # The share of the residual that a sweep leaves: usually less than a hundredth.
 _SLOW_ABOVE = 0.2
@@ -50,11 +53,16 @@ def solve_fixed_point(
     terms, count = saved_and_measured(
         terms.select("node", "source", "weight"), F.count("*"), partial(stored, read_by=solver)
     )
-    tasks = min(shuffle_partitions(spark), 2 + count // _TERMS_PER_TASK)
-    solver.conf.set("spark.sql.shuffle.partitions", tasks)
+    tasks = _tasks_for(count, spark.sparkContext.defaultParallelism)
+    solver.conf.set("spark.sql.shuffle.partitions", min(shuffle_partitions(spark), tasks))
     return stored(_converged(terms, places, tolerance).select("node", "value"), read_by=spark)
 
 
+def _tasks_for(terms: int, cores: int) -> int:
+    """Tasks per multiplication. Each reports the metrics of its sweep so far, so few are best."""
+    return max(min(cores, 2 + terms // _TERMS_PER_TASK), terms // _TERMS_PER_FURTHER_TASK)
+
+
 def _converged(terms: DataFrame, places: DataFrame | None, tolerance: float) -> DataFrame:
     matrix = _Matrix.of(terms)
     state = _start(terms)
@@ -119,10 +127,16 @@ class _Matrix:
 
 
 def _start(terms: DataFrame, values: DataFrame | None = None) -> DataFrame:
-    """A state in which the constants are still to be spread. A node's rows add up."""
+    """A state in which the constants are still to be spread. A node's rows add up.
+
+    It is partitioned like every later vector. A sweep then gathers its vectors where they are, with
+    no shuffle, and in one task per partition instead of one per partition and step.
+    """
     constants = terms.where(F.col("source").isNull())
     state = constants.select("node", F.lit(0.0).alias("value"), F.col("weight").alias("residual"))
-    return state if values is None else state.union(values.withColumn("residual", F.lit(0.0)))
+    if values is not None:
+        state = state.union(values.withColumn("residual", F.lit(0.0)))
+    return checkpointed(state.repartition("node"))
 
 
 @dataclass(frozen=True, eq=False)

@@ -13,7 +13,7 @@ from cartflow.operators.groups import small_table
 from cartflow.plans import paths
 from cartflow.plans.products import product_pairs
 from cartflow.rules import EVENT_TYPES
-from tests.compare import assert_rows, records_of, stated
+from tests.compare import assert_rows, records_of, stage_sizes, stated
 from tests.shop import click, clicks, events
 
 
@@ -87,6 +87,14 @@ def test_equations_that_defeat_plain_iteration(spark, name):
     assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
 
 
+def test_a_sweep_gathers_its_steps_without_a_task_for_each(spark):
+    rows = [(str(n), source, 0.25) for n in range(50) for source in (None, str((n + 1) % 50))]
+    terms = small_table(spark, rows, "node string, source string, weight double").coalesce(1)
+    expected = [(str(n), 1 / 3) for n in range(50)]
+    sizes = stage_sizes(spark, lambda: assert_rows(solve_fixed_point(terms), expected))
+    assert max(sizes) <= 2
+
+
 def test_a_session_that_creeps_through_the_catalogue_before_it_buys(spark):
     kind = "if(id = 12000, 'purchase', 'view') AS event_type"
     product = "string(id div 12 + pmod(xxhash64(id), 8)) AS product_id"
