@@ -123,6 +123,21 @@ def test_a_drills_batch_really_fails_and_the_next_run_finishes_it(spark, rig):
     assert drill.exported().count() == 1
 
 
+def test_a_drill_resumes_its_open_windows_from_a_snapshot(spark, rig):
+    carts = [click("cart", "00:14", user, None) for user in ("ann", "ann", "", None)]
+    # The broken payloads are made up for the test.
+    rig.send(*carts, b"{", b"", None, tick("00:15"))
+    rig.send(*carts, tick("00:25"), appended_at=at("00:00", day=1))
+    settings = spark.conf.getAll
+    drill = ScorerDrill(spark)
+    drill.run_daily(rig.topic.read(spark))
+    exported = drill.exported().select("user_id", "user_session", "cart_count")
+    assert_rows(exported, [("ann", None, 4), ("", None, 2), (None, None, 2)])
+    saved = {file.suffix for file in Path(drill.checkpoint, "state").rglob("*")}
+    assert ".zip" in saved and ".changelog" not in saved
+    assert spark.conf.getAll == settings
+
+
 @pytest.mark.parametrize("seconds", [300, 660])
 def test_a_backlog_from_before_1970_is_not_late(spark, rig, seconds):
     epoch = datetime(1970, 1, 1)
