@@ -74,6 +74,26 @@ def test_only_one_whole_json_object_is_a_payload(spark):
     )
 
 
+def test_a_bare_number_keeps_its_text_wherever_it_stands_among_strings_and_nulls(spark):
+    prices = {
+        b'{"a": null, "price": "1.50", "b": null}': "1.50",
+        b'{"a": "at 08:04:39.25", "price": "1.50"}': "1.50",
+        b'{"price": 1.50, "a": "x", "b": null}': "1.50",
+        b'{"a": null,"price":1.50 ,"b": "x"}': "1.50",
+        b'{"a": "x", "b": null, "price": 1.50}': "1.50",
+        b'{"a": "null,\\",\\"},", "price": 1e2, ",": ","}': "1e2",
+        b'{"a": {"b": "x"}, "price": -0, "c": {"d": null}, "e": ""}': "-0",
+        b'{"price": null}': None,
+        b'{"price": 1.50"}': None,
+        b'{"price": "1.50", "a": "\xe9"}': None,
+        b",": None,
+        b"": None,
+        None: None,
+    }
+    messages = small_table(spark, [(payload,) for payload in prices] * 2, "payload binary")
+    assert_rows(decode_messages(messages, ["price"]).drop("is_object"), list(prices.items()) * 2)
+
+
 @given(brands=st.lists(st.none() | st.text(), min_size=5, max_size=30))
 def test_any_text_survives_the_topic(spark, brands):
     sent = clicks(spark, [click("view", brand=brand) for brand in brands])

@@ -21,6 +21,12 @@ def test_messages_are_parsed_once_and_combined_before_their_only_shuffle(spark,
     assert "Python" not in plan
 
 
+def test_a_payload_is_validated_once_and_only_searched_for_numbers_if_not_plain(spark, sample_dir):
+    plan = plan_of(message_events(recorded.topic_messages(spark, sample_dir)))
+    assert plan.count("tryValidateUTF8String") == 1
+    assert re.search(r"NOT forall\(split\(.* AND RLIKE\(", plan)
+
+
 def test_the_detector_reads_only_the_columns_and_events_that_it_needs(spark, sample_dir):
     plan = plan_of(detect_abandoned(recorded.click_events(spark, sample_dir)), "formatted")
     (read,) = re.findall(r"ReadSchema: struct<(.*)>", plan)
