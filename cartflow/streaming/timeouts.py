Salt only the busy pairs in stream_cart_timeout

Symptom: stream_cart_timeout spent over half of its CPU on filling and emptying the state of its join.
Evidence: Every purchase was copied to 8 salts in 2 periods, so 75,653 carts met 515,328 purchase rows, and the two join stages took 22 of 37 JVM CPU s.
Fix: A first pass over the backlog's carts finds the busy user and product pairs with a sketch of at most 1,000 entries, and only those get the 8 salts; a live stream still salts every pair by default.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1100 -> 967 s, shuffle 0.17 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.54 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3218 -> 2033 s, shuffle 1.05 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 2.25 -> 3.26 GB, longest task 32 -> 24 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1118 -> 950 s, shuffle 0.17 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.54 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -3,13 +3,14 @@
 This is an outer join of two streams, whose watermark writes the unmatched carts and releases all
 state. Time is cut into periods as long as the timeout, so a cart only meets purchases of its own
 period and the next. A user and product's carts are salted over several tasks, and their purchases,
-of which only the first and last of a period matter, are thinned out and copied to each.
+of which only the first and last of a period matter, are thinned out and copied to each. Every copy
+is a row of state, so where the traffic is known beforehand only the busy pairs are salted.
 """
 
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,6 +21,7 @@ from cartflow.operators.events import message_events
 from cartflow.rules import CART, MINUTE, PURCHASE
 from cartflow.schemas import DETECTOR_FIELDS
 from cartflow.session import session_with
+from cartflow.sources import recorded
 from cartflow.sources.outputs import read_table
 from cartflow.sources.topic import Topic
 from cartflow.streaming.runner import Trigger, append_table, run_on_recording
@@ -34,11 +36,26 @@ TIMED_OUT = (
 
 _PAIR = ("user_id", "product_id")
 
+# A pair with under a thousandth of the carts needs no salt.
+_BUSY_SHARE = 0.001
+
 # The carts' side sees every event, so its clock must not wait for that of the purchases.
 _ONE_CLOCK = {"spark.sql.streaming.multipleWatermarkPolicy": "max"}
 
 
-def timed_out_carts(messages: DataFrame, timeout_seconds: int, salts: int) -> DataFrame:
+def salts_by_pair(backlog: DataFrame) -> Column:
+    """The number of salts for each user and product: one, unless they are busy in the backlog.
+
+    A frequent-items sketch names at most a thousand pairs and misses no busy one. That only decides
+    where rows go, never which rows match.
+    """
+    digest = F.xxhash64(*_PAIR)
+    carted = _events_of_pairs(backlog, CART).select(digest.alias("pair"))
+    (busy,) = carted.freqItems(["pair"], _BUSY_SHARE).first()
+    return F.when(digest.isin(busy), SALTS).otherwise(1)
+
+
+def timed_out_carts(messages: DataFrame, timeout_seconds: int, salts: int | Column) -> DataFrame:
     """The cart events of a stream that no purchase of the same user and product follows in time."""
     events = message_events(messages, DETECTOR_FIELDS)
     carts = with_lateness(events, only=is_type(CART) & non_empty(*_PAIR)).select(
@@ -65,11 +82,21 @@ def timed_out_carts(messages: DataFrame, timeout_seconds: int, salts: int) -> Da
     return unmatched.select("shard", "msg_offset", *_PAIR, cart_at, "price")
 
 
+def _events_of_pairs(messages: DataFrame, event_type: str) -> DataFrame:
+    """The events of one type that name a user and a product.
+
+    Only a payload that spells out the type, or has escapes, can be one of them, so few messages are
+    decoded a second time.
+    """
+    text = F.col("payload").cast("string")
+    likely = messages.where(text.contains(event_type) | text.contains("\\u"))
+    return message_events(likely, DETECTOR_FIELDS).where(is_type(event_type) & non_empty(*_PAIR))
+
+
 def _outermost_purchases(messages: DataFrame, period_seconds: int) -> DataFrame:
     """The first and last purchase of each pair and period among every few thousand of a task.
 
-    Any cart that another of them would match, these two match. Only a payload that spells out the
-    event type, or has escapes, can be a purchase, so few messages are decoded a second time.
+    Any cart that another of them would match, these two match.
     """
     key = [*_PAIR, "period"]
 
@@ -79,9 +106,7 @@ def _outermost_purchases(messages: DataFrame, period_seconds: int) -> DataFrame:
             ends = periods.aggregate([("event_ts", "min"), ("event_ts", "max")])
             yield from ends.select([*key, "event_ts_min", "event_ts_max"]).to_batches()
 
-    text = F.col("payload").cast("string")
-    likely = messages.where(text.contains(PURCHASE) | text.contains("\\u"))
-    events = message_events(likely, DETECTOR_FIELDS).where(is_type(PURCHASE) & non_empty(*_PAIR))
+    events = _events_of_pairs(messages, PURCHASE)
     period = floor_time("event_ts", period_seconds).alias("period")
     bought = events.select(*_PAIR, period, "event_ts")
     layout = "user_id string, product_id string, period timestamp, first timestamp, last timestamp"
@@ -96,12 +121,13 @@ def start_cart_timeouts(
     checkpoint: str,
     trigger: Trigger = "1 minute",
     timeout_seconds: int = TIMEOUT_SECONDS,
-    salts: int = SALTS,
+    salts: int | Column = SALTS,
 ) -> StreamingQuery:
     """Append each cart event once its time, and the wait for late purchases, has run out.
 
     Events that come over ten minutes late are dropped, and counted in the stream's progress. The
-    timeout and the number of salts must stay as they were when the checkpoint was begun.
+    timeout and the number of salts must stay as they were when the checkpoint was begun. That
+    number may be an expression of ``user_id`` and ``product_id``.
     """
     messages = topic.stream(session_with(spark, _ONE_CLOCK))
     timed_out = timed_out_carts(messages, timeout_seconds, salts)
@@ -114,4 +140,6 @@ def stream_cart_timeout(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per cart message, once the topic's newest event is over 40 minutes past it. A purchase
     in any session counts, and one purchase clears any number of carts.
     """
-    return read_table(spark, run_on_recording(start_cart_timeouts, spark, data_dir), TIMED_OUT)
+    salts = salts_by_pair(recorded.topic_messages(spark, data_dir))
+    output = run_on_recording(start_cart_timeouts, spark, data_dir, salts=salts)
+    return read_table(spark, output, TIMED_OUT)

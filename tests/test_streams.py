@@ -238,6 +238,34 @@ def test_a_busy_pairs_carts_are_spread_and_its_purchases_thinned_out(spark, rig)
     assert sum(counts) == 400 and max(counts) < 200
 
 
+def test_only_a_backlogs_busy_pairs_are_salted(spark, rig):
+    users = [*map(str, range(5000)), *["busy"] * 400]
+    rig.send(*[click("cart", "00:02", user) for user in users])
+    rig.send(*[click("purchase", "00:01", user) for user in users])
+    salts = timeouts.salts_by_pair(rig.topic.read(spark))
+    copies = state_rows(rig.run(timeouts.start_cart_timeouts, salts=salts)) - len(users)
+    assert copies <= 2 * (4001 + 1000 * timeouts.SALTS)
+    assert state_rows(rig.run(timeouts.start_cart_timeouts, tick("02:00"), salts=salts)) == 0
+    timed_out = spark.read.parquet(rig.output)
+    by_task = timed_out.where("user_id = 'busy'").groupBy("_metadata.file_name").count()
+    assert timed_out.count() == len(users)
+    assert max(row["count"] for row in by_task.collect()) < 200
+
+
+@pytest.mark.parametrize("salted", [False, True])
+def test_odd_and_repeated_carts_time_out_alike_with_and_without_salt(spark, rig, salted):
+    odd = [click("cart", user=None), click("cart", product=""), click("cart", event_time=None)]
+    carts = [click("cart", price="n/a"), click("cart", "00:29", "bo")] * 2
+    purchases = [click("purchase", user=None), click("purchase", "00:59", "bo", None)]
+    # The broken payloads are made up for the test.
+    rig.send(*odd, *carts, *purchases, b'{"event_type": "cart"', b"", None, tick("02:00"))
+    backlog = rig.topic.read(spark)
+    salts = timeouts.salts_by_pair(backlog if salted else backlog.limit(0))
+    rig.run(timeouts.start_cart_timeouts, salts=salts)
+    expected = [(0, offset, "ann", "1", at("00:01"), None) for offset in (3, 5)]
+    assert_rows(read_table(spark, rig.output, timeouts.TIMED_OUT), expected)
+
+
 def test_the_pause_between_alerts_survives_a_restart(spark, rig):
     def vip(clock: str, price: str = "1000", **others) -> dict:
         return click("cart", clock, price=price, **others)
