@@ -1,13 +1,14 @@
 """The scorer: topic in, valued and scored abandoned carts out, and its close variants."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from cartflow.functions.fields import exact_price, float_price
+from cartflow.functions.fields import exact_price, float_price, is_type
 from cartflow.functions.measures import revenue_measures
 from cartflow.functions.scoring import is_vip
+from cartflow.functions.times import MICROS
 from cartflow.operators.carts import (
     cart_features,
     feature_measures,
@@ -18,7 +19,7 @@ from cartflow.operators.carts import (
 )
 from cartflow.operators.clock import clock_window, true_time, with_lateness
 from cartflow.operators.events import message_events
-from cartflow.rules import HOUR, MINUTE, SCORING, WINDOWING, ScoringRules, Windowing
+from cartflow.rules import CART, HOUR, MINUTE, SCORING, VIEW, WINDOWING, ScoringRules, Windowing
 from cartflow.schemas import CART_KEY, CART_MEASURES, DETECTOR_FIELDS, FEATURES, SCORED_EXPORT
 from cartflow.scratch import workspace
 from cartflow.sources import recorded
@@ -95,19 +96,19 @@ def score_distinct_events(events: DataFrame, rules: ScoringRules = SCORING) -> D
 
     Copies are merged by a windowed aggregation rather than ``dropDuplicates``. That merges a flood
     of retries before the shuffle, and remembers an event exactly as long as its window is open.
+
+    Only carts and views are told apart; of any other type it only matters whether it occurs.
     """
     distinct = (
         with_lateness(events)
         .groupBy(
             clock_window(WINDOWING.seconds),
-            "event_ts",
-            "event_type",
-            "product_id",
             "user_id",
             "user_session",
-            exact_price().alias("exact_price"),
+            "event_type",
+            F.when(is_type(CART, VIEW), _event_details()).alias("details"),
         )
-        .agg(F.min(float_price()).alias("float_price"))
+        .agg(F.min(F.when(is_type(CART), float_price())).alias("float_price"))
     )
     features = distinct.groupBy("window", "user_id", "user_session").agg(
         *feature_measures(F.col("float_price"))
@@ -117,6 +118,16 @@ def score_distinct_events(events: DataFrame, rules: ScoringRules = SCORING) -> D
     )
 
 
+def _event_details() -> Column:
+    """The seconds into the window, exact price and product, as text: narrower than three columns.
+
+    Only the product can hold a space, and it comes last, so different events never read alike.
+    """
+    seconds = F.pmod(F.unix_micros("event_ts"), F.lit(WINDOWING.seconds * MICROS)) / MICROS
+    price = F.coalesce(exact_price().cast("string"), F.lit(""))
+    return F.concat_ws(" ", seconds.cast("string"), price, "product_id")
+
+
 def start_deduplicating_scorer(
     spark: SparkSession,
     topic: Topic,

@@ -175,6 +175,38 @@ def test_a_retry_counts_once_across_a_restart_and_is_then_forgotten(spark, rig):
     assert state_rows(stream) == 1
 
 
+def test_events_that_are_not_counted_are_remembered_once_for_each_type(spark, rig):
+    kinds = ("cart", "view", "purchase", "remove_from_cart", None)
+    sent = [click(kind, product=str(product)) for kind in kinds for product in range(20)]
+    assert state_rows(rig.run(scorer.start_deduplicating_scorer, *sent)) == 20 + 20 + 3
+    rig.run(scorer.start_deduplicating_scorer, tick("00:15"))
+    assert read_csv(spark, rig.output, SCORED_EXPORT).isEmpty()
+
+
+def test_retries_of_odd_events_count_once_and_near_misses_each_time(spark, rig):
+    instants = ("00:00", "00:04:59.999998", "00:04:59.999999", "00:05")
+    sent = [
+        *[click("view", when, None, None) for when in instants],
+        *[click("view", "00:00", None, None, price=price) for price in ("1e2", "7", "", None)],
+        *[click("cart", user=None, session=None, product=product) for product in ("", None)],
+        *[click("cart", user="", price=price) for price in ("499.999", "500.001")],
+        *[click("cart", user=user, price=price) for user in ("ann", "bo") for price in ("", None)],
+        click(None, user="bo"),
+    ]
+    # The broken payloads are made up for the test.
+    rig.run(scorer.start_deduplicating_scorer, *sent, *sent, b"{", b"", None)
+    rig.run(scorer.start_deduplicating_scorer, *sent, tick("00:15"))
+    assert_rows(
+        read_csv(spark, rig.output, SCORED_EXPORT).drop("window_start", "processed_at"),
+        [
+            (None, None, 2, 5, 200.0, 65),
+            ("", "s1", 1, 0, 500.0, 40),
+            ("ann", "s1", 1, 0, None, 40),
+            ("bo", "s1", 1, 0, 0.0, 40),
+        ],
+    )
+
+
 def test_a_period_is_published_once_when_it_is_over(spark, rig):
     rig.run(scorer.start_rolling_revenue, click("cart", "01:14", price="1000"), tick("01:25"))
     rig.run(scorer.start_rolling_revenue, click("cart", "01:16"), tick("01:54:59"))
